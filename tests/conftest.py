@@ -1,19 +1,21 @@
 """One local Spark session for all tests, and the folders that they read from."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
-from tests.support import write_tables
+from tests.support import Stopped, write_tables
 from wickline.session import build_session
+from wickline.sources import files
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -50,3 +52,34 @@ def out(tmp_path) -> str:
 def make_data(spark, tmp_path_factory):
     """Write a data folder from rows given per table; the other tables are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), tables)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change a Spark setting for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Stop the job just before its ``nth`` write to a table, with the data written but not yet marked as finished."""
+
+    def arm(table: str, nth: int = 1) -> None:
+        write_text, calls = files.write_text, count(1)
+
+        def write_or_stop(spark, location, text=""):
+            if f"/{table}/_commits/" in location and next(calls) == nth:
+                raise Stopped("stopped by the test")
+            write_text(spark, location, text)
+
+        monkeypatch.setattr(files, "write_text", write_or_stop)
+
+    return arm

@@ -35,6 +35,10 @@ _DEFAULTS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def at(seconds: float) -> datetime:
     """The instant that many seconds after ``NOW``."""
     return datetime.fromtimestamp(NOW + seconds, UTC)
@@ -60,9 +64,9 @@ def priced(price, **others) -> dict:
     return dict.fromkeys(PRICES, price) | others
 
 
-def page(candles, envelope: str = "Data") -> str:
+def page(candles) -> str:
     """A provider's page of (timestamp, price) candles."""
-    return json.dumps({envelope: [{"TIMESTAMP": ts} | {name.upper(): price for name in PRICES} for ts, price in candles]})
+    return json.dumps({"Data": [{"TIMESTAMP": ts} | {name.upper(): price for name in PRICES} for ts, price in candles]})
 
 
 def _plain(table: pa.Table) -> list[dict]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName, column, signals
@@ -25,6 +25,10 @@ _SPARE_CLOSES = 20
 # Windows are dealt to shards in runs of this many, so that every shard sees the whole history.
 _RUN = 256
 
+# What setting up a shard costs, counted in windows, and how many tasks' shards are packed together.
+_WORK_PER_SHARD = 64
+_TASKS_PER_GROUP = 64
+
 
 def with_plan(series: DataFrame, settings: TrainingSettings) -> DataFrame:
     """From ``n_closes``, add ``n_windows`` and either a ``skip_reason`` or the sizes of the three splits.
@@ -55,59 +59,67 @@ def split_of(window_no: ColumnOrName) -> Column:
 class Shards:
     """Series in pieces of at most about ``settings.shard_windows`` windows, pinned in shared storage.
 
-    A row has its series' plan and ``points``: the closes that its windows need, each with ``ts``, its ``scaled``
-    value and the ``window_no`` that starts there, or 0. Windows themselves are only formed inside a task, because
-    they are sixty times the data. A series that is too short is a single stub row.
+    A row has its series' plan, the ``task`` that works on it, and ``points``: the closes that its windows need, each
+    with ``ts``, its ``scaled`` value and the ``window_no`` that starts there, or 0. Windows themselves are only
+    formed inside a task, because they are sixty times the data. A series that is too short is a single stub row.
     """
 
     rows: DataFrame
     keys: list[str]
     settings: TrainingSettings
-    count: int
+    n_tasks: int
     most_per_series: int
-    windows: int
 
     @classmethod
     def cut(cls, numbered: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> Shards:
         """Cut closes that have a ``position``, ``n_closes``, ``lo`` and ``hi``."""
-        run = min(_RUN, settings.shard_windows)
-        position, n_windows, n_shards = F.col("position"), F.col("n_windows"), F.col("n_shards")
-        is_trained = F.col("skip_reason").isNull()
-
-        first_run = quotient(F.greatest(position - settings.window - F.col("horizon"), F.lit(0)), run)
-        last_run = quotient(F.least(position, n_windows) - 1, run)
-        dealt = F.array_distinct(F.transform(F.sequence(first_run, last_run), lambda number: number % n_shards))
-        starts_here = (position <= n_windows) & (quotient(position - 1, run) % n_shards == F.col("shard"))
-        point = F.struct(
-            position,
-            F.when(starts_here, position).otherwise(0).alias("window_no"),
-            "ts",
-            "close",
-            signals.scale("close").cast("float").alias("scaled"),
-        )
-
-        rows = checkpoint(
-            with_plan(numbered, settings)
-            .where(is_trained | (position == 1))
-            .withColumn("n_shards", F.when(is_trained, F.ceil(n_windows / settings.shard_windows)).otherwise(1))
-            .withColumn("shard", F.explode(F.when(n_shards > 1, dealt).otherwise(F.array(F.lit(0)))))
-            .groupBy(*keys, "shard", "n_shards", "horizon", "lo", "hi", *PLAN)
-            .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        )
-        totals = rows.where(is_trained).agg(F.count("*"), F.max(n_shards), F.sum(n_windows / n_shards)).first()
-        return cls(rows, list(keys), settings, *[int(total or 0) for total in totals])
+        rows = checkpoint(_gather(with_plan(numbered, settings), keys, settings))
+        totals = rows.agg(F.count("n_train"), F.max("n_shards"), F.sum(_work())).first()
+        count, most_per_series, work = (int(total or 0) for total in totals)
+        n_tasks = min(count, max(rows.sparkSession.sparkContext.defaultParallelism, work // settings.shard_windows))
+        return cls(checkpoint(_with_task(rows, keys, n_tasks)), list(keys), settings, n_tasks, most_per_series)
 
     def series(self) -> DataFrame:
         """One row per series, skipped or not, with its plan, ``horizon`` and extremes."""
         return self.rows.where(F.col("shard") == 0).select(*self.keys, "horizon", "lo", "hi", *PLAN)
 
     def paired_with(self, per_series: DataFrame, *fields: str) -> DataFrame:
-        """Each shard beside its series' row of ``per_series``, with some fields of its points as plain arrays.
-
-        The rows are small but cost seconds each, so they are spread by work and not by size.
-        """
-        arrays = [F.col(f"points.{field}") for field in ("window_no", "scaled", *fields)]
-        plan = self.rows.select(*self.keys, "shard", "n_shards", "horizon", "n_train", "n_val", "n_windows", *arrays)
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self.count, max(cores, self.windows // self.settings.shard_windows))
-        return plan.where(F.col("n_train") > 0).join(per_series, self.keys).repartition(max(tasks, 1))
+        """Each shard in its task, beside its series' row of ``per_series``, with fields of its points as arrays."""
+        arrays = [f"points.{field}" for field in ("window_no", "scaled", *fields)]
+        plan = ["task", "shard", "n_shards", "horizon", "n_train", "n_val", "n_windows"]
+        paired = self.rows.where("n_train > 0").selectExpr(*self.keys, *plan, *arrays).join(per_series, self.keys)
+        return paired.repartitionById(max(self.n_tasks, 1), "task").drop("task")
+
+
+def _gather(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
+    """Send every close to the shards whose windows read it."""
+    run = min(_RUN, settings.shard_windows)
+    position, n_windows, n_shards = F.col("position"), F.col("n_windows"), F.col("n_shards")
+    is_trained = F.col("skip_reason").isNull()
+
+    first_run = quotient(F.greatest(position - settings.window - F.col("horizon"), F.lit(0)), run)
+    last_run = quotient(F.least(position, n_windows) - 1, run)
+    readers = F.array_distinct(F.transform(F.sequence(first_run, last_run), lambda number: number % n_shards))
+    starts_here = (position <= n_windows) & (quotient(position - 1, run) % n_shards == F.col("shard"))
+    window_no = F.when(starts_here, position).otherwise(0).alias("window_no")
+    point = F.struct(position, window_no, "ts", "close", signals.scale("close").cast("float").alias("scaled"))
+    return (
+        planned.where(is_trained | (position == 1))
+        .withColumn("n_shards", F.when(is_trained, F.ceil(n_windows / settings.shard_windows)).otherwise(1))
+        .withColumn("shard", F.explode(F.when(n_shards > 1, readers).otherwise(F.array(F.lit(0)))))
+        .groupBy(*keys, "shard", "n_shards", "horizon", "lo", "hi", *PLAN)
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+    )
+
+
+def _work() -> Column:
+    return (F.col("n_train") + F.col("n_val")) / F.col("n_shards") + _WORK_PER_SHARD
+
+
+def _with_task(shards: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Pack shards into tasks of about equal work. Spark would go by bytes, of which they have next to none."""
+    n_groups = n_tasks // _TASKS_PER_GROUP + 1
+    group = F.pmod(F.xxhash64(*keys, "shard"), F.lit(n_groups))
+    largest_first = Window.partitionBy(group).orderBy(_work().desc(), *keys, "shard")
+    share = (F.sum(_work()).over(largest_first) - _work() / 2) / F.sum(_work()).over(Window.partitionBy(group))
+    return shards.withColumn("task", ((group + share) * n_tasks / n_groups).cast("int"))

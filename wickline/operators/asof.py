@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName, column
 from wickline.functions.numbers import quotient
-from wickline.operators.ranking import keep_last
 from wickline.operators.scans import running, scan
 
 
@@ -21,23 +20,30 @@ def asof_join(
     since: str,
     name: str,
     tiebreak: str | None = None,
-    slice_width: int = 600,
+    slice_width: int = 300,
 ) -> DataFrame:
     """Add the struct ``name``: the fact with equal keys and the greatest ``since`` not after ``at``, or null.
 
     ``at`` and ``since`` are both timestamps or both integers. Among facts of one moment the greatest ``tiebreak``
     wins; leave it out only if there are no such ties. Null keys match nothing.
 
-    Rows and facts are merged in time order instead of being paired, so the work is linear. Each key is cut into
+    Rows are never paired with a range of facts. Both sides are reduced to one timeline of distinct moments, along
+    which the newest fact is carried forward, and each row then joins its own moment. The timeline is cut into
     slices of ``slice_width`` seconds (or integer units), so even a single key is spread over the cluster.
     """
-    facts = facts.dropna(subset=[*keys, since])
-    if tiebreak:
-        facts = keep_last(facts, [*keys, since], tiebreak)
-    fact = F.struct(since, *[field for field in facts.columns if field not in (*keys, since)])
-    timeline = rows.withColumns({"_time": column(at), "_asks": F.lit(True)}).unionByName(
-        facts.select(*keys, F.col(since).alias("_time"), fact.alias(name)), allowMissingColumns=True
+    moment = [*keys, "_time"]
+    values = [field for field in facts.columns if field not in (*keys, since)]
+    timed = rows.withColumn("_time", column(at))
+    asked = timed.select(*moment, F.lit(True).alias("_asked"))
+    known = facts.withColumn("_time", F.col(since))
+
+    newest = [F.max_by(field, tiebreak or since).alias(field) for field in values]
+    fact = F.when(F.max(since).isNotNull(), F.struct(F.max(since).alias(since), *newest))
+    timeline = (
+        asked.unionByName(known, allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.max("_asked").alias("_asked"), fact.alias(name))
     )
     slice_by = quotient(F.col("_time").cast("long"), slice_width)
-    matched = scan(timeline, keys, ["_time", F.asc_nulls_first("_asks")], slice_by, **{name: running(F.max, name)})
-    return matched.where("_asks").drop("_time", "_asks")
+    carried = scan(timeline, keys, ["_time"], slice_by, **{name: running(F.max, name)})
+    return timed.join(carried.where("_asked"), moment, "left").select(*rows.columns, name)

@@ -6,11 +6,13 @@ A running sum cannot express this, because whether a claim counts depends on the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.asof import asof_join
+from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import top_n
 from wickline.session import checkpoint
 
@@ -18,78 +20,86 @@ _IDS_PER_SLICE = 1 << 20
 
 
 def spend_in_order(
-    claims: DataFrame, keys: Sequence[str], order: str, limit: float, first_wave: int = 500, later_wave: int = 10_000
+    claims: DataFrame,
+    opening: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    limit: float,
+    first_wave: int = 999,
+    later_wave: int = 10_000,
 ) -> DataFrame:
     """Add ``spent_before`` and ``spent_after`` to every claim on the budget of its key.
 
-    A claim has a unique integer ``order``, the ``spent`` that its budget opened with, an ``amount`` and a
-    ``charge``. It is accepted if what is spent plus its amount stays within ``limit``, and then adds its charge.
-    A null amount is never accepted.
+    ``opening`` says what budgets have ``spent`` already; the others start at 0. A claim has a unique integer
+    ``order``, an ``amount`` and a ``charge``. It is accepted if what is spent plus its amount stays within ``limit``,
+    and then adds its charge. A null amount is never accepted.
 
     No task holds more than one wave of a budget's claims. The first wave settles all but the busiest budgets.
     """
-    first = checkpoint(_settle(claims, keys, order, limit, first_wave))
-    busy = first.where(F.col("position") == first_wave)
-    if busy.isEmpty():
+    budgets = _Budgets(list(keys), order, limit)
+    first = budgets.settle(claims, opening, first_wave)
+    fronts = budgets.marks(first.where(F.col("position") == first_wave))
+    if fronts.isEmpty():
         return first.drop("position")
-    rest = _settle_busy(claims, _marks(busy, keys, order), keys, order, limit, later_wave)
-    return first.drop("position").unionByName(rest)
-
-
-def _settle(claims: DataFrame, keys: Sequence[str], order: str, limit: float, wave: int) -> DataFrame:
-    """Decide the first ``wave`` claims of every budget, one after another."""
-    claim = F.struct("position", *[name for name in claims.columns if name not in (*keys, "spent")])
-    queues = (
-        top_n(claims, keys, [order], wave)
-        .groupBy(*keys)
-        .agg(F.max("spent").alias("spent"), F.sort_array(F.collect_list(claim)).alias("queue"))
-    )
-    balances = F.aggregate(
-        "queue",
-        F.array("spent"),
-        lambda seen, item: F.concat(seen, F.array(_after(F.element_at(seen, -1), item.amount, item.charge, limit))),
-    )
-    settled = queues.select(*keys, "queue", balances.alias("balances")).select(*keys, "balances", F.inline("queue"))
-    position = F.col("position")
-    return settled.withColumns(
-        {"spent_before": F.element_at("balances", position), "spent_after": F.element_at("balances", position + 1)}
-    ).drop("balances")
-
-
-def _after(spent: Column, amount: Column, charge: Column, limit: float) -> Column:
-    return F.when(spent + amount <= limit, spent + charge).otherwise(spent)
-
-
-def _marks(settled: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """What each budget had ``spent`` once it had ``reached`` a claim."""
-    return settled.select(*keys, F.col(order).alias("reached"), F.col("spent_after").alias("spent"))
-
-
-def _settle_busy(
-    claims: DataFrame, fronts: DataFrame, keys: Sequence[str], order: str, limit: float, wave: int
-) -> DataFrame:
-    """Decide the claims that lie beyond the ``fronts`` that busy budgets have reached.
-
-    A busy budget is soon nearly used up. Claims that can no longer fit are ruled out in parallel, and only the
-    others queue for the next wave. At the end every claim looks up what had been spent before it.
-    """
-    keys = list(keys)
-    beyond = F.col(order) > F.col("reached")
-    rest = checkpoint(claims.drop("spent").join(fronts, keys).where(beyond).drop("reached", "spent"))
-
-    # A negative charge gives budget back; rounding can at most double what it gives.
-    refunds = rest.groupBy(*keys).agg((2 * F.sum(F.least("charge", F.lit(0.0)))).alias("refunds"))
-    may_fit = F.col("spent") + F.col("refunds") + F.col("amount") <= limit
-    waiting = rest.where(F.col("charge") != 0).select(*keys, order, "amount", "charge").join(refunds, keys)
-
-    marks = fronts
-    while not fronts.isEmpty():
-        waiting = checkpoint(waiting.drop("reached", "spent").join(fronts, keys).where(beyond & may_fit))
-        settled = checkpoint(_settle(waiting, keys, order, limit, wave))
-        marks = marks.unionByName(_marks(settled, keys, order))
-        fronts = _marks(settled.where(F.col("position") == wave), keys, order)
-
-    placed = asof_join(rest, marks, keys, F.col(order) - 1, "reached", "mark", slice_width=_IDS_PER_SLICE)
-    before = F.col("mark.spent")
-    after = _after(before, F.col("amount"), F.col("charge"), limit)
-    return placed.withColumns({"spent_before": before, "spent_after": after}).drop("mark")
+    return first.drop("position").unionByName(budgets.settle_busy(claims, fronts, later_wave))
+
+
+@dataclass(frozen=True)
+class _Budgets:
+    keys: list[str]
+    order: str
+    limit: float
+
+    def after(self, spent: Column, amount: Column, charge: Column) -> Column:
+        return F.when(spent + amount <= self.limit, spent + charge).otherwise(spent)
+
+    def settle(self, claims: DataFrame, opening: DataFrame, wave: int) -> DataFrame:
+        """Decide the first ``wave`` claims of every budget, one after another."""
+        claim = F.struct("position", *[name for name in claims.columns if name not in self.keys])
+        queues = (
+            top_n(claims, self.keys, [self.order], wave)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(claim)).alias("queue"))
+            .join(opening.select(*self.keys, "spent"), self.keys, "left")
+        )
+
+        def extend(seen: Column, item: Column) -> Column:
+            return F.concat(seen, F.array(self.after(F.element_at(seen, -1), item.amount, item.charge)))
+
+        balances = F.aggregate("queue", F.array(F.coalesce("spent", F.lit(0.0))), extend)
+        settled = queues.withColumn("balances", balances).select(*self.keys, "balances", F.inline("queue"))
+        before, after = (F.element_at("balances", F.col("position") + step) for step in (0, 1))
+        return checkpoint(settled.withColumns({"spent_before": before, "spent_after": after}).drop("balances"))
+
+    def marks(self, settled: DataFrame) -> DataFrame:
+        """What each budget had ``spent`` once it had ``reached`` a claim."""
+        return settled.select(*self.keys, F.col(self.order).alias("reached"), F.col("spent_after").alias("spent"))
+
+    def beyond(self, claims: DataFrame, fronts: DataFrame) -> DataFrame:
+        return Lookup(fronts, self.keys).join(claims, self.order).where(F.col(self.order) > F.col("reached"))
+
+    def settle_busy(self, claims: DataFrame, fronts: DataFrame, wave: int) -> DataFrame:
+        """Decide the claims that lie beyond the ``fronts`` that busy budgets have reached.
+
+        A busy budget is soon nearly used up. Claims that can no longer fit are ruled out in parallel, and only the
+        others queue for the next wave. At the end every claim looks up what had been spent before it.
+        """
+        rest = checkpoint(self.beyond(claims, fronts).drop("reached", "spent"))
+
+        # A negative charge gives budget back; rounding can at most double what it gives.
+        refunds = checkpoint(rest.groupBy(*self.keys).agg((2 * F.sum(F.least("charge", F.lit(0.0)))).alias("refunds")))
+        may_fit = F.col("spent") + F.col("refunds") + F.col("amount") <= self.limit
+
+        waiting, marks = rest.where(F.col("charge") != 0).select(*self.keys, self.order, "amount", "charge"), fronts
+        while not fronts.isEmpty():
+            candidates = self.beyond(waiting, fronts.join(refunds, self.keys))
+            waiting = checkpoint(candidates.where(may_fit).select(*waiting.columns))
+            settled = self.settle(waiting, fronts, wave)
+            marks = marks.unionByName(self.marks(settled))
+            fronts = self.marks(settled.where(F.col("position") == wave))
+
+        previous = F.col(self.order) - 1
+        placed = asof_join(rest, marks, self.keys, previous, "reached", "mark", slice_width=_IDS_PER_SLICE)
+        before = F.col("mark.spent")
+        after = self.after(before, F.col("amount"), F.col("charge"))
+        return placed.withColumns({"spent_before": before, "spent_after": after}).drop("mark")

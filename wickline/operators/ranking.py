@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName
+from wickline.session import shuffle_partitions
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -32,9 +33,9 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n
     Spark cuts each input partition down to ``n`` rows per key before the shuffle, but only up to a threshold.
     For a larger ``n`` a salted first pass does the same.
     """
-    settings = rows.sparkSession.conf
-    if n >= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    spark = rows.sparkSession
+    if n >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
         rows = _first_rows(rows, [*keys, salt], order, n)
     return _first_rows(rows, keys, order, n)
 

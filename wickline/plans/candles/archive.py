@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.domain import PRICE_FLOOR, PRICES, SERIES
 from wickline.functions.numbers import at_least
+from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, output_folder
 from wickline.sources.csv_files import read_series, write_report, write_series
 from wickline.sources.inputs import load, load_layer
@@ -48,9 +49,10 @@ def fold_live(archive: Table, backups: Table, live: DataFrame) -> DataFrame:
     added = F.when(comparable & (growth > 0), growth).otherwise(0)
     report = checkpoint(union.groupBy(*series).agg(status.alias("status"), added.alias("added")))
 
-    grown = report.where(F.col("status") == "archived")
-    backups.write(stored.join(grown.join(backups.read(), series, "left_anti"), series, "left_semi"))
-    archive.write(union.join(grown, series, "left_semi").select(*fields).orderBy(*series, F.asc_nulls_last("ts")))
+    grown = report.where(F.col("status") == "archived").select(*series)
+    unsaved = checkpoint(grown.join(backups.read().select(*series).distinct(), series, "left_anti"))
+    backups.write(Lookup(unsaved, series).join(stored, "seq"))
+    archive.write(Lookup(grown, series).join(union, "seq").select(*fields).orderBy(*series, F.asc_nulls_last("ts")))
     return report
 
 
@@ -60,7 +62,7 @@ def archive_live_candles(spark: SparkSession, data_dir: str, out_dir: str | None
     archive = archive_table(spark, data_dir, out_dir)
     report = fold_live(archive, backup_table(spark, out_dir), load_layer(spark, data_dir, "live"))
     write_report(report, f"{out_dir}/archive_report")
-    folded = archive.read().join(report, list(SERIES))
+    folded = Lookup(report, SERIES).join(archive.read(), "seq")
     return folded.select("seq", *SERIES, "ts", *_VALUES, F.col("layer").alias("source"), "added")
 
 
@@ -70,7 +72,7 @@ def drop_weak_rows(archive: Table, coins: DataFrame) -> DataFrame:
     Returns each series' ``rows_before`` and ``rows_kept``.
     """
     sound = F.col("date_utc").isNotNull() & at_least(PRICE_FLOOR, *_VALUES)
-    judged = archive.read().join(coins.select("symbol", "alias"), "symbol", "left")
+    judged = Lookup(coins.select("symbol", "alias"), ["symbol"]).join(archive.read(), "seq", "left")
     judged = judged.withColumn("keep", F.col("alias").isNull() | sound)
     archive.replace(judged.where("keep").drop("alias", "keep"))
     return judged.groupBy(*SERIES).agg(F.count("*").alias("rows_before"), F.count_if("keep").alias("rows_kept"))

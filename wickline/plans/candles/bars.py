@@ -2,55 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.domain import DAY, HOUR, PRICES
+from wickline.functions import ColumnOrName
 from wickline.functions.numbers import finite, floor_to, is_finite
 from wickline.functions.times import candle_seconds, each_timeframe, is_epoch
 from wickline.operators.ranking import keep_last
 from wickline.plans.market.quotes import market_quotes
 from wickline.sources.inputs import load, load_layer
 
+BAR_VALUES = (*PRICES, "volume", "ticks")
 
-def candle_of_ticks() -> list[Column]:
-    """The aggregates that make one candle from a group of distinct usable quotes."""
-    moment = F.struct("quoted_at", "quote_id")
-    return [
-        F.min_by("price", moment).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", moment).alias("close"),
-        F.sum(finite("volume")).alias("volume"),
-        F.count("*").alias("ticks"),
-    ]
 
-
-def _candle_of_candles() -> list[Column]:
-    return [
-        F.min_by("open", "ts").alias("open"),
+def merge_bars(bars: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """Merge bars into one per group. Each says when it ``opened`` and ``closed``, so any grouping or order will do."""
+    return bars.groupBy(*by).agg(
+        F.min_by("open", "opened").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "ts").alias("close"),
+        F.max_by("close", "closed").alias("close"),
         F.sum("volume").alias("volume"),
-    ]
+        F.sum("ticks").alias("ticks"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+    )
+
+
+def ticks_as_bars(ticks: DataFrame) -> DataFrame:
+    """Each distinct usable quote as a bar of its own, with the start of its UTC hour as ``ts``."""
+    moment = F.struct(F.col("quoted_at").alias("time"), F.col("quote_id").alias("id"))
+    return ticks.select(
+        "pair",
+        floor_to(F.unix_seconds("quoted_at"), HOUR).alias("ts"),
+        *[F.col("price").alias(name) for name in PRICES],
+        finite("volume").alias("volume"),
+        F.lit(1).alias("ticks"),
+        moment.alias("opened"),
+        moment.alias("closed"),
+    )
 
 
 def ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build hourly and daily candles from the quotes. Days are rolled up from hours, so ticks are grouped once."""
     ticks = market_quotes(load(spark, data_dir, "quotes")).drop("provider").distinct()
-    hours = ticks.groupBy("pair", floor_to(F.unix_seconds("quoted_at"), HOUR).alias("ts")).agg(*candle_of_ticks())
+    hours = merge_bars(ticks_as_bars(ticks), "pair", "ts").select("*", each_timeframe())
     start = floor_to("ts", candle_seconds("timeframe")).alias("ts")
-    periods = hours.select("*", each_timeframe()).groupBy("pair", "timeframe", start)
-    return periods.agg(*_candle_of_candles(), F.sum("ticks").alias("ticks"))
+    return merge_bars(hours, "pair", "timeframe", start).select("pair", "timeframe", "ts", *BAR_VALUES)
 
 
 def daily_bars(hourly: DataFrame) -> DataFrame:
     """One candle per ``symbol`` and UTC day from the last complete version of each hourly candle."""
-    complete = hourly.where(is_epoch("ts") & is_finite(*PRICES)).withColumn("volume", finite("volume"))
-    hours = keep_last(complete.select("symbol", "ts", "seq", *PRICES, "volume"), ["symbol", "ts"], "seq")
-    days = hours.groupBy("symbol", floor_to("ts", DAY).alias("ts"))
-    return days.agg(*_candle_of_candles(), F.count("*").alias("hours"))
+    hours = keep_last(hourly.where(is_epoch("ts") & is_finite(*PRICES)), ["symbol", "ts"], "seq").withColumns(
+        {"volume": finite("volume"), "ticks": F.lit(1), "opened": F.col("ts"), "closed": F.col("ts")}
+    )
+    days = merge_bars(hours, "symbol", floor_to("ts", DAY).alias("ts"))
+    return days.select("symbol", "ts", *BAR_VALUES).withColumnRenamed("ticks", "hours")
 
 
 def hourly_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wickline.plans.registry import parse_selection
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
 from wickline.sources.csv_files import read_series, write_series
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load_responses
 from wickline.sources.payloads import candle_records, valid_candles
 from wickline.sources.tables import commits, committing
 
@@ -23,15 +23,13 @@ log = logging.getLogger(__name__)
 
 def candle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all history and sync pages into one typed row per record."""
-    pages = load(spark, data_dir, "api_responses").where(F.col("kind").isin("history", "sync"))
+    pages = load_responses(spark, data_dir, "history", "sync")
     return candle_records(pages).select("response_id", "position", "subject", "timeframe", "ts", *PRICES, "volume")
 
 
-def rupee_pages(responses: DataFrame, timeframe: str) -> DataFrame:
+def rupee_pages(history: DataFrame, timeframe: str) -> DataFrame:
     """The history pages of one timeframe that are priced in rupees."""
-    return responses.where(
-        (F.col("kind") == "history") & (F.col("timeframe") == timeframe) & F.col("subject").endswith("-INR")
-    )
+    return history.where((F.col("timeframe") == timeframe) & F.col("subject").endswith("-INR"))
 
 
 def first_versions(pages: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def rebuild_hourly_history(
     old files, and coins that have no pages at all are logged.
     """
     out_dir = output_folder(spark, out_dir)
-    pages = rupee_pages(load(spark, data_dir, "api_responses"), "hourly")
+    pages = rupee_pages(load_responses(spark, data_dir, "history"), "hourly")
     if wanted := parse_selection(coins):
         symbol = F.upper(before_suffix("subject", "-INR"))
         pages = pages.where(symbol.isin(wanted))
@@ -100,5 +98,5 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
 def append_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly fetched daily pages to each coin's raw data, and return all that it then holds."""
     root = f"{output_folder(spark, out_dir)}/raw_daily"
-    append_pages(rupee_pages(load(spark, data_dir, "api_responses"), "daily"), root)
+    append_pages(rupee_pages(load_responses(spark, data_dir, "history"), "daily"), root)
     return read_appended(spark, root)

@@ -10,13 +10,14 @@ from wickline.functions import paths
 from wickline.functions.numbers import at_least, parse_number
 from wickline.functions.text import suffixed
 from wickline.functions.times import parse_day_first, utc_text
+from wickline.operators.lookup import Lookup
 from wickline.operators.projection import compute_once
 from wickline.operators.scans import running, scan, sorted_slices
 from wickline.plans.registry import with_symbol
-from wickline.session import output_folder
+from wickline.session import checkpoint, output_folder
 from wickline.sources import layouts
 from wickline.sources.csv_files import write_series
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load, load_for_parsing
 
 
 def resolve_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def merge_by_timestamp(raw: DataFrame, coins: DataFrame, folder: str) -> DataFra
     is_input = paths.file_timeframe("path").isNotNull() & ~paths.file_name("path").contains("merged")
     stems = raw.select("path").distinct().where(is_input).withColumn("stem", paths.file_stem("path"))
     files = with_symbol(stems, coins).select("path", "symbol", paths.file_timeframe("path").alias("timeframe"))
-    lines = raw.drop("unit", "instrument").join(files, "path").drop("path")
+    lines = Lookup(checkpoint(files), ["path"]).join(raw, "seq").drop("path", "unit", "instrument")
 
     order = [F.asc_nulls_last("time"), "symbol", "seq"]
     merged = sorted_slices(lines.withColumn("time", parse_number("timestamp_text")), ["timeframe", *order])
@@ -56,7 +57,7 @@ def merge_by_timestamp(raw: DataFrame, coins: DataFrame, folder: str) -> DataFra
 
 def merge_coin_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the raw files of each timeframe into one data set, sorted by timestamp and coin."""
-    raw, coins = load(spark, data_dir, "raw_candles"), load(spark, data_dir, "coins")
+    raw, coins = load_for_parsing(spark, data_dir, "raw_candles"), load(spark, data_dir, "coins")
     return merge_by_timestamp(raw, coins, f"{output_folder(spark, out_dir)}/raw_merged")
 
 
@@ -87,4 +88,5 @@ def merge_by_date(raw: DataFrame, folder: str) -> DataFrame:
 
 def merge_by_calendar_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the raw files of each timeframe by their date text, which may be written day first."""
-    return merge_by_date(load(spark, data_dir, "raw_candles"), f"{output_folder(spark, out_dir)}/merged_by_date")
+    raw = load_for_parsing(spark, data_dir, "raw_candles")
+    return merge_by_date(raw, f"{output_folder(spark, out_dir)}/merged_by_date")

@@ -18,12 +18,11 @@ from wickline.models.store import ModelStore
 from wickline.models.windows import Shards
 from wickline.operators.series import last_items, newest_closes, with_outlook
 from wickline.plans.forecasting.current import FORECAST_COLUMNS, served_contexts, with_live_price, with_trend
-from wickline.plans.market.exchange import load_responses
 from wickline.plans.training.archive_models import numbered_archive
 from wickline.plans.training.runs import model_store
 from wickline.session import checkpoint, output_folder
 from wickline.sources.csv_files import write_report
-from wickline.sources.inputs import load, load_archive_closes
+from wickline.sources.inputs import load, load_archive_closes, load_responses
 from wickline.sources.payloads import kline_closes
 
 KLINE_CONTEXT_SIZE = 200

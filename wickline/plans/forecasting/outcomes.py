@@ -17,11 +17,10 @@ from wickline.sources.inputs import load
 def with_actual_price(predictions: DataFrame, candles: DataFrame) -> DataFrame:
     """Add ``target_ts``, the start of the candle after a forecast's own, and that candle's close ``actual_price``."""
     step = candle_seconds("timeframe")
-    targets = predictions.withColumn("target_ts", floor_to(F.unix_seconds("created_at"), step) + step)
-    closes = candles.groupBy(*SERVED_SERIES, F.col("ts").alias("target_ts")).agg(
-        finite(F.max_by("close", "id")).alias("actual_price")
-    )
-    return targets.join(closes, [*SERVED_SERIES, "target_ts"], "left")
+    closes = candles.groupBy(*SERVED_SERIES, "ts").agg(finite(F.max_by("close", "id")).alias("actual_price"))
+    following = closes.select(*SERVED_SERIES, F.try_subtract("ts", step).alias("made_in"), "actual_price")
+    made = predictions.withColumn("made_in", floor_to(F.unix_seconds("created_at"), step))
+    return made.join(following, [*SERVED_SERIES, "made_in"], "left").withColumn("target_ts", F.col("made_in") + step)
 
 
 def ledger_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,23 +47,28 @@ def validate_forecast_requests(
     return known.select("request_id", "coin", "timeframe", "steps", reason.alias("reject_reason"))
 
 
+def _closes_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The closes that some request can see. Of the history before the first request, only the last few can matter."""
+    first_request = requests.agg(F.unix_seconds(F.min("received_at"))).first()[0]
+    is_old = F.col("ts") <= F.lit(first_request)
+    lead_in = top_n(closes.where(is_old), SERVED_SERIES, [F.desc("ts"), F.desc("id")], LOOKBACK).drop("position")
+    return lead_in.unionByName(closes.where(~is_old))
+
+
 def _with_last_candle(
     requests: DataFrame, closes: DataFrame, summary: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``candle``, the series' newest at ``received_at``.
 
-    It has its ``close``, the close ``earlier`` that momentum starts from, the ``summary`` of the closes up to it,
-    and a ``position`` that counts those closes at least as far as a forecast needs them.
+    It has its ``close`` and ``position``, the close ``earlier`` that momentum starts from, and the ``summary`` of
+    the closes up to it.
     """
-    # Of the history before the first request, only the last closes can matter.
-    is_old = F.col("ts") <= requests.agg(F.unix_seconds(F.min("received_at"))).scalar()
-    lead_in = top_n(closes.where(is_old), SERVED_SERIES, [F.desc("ts"), F.desc("id")], LOOKBACK).drop("position")
-    numbered = number_closes(lead_in.unionByName(closes.where(~is_old)), SERVED_SERIES, ["ts", "id"])
 
     def framed(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.lag("close", signals.MOMENTUM_STEPS).over(window), **summary(window)}
 
-    candles = sliding(numbered.drop("n_closes", "lo", "hi", "id"), SERVED_SERIES, "position", framed, LOOKBACK - 1)
+    numbered = number_closes(closes, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
+    candles = sliding(numbered, SERVED_SERIES, "position", framed, before=LOOKBACK - 1)
     return asof_join(requests, candles, SERVED_SERIES, F.unix_seconds("received_at"), "ts", "candle")
 
 
@@ -74,14 +79,15 @@ def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame) -
         frame = window.rowsBetween(1 - LOOKBACK, -1)
         return {"total": F.sum("close").over(frame), "variance": F.var_pop("close").over(frame)}
 
-    rated = with_rate(requests, quotes, "received_at")
-    quoted = with_quote(rated, quotes, suffixed("coin", "USDT"), "received_at")
-    priced = quoted.select(*requests.columns, (F.col("quote.price") * F.col("usd_inr")).alias("live_price"))
-    placed = _with_last_candle(priced, closes, before_last)
+    rates = with_rate(requests, quotes, "received_at").select("request_id", "usd_inr")
+    prices = with_quote(requests, quotes, suffixed("coin", "USDT"), "received_at").select("request_id", "quote.price")
+    candles = _with_last_candle(requests, _closes_in_reach(closes, requests), before_last)
+    placed = candles.join(prices, "request_id").join(rates, "request_id")
 
     # The live price takes the last close's place, so it is folded into the moments of the closes before that.
     others = LOOKBACK - 1
-    current = F.when(F.col("candle.position") >= LOOKBACK, F.coalesce("live_price", "candle.close"))
+    live_price = F.col("price") * F.col("usd_inr")
+    current = F.when(F.col("candle.position") >= LOOKBACK, F.coalesce(live_price, "candle.close"))
     shift = current - F.col("candle.total") / others
     variance = (F.col("candle.variance") + shift * shift / LOOKBACK) * others / LOOKBACK
     volatility = signals.volatility(F.sqrt(variance), (F.col("candle.total") + current) / LOOKBACK)
@@ -98,7 +104,7 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     """Answer every forecast request, and record each answer once in the prediction ledger."""
     out_dir = output_folder(spark, out_dir)
     requests = forecast_requests(load(spark, data_dir, "app_requests"), "user_id", "received_at")
-    requests = requests.fillna({"timeframe": "hourly", "user_id": "anonymous"})
+    requests = checkpoint(requests.fillna({"timeframe": "hourly", "user_id": "anonymous"}))
     closes, quotes = load_served_closes(spark, data_dir), load(spark, data_dir, "quotes")
     answers, ledger = together(
         spark,
@@ -121,7 +127,7 @@ def chart_points(requests: DataFrame, closes: DataFrame) -> DataFrame:
     drawable = requests.where(F.col("timeframe").isin(*TIMEFRAMES) & (F.col("steps") >= 1))
     length = F.least("steps", F.lit(MAX_CHART_POINTS))
     points = (
-        _with_last_candle(drawable, closes, shown)
+        _with_last_candle(drawable, _closes_in_reach(closes, drawable), shown)
         .where(F.col("candle.position") >= LOOKBACK)
         .withColumns({"length": length, "forecast": signals.momentum("candle.close", "candle.earlier")})
         .select("*", F.posexplode(last_items("candle.recent", F.col("length"))).alias("index", "close"))

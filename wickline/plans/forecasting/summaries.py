@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import all_of
 from wickline.functions.text import price_text
-from wickline.plans.market.exchange import load_responses
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load, load_responses
 
 SUMMARY_TEMPLATE = (
     "The price of %s is predicted to move from %s to %s. "

@@ -9,15 +9,10 @@ from wickline.domain import KLINE_USD_INR, PRICES
 from wickline.functions.text import suffixed
 from wickline.operators.ranking import keep_first
 from wickline.plans.market.quotes import with_rate
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load, load_responses
 from wickline.sources.payloads import held_assets, kline_candles, ticker_snapshots
 
 
-def load_responses(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The recorded answers to one kind of call."""
-    return load(spark, data_dir, "api_responses").where(F.col("kind") == kind)
-
-
 def decode_klines(spark: SparkSession, data_dir: str, usd_inr: float = KLINE_USD_INR) -> DataFrame:
     """Decode the exchange's positional candle arrays into rupee candles."""
     return kline_candles(load_responses(spark, data_dir, "klines"), usd_inr).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import DAY, DEFAULT_AS_OF, HOUR, PRICES
+from wickline.domain import DAY, DEFAULT_AS_OF, PRICES
 from wickline.functions.numbers import is_finite
 from wickline.functions.text import suffixed
 from wickline.functions.times import MICROS
@@ -87,7 +87,7 @@ def materialize_features(
 
 def with_features(entities: DataFrame, features: DataFrame, at: str, lifetime_days: int = LIFETIME_DAYS) -> DataFrame:
     """Add the instrument's ``feature_time`` and features as they stood at ``at``; null once they have expired."""
-    matched = asof_join(entities, features, ["instrument"], at, "date_utc", "row", "seq", slice_width=HOUR)
+    matched = asof_join(entities, features, ["instrument"], at, "date_utc", "row", "seq")
     age = F.unix_micros(at) - F.unix_micros("row.date_utc")
     row = F.when(age <= lifetime_days * DAY * MICROS, F.col("row"))
     values = [row[name].cast("float").alias(name) for name in FEATURES]

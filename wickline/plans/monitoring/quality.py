@@ -16,7 +16,7 @@ from wickline.plans.monitoring.retention import expected_path
 from wickline.plans.registry import registered_series
 from wickline.session import output_folder
 from wickline.sources.csv_files import publish_report
-from wickline.sources.inputs import load, load_layer, load_served_closes, require_columns, table_path
+from wickline.sources.inputs import load, load_for_parsing, load_layer, load_served_closes, require_columns, table_path
 
 
 def check_columns(raw: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def check_columns(raw: DataFrame) -> DataFrame:
 
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the column checks on every raw file, and count the offending rows of each."""
-    return check_columns(load(spark, data_dir, "raw_candles"))
+    return check_columns(load_for_parsing(spark, data_dir, "raw_candles"))
 
 
 def validate_files(candles: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from wickline.sources.tables import SNAPSHOT, commits, committing
 
 log = logging.getLogger(__name__)
 
-_RESULT_SCHEMA = "stage string, output_rows bigint, failed_rows bigint, passed boolean, ran boolean"
+_OUTCOME_SCHEMA = "stage string, output_rows bigint, failed_rows bigint, passed boolean, ran boolean"
 
 
 class Stage(NamedTuple):
@@ -36,6 +37,16 @@ class Stage(NamedTuple):
     verdict: str | None = None
 
 
+class Outcome(NamedTuple):
+    """What became of a stage. The counts are unknown if it ended in an error."""
+
+    stage: str
+    output_rows: int | None
+    failed_rows: int | None
+    passed: bool
+    ran: bool
+
+
 def _fingerprint(spark: SparkSession, stage: Stage) -> str:
     """A digest of the stage's parameters and of the name, size and time of every input file."""
     listed = list_files(spark, *stage.inputs)
@@ -48,23 +59,23 @@ def _tally(spark: SparkSession, stage: Stage, folder: str) -> tuple[int, int]:
     return tuple(spark.read.parquet(folder).agg(F.count("*"), F.count_if(failed)).first())
 
 
-def run_stage(spark: SparkSession, stage: Stage, out_dir: str) -> tuple:
+def run_stage(spark: SparkSession, stage: Stage, out_dir: str) -> Outcome:
     """Run a stage unless it has passed on these same inputs. An error fails this stage and no other."""
     root = f"{out_dir}/stages/{stage.name}"
     try:
         fingerprint = _fingerprint(spark, stage)
-        earlier = commits(spark, root)
-        if earlier and earlier[-1].label == fingerprint:
-            rows, failed = _tally(spark, stage, earlier[-1].folder)
+        last = next(commits(spark, root), None)
+        if last and last.label == fingerprint:
+            rows, failed = _tally(spark, stage, last.folder)
             if not failed:
-                return stage.name, rows, failed, True, False
+                return Outcome(stage.name, rows, failed, passed=True, ran=False)
         with committing(spark, root, SNAPSHOT, fingerprint) as folder:
             stage.run().write.parquet(folder)
         rows, failed = _tally(spark, stage, folder)
-        return stage.name, rows, failed, not failed, True
+        return Outcome(stage.name, rows, failed, passed=not failed, ran=True)
     except Exception:
         log.exception("Stage %s could not finish.", stage.name)
-        return stage.name, None, None, False, True
+        return Outcome(stage.name, None, None, passed=False, ran=True)
 
 
 def run_reports(
@@ -95,11 +106,12 @@ def run_reports(
     if unknown := set(stages) - {member.name for chain in chains for member in chain}:
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")
 
-    def run_chain(chain: Sequence[Stage]) -> list[tuple]:
+    def run_chain(chain: Sequence[Stage]) -> list[Outcome]:
         return [run_stage(spark, member, out_dir) for member in chain if not stages or member.name in stages]
 
     results = together(spark, *[partial(run_chain, chain) for chain in chains])
-    return spark.createDataFrame([result for chain in results for result in chain], _RESULT_SCHEMA)
+    outcomes = pa.Table.from_pylist([outcome._asdict() for chain in results for outcome in chain])
+    return spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
 
 
 def run_report_stages(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.text import suffixed
 from wickline.functions.times import each_timeframe
+from wickline.operators.lookup import Lookup
 
 
 def registered_series(coins: DataFrame, *columns: str) -> DataFrame:
@@ -38,5 +39,6 @@ def select_coins(rows: DataFrame, coins: DataFrame, selection: str | None) -> Da
     names = parse_selection(selection)
     if not names:
         return rows
-    wanted = F.upper("symbol").isin(names) | F.col("model_name").isin(names)
-    return with_model_name(rows, coins).where(wanted).select(*rows.columns)
+    named = coins.where(suffixed(F.upper("alias"), "_INR").isin(names)).select("symbol", F.lit(True).alias("_named"))
+    by_symbol = F.upper("symbol").isin([name.removesuffix("_INR") for name in names])
+    return Lookup(named, ["symbol"]).join(rows, "symbol", "left").where(by_symbol | F.col("_named")).drop("_named")

@@ -11,20 +11,19 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.domain import HOUR
 from wickline.functions.numbers import floor_to, parse_number, quotient, sum_or_zero
 from wickline.functions.times import MICROS
 from wickline.operators.projection import compute_once
 from wickline.operators.ranking import keep_last
 from wickline.operators.scans import preceding, scan, sliding
 from wickline.sources import scrapes
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load_for_parsing
 
 COUNTER = ["instance", "name", "labels"]
 RATE_WINDOW_SECONDS = 300
 
 _MINUTE = 60 * MICROS
-_SLICE = HOUR * MICROS
+_SLICE = 20 * _MINUTE
 
 
 def counter_readings(scraped: DataFrame, *names: str) -> DataFrame:
@@ -57,17 +56,20 @@ def increase_per_window(increases: DataFrame, *keys: str) -> DataFrame:
 
 
 def _load_increases(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return with_increase(counter_readings(load(spark, data_dir, "metric_scrapes"), *names))
+    return with_increase(counter_readings(load_for_parsing(spark, data_dir, "metric_scrapes"), *names))
 
 
 def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request counter's per-second rate over the last one and five minutes, at each of its scrapes."""
 
     def rates(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: F.sum("increase").over(window.rangeBetween(1 - seconds * MICROS, 0)) / seconds
-            for name, seconds in (("rate_1m", 60), ("rate_5m", RATE_WINDOW_SECONDS))
-        }
+        # Differences of running totals cost the same however many scrapes a frame holds.
+        def until(seconds_ago: int) -> Column:
+            frame = window.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS)
+            return F.coalesce(F.sum("increase").over(frame), F.lit(0.0))
+
+        spans = {"rate_1m": 60, "rate_5m": RATE_WINDOW_SECONDS}
+        return {name: (until(0) - until(seconds)) / seconds for name, seconds in spans.items()}
 
     timed = _load_increases(spark, data_dir, scrapes.REQUESTS).withColumn("micros", F.unix_micros("scraped_at"))
     rated = sliding(timed, COUNTER, "micros", rates, before=RATE_WINDOW_SECONDS * MICROS, block=_SLICE)

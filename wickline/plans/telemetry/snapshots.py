@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import ratio_or_zero, sum_or_zero
 from wickline.operators.ranking import top_n
 from wickline.sources import scrapes
-from wickline.sources.inputs import load
+from wickline.sources.inputs import load_for_parsing
 
 _SCRAPE = ["instance", "scraped_at"]
 
 
 def _distinct_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """This is the only shuffle of the jobs here: whatever groups by scrape afterwards finds its rows in place."""
-    return load(spark, data_dir, "metric_scrapes").dropDuplicates(_SCRAPE)
+    return load_for_parsing(spark, data_dir, "metric_scrapes").dropDuplicates(_SCRAPE)
 
 
 def _total(name: str) -> Column:

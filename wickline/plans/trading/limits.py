@@ -21,7 +21,7 @@ from wickline.plans.trading.orders import (
     with_notional,
 )
 from wickline.session import checkpoint, output_folder
-from wickline.sources.inputs import load
+from wickline.sources.inputs import distinct_requests, load
 
 # In USDT.
 ORDER_LIMIT = 250.0
@@ -52,11 +52,6 @@ def _in_budgets(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"mode": F.col("exchange_mode"), "trade_date": utc_date(F.unix_seconds("received_at"))})
 
 
-def _spend(claims: DataFrame, opening: DataFrame, daily_limit: float) -> DataFrame:
-    opened = claims.join(opening.select(*BUDGET, "spent"), BUDGET, "left").fillna({"spent": 0.0})
-    return spend_in_order(opened, BUDGET, "request_id", daily_limit)
-
-
 def orders_to_decide(requests: DataFrame) -> DataFrame:
     """The well-formed orders of both exchange modes, each with its budget."""
     orders = read_orders(requests, ["order"])
@@ -80,7 +75,7 @@ def decide(
         .when(F.col("spent_before") + F.col("amount") > daily_limit, "daily_limit")
         .otherwise("accepted")
     )
-    return _spend(claims, opening, daily_limit).select(
+    return spend_in_order(claims, opening, BUDGET, "request_id", daily_limit).select(
         "request_id", *BUDGET, F.col("charge").alias("notional"), decision.alias("decision"), "spent_after"
     )
 
@@ -121,7 +116,7 @@ def execute(
         .when(F.col("fill").isNull(), "refused")
         .otherwise("booked")
     )
-    spent = _spend(claims, opening, daily_limit).select("request_id", "spent_before")
+    spent = spend_in_order(claims, opening, BUDGET, "request_id", daily_limit).select("request_id", "spent_before")
     return priced.join(spent, "request_id", "left").withColumn("outcome", outcome)
 
 
@@ -138,7 +133,7 @@ def execute_exchange_orders(
     requests = load(spark, data_dir, "app_requests")
     # What an earlier run booked for these same requests must not count against them.
     stored, from_request = ledger.read(), F.col("request_id").isNotNull()
-    for_others = stored.where(from_request).join(requests, "request_id", "left_anti")
+    for_others = stored.where(from_request).join(distinct_requests(requests, ["order"]), "request_id", "left_anti")
     opening = traded_per_budget(stored.where(~from_request).unionByName(for_others))
     orders = execute(requests, load(spark, data_dir, "quotes"), opening, enabled_modes, order_limit, daily_limit)
 

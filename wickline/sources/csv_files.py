@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName
 from wickline.functions.paths import file_name
-from wickline.session import checkpoint
+from wickline.operators.lookup import Lookup
+from wickline.session import checkpoint, shuffle_partitions
 from wickline.sources.files import relative_path
 
 # Quotes are doubled as in RFC 4180, and padding is data.
@@ -45,30 +47,26 @@ def write_series(
     keep_others: bool = True,
     presorted: bool = False,
 ) -> None:
-    """Write ``columns`` as headed CSV, with a subfolder for each value of ``by``.
+    """Write ``columns`` as headed CSV, with a subfolder for each URL-encoded value of ``by``.
 
     The subfolders that get rows are replaced; the others stay if ``keep_others``. Rows are spread over tasks by
     range, so a long series becomes several part files that follow ``order`` when read by name. Say ``presorted``
     if the partitions are such ranges already.
     """
     named = rows.withColumns({name: F.url_encode(name) for name in by})
-    ordered = named.sortWithinPartitions(*by, *order) if presorted else named.orderBy(*by, *order)
-    writer = ordered.select(*by, *columns).write.options(**_FORMAT).partitionBy(*by)
+    if not presorted:
+        # The count is fixed because Spark would size tasks by bytes, while opening many files takes time as well.
+        named = named.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+    writer = named.sortWithinPartitions(*by, *order).select(*by, *columns).write.options(**_FORMAT).partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(folder, mode="overwrite")
 
 
-def read_series(spark: SparkSession, folders: str | Sequence[str], by: Sequence[str], schema: str) -> DataFrame:
+def read_series(spark: SparkSession, folders: str | list[str], by: Sequence[str], schema: str) -> DataFrame:
     """Read back what :func:`write_series` wrote. ``schema`` names and types the files' columns by position."""
-    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, recursiveFileLookup=True)
-    lines = reader.csv([folders] if isinstance(folders, str) else list(folders))
-
-    def subfolder(name: str) -> Column:
-        # Escaped three times: by the writer above, by Spark for the folder name, and as a URI.
-        value = F.regexp_extract("_metadata.file_path", rf".*/{name}=([^/]*)/", 1)
-        decoded = F.url_decode(F.replace(value, F.lit("%2525"), F.lit("%")))
-        return F.when(value == "__HIVE_DEFAULT_PARTITION__", "").otherwise(decoded).alias(name)
-
-    return lines.select(*map(subfolder, by), "*")
+    reader = spark.read.schema(", ".join([schema, *(f"{name} string" for name in by)]))
+    lines = reader.options(**_FORMAT, multiLine=True, ignoreInvalidPartitionPaths=True).csv(folders)
+    keys = [F.url_decode(F.coalesce(name, F.lit(""))).alias(name) for name in by]
+    return lines.select(*keys, *[name for name in lines.columns if name not in by])
 
 
 class CsvTree:
@@ -85,15 +83,15 @@ class CsvTree:
         self._multiline = multiline
         self._listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": skip_corrupt}
         self._text = spark.read.options(**self._listing).text(root)
-        opening = self._placed(self._text, "value").where((F.col("line.block") == 0) & (F.trim("value") != ""))
+        opening = _placed(self._text, "value").where((F.col("line.block") == 0) & (F.trim("value") != ""))
         names = F.split(F.min_by("value", "line.row"), _COMMA_OUTSIDE_QUOTES)
         header = F.transform(names, lambda name: F.btrim(name, F.lit('"')))
-        self.headers = checkpoint(opening.groupBy("path").agg(header.alias("header")))
+        self.headers = checkpoint(self._with_path(opening.groupBy("uri").agg(header.alias("header"))))
 
     def files(self) -> DataFrame:
         """The ``path`` of every file in Spark's own listing, which unlike a scan includes the empty ones."""
-        listed = self._spark.createDataFrame([(uri,) for uri in self._text.inputFiles()], "uri string")
-        return self._with_path(listed, "uri").select("path")
+        listed = self._spark.createDataFrame(pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())}))
+        return self._with_path(listed.where(_is_unmerged("uri"))).select("path")
 
     def select(self, **names: Column) -> DataFrame:
         """One row per line: ``path``, ``header``, a sortable ``line``, and text cells chosen by their heading.
@@ -106,7 +104,8 @@ class CsvTree:
         reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))
         lines = reader.options(**_FORMAT, **self._listing, multiLine=self._multiline).csv(self._root)
         places = {name: F.array_position("header", heading).cast("int") - 1 for name, heading in names.items()}
-        joined = self._placed(lines, F.array(*cells).alias("cells")).join(self.headers.withColumns(places), "path")
+        placed = _placed(lines, F.array(*cells).alias("cells"))
+        joined = Lookup(self.headers.withColumns(places), ["uri"]).join(placed, "cells")
         return joined.select("path", "header", "line", *[F.get("cells", F.col(name)).alias(name) for name in names])
 
     def read(self, types: Mapping[str, str]) -> DataFrame:
@@ -114,11 +113,17 @@ class CsvTree:
         cells = self.select(**{heading: F.lit(heading) for heading in types})
         return cells.withColumns({heading: F.col(heading).try_cast(kind) for heading, kind in types.items()})
 
-    def _with_path(self, rows: DataFrame, uri: str) -> DataFrame:
-        decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-        unmerged = rows.where(~file_name(uri).contains("merged"))
-        return unmerged.withColumn("path", relative_path(self._spark, self._root, decoded))
+    def _with_path(self, files: DataFrame) -> DataFrame:
+        decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+        return files.withColumn("path", relative_path(self._spark, self._root, decoded))
+
+
+def _is_unmerged(uri: str) -> Column:
+    return ~file_name(uri).contains("merged")
+
 
-    def _placed(self, lines: DataFrame, content: ColumnOrName) -> DataFrame:
-        block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
-        return self._with_path(lines, "_metadata.file_path").select("path", F.struct(block, row).alias("line"), content)
+def _placed(lines: DataFrame, content: ColumnOrName) -> DataFrame:
+    """Each line's file ``uri``, and a ``line`` that sorts in file order even if the file is read by several tasks."""
+    line = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    wanted = lines.where(_is_unmerged("_metadata.file_path"))
+    return wanted.select(F.col("_metadata.file_path").alias("uri"), line.alias("line"), content)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if there is no such folder."""
-    system, path = locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+def names_in(spark: SparkSession, folder: str, last_first: bool = False) -> Iterator[str]:
+    """The sorted names of a folder's entries, if it exists. Each is fetched from the JVM only when it is needed."""
+    system, pattern = locate(spark, f"{folder}/*")
+    entries = system.globStatus(pattern) or []
+    return (entry.getPath().getName() for entry in (reversed(entries) if last_first else entries))
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, path = locate(spark, location)
+    return system.getContentSummary(path).getLength()
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:

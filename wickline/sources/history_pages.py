@@ -15,13 +15,14 @@ from wickline.domain import SERIES
 from wickline.functions.numbers import floor_to
 from wickline.functions.text import before_suffix
 from wickline.functions.times import candle_seconds
+from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import top_n
 
 DEFAULT_PAGE_LIMIT = 2_000
 
 
 class PageSource(Protocol):
-    """Pages of dollar candles. A cursor is a row of ``symbol``, ``timeframe`` and ``cursor``, the newest time wanted."""
+    """Pages of dollar candles. A cursor has ``symbol``, ``timeframe`` and ``cursor``, the newest time wanted."""
 
     read_ahead: int
 
@@ -31,7 +32,7 @@ class PageSource(Protocol):
     def pages(self, cursors: DataFrame) -> DataFrame:
         """Up to ``read_ahead`` pages per series from its cursor backwards, and fewer only if there are no more.
 
-        The rows are the cursors with a distinct ``to_ts``, ``page_limit``, ``http_status`` and ``body``.
+        The rows are the cursors, whole, with a distinct ``to_ts``, ``page_limit``, ``http_status`` and ``body``.
         """
 
 
@@ -52,7 +53,7 @@ class RecordedPages:
     def pages(self, cursors: DataFrame) -> DataFrame:
         history = self._history()
         answers = history.groupBy(*SERIES, "to_ts").agg(F.max("response_id").alias("response_id"))
-        older = answers.join(cursors, list(SERIES)).where(F.col("to_ts") <= F.col("cursor"))
+        older = Lookup(cursors, SERIES).join(answers, "to_ts").where(F.col("to_ts") <= F.col("cursor"))
         chosen = top_n(older, SERIES, [F.desc("to_ts")], self.read_ahead).drop("position")
         bodies = history.select("response_id", "page_limit", "http_status", "body")
         return bodies.join(chosen, "response_id").drop("response_id")
@@ -81,7 +82,7 @@ class FetchedPages:
         guess = floor_to("cursor", step) - (ahead * self.page_limit - 1) * step - 1
         questions = (
             cursors.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(self.read_ahead - 1))))
-            .select(*SERIES, "cursor", F.when(ahead > 0, guess).otherwise(F.col("cursor")).alias("to_ts"))
+            .select(*cursors.columns, F.when(ahead > 0, guess).otherwise(F.col("cursor")).alias("to_ts"))
             .repartition(self.connections, *SERIES, "to_ts")
         )
         fetch, limit = self.fetch, self.page_limit
@@ -99,5 +100,5 @@ class FetchedPages:
                     question = batch.iloc[[index]]
                     yield question.assign(body=ask(*question[[*SERIES, "to_ts"]].iloc[0]))
 
-        answers = questions.mapInPandas(ask_all, "symbol string, timeframe string, cursor long, to_ts long, body string")
+        answers = questions.mapInPandas(ask_all, questions.withColumn("body", F.lit(None).cast("string")).schema)
         return answers.withColumns({"page_limit": F.lit(limit), "http_status": F.when(F.col("body").isNotNull(), 200)})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickline.domain import SERIES, SERVED_SERIES
 from wickline.functions.numbers import is_finite
 from wickline.operators.ranking import keep_last
+from wickline.sources import files
 
 SCHEMAS = {
     "coins": "symbol string, alias string, name string, exchange_symbol string, required_phrases array<string>",
@@ -35,6 +36,9 @@ SCHEMAS = {
     "metric_scrapes": "instance string, scraped_at timestamp, body string",
 }
 
+_SMALL_TABLE_BYTES = 128 << 20
+_BYTES_PER_PARSING_TASK = 64 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -46,6 +50,26 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of text that is about to be parsed.
+
+    Text compresses so well that a small table is one task's input but many cores' work, so it is spread by its key
+    first. A large table is read as it is.
+    """
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_files = len(rows.inputFiles())
+    if n_files < cores and (size := files.size_of(spark, table_path(data_dir, name))) < _SMALL_TABLE_BYTES:
+        tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
+        if tasks > n_files:
+            return rows.repartition(tasks, *rows.columns[:2])
+    return rows
+
+
+def load_responses(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    """The recorded answers to some kinds of call."""
+    return load_for_parsing(spark, data_dir, "api_responses").where(F.col("kind").isin(*kinds))
+
+
 def load_layer(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
     """The stored candles of the training ``archive``, of its ``live`` working copy, or of both."""
     return load(spark, data_dir, "stored_candles").where(F.col("layer").isin(*layers))

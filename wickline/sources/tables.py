@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +31,17 @@ class Commit(NamedTuple):
     label: str
 
 
-def commits(spark: SparkSession, root: str) -> list[Commit]:
-    """The finished writes under ``root``, oldest first."""
-    found = []
-    for name in files.names_in(spark, f"{root}/_commits"):
+def commits(spark: SparkSession, root: str) -> Iterator[Commit]:
+    """The finished writes under ``root``, newest first."""
+    for name in files.names_in(spark, f"{root}/_commits", last_first=True):
         number, kind, _, label = name.split("_", 3)
-        found.append(Commit(f"{root}/{name}", int(number), kind, label))
-    return found
+        yield Commit(f"{root}/{name}", int(number), kind, label)
 
 
 @contextmanager
 def committing(spark: SparkSession, root: str, kind: str = CHANGE, label: str = "") -> Iterator[str]:
     """Yield a new folder to write to, and mark it as finished if the block succeeds."""
-    number = max((commit.number for commit in commits(spark, root)), default=0) + 1
+    number = next((commit.number for commit in commits(spark, root)), 0) + 1
     name = f"{number:09d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
     yield f"{root}/{name}"
     files.write_text(spark, f"{root}/_commits/{name}")
@@ -72,7 +71,7 @@ class Table:
 
     def seeded(self, rows: DataFrame) -> Table:
         """Start the table as a copy of ``rows``, unless it exists already."""
-        if not commits(self.spark, self.root):
+        if not any(commits(self.spark, self.root)):
             self.replace(rows)
         return self
 
@@ -82,7 +81,7 @@ class Table:
         if not self.key or len(snapshot + changes) < 2:
             return self._scan(snapshot + changes)
         changed = self._scan(changes)
-        untouched = self._scan(snapshot).join(changed, self.key, "left_anti")
+        untouched = self._scan(snapshot).join(changed.select(*self.key).distinct(), self.key, "left_anti")
         if len(changes) > 1:
             # A change's folder begins with its number, so the greatest folder name is the newest.
             stamped = changed.withColumn("_commit", F.element_at(F.split("_metadata.file_path", "/"), -2))
@@ -97,21 +96,21 @@ class Table:
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Upsert or append ``rows``, and return them as read back.
 
-        A ``label``, such as a stream's batch number, is written only once: a repeat returns the earlier rows.
+        A ``label``, such as a stream's batch number, makes a retry harmless: it returns the rows written before.
         """
         if len(self._current()[1]) >= self.compact_after:
             self.replace(self.read())
         return self._write(rows, CHANGE, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        given = rows.columns
+        given = {name: f"`{name}`" for name in rows.columns}
         declared = [
-            f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
+            f"CAST({given.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
-        rows = rows.selectExpr(*declared, *[f"`{name}`" for name in given if name not in self.schema.names])
-        folder = label and next((c.folder for c in commits(self.spark, self.root) if c.label == label), None)
+        rows = rows.selectExpr(*declared, *given.values())
+        recent = islice(commits(self.spark, self.root), self.compact_after + 1) if label else ()
+        folder = next((commit.folder for commit in recent if commit.label == label), None)
         if not folder:
             with committing(self.spark, self.root, kind, label) as folder:
                 rows.write.parquet(folder)
@@ -119,13 +118,12 @@ class Table:
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         """The newest snapshot, if there is one, and the changes since."""
-        snapshot, changes = [], []
+        changes = []
         for commit in commits(self.spark, self.root):
             if commit.kind == SNAPSHOT:
-                snapshot, changes = [commit], []
-            else:
-                changes.append(commit)
-        return snapshot, changes
+                return [commit], changes
+            changes.append(commit)
+        return [], changes
 
     def _scan(self, parts: Sequence[Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[part.folder for part in parts])

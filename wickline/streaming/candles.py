@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import DEFAULT_AS_OF, PRICES, SERVED_SERIES
+from wickline.domain import DEFAULT_AS_OF, HOUR, PRICES, SERVED_SERIES
 from wickline.functions.numbers import quotient
+from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import top_n
 from wickline.operators.scans import preceding, scan
 from wickline.plans.candles import serving
-from wickline.plans.candles.bars import candle_of_ticks
+from wickline.plans.candles.bars import BAR_VALUES, merge_bars, ticks_as_bars
 from wickline.plans.market.quotes import market_quotes
 from wickline.plans.registry import registered_series
 from wickline.session import checkpoint
@@ -46,7 +47,8 @@ class CandleSync(FileStream):
         )
         series = registered_series(self.load("coins")).withColumnRenamed("symbol", "coin").join(held, keys, "left")
         is_new = F.col("applied").isNull() | (F.col("response_id") > F.col("applied"))
-        polled = checkpoint(series.fillna({"stored_rows": 0}).join(batch, keys).where(is_new))
+        known = Lookup(checkpoint(series.fillna({"stored_rows": 0})), keys)
+        polled = checkpoint(known.join(batch, "response_id").where(is_new))
 
         accepted = polled.join(self._cursors(polled, stored), "response_id").where(F.col("ts") > F.col("cursor"))
         serving.upsert(self.table, serving.last_versions(accepted), label)
@@ -89,46 +91,46 @@ def stream_candle_sync(
 
 
 class HourlyBars(FileStream):
-    """Counts every quote once and revises a candle whenever one arrives for it.
+    """Counts every quote once, and revises a candle however late a quote for it comes.
 
-    By default no quote is too late, so the state grows with the stream. ``max_lateness``, such as ``"48 hours"``,
-    lets Spark forget what is older.
+    Without a watermark, Spark's own state would hold every id for ever. Here the ids are a Parquet table, of which
+    a batch reads only the range that it spans.
     """
 
     source = "quotes"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         super().__init__(spark, data_dir, out_dir)
-        self.max_lateness = max_lateness
-        schema = """pair string, hour_start timestamp, open double, high double, low double, close double,
-            volume double, ticks bigint"""
-        self.table = Table(spark, f"{self.out_dir}/hourly_bars", schema, ["pair", "hour_start"])
+        schema = """pair string, ts bigint, open double, high double, low double, close double, volume double,
+            ticks bigint, opened struct<time: timestamp, id: bigint>, closed struct<time: timestamp, id: bigint>"""
+        self.bars = Table(spark, f"{self.out_dir}/hourly_bars", schema, ["pair", "ts"])
+        self.counted = Table(spark, f"{self.out_dir}/counted_quotes", "quote_id bigint")
 
     def arrival_order(self) -> Column:
         return F.col("quote_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        ticks = market_quotes(arrivals)
-        if self.max_lateness:
-            ticks = ticks.withWatermark("quoted_at", self.max_lateness)
-        hours = ticks.dropDuplicates(["quote_id", "quoted_at"]).groupBy("pair", F.window("quoted_at", "1 hour"))
-        return hours.agg(*candle_of_ticks()).withColumn("hour_start", F.col("window.start")).drop("window")
+        return market_quotes(arrivals).drop("provider")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.write(batch)
+        lowest, highest, earliest = batch.selectExpr("min(quote_id)", "max(quote_id)", "bigint(min(quoted_at))").first()
+        if lowest is None:
+            return
+        counted = self.counted.read().where(F.col("quote_id").between(lowest, highest))
+        fresh = checkpoint(batch.distinct().join(counted, "quote_id", "left_anti"))
+
+        added = merge_bars(ticks_as_bars(fresh), "pair", "ts")
+        revised = self.bars.read().where(F.col("ts") > earliest - HOUR).join(added, ["pair", "ts"], "left_semi")
+        # Candles go first: if the stream stops in between, the label keeps the batch from being added to them twice.
+        self.bars.write(merge_bars(revised.unionByName(added), "pair", "ts"), label)
+        self.counted.write(fresh.select("quote_id"), label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.bars.read().select("pair", F.timestamp_seconds("ts").alias("hour_start"), *BAR_VALUES)
 
 
 def stream_hourly_bars(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    inbox: str | None = None,
-    interval_seconds: int = 60,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, interval_seconds: int = 60
 ) -> DataFrame:
     """Maintain hourly candles from the quote stream, revising them when late quotes come."""
-    return HourlyBars(spark, data_dir, out_dir, max_lateness).run(inbox, interval_seconds)
+    return HourlyBars(spark, data_dir, out_dir).run(inbox, interval_seconds)

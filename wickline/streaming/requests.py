@@ -104,8 +104,8 @@ class LastLogins(FileStream):
 
     def result(self) -> DataFrame:
         before = self.load("app_users").select("id", F.col("last_login").alias("before"))
-        changed = ~F.col("last_login").eqNullSafe(F.col("before"))
-        return self.users.read().join(before, "id", "left").select("id", "email", "last_login", changed.alias("changed"))
+        changed = (~F.col("last_login").eqNullSafe(F.col("before"))).alias("changed")
+        return self.users.read().join(before, "id", "left").select("id", "email", "last_login", changed)
 
 
 def stream_last_logins(
