@@ -27,15 +27,21 @@ def content(table):
 
 
 class TestTable:
-    def test_a_write_replaces_all_rows_of_its_keys(self, spark, out):
+    def test_the_newest_write_of_a_key_wins(self, spark, out):
         table = Table(spark, out, "k int, v int", ["k"])
         assert content(table) == []
-        table.seeded(pairs(spark, (1, 1), (1, 2), (2, 1), (3, 1))).seeded(pairs(spark, (9, 9)))
+        table.seeded(pairs(spark, (1, 1), (2, 1), (3, 1))).seeded(pairs(spark, (9, 9)))
         before = table.read()
         table.write(pairs(spark, (1, 3), (2, 2)))
-        table.write(pairs(spark, (2, 3), (2, 4), (4, 1)))
-        assert content(table) == [(1, 3), (2, 3), (2, 4), (3, 1), (4, 1)]
-        assert before.count() == 4
+        table.write(pairs(spark, (2, 0), (4, 1)))
+        assert content(table) == [(1, 3), (2, 0), (3, 1), (4, 1)]
+        assert before.count() == 3
+
+    def test_a_write_replaces_all_rows_of_its_keys(self, spark, out):
+        table = Table(spark, out, "k int, v int", ["k"], spread_by="v").seeded(pairs(spark, (1, 1), (1, 2), (3, 1)))
+        table.write(pairs(spark, (1, 3), (2, 2)))
+        table.write(pairs(spark, (2, 3), (2, 4)))
+        assert content(table) == [(1, 3), (2, 3), (2, 4), (3, 1)]
 
     def test_a_stopped_write_leaves_no_trace(self, spark, out):
         table = Table(spark, out, "k int, v int", ["k"]).seeded(pairs(spark, (1, 1)))

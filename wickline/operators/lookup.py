@@ -27,7 +27,7 @@ class Lookup:
         self._fits = (size or 0) <= max_bytes
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for inner and left joins. ``spread_by`` is a column that varies in a key."""
+        """``rows.join(table, keys, how)`` as an inner or any left join. The column ``spread_by`` varies in a key."""
         if self._fits:
             return rows.join(F.broadcast(self._table), self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))

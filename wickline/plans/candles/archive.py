@@ -21,7 +21,8 @@ _VALUES = (*PRICES, "volume")
 
 def archive_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
     """The archive under ``out_dir``, begun as a copy of the input's. A write replaces whole series."""
-    return Table(spark, f"{out_dir}/archive", _ARCHIVE_SCHEMA, SERIES).seeded(load_layer(spark, data_dir, "archive"))
+    table = Table(spark, f"{out_dir}/archive", _ARCHIVE_SCHEMA, SERIES, spread_by="seq")
+    return table.seeded(load_layer(spark, data_dir, "archive"))
 
 
 def backup_table(spark: SparkSession, out_dir: str) -> Table:

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.operators.lookup import Lookup
+from wickline.operators.ranking import keep_last
+from wickline.session import checkpoint
 from wickline.sources import files
 
 SNAPSHOT, CHANGE = "snapshot", "change"
@@ -50,9 +53,10 @@ def committing(spark: SparkSession, root: str, kind: str = CHANGE, label: str =
 class Table:
     """A stored table. Written rows replace all stored rows of the same ``key``; without a key they are appended.
 
-    Key columns are never null. A write may carry columns beyond the schema, such as how each row came about; they
-    come back from that write but are not part of the table. After ``compact_after`` changes the table is written
-    out whole again, so that reading stays cheap.
+    Key columns are never null. A key has one row, unless ``spread_by`` names a column that tells its rows apart.
+    A write may carry columns beyond the schema, such as how each row came about; they come back from that write
+    but are not part of the table. After ``compact_after`` changes the table is written out whole again, so that
+    reading stays cheap.
     """
 
     def __init__(
@@ -61,12 +65,14 @@ class Table:
         root: str,
         schema: StructType | str,
         key: Sequence[str] = (),
+        spread_by: str | None = None,
         compact_after: int = 64,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.spread_by = spread_by
         self.compact_after = compact_after
 
     def seeded(self, rows: DataFrame) -> Table:
@@ -80,14 +86,19 @@ class Table:
         snapshot, changes = self._current()
         if not self.key or len(snapshot + changes) < 2:
             return self._scan(snapshot + changes)
-        changed = self._scan(changes)
-        untouched = self._scan(snapshot).join(changed.select(*self.key).distinct(), self.key, "left_anti")
-        if len(changes) > 1:
-            # A change's folder begins with its number, so the greatest folder name is the newest.
-            stamped = changed.withColumn("_commit", F.element_at(F.split("_metadata.file_path", "/"), -2))
-            newest = stamped.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
-            changed = stamped.join(newest, [*self.key, "_commit"], "left_semi").drop("_commit")
-        return untouched.unionByName(changed).select(*self.schema.names)
+
+        # A change's folder begins with its number, so the greatest folder name is the newest.
+        base = self._scan(snapshot)
+        changed = self._scan(changes).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _commit")
+        if self.spread_by:
+            newest = Lookup(checkpoint(changed.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))), self.key)
+            base = newest.join(base, self.spread_by, "left_anti")
+            changed = newest.join(changed, self.spread_by).where("_commit = _newest")
+        else:
+            base = base.join(changed, self.key, "left_anti")
+            changed = keep_last(changed, self.key, "_commit") if len(changes) > 1 else changed
+        changed = changed.selectExpr(*self.schema.names)
+        return changed.unionByName(base) if snapshot else changed
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
