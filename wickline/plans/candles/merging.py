@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.domain import PRICE_FLOOR, PRICES
-from wickline.functions import paths
+from wickline.functions import ColumnOrName, paths
 from wickline.functions.numbers import at_least, parse_number
 from wickline.functions.text import suffixed
 from wickline.functions.times import parse_day_first, utc_text
@@ -35,7 +37,11 @@ def resolve_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_by_timestamp(raw: DataFrame, coins: DataFrame, folder: str) -> DataFrame:
+def _write_merged(merged: DataFrame, folder: str, order: Sequence[ColumnOrName], columns: Sequence[Column]) -> None:
+    write_series(merged, folder, ["timeframe"], order, columns, keep_others=False, presorted=True)
+
+
+def merge_by_timestamp(raw: DataFrame, coins: DataFrame, out_dir: str) -> DataFrame:
     """Label all lines with their coin and write them in time order, uncleaned; return them with their ``position``.
 
     Lines without a numeric time come last. Files that an earlier merge wrote are not merged again.
@@ -49,7 +55,7 @@ def merge_by_timestamp(raw: DataFrame, coins: DataFrame, folder: str) -> DataFra
     merged = sorted_slices(lines.withColumn("time", parse_number("timestamp_text")), ["timeframe", *order])
     labels = {"instrument": suffixed("symbol", "-INR"), "unit": layouts.unit()}
     columns = layouts.headed(layouts.RAW, TIMESTAMP="timestamp_text", **{layouts.COIN_HEADING: "symbol"})
-    write_series(merged.withColumns(labels), folder, ["timeframe"], order, columns, keep_others=False, presorted=True)
+    _write_merged(merged.withColumns(labels), f"{out_dir}/raw_merged", order, columns)
 
     numbered = scan(merged, ["timeframe"], order, "slice", position=running(F.sum, F.lit(1))).withColumns(labels)
     return numbered.select("seq", "timeframe", "position", "symbol", *labels, "timestamp_text", *PRICES, "date_text")
@@ -58,10 +64,10 @@ def merge_by_timestamp(raw: DataFrame, coins: DataFrame, folder: str) -> DataFra
 def merge_coin_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the raw files of each timeframe into one data set, sorted by timestamp and coin."""
     raw, coins = load_for_parsing(spark, data_dir, "raw_candles"), load(spark, data_dir, "coins")
-    return merge_by_timestamp(raw, coins, f"{output_folder(spark, out_dir)}/raw_merged")
+    return merge_by_timestamp(raw, coins, output_folder(spark, out_dir))
 
 
-def merge_by_date(raw: DataFrame, folder: str) -> DataFrame:
+def merge_by_date(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the lines that have a real date and prices of at least one rupee, by date and then by file label."""
     typed = compute_once(
         raw.where(paths.file_timeframe("path").isNotNull()),
@@ -82,11 +88,10 @@ def merge_by_date(raw: DataFrame, folder: str) -> DataFrame:
         *[F.col(name).alias(name.upper()) for name in PRICES],
         F.col("label").alias(layouts.COIN_HEADING),
     ]
-    write_series(merged, folder, ["timeframe"], order, columns, keep_others=False, presorted=True)
+    _write_merged(merged, f"{out_dir}/merged_by_date", order, columns)
     return merged
 
 
 def merge_by_calendar_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the raw files of each timeframe by their date text, which may be written day first."""
-    raw = load_for_parsing(spark, data_dir, "raw_candles")
-    return merge_by_date(raw, f"{output_folder(spark, out_dir)}/merged_by_date")
+    return merge_by_date(load_for_parsing(spark, data_dir, "raw_candles"), output_folder(spark, out_dir))

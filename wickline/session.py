@@ -22,6 +22,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams cut lineage in every batch; let Spark drop checkpoints that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Epochs and batches repeat the same plans; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Window frames and parsing cost much per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the Python line of every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
