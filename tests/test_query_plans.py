@@ -50,6 +50,21 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("momentum_backtest", "raw_candles", 1),
+        ("request_rates", "metric_scrapes", 1),
+        ("price_orders", "quotes", 1),
+        ("point_in_time_features", "stored_candles", 1),
+        ("drift_summary", "stored_candles", 2),
+    ],
+)
+def test_both_passes_over_a_key_share_one_read(plan_of, setting, name, table, scans):
+    setting("spark.sql.adaptive.enabled", "false")
+    assert plan_of(name).count(f"{table}.parquet") == scans
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("rolling_confidence")
     assert "EqualTo(layer,archive)" in plan and "GreaterThanOrEqual(close" in plan and "open" not in plan

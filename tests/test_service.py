@@ -2,6 +2,7 @@
 
 import json
 import re
+import statistics
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,16 @@ class TestForecasts:
             "ZERO": (0, 10, 65, "neutral"),
         }
 
+    def test_noise_is_normal_and_follows_its_seed(self, spark, make_data):
+        data = make_data(ohlcv=[row for coin in range(400) for row in series([90, 110] * 30, f"C{coin}")])
+
+        def prices(seed):
+            return column(current.forecast_all_series(spark, data, seed), "predicted_price", "coin")
+
+        noise = [noisy - plain for noisy, plain in zip(prices(1), prices(None))]
+        assert (statistics.fmean(noise), statistics.stdev(noise)) == approx((0, 1), abs=0.15)
+        assert prices(1) == prices(1) != prices(2)
+
     def test_each_request_sees_only_its_own_moment_and_is_recorded_once(self, spark, make_data, out):
         data = make_data(
             ohlcv=series(range(1, 61)),

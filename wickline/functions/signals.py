@@ -19,6 +19,12 @@ def momentum(last: ColumnOrName, earlier: ColumnOrName) -> Column:
     return column(last) + (column(last) - column(earlier)) / MOMENTUM_STEPS
 
 
+def seeded_normal(seed: int, *keys: ColumnOrName) -> Column:
+    """A standard normal draw that depends only on the seed and the keys; ``randn`` would change with partitioning."""
+    radius, angle = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(n), *keys), 11) + 1) / 2.0**53 for n in (0, 1))
+    return F.sqrt(-2 * F.log(radius)) * F.cos(2 * F.pi() * angle)
+
+
 def volatility(deviation: ColumnOrName, mean: ColumnOrName) -> Column:
     """The standard deviation in percent of the mean; 10 where the mean is not positive."""
     return F.when(column(mean) > 0, 100 * column(deviation) / column(mean)).otherwise(10.0)

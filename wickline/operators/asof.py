@@ -35,15 +35,14 @@ def asof_join(
     values = [field for field in facts.columns if field not in (*keys, since)]
     timed = rows.withColumn("_time", column(at))
     asked = timed.select(*moment, F.lit(True).alias("_asked"))
-    known = facts.withColumn("_time", F.col(since))
+    known = facts.withColumn("_time", F.col(since)).where(F.col(since).isNotNull())
 
     newest = [F.max_by(field, tiebreak or since).alias(field) for field in values]
-    fact = F.when(F.max(since).isNotNull(), F.struct(F.max(since).alias(since), *newest))
-    timeline = (
-        asked.unionByName(known, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.max("_asked").alias("_asked"), fact.alias(name))
-    )
+    # Telling facts by this same count gives both passes of the scan equal aggregates, so they share one shuffle.
+    questions = F.count("_asked")
+    fact = F.when(questions < F.count("*"), F.struct(F.col("_time").alias(since), *newest))
+    events = asked.unionByName(known, allowMissingColumns=True)
+    timeline = events.groupBy(*moment).agg(fact.alias(name), (questions > 0).alias("_asked"))
     slice_by = quotient(F.col("_time").cast("long"), slice_width)
     carried = scan(timeline, keys, ["_time"], slice_by, **{name: running(F.max, name)})
     return timed.join(carried.where("_asked"), moment, "left").select(*rows.columns, name)

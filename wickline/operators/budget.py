@@ -36,7 +36,7 @@ def spend_in_order(
 
     No task holds more than one wave of a budget's claims. The first wave settles all but the busiest budgets.
     """
-    budgets = _Budgets(list(keys), order, limit)
+    budgets, claims = _Budgets(list(keys), order, limit), checkpoint(claims)
     first = budgets.settle(claims, opening, first_wave)
     fronts = budgets.marks(first.where(F.col("position") == first_wave))
     if fronts.isEmpty():

@@ -64,6 +64,7 @@ def outlook(closes: str) -> dict[str, Column]:
     return {
         "current_price": last,
         "momentum_price": signals.momentum(last, F.element_at(frame, -1 - signals.MOMENTUM_STEPS)),
+        "deviation": F.when(last.isNotNull(), deviation),
         "volatility": volatility,
         "confidence": F.when(last.isNotNull(), signals.confidence(volatility)),
     }

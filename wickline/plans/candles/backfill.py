@@ -73,7 +73,8 @@ def backfill(source: PageSource, out_dir: str, usd_inr: float = HISTORY_USD_INR)
     )
 
     def write(rows: DataFrame, layer: str) -> None:
-        write_series(rows, f"{out_dir}/{layer}", ["timeframe", "symbol"], ["ts", "page"], layouts.headed(layouts.RAW))
+        folder = f"{out_dir}/backfill/{layer}"
+        write_series(rows, folder, ["timeframe", "symbol"], ["ts", "page"], layouts.headed(layouts.RAW))
 
     together(history.sparkSession, lambda: write(lines, "raw"), lambda: write(lines.where("in_clean"), "clean"))
     return history

@@ -47,7 +47,7 @@ def rebuild_hourly_history(
     The clean files leave out candles that closed under one rupee. A coin whose pages are all unreadable keeps its
     old files, and coins that have no pages at all are logged.
     """
-    out_dir = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/rebuilt"
     pages = rupee_pages(load_responses(spark, data_dir, "history"), "hourly")
     if wanted := parse_selection(coins):
         symbol = F.upper(before_suffix("subject", "-INR"))
@@ -67,8 +67,8 @@ def rebuild_hourly_history(
     by = ["timeframe", "symbol"]
     together(
         spark,
-        lambda: write_series(raw, f"{out_dir}/raw", by, ["ts"], layouts.headed(layouts.RAW)),
-        lambda: write_series(clean, f"{out_dir}/clean", by, ["ts"], layouts.headed(layouts.CLEAN["hourly"])),
+        lambda: write_series(raw, f"{folder}/raw", by, ["ts"], layouts.headed(layouts.RAW)),
+        lambda: write_series(clean, f"{folder}/clean", by, ["ts"], layouts.headed(layouts.CLEAN["hourly"])),
     )
     return clean.select("instrument", "ts", *PRICES, "volume", "date_utc", "date_ist")
 

@@ -13,6 +13,8 @@ from wickline.plans.market.quotes import newest_quotes, newest_rate
 from wickline.plans.registry import registered_series
 from wickline.sources.inputs import load, load_served_closes
 
+NOISE_SHARE = 0.1
+
 FORECAST_COLUMNS = ("live", "current_price", "predicted_price", "volatility", "confidence", "change_pct", "trend")
 
 
@@ -50,8 +52,15 @@ def with_trend(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumns({"change_pct": change, "trend": F.coalesce(signals.trend(change), F.lit("neutral"))})
 
 
-def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every series' next price from its momentum and the live price, with a confidence and a trend."""
+def forecast_all_series(spark: SparkSession, data_dir: str, noise_seed: int | None = None) -> DataFrame:
+    """Forecast every series' next price from its momentum and the live price, with a confidence and a trend.
+
+    With a ``noise_seed``, each forecast is jittered by a tenth of the standard deviation of its closes.
+    """
     contexts = with_live_price(served_contexts(spark, data_dir, LOOKBACK), load(spark, data_dir, "quotes"))
-    forecasts = with_trend(with_outlook(contexts).withColumnRenamed("momentum_price", "predicted_price"))
+    predicted = F.col("momentum_price")
+    if noise_seed is not None:
+        draw = signals.seeded_normal(noise_seed, *SERVED_SERIES, F.array_max("points.ts"))
+        predicted += NOISE_SHARE * F.col("deviation") * draw
+    forecasts = with_trend(with_outlook(contexts).withColumn("predicted_price", predicted))
     return forecasts.select(*SERVED_SERIES, *FORECAST_COLUMNS)

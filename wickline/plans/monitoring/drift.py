@@ -34,6 +34,12 @@ def _samples(reference: DataFrame, current: DataFrame) -> DataFrame:
     return earlier.union(current.select(*SERIES, *PRICES, F.lit(True))).where(is_finite(*PRICES))
 
 
+def _per_price_column(rows: DataFrame) -> DataFrame:
+    """Four rows of ``column_name`` and ``value`` for each. Unlike ``unpivot``, this lets Spark reuse a shuffle."""
+    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in PRICES]
+    return rows.select("*", F.inline(F.array(*cells))).drop(*PRICES)
+
+
 def _value_slice(value: Column) -> Column:
     """A number that never falls as the value rises, and that changes about every quarter percent."""
     magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _SLICES_PER_DOUBLING)
@@ -51,10 +57,9 @@ def exact_drift(reference: DataFrame, current: DataFrame, min_distance: float =
 
     Huge samples flag tiny shifts; a column has drifted only if the distance also exceeds ``min_distance``.
     """
-    values = _samples(reference, current).unpivot([*SERIES, "is_current"], list(PRICES), "column_name", "value")
-    counts = values.groupBy(*_TEST, "value").agg(
-        F.count_if(~F.col("is_current")).alias("in_reference"), F.count_if("is_current").alias("in_current")
-    )
+    in_current = F.count_if("is_current")
+    values = _per_price_column(_samples(reference, current)).groupBy(*_TEST, "value")
+    counts = values.agg((F.count("*") - in_current).alias("in_reference"), in_current.alias("in_current"))
     curves = scan(
         counts,
         _TEST,
@@ -76,11 +81,11 @@ def estimated_drift(reference: DataFrame, current: DataFrame, min_distance: floa
     grid = [point / _GRID_POINTS for point in range(1, _GRID_POINTS + 1)]
     quantiles = [F.percentile_approx(name, grid, _SKETCH_ACCURACY).alias(name) for name in PRICES]
     sketches = _samples(reference, current).groupBy(*SERIES, "is_current").agg(F.count("*").alias("n"), *quantiles)
-    points = sketches.unpivot([*SERIES, "is_current", "n"], list(PRICES), "column_name", "quantiles")
     is_current = F.col("is_current")
     lead = F.sum(F.when(is_current, -1).otherwise(1)).over(Window.partitionBy(*_TEST).orderBy("value"))
     tests = (
-        points.withColumn("value", F.explode("quantiles"))
+        _per_price_column(sketches)
+        .withColumn("value", F.explode("value"))
         .withColumn("lead", lead)
         .groupBy(*_TEST)
         .agg(

@@ -17,7 +17,7 @@ from wickline.plans.trading.orders import (
     as_trades,
     read_orders,
     reject_reason,
-    with_fill,
+    reported_orders,
     with_notional,
 )
 from wickline.session import checkpoint, output_folder
@@ -102,7 +102,7 @@ def execute(
     An order must fit the limits at its quoted value, but the budget is charged what the exchange reports.
     """
     valid, notional = F.col("valid"), F.col("notional")
-    orders = with_fill(_in_budgets(read_orders(requests, ["order"], "report")))
+    orders = _in_budgets(reported_orders(requests))
     checked = orders.withColumn("valid", reject_reason(enabled_modes).isNull())
     priced = checkpoint(with_notional(checked, quotes).withColumn("notional", F.when(valid, notional)).drop("quote"))
 

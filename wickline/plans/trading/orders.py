@@ -21,17 +21,19 @@ DEFAULT_ENABLED_MODES = (TESTNET,)
 
 _PAIR_PATTERN = r"\A[A-Z0-9]{6,15}\z"
 
+_ORDER_FIELDS = ("endpoint", "received_at", "user_id", "symbol", "side", "quantity", "exchange_mode", "confirm_live")
 
-def read_orders(requests: DataFrame, endpoints: Sequence[str], *columns: str) -> DataFrame:
-    """The distinct orders, with their texts in the usual case and ``quantity`` as a number."""
-    common = ("endpoint", "received_at", "user_id", "symbol", "side", "quantity", "exchange_mode", "confirm_live")
-    return compute_once(
-        distinct_requests(requests, endpoints, *common, *columns),
-        symbol=F.upper("symbol"),
-        side=F.lower("side"),
-        quantity=parse_number("quantity"),
-        exchange_mode=F.coalesce(F.lower(non_empty("exchange_mode")), F.lit("live")),
-    )
+
+def read_orders(requests: DataFrame, endpoints: Sequence[str], fields: Sequence[str] = _ORDER_FIELDS) -> DataFrame:
+    """Some fields of the distinct orders, with their texts in the usual case and ``quantity`` as a number."""
+    normalized = {
+        "symbol": F.upper("symbol"),
+        "side": F.lower("side"),
+        "quantity": parse_number("quantity"),
+        "exchange_mode": F.coalesce(F.lower(non_empty("exchange_mode")), F.lit("live")),
+    }
+    orders = distinct_requests(requests, endpoints, *fields)
+    return compute_once(orders, **{name: value for name, value in normalized.items() if name in fields})
 
 
 def reject_reason(enabled_modes: Sequence[str], check_symbol: bool = True) -> Column:
@@ -68,7 +70,8 @@ def with_notional(orders: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every order for a positive quantity at the quote that was current when it came in."""
-    orders = read_orders(load(spark, data_dir, "app_requests"), ["order", "paper"]).where(F.col("quantity") > 0)
+    fields = ("received_at", "symbol", "quantity", "exchange_mode")
+    orders = read_orders(load(spark, data_dir, "app_requests"), ["order", "paper"], fields).where(F.col("quantity") > 0)
     return with_notional(orders, load(spark, data_dir, "quotes")).select(
         "request_id",
         F.col("symbol").alias("pair"),
@@ -80,8 +83,8 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_fill(orders: DataFrame) -> DataFrame:
-    """Replace the ``report`` text by the struct ``fill``, which is null unless the exchange took the order."""
+def reported_orders(requests: DataFrame) -> DataFrame:
+    """The exchange orders with the struct ``fill``, which is null unless the report says that the order was taken."""
 
     def amount(field: str) -> Column:
         return F.coalesce(parse_number(text_at("report", f"$.{field}")), F.lit(0.0))
@@ -93,7 +96,7 @@ def with_fill(orders: DataFrame) -> DataFrame:
         amount("cummulativeQuoteQty").alias("value"),
         F.coalesce(F.lower(text_at("report", "$.status")), F.lit("filled")).alias("status"),
     )
-    parsed = orders.withColumn("report", parse_document("report"))
+    parsed = read_orders(requests, ["order"], (*_ORDER_FIELDS, "report")).withColumn("report", parse_document("report"))
     return compute_once(parsed, fill=F.when(order_id.isNotNull(), fill)).drop("report")
 
 
@@ -118,5 +121,5 @@ def as_trades(filled: DataFrame) -> DataFrame:
 
 def normalize_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the exchange's execution reports into rows of the trade ledger."""
-    orders = read_orders(load(spark, data_dir, "app_requests"), ["order"], "report").where(F.col("quantity") > 0)
-    return as_trades(with_fill(orders).where(F.col("fill").isNotNull()))
+    orders = reported_orders(load(spark, data_dir, "app_requests"))
+    return as_trades(orders.where((F.col("quantity") > 0) & F.col("fill").isNotNull()))

@@ -56,12 +56,10 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Text compresses so well that a small table is one task's input but many cores' work, so it is spread by its key
     first. A large table is read as it is.
     """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    n_files = len(rows.inputFiles())
-    if n_files < cores and (size := files.size_of(spark, table_path(data_dir, name))) < _SMALL_TABLE_BYTES:
-        tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-        if tasks > n_files:
-            return rows.repartition(tasks, *rows.columns[:2])
+    rows, size = load(spark, data_dir, name), files.size_of(spark, table_path(data_dir, name))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    if size < _SMALL_TABLE_BYTES and tasks > len(rows.inputFiles()):
+        return rows.repartition(tasks, *rows.columns[:2])
     return rows
 
 

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.session import output_folder
 from wickline.sources import files
-from wickline.sources.inputs import SCHEMAS, load
+from wickline.sources.inputs import SCHEMAS, load, table_path
+
+_MIN_DELIVERIES = 3
 
 
 class FileStream(ABC):
@@ -49,26 +51,28 @@ class FileStream(ABC):
         """What the stream has made of all batches so far."""
 
     def start(self, inbox: str, interval_seconds: int) -> StreamingQuery:
-        """Look for new files at that interval until stopped."""
-        return self._writer(inbox).trigger(processingTime=f"{interval_seconds} seconds").start()
+        """Look for new files at that interval until stopped. A backlog is worked off oldest file first."""
+        writer = self._writer(inbox, maxBytesPerTrigger=self.max_bytes_per_batch)
+        return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
 
     def catch_up(self, inbox: str) -> None:
-        """Start from the checkpoint, take in the files that have arrived since, and stop."""
+        """Start from the checkpoint, take in all files that have arrived since as one batch, and stop."""
         self._writer(inbox).trigger(availableNow=True).start().awaitTermination()
 
-    def replay(self, rows: DataFrame, deliveries: int = 3) -> None:
+    def replay(self, rows: DataFrame, deliveries: int = _MIN_DELIVERIES) -> None:
         """Deliver recorded rows in their order, in about equal parts, and catch up after each."""
         order = self.arrival_order()
         shares = [part / deliveries for part in range(1, deliveries + 1)]
         ends = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
-        delivery = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+        delivery = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < order))
 
         replay = uuid.uuid4().hex
         staged, inbox = f"{self._folder}/staged/{replay}", f"{self._folder}/inbox"
-        rows.withColumn("delivery", F.format_string("%06d", delivery)).write.partitionBy("delivery").parquet(staged)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
         files.make_folder(self.spark, f"{inbox}/{replay}")
-        for name in files.names_in(self.spark, staged):
-            if name.startswith("delivery="):
+        written = set(files.names_in(self.spark, staged))
+        for name in (f"delivery={number}" for number in range(deliveries)):
+            if name in written:
                 files.move(self.spark, f"{staged}/{name}", f"{inbox}/{replay}/{name}")
                 self.catch_up(inbox)
 
@@ -77,16 +81,17 @@ class FileStream(ABC):
         if inbox:
             self.start(inbox, interval_seconds).awaitTermination()
         else:
-            self.replay(self.load(self.source))
+            size = files.size_of(self.spark, table_path(self.data_dir, self.source))
+            self.replay(self.load(self.source), max(_MIN_DELIVERIES, size // self.max_bytes_per_batch + 1))
         return self.result()
 
     def load(self, table: str) -> DataFrame:
         """An input table as it is now."""
         return load(self.spark, self.data_dir, table)
 
-    def _writer(self, inbox: str) -> DataStreamWriter:
+    def _writer(self, inbox: str, **limits: int) -> DataStreamWriter:
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        arrivals = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch).parquet(inbox)
+        arrivals = reader.options(recursiveFileLookup=True, **limits).parquet(inbox)
         return (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)

@@ -14,7 +14,7 @@ from wickline.plans.candles import serving
 from wickline.plans.candles.bars import BAR_VALUES, merge_bars, ticks_as_bars
 from wickline.plans.market.quotes import market_quotes
 from wickline.plans.registry import registered_series
-from wickline.session import checkpoint
+from wickline.session import checkpoint, together
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
 
@@ -48,10 +48,15 @@ class CandleSync(FileStream):
         series = registered_series(self.load("coins")).withColumnRenamed("symbol", "coin").join(held, keys, "left")
         is_new = F.col("applied").isNull() | (F.col("response_id") > F.col("applied"))
         known = Lookup(checkpoint(series.fillna({"stored_rows": 0})), keys)
-        polled = checkpoint(known.join(batch, "response_id").where(is_new))
 
-        accepted = polled.join(self._cursors(polled, stored), "response_id").where(F.col("ts") > F.col("cursor"))
-        serving.upsert(self.table, serving.last_versions(accepted), label)
+        # Only a short series can be sent candles that it holds already.
+        polled, short = together(
+            self.spark,
+            lambda: checkpoint(known.join(batch, "response_id").where(is_new)),
+            lambda: checkpoint(known.join(stored, "ts").where(F.col("stored_rows") <= serving.SHORT_SERIES_ROWS)),
+        )
+        accepted = polled.join(self._cursors(polled, short), "response_id").where(F.col("ts") > F.col("cursor"))
+        serving.upsert(self.table, serving.last_versions(accepted), label, within=short)
 
     def _cursors(self, polled: DataFrame, stored: DataFrame) -> DataFrame:
         """The ``cursor`` of each poll.
