@@ -40,8 +40,9 @@ def test_keep_last_takes_the_winner_whole(spark):
     assert rows_of(keep_first(rows, ["k"], "seq").drop("k")) == [{"seq": 1, "a": 1.0, "b": None}]
 
 
-@pytest.mark.parametrize("n", [1, 40, 1001])
-def test_top_n_equals_a_plain_ranking(spark, n):
+@pytest.mark.parametrize(("n", "partitions"), [(1, 8), (40, 8), (1001, 8), (40, 2000)])
+def test_top_n_equals_a_plain_ranking(spark, setting, n, partitions):
+    setting("spark.sql.shuffle.partitions", str(partitions))
     rows = spark.range(4000).select((F.col("id") % 7 > 0).alias("key"), "id")
     plain = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
     assert_same_rows(top_n(rows, ["key"], [F.desc("id")], n), rows_of(plain.where(F.col("position") <= n)))

@@ -25,7 +25,7 @@ def spend_in_order(
     keys: Sequence[str],
     order: str,
     limit: float,
-    first_wave: int = 999,
+    first_wave: int = 1_000,
     later_wave: int = 10_000,
 ) -> DataFrame:
     """Add ``spent_before`` and ``spent_after`` to every claim on the budget of its key.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from wickline.functions import ColumnOrName
 from wickline.session import shuffle_partitions
 
+_MANY_PARTITIONS = 1_000
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """One whole row per key: the one that is greatest in ``order``. Null is a key like any other."""
@@ -30,13 +33,16 @@ def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], ord
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows of every key in ``order``, numbered from 1 as ``position``.
 
-    Spark cuts each input partition down to ``n`` rows per key before the shuffle, but only up to a threshold.
-    For a larger ``n`` a salted first pass does the same.
+    Spark cuts each input partition down to ``n`` rows per key before the shuffle. A salted first pass steps in where
+    that is not enough: if ``n`` is beyond Spark's threshold for it, or if there are very many partitions.
     """
     spark = rows.sparkSession
-    if n >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
-        rows = _first_rows(rows, [*keys, salt], order, n)
+    partitions = shuffle_partitions(spark)
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = _first_rows(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(partitions))], order, n)
+    elif partitions > _MANY_PARTITIONS:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % math.isqrt(partitions))
+        rows = _first_rows(salted, [*keys, "_salt"], order, n).drop("_salt")
     return _first_rows(rows, keys, order, n)
 
 

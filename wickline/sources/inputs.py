@@ -53,13 +53,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of text that is about to be parsed.
 
-    Text compresses so well that a small table is one task's input but many cores' work, so it is spread by its key
+    Text compresses so well that a small table is one task's input but many cores' work, so it is spread
     first. A large table is read as it is.
     """
     rows, size = load(spark, data_dir, name), files.size_of(spark, table_path(data_dir, name))
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
     if size < _SMALL_TABLE_BYTES and tasks > len(rows.inputFiles()):
-        return rows.repartition(tasks, *rows.columns[:2])
+        return rows.repartition(tasks)
     return rows
 
 
