@@ -102,6 +102,11 @@ class TestTrainingLoop:
 
         assert weights("a", wave(160), 1) == weights("b", wave(145) + [100.0] * 15, 1) != weights("c", wave(160), 2)
 
+    def test_the_scaler_can_be_kept_from_seeing_held_out_closes(self, spark, make_data):
+        numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(map(float, range(1, 161)))))
+        (series,) = rows_of(Shards.cut(numbered, SERIES, TrainingSettings(scale_by_training=True)).series())
+        assert (series["lo"], series["hi"]) == (1, 60 + 73)
+
     def test_windows_with_a_longer_horizon(self, spark, make_data):
         closes = load(spark, make_data(stored_candles=candles([0.0, 1, 2, 3, 4, 5, 8])), "stored_candles")
         windows = datasets.cut_windows(closes, SERIES, TrainingSettings(window=3, horizon=2, min_windows=3))
@@ -165,6 +170,12 @@ class TestTrainedModels:
                 expected = "momentum", closes[-1] + (closes[-1] - closes[-10]) / 9
             assert (row["method"], row["predicted_price"]) == (expected[0], approx(expected[1], rel=1e-5))
 
+    def test_serving_can_scale_as_training_did(self, spark, medium, trained):
+        folder, _, models = trained
+        forecasts = learned.forecast_with_models(spark, medium, trained_dir=folder, saved_bounds=True)
+        modelled = by_series(rows_of(forecasts.where("method = 'model'")))
+        assert modelled and all(row[end] == models[key][end] for key, row in modelled.items() for end in ("lo", "hi"))
+
     def test_the_complete_answer_differs_from_momentum_only_in_its_price(self, spark, medium, trained):
         shared = ["coin", "timeframe", "live", "current_price", "volatility", "confidence"]
         answers = learned.live_model_forecast(spark, medium, trained_dir=trained[0])

@@ -155,6 +155,15 @@ class TestOrders:
             (row["notional_value"], row["executed_price"]) for row in ledger.values()
         ) == [(10, 5), (95, 47.5), (900, None)]
 
+    def test_paper_orders_have_no_limit_and_are_booked_once(self, spark, make_data, out):
+        placed = [order(9000, endpoint="paper"), order(0, endpoint="paper"), order(1, endpoint="paper", received_at=-1)]
+        data = make_data(quotes=[{"price": 2.0}, {"provider": "testnet", "price": 1.0}], app_requests=placed)
+        for _ in range(2):
+            booked = orders.book_paper_orders(spark, data, out)
+            assert column(booked, "outcome") == ["booked", "quantity_not_positive", "no_quote"]
+        (trade,) = rows_of(ledger_table(spark, data, out, "trades").read())
+        assert (trade["notional_value"], trade["mode"], trade["status"]) == (18_000, "paper", "filled")
+
     def test_live_trading_can_be_enabled(self, spark, make_data):
         data = make_data(
             app_requests=[order(1, exchange_mode=""), order(1), order(1, exchange_mode="", symbol="AAAUSDT\n")]

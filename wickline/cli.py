@@ -43,6 +43,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
     if kind == "bool":
         command.add_argument(flag, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=_CONVERTERS[kind], required=True)
     elif parameter.name == "as_of":
         command.add_argument(flag, type=int, default=int(time.time()), help="epoch seconds; default: now")
     else:

@@ -2,7 +2,7 @@
 
 from wickline.plans.access import database, views
 from wickline.plans.accounts import profiles, sign_ups
-from wickline.plans.candles import archive, backfill, bars, cleaning, history, merging, serving
+from wickline.plans.candles import archive, backfill, bars, cleaning, history, importing, merging, serving
 from wickline.plans.forecasting import backtests, current, learned, outcomes, requests, summaries
 from wickline.plans.market import exchange, quotes
 from wickline.plans.monitoring import detection, drift, features, inventory, quality, reports, retention
@@ -36,6 +36,7 @@ _ENTRY_POINTS = (
     history.candle_pages,
     history.rebuild_hourly_history,
     history.append_daily_history,
+    importing.import_files,
     merging.resolve_file_names,
     merging.merge_coin_files,
     merging.merge_by_calendar_date,
@@ -96,6 +97,7 @@ _ENTRY_POINTS = (
     limits.execute_exchange_orders,
     orders.validate_orders,
     orders.price_orders,
+    orders.book_paper_orders,
     orders.normalize_fills,
     archive_models.train_models,
     archive_models.holdout_predictions,

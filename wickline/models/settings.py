@@ -23,6 +23,7 @@ class TrainingSettings:
         patience: Such epochs after which a series stops.
         min_windows: Windows that a series needs to be trained at all.
         untrained_competes: Whether fresh random weights may be kept as the best, as saved weights always may.
+        scale_by_training: Whether the scaler sees only the training closes, so that errors owe nothing to later ones.
         shard_windows: Windows that one task takes. A longer series is trained in parts whose weights are averaged
             after each epoch.
         seed: Decides the first weights, the order of windows and the dropout.
@@ -39,6 +40,7 @@ class TrainingSettings:
     patience: int = 2
     min_windows: int = 100
     untrained_competes: bool = False
+    scale_by_training: bool = False
     shard_windows: int = 8_192
     seed: int = 0
 

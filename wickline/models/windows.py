@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wickline.functions import ColumnOrName, column, signals
 from wickline.functions.numbers import quotient
 from wickline.models.settings import TrainingSettings
+from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 
 PLAN = ["n_closes", "n_windows", "skip_reason", "n_train", "n_val", "n_test"]
@@ -29,6 +30,8 @@ _RUN = 256
 _WORK_PER_SHARD = 64
 _TASKS_PER_GROUP = 64
 
+_MAX_TASKS = 100_000
+
 
 def with_plan(series: DataFrame, settings: TrainingSettings) -> DataFrame:
     """From ``n_closes``, add ``n_windows`` and either a ``skip_reason`` or the sizes of the three splits.
@@ -73,10 +76,14 @@ class Shards:
     @classmethod
     def cut(cls, numbered: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> Shards:
         """Cut closes that have a ``position``, ``n_closes``, ``lo`` and ``hi``."""
-        rows = checkpoint(_gather(with_plan(numbered, settings), keys, settings))
+        planned = with_plan(numbered, settings)
+        if settings.scale_by_training:
+            planned = _with_training_bounds(planned, keys, settings)
+        rows = checkpoint(_gather(planned, keys, settings))
         totals = rows.agg(F.count("n_train"), F.max("n_shards"), F.sum(_work())).first()
         count, most_per_series, work = (int(total or 0) for total in totals)
-        n_tasks = min(count, max(rows.sparkSession.sparkContext.defaultParallelism, work // settings.shard_windows))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(count, max(cores, work // settings.shard_windows), _MAX_TASKS)
         return cls(checkpoint(_with_task(rows, keys, n_tasks)), list(keys), settings, n_tasks, most_per_series)
 
     def series(self) -> DataFrame:
@@ -91,6 +98,13 @@ class Shards:
         return paired.repartitionById(max(self.n_tasks, 1), "task").drop("task")
 
 
+def _with_training_bounds(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
+    """Replace ``lo`` and ``hi`` by the extremes of the closes that training windows read."""
+    seen = planned.where(F.col("position") < F.col("n_train") + settings.window + F.col("horizon"))
+    bounds = checkpoint(seen.groupBy(*keys).agg(F.min("close").alias("lo"), F.max("close").alias("hi")))
+    return Lookup(bounds, keys).join(planned.drop("lo", "hi"), "position", "left")
+
+
 def _gather(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
     """Send every close to the shards whose windows read it."""
     run = min(_RUN, settings.shard_windows)

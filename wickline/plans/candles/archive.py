@@ -30,38 +30,48 @@ def backup_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/archive_backup", _ARCHIVE_SCHEMA)
 
 
-def fold_live(archive: Table, backups: Table, live: DataFrame) -> DataFrame:
+def fold_live(archive: Table, backups: Table, live: DataFrame, corrections: bool = False) -> DataFrame:
     """Replace each series by its union with the live rows, if that makes it longer. Live rows win per ``ts``.
 
-    Returns each series' ``status`` (``archived``, ``up_to_date`` or ``skipped``) and the rows ``added``.
+    With ``corrections``, a series is also replaced if live rows only change its values. Returns each series'
+    ``status`` (``archived``, ``up_to_date`` or ``skipped``), and the rows ``added`` and ``corrected``.
     """
     stored, series, fields = archive.read(), list(SERIES), archive.schema.names
+    is_live, values = F.col("is_live"), F.struct(*_VALUES)
     both = stored.withColumn("is_live", F.lit(False)).union(live.select(*fields, F.lit(True)))
-    winner = F.max_by(F.struct(*fields), F.struct("is_live", "seq"))
-    union = checkpoint(
-        both.groupBy(*series, "ts")
-        .agg(winner.alias("winner"), F.count_if(~F.col("is_live")).alias("n_stored"), F.max("is_live").alias("is_live"))
-        .select("winner.*", "n_stored", "is_live")
+    versions = both.groupBy(*series, "ts").agg(
+        F.max_by(F.struct(*fields), F.struct(is_live, "seq")).alias("winner"),
+        F.max_by(values, F.when(~is_live, F.col("seq"))).alias("before"),
+        F.count_if(~is_live).alias("n_stored"),
+        F.max(is_live).alias("is_live"),
     )
-
-    growth = F.count("*") - F.sum("n_stored")
-    comparable = F.max("is_live") & (F.sum("n_stored") > 0)
-    status = F.when(~comparable, "skipped").when(growth > 0, "archived").otherwise("up_to_date")
-    added = F.when(comparable & (growth > 0), growth).otherwise(0)
-    report = checkpoint(union.groupBy(*series).agg(status.alias("status"), added.alias("added")))
-
-    grown = report.where(F.col("status") == "archived").select(*series)
-    unsaved = checkpoint(grown.join(backups.read().select(*series).distinct(), series, "left_anti"))
+    winners = versions.select("winner.*", "n_stored", "is_live", "before")
+    union = checkpoint(winners.withColumn("differs", values != F.col("before")).drop("before"))
+
+    changes = {"added": F.count("*") - F.sum("n_stored"), "corrected": F.count_if("differs")}
+    comparable = F.max(is_live) & (F.sum("n_stored") > 0)
+    replaced = comparable & ((changes["added"] > 0) | (F.lit(corrections) & (changes["corrected"] > 0)))
+    status = F.when(replaced, "archived").when(comparable, "up_to_date").otherwise("skipped").alias("status")
+    applied = [F.when(replaced, change).otherwise(0).alias(name) for name, change in changes.items()]
+    report = checkpoint(union.groupBy(*series).agg(status, *applied))
+
+    rewritten = report.where(F.col("status") == "archived").select(*series)
+    unsaved = checkpoint(rewritten.join(backups.read().select(*series).distinct(), series, "left_anti"))
     backups.write(Lookup(unsaved, series).join(stored, "seq"))
-    archive.write(Lookup(grown, series).join(union, "seq").select(*fields).orderBy(*series, F.asc_nulls_last("ts")))
+    archive.write(Lookup(rewritten, series).join(union, "seq").select(*fields).orderBy(*series, F.asc_nulls_last("ts")))
     return report
 
 
-def archive_live_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold every live working copy into its archive, after a one-time backup, and return the archive."""
+def archive_live_candles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, corrections: bool = False
+) -> DataFrame:
+    """Fold every live working copy into its archive, after a one-time backup, and return the archive.
+
+    A copy that adds no candle is left out, unless its ``corrections`` are asked for.
+    """
     out_dir = output_folder(spark, out_dir)
     archive = archive_table(spark, data_dir, out_dir)
-    report = fold_live(archive, backup_table(spark, out_dir), load_layer(spark, data_dir, "live"))
+    report = fold_live(archive, backup_table(spark, out_dir), load_layer(spark, data_dir, "live"), corrections)
     write_report(report, f"{out_dir}/archive_report")
     folded = Lookup(report, SERIES).join(archive.read(), "seq")
     return folded.select("seq", *SERIES, "ts", *_VALUES, F.col("layer").alias("source"), "added")

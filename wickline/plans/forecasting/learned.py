@@ -40,20 +40,33 @@ def _with_own_bounds(contexts: DataFrame) -> DataFrame:
     return contexts.withColumns({"lo": F.array_min("closes"), "hi": F.array_max("closes")})
 
 
-def best_forecasts(contexts: DataFrame, models: DataFrame) -> DataFrame:
+def best_forecasts(contexts: DataFrame, models: DataFrame, saved_bounds: bool = False) -> DataFrame:
     """The outlook of each served series, with the ``predicted_price`` of its model or, failing that, of momentum."""
+    models = models.withColumnRenamed("symbol", "coin")
     outlooks = _with_own_bounds(with_outlook(contexts.drop("points")))
-    scored = predict_next(outlooks, models.withColumnRenamed("symbol", "coin"), SERVED_SERIES)
+    if saved_bounds:
+        scalers = models.select(*SERVED_SERIES, F.struct("lo", "hi").alias("saved"))
+        bounds = {name: F.coalesce(f"saved.{name}", name) for name in ("lo", "hi")}
+        outlooks = outlooks.join(scalers, list(SERVED_SERIES), "left").withColumns(bounds).drop("saved")
+    scored = predict_next(outlooks, models, SERVED_SERIES)
     modelled = F.get("predicted", 0)
     method = F.when(modelled.isNull(), "momentum").otherwise("model")
     return scored.withColumns({"method": method, "predicted_price": F.coalesce(modelled, "momentum_price")})
 
 
 def forecast_with_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trained_dir: str | None = None,
+    saved_bounds: bool = False,
 ) -> DataFrame:
-    """Forecast every served series with its trained model, falling back to momentum where there is none."""
-    forecasts = best_forecasts(served_contexts(spark, data_dir), _newest_models(spark, data_dir, out_dir, trained_dir))
+    """Forecast every served series with its trained model, falling back to momentum where there is none.
+
+    With ``saved_bounds``, closes are scaled as they were in training and not by their own extremes.
+    """
+    models = _newest_models(spark, data_dir, out_dir, trained_dir)
+    forecasts = best_forecasts(served_contexts(spark, data_dir), models, saved_bounds)
     return forecasts.select(*SERVED_SERIES, "method", "lo", "hi", "current_price", "momentum_price", "predicted_price")
 
 

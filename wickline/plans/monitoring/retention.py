@@ -10,7 +10,7 @@ from wickline.functions.paths import megabytes
 from wickline.plans.registry import registered_series
 from wickline.session import output_folder
 from wickline.sources.csv_files import publish_report
-from wickline.sources.files import list_files, relative_path
+from wickline.sources.files import list_folder
 from wickline.sources.inputs import load
 
 # Where each kind of file lies, from: 1 the timeframe, 2 the lower-case symbol, 3 the alias, 4 the alias in capitals.
@@ -58,9 +58,6 @@ def retention_audit(
 
     With ``storage``, that folder is listed afresh instead; an empty file then counts as missing.
     """
-    if storage:
-        listing = list_files(spark, storage).withColumn("path", relative_path(spark, storage, F.col("path")))
-    else:
-        listing = load(spark, data_dir, "stored_files")
+    listing = list_folder(spark, storage) if storage else load(spark, data_dir, "stored_files")
     report = audit(load(spark, data_dir, "coins"), listing)
     return publish_report(report, f"{output_folder(spark, out_dir)}/retention_report")

@@ -11,7 +11,9 @@ from wickline.functions.documents import parse_document, text_at
 from wickline.functions.numbers import parse_number
 from wickline.functions.text import non_empty, quantity_text
 from wickline.operators.projection import compute_once
+from wickline.plans.ledgers import ledger_table, record_once
 from wickline.plans.market.quotes import TESTNET, with_quote
+from wickline.session import checkpoint, output_folder
 from wickline.sources.inputs import distinct_requests, load
 
 EXCHANGE_MODES = ("live", TESTNET)
@@ -83,6 +85,23 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def book_paper_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book every valid paper order once, at the market quote of its moment. No limit applies to them."""
+    orders = read_orders(load(spark, data_dir, "app_requests"), ["paper"])
+    quoted = with_quote(orders, load(spark, data_dir, "quotes"), F.col("symbol"), "received_at")
+    outcome = F.coalesce(reject_reason(()), F.when(F.col("quote").isNull(), "no_quote").otherwise("booked"))
+    price = F.when(F.col("outcome") == "booked", F.col("quote.price"))
+    values = {"executed_price": price, "notional_value": price * F.col("quantity")}
+    decided = checkpoint(quoted.withColumn("outcome", outcome).withColumns(values))
+
+    trades = decided.where(F.col("outcome") == "booked").select(
+        "request_id", "user_id", "symbol", "side", "quantity", *values, F.col("received_at").alias("created_at")
+    )
+    ledger = ledger_table(spark, data_dir, output_folder(spark, out_dir), "trades")
+    record_once(ledger, trades.withColumns({"mode": F.lit("paper"), "status": F.lit("filled")}))
+    return decided.select("request_id", "outcome", *values)
+
+
 def reported_orders(requests: DataFrame) -> DataFrame:
     """The exchange orders with the struct ``fill``, which is null unless the report says that the order was taken."""
 

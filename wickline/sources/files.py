@@ -62,6 +62,11 @@ def list_files(spark: SparkSession, *roots: str) -> DataFrame:
     return found.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`list_files` with paths relative to one root."""
+    return list_files(spark, root).withColumn("path", relative_path(spark, root, F.col("path")))
+
+
 def relative_path(spark: SparkSession, root: str, full_path: Column) -> Column:
     """The part of a full path, with its scheme and host, that comes after the folder ``root``."""
     system, path = locate(spark, root)
