@@ -15,7 +15,7 @@ from wickline.session import checkpoint, scratch_folder, shared_folder
 from wickline.sources.csv_files import CsvTree, read_series, write_series
 from wickline.sources.database import Database
 from wickline.sources.inputs import load
-from wickline.sources.tables import SNAPSHOT, Table, commits
+from wickline.sources.tables import ROLLUP, SNAPSHOT, Table, commits
 
 
 def pairs(spark, *rows):
@@ -60,6 +60,16 @@ class TestTable:
         assert content(table) == [(1, 0), (2, 0), (3, 0)]
         assert SNAPSHOT in [commit.kind for commit in commits(spark, out)]
 
+    @pytest.mark.parametrize(("key", "expected"), [(["k"], [(1, 4)]), ([], [(1, 1), (1, 2), (1, 3), (1, 4), (1, 7)])])
+    def test_small_changes_are_merged_without_rewriting_the_table(self, spark, out, key, expected):
+        table = Table(spark, out, "k int, v int", key, compact_after=2)
+        table.seeded(spark.range(50_000).selectExpr("id AS k", "7 * id AS v"))
+        for value in (1, 2, 3, 4):
+            table.write(pairs(spark, (1, value), (-value, 0)))
+        assert [row for row in content(table) if row[0] == 1] == expected
+        assert table.read().count() == 49_999 + 4 + len(expected)
+        assert [len(list(commits(spark, out, kind))) for kind in (SNAPSHOT, ROLLUP)] == [1, 2]
+
 
 class TestSeriesFolders:
     def test_awkward_keys_and_values_come_back_exactly(self, spark, out):

@@ -119,5 +119,5 @@ def multi_horizon_forecast(
         "*", F.posexplode("predicted").alias("index", "predicted_price")
     )
     step = F.col("index") + 1
-    target_ts = (F.col("last_ts") + step * candle_seconds("timeframe")).alias("target_ts")
+    target_ts = F.try_add("last_ts", step * candle_seconds("timeframe")).alias("target_ts")
     return steps.select(*SERIES, step.alias("step"), target_ts, "last_close", "lo", "hi", "predicted_price")

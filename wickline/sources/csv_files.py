@@ -47,17 +47,16 @@ def write_series(
     keep_others: bool = True,
     presorted: bool = False,
 ) -> None:
-    """Write ``columns`` as headed CSV, with a subfolder for each URL-encoded value of ``by``.
+    """Write ``columns`` as headed CSV, with a subfolder for each value of ``by``.
 
     The subfolders that get rows are replaced; the others stay if ``keep_others``. Rows are spread over tasks by
     range, so a long series becomes several part files that follow ``order`` when read by name. Say ``presorted``
     if the partitions are such ranges already.
     """
-    named = rows.withColumns({name: F.url_encode(name) for name in by})
     if not presorted:
         # The count is fixed because Spark would size tasks by bytes, while opening many files takes time as well.
-        named = named.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
-    writer = named.sortWithinPartitions(*by, *order).select(*by, *columns).write.options(**_FORMAT).partitionBy(*by)
+        rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+    writer = rows.sortWithinPartitions(*by, *order).select(*by, *columns).write.options(**_FORMAT).partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(folder, mode="overwrite")
 
 
@@ -65,7 +64,8 @@ def read_series(spark: SparkSession, folders: str | list[str], by: Sequence[str]
     """Read back what :func:`write_series` wrote. ``schema`` names and types the files' columns by position."""
     reader = spark.read.schema(", ".join([schema, *(f"{name} string" for name in by)]))
     lines = reader.options(**_FORMAT, multiLine=True, ignoreInvalidPartitionPaths=True).csv(folders)
-    keys = [F.url_decode(F.coalesce(name, F.lit(""))).alias(name) for name in by]
+    # Spark names the folder of an empty key as it does that of a null one.
+    keys = [F.coalesce(name, F.lit("")).alias(name) for name in by]
     return lines.select(*keys, *[name for name in lines.columns if name not in by])
 
 

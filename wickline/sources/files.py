@@ -26,9 +26,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def names_in(spark: SparkSession, folder: str, last_first: bool = False) -> Iterator[str]:
+def names_in(spark: SparkSession, folder: str, like: str = "*", last_first: bool = False) -> Iterator[str]:
     """The sorted names of a folder's entries, if it exists. Each is fetched from the JVM only when it is needed."""
-    system, pattern = locate(spark, f"{folder}/*")
+    system, pattern = locate(spark, f"{folder}/{like}")
     entries = system.globStatus(pattern) or []
     return (entry.getPath().getName() for entry in (reversed(entries) if last_first else entries))
 

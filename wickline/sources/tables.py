@@ -22,7 +22,11 @@ from wickline.operators.ranking import keep_last
 from wickline.session import checkpoint
 from wickline.sources import files
 
-SNAPSHOT, CHANGE = "snapshot", "change"
+# A write holds the whole table, all changes since the last such write, or one change.
+SNAPSHOT, ROLLUP, CHANGE = "snapshot", "rollup", "change"
+
+# The table is written out whole only once its changes have grown to this share of it.
+_SNAPSHOT_SHARE = 0.1
 
 
 class Commit(NamedTuple):
@@ -34,9 +38,9 @@ class Commit(NamedTuple):
     label: str
 
 
-def commits(spark: SparkSession, root: str) -> Iterator[Commit]:
+def commits(spark: SparkSession, root: str, of_kind: str = "*") -> Iterator[Commit]:
     """The finished writes under ``root``, newest first."""
-    for name in files.names_in(spark, f"{root}/_commits", last_first=True):
+    for name in files.names_in(spark, f"{root}/_commits", f"*_{of_kind}_*", last_first=True):
         number, kind, _, label = name.split("_", 3)
         yield Commit(f"{root}/{name}", int(number), kind, label)
 
@@ -55,8 +59,7 @@ class Table:
 
     Key columns are never null. A key has one row, unless ``spread_by`` names a column that tells its rows apart.
     A write may carry columns beyond the schema, such as how each row came about; they come back from that write
-    but are not part of the table. After ``compact_after`` changes the table is written out whole again, so that
-    reading stays cheap.
+    but are not part of the table. Every ``compact_after`` changes are merged, so that reading stays cheap.
     """
 
     def __init__(
@@ -83,37 +86,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first write."""
-        snapshot, changes = self._current()
-        if not self.key or len(snapshot + changes) < 2:
-            return self._scan(snapshot + changes)
-
-        # A change's folder begins with its number, so the greatest folder name is the newest.
-        base = self._scan(snapshot)
-        changed = self._scan(changes).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _commit")
-        if self.spread_by:
-            newest = Lookup(checkpoint(changed.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))), self.key)
-            base = newest.join(base, self.spread_by, "left_anti")
-            changed = newest.join(changed, self.spread_by).where("_commit = _newest")
-        else:
-            base = base.join(changed, self.key, "left_anti")
-            changed = keep_last(changed, self.key, "_commit") if len(changes) > 1 else changed
-        changed = changed.selectExpr(*self.schema.names)
-        return changed.unionByName(base) if snapshot else changed
+        return self._merge(self._snapshot(), self._changes())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, SNAPSHOT, "")
+        return self._write(rows, SNAPSHOT)
 
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Upsert or append ``rows``, and return them as read back.
 
         A ``label``, such as a stream's batch number, makes a retry harmless: it returns the rows written before.
         """
-        if len(self._current()[1]) >= self.compact_after:
-            self.replace(self.read())
+        if len(changes := self._changes()) >= self.compact_after:
+            if self._size(changes) < _SNAPSHOT_SHARE * self._size(self._snapshot()):
+                self._write(self._merge([], changes), ROLLUP)
+            else:
+                self.replace(self.read())
         return self._write(rows, CHANGE, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str = "") -> DataFrame:
         given = {name: f"`{name}`" for name in rows.columns}
         declared = [
             f"CAST({given.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
@@ -127,14 +118,39 @@ class Table:
                 rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
-        """The newest snapshot, if there is one, and the changes since."""
+    def _merge(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
+        if not self.key or len(snapshot + changes) < 2:
+            return self._scan(snapshot + changes)
+
+        # A change's folder begins with its number, so the greatest folder name is the newest.
+        base = self._scan(snapshot)
+        changed = self._scan(changes).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _commit")
+        if self.spread_by:
+            newest = Lookup(checkpoint(changed.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))), self.key)
+            base = newest.join(base, self.spread_by, "left_anti")
+            changed = newest.join(changed, self.spread_by).where("_commit = _newest")
+        else:
+            base = base.join(changed, self.key, "left_anti")
+            changed = keep_last(changed, self.key, "_commit") if len(changes) > 1 else changed
+        changed = changed.selectExpr(*self.schema.names)
+        return changed.unionByName(base) if snapshot else changed
+
+    def _snapshot(self) -> list[Commit]:
+        """The newest snapshot, if there is one."""
+        return list(islice(commits(self.spark, self.root, SNAPSHOT), 1))
+
+    def _changes(self) -> list[Commit]:
+        """The writes that hold all changes since that snapshot."""
         changes = []
         for commit in commits(self.spark, self.root):
-            if commit.kind == SNAPSHOT:
-                return [commit], changes
-            changes.append(commit)
-        return [], changes
+            if commit.kind != SNAPSHOT:
+                changes.append(commit)
+            if commit.kind != CHANGE:
+                break
+        return changes
+
+    def _size(self, parts: Sequence[Commit]) -> int:
+        return sum(files.size_of(self.spark, part.folder) for part in parts)
 
     def _scan(self, parts: Sequence[Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[part.folder for part in parts])
