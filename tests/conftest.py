@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and the folders that they read from."""
+"""One local Spark session for all tests, which retries a failed task once, and the folders that they read from."""
 
 import os
 from itertools import count
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset and daylight saving, to show that no job depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

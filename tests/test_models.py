@@ -7,12 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import NOW, Stopped, assert_same_rows, by_key, csv_rows, priced, rows_of, stated
+from tests.support import INF, NAN, NOW, Stopped, assert_same_rows, by_key, csv_rows, priced, rows_of, stated
 from wickline.domain import DAY, HOUR, SERIES
-from wickline.models import fitting, network
+from wickline.models import fitting, network, tasks
 from wickline.models.scoring import holdout, predict_many
 from wickline.models.settings import TrainingSettings
 from wickline.models.windows import Shards
@@ -32,6 +33,12 @@ def candles(closes, start=0, **others):
     return [priced(close, ts=(start + step) * HOUR, **others) for step, close in enumerate(closes)]
 
 
+def odd_rows(**others):
+    """Rows that add no close to a series that is listed after them: untimed, not finite, or superseded."""
+    unusable = [priced(1e6, ts=None), priced(NAN, ts=-1), priced(INF, ts=-2), priced(None, ts=-3), priced(1e6, ts=0)]
+    return [row | others for row in unusable]
+
+
 def by_series(rows):
     return {(row.get("symbol") or row["coin"], row["timeframe"]): row for row in rows}
 
@@ -70,11 +77,8 @@ class TestTrainingLoop:
         closes = wave(1500)
         data = make_data(stored_candles=candles(closes) + candles(wave(150), symbol="WHOLE"))
         shards = Shards.cut(archive_models.numbered_archive(spark, data), SERIES, self.SETTINGS)
-        owned = [
-            [
-                p["window_no"] for p in row["points"] if p["window_no"]
-            ] for row in rows_of(shards.rows.where("symbol = 'AAA'"))
-        ]
+        parts = rows_of(shards.rows.where("symbol = 'AAA'"))
+        owned = [[point["window_no"] for point in part["points"] if point["window_no"]] for part in parts]
         assert len(owned) == 5 and sorted(sum(owned, [])) == list(range(1, 1489))
 
         store = model_store(spark, out)
@@ -102,6 +106,23 @@ class TestTrainingLoop:
 
         assert weights("a", wave(160), 1) == weights("b", wave(145) + [100.0] * 15, 1) != weights("c", wave(160), 2)
 
+    def test_failed_tasks_are_retried_to_the_same_model(self, spark, make_data, tmp_path, monkeypatch):
+        numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(wave(400))))
+        shards = Shards.cut(numbered, SERIES, TrainingSettings(window=12, epochs=2, shard_windows=300))
+        undisturbed, disturbed = (model_store(spark, f"{tmp_path}/{name}") for name in "ab")
+        fitting.fit(shards, undisturbed)
+        train_epoch = tasks.train_epoch
+
+        def fail_once(shard, **settings):
+            trained = train_epoch(shard, **settings)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost by the test")
+            return trained
+
+        monkeypatch.setattr(tasks, "train_epoch", fail_once)
+        fitting.fit(shards, disturbed)
+        assert disturbed.newest().first().weights == undisturbed.newest().first().weights
+
     def test_the_scaler_can_be_kept_from_seeing_held_out_closes(self, spark, make_data):
         numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(map(float, range(1, 161)))))
         (series,) = rows_of(Shards.cut(numbered, SERIES, TrainingSettings(scale_by_training=True)).series())
@@ -233,7 +254,15 @@ class TestTrainingJobs:
     @pytest.fixture
     def data(self, make_data):
         stored = candles(wave(190)) + candles(wave(188), timeframe="daily") + candles(wave(160), symbol="BBB")
-        return make_data(coins=[{"symbol": "AAA"}], stored_candles=stored + candles(wave(159), symbol="SHORT"))
+        short = odd_rows(symbol="SHORT") + candles(wave(159), symbol="SHORT")
+        return make_data(coins=[{"symbol": "AAA"}], stored_candles=odd_rows() + stored + short)
+
+    def test_every_held_out_close_gets_a_prediction_of_its_own(self, spark, data):
+        predictions = by_key(archive_models.holdout_predictions(spark, data), *SERIES, "ts")
+        held_out = [row for row in stated(data, "archive_closes") if row["n"] >= 160 and row["split"] != "train"]
+        expected = {(row["symbol"], row["timeframe"], row["ts"]): (row["split"], row["close"]) for row in held_out}
+        assert {key: (row["split"], row["y_true"]) for key, row in predictions.items()} == expected
+        assert all(70 < row["y_pred"] < 130 and row["y_pred"] not in wave(190) for row in predictions.values())
 
     def test_coins_are_chosen_by_symbol_or_model_name(self, spark, data):
         chosen = archive_models.train_models(spark, data, timeframe="hourly", coins=" Alpha_inr ,short", epochs=1)
@@ -265,9 +294,8 @@ class TestTrainingJobs:
 
     def test_each_timeframe_has_its_own_horizon(self, spark, make_data, out):
         stored = candles(wave(183)) + candles(wave(189), timeframe="daily") + candles(wave(182), symbol="SHORT")
-        steps = rows_of(
-            learned.multi_horizon_forecast(spark, make_data(stored_candles=stored), out).orderBy("timeframe", "step")
-        )
+        forecast = learned.multi_horizon_forecast(spark, make_data(stored_candles=odd_rows() + stored), out)
+        steps = rows_of(forecast.orderBy("timeframe", "step"))
         expected = [188 * HOUR + step * DAY for step in range(1, 31)] + [(182 + step) * HOUR for step in range(1, 25)]
         assert [row["target_ts"] for row in steps] == expected
         assert len({row["predicted_price"] for row in steps}) == 54
@@ -276,7 +304,7 @@ class TestTrainingJobs:
     def test_only_drifted_series_are_retrained(self, spark, make_data, out):
         def series(symbol, archived, shift):
             live = candles([close + shift for close in wave(100)], start=archived - 10, symbol=symbol, layer="live")
-            return live + candles(wave(archived), symbol=symbol)
+            return odd_rows(symbol=symbol) + live + candles(wave(archived), symbol=symbol)
 
         data = make_data(stored_candles=series("MOVED", 100, 30) + series("STABLE", 200, 0) + series("SHORT", 50, 30))
         outcome = by_key(archive_models.retrain_drifted_series(spark, data, out), "symbol")
@@ -309,9 +337,8 @@ class TestTrainingJobs:
             "ODD": (0, False),
             "EMPTY": (0, False),
         }
-        assert sorted(
-            row["path"] for row in csv_rows(f"{out}/file_models/unreadable_files")
-        ) == ["empty.csv", "odd.csv"]
+        unreadable = sorted(row["path"] for row in csv_rows(f"{out}/file_models/unreadable_files"))
+        assert unreadable == ["empty.csv", "odd.csv"]
         assert model_store(spark, f"{out}/file_models", ["path"]).newest().first().resumed
 
     def test_raw_files_keep_their_repeats_and_stop_after_five_stale_epochs(self, spark, make_data):
@@ -349,7 +376,7 @@ class TestTrainingJobs:
                 row["symbol"]: (row["n_closes"], row["version"], row["resumed"]) for row in rows_of(stream.result())
             }
 
-        first = candles(wave(160)) + candles(wave(160), symbol="SAME") + candles(wave(9), symbol="SHORT")
+        first = odd_rows() + candles(wave(160)) + candles(wave(160), symbol="SAME") + candles(wave(9), symbol="SHORT")
         assert deliver(first) == {"AAA": (160, 1, False), "SAME": (160, 1, False), "SHORT": (9, None, None)}
         again = deliver(first + candles([101.0], start=160))
         assert again == {"AAA": (161, 2, True), "SAME": (160, 1, False), "SHORT": (9, None, None)}

@@ -126,9 +126,8 @@ class TestFeatures:
         data = make_data(
             stored_candles=[self.candle("AAA-INR", 0), self.candle("AAA-INR", 0, 2.0)], predictions=moments
         )
-        assert [
-            row["close"] for row in rows_of(features.point_in_time_features(spark, data).orderBy("id"))
-        ] == [None, 2, 2, None]
+        closes = [row["close"] for row in rows_of(features.point_in_time_features(spark, data).orderBy("id"))]
+        assert closes == [None, 2, 2, None]
 
     def test_the_online_table_is_upserted(self, spark, make_data, out):
         features.materialize_features(spark, make_data(stored_candles=[self.candle("A", 0), self.candle("B", 0)]), out)

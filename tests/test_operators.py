@@ -74,12 +74,8 @@ def test_sliding_equals_a_plain_window(points, block):
 def test_asof_join_finds_the_newest_earlier_fact(spark):
     rng = random.Random(3)
     facts = [
-        {
-            "key": skewed_key(rng),
-            "since": rng.randint(-30, 60) * 5,
-            "n": n,
-            "v": rng.choice([None, n]),
-        } for n in range(120)
+        {"key": skewed_key(rng), "since": rng.randint(-30, 60) * 5, "n": n, "v": rng.choice([None, n])}
+        for n in range(120)
     ]
     facts += [facts[0], {"key": "hot", "since": None, "n": 999, "v": 1}]
     rows = [{"id": n, "key": skewed_key(rng), "t": rng.choice([None, 100, rng.randint(-200, 400)])} for n in range(600)]

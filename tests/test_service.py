@@ -70,9 +70,8 @@ class TestForecasts:
             assert column(answers, "status") == ["no_data", "insufficient", "ok", "ok", "ok"]
             assert column(answers, "current_price") == [None, None, 60, 2 * 86.5, 2 * 50]
         ledger = by_key(ledger_table(spark, data, out, "predictions").read(), "id")
-        assert {
-            row["request_id"]: row["created_at"] for row in ledger.values()
-        } == {None: at(0), 3: at(0), 4: at(10), 5: at(20)}
+        recorded_at = {row["request_id"]: row["created_at"] for row in ledger.values()}
+        assert recorded_at == {None: at(0), 3: at(0), 4: at(10), 5: at(20)}
         assert len(ledger) == 4
 
     def test_the_hourly_cap_is_a_setting(self, spark, make_data):
@@ -151,9 +150,8 @@ class TestOrders:
             executed = limits.execute_exchange_orders(spark, data, out)
             assert column(executed, "outcome") == ["refused", "booked", "booked", "daily_limit", "invalid"]
         ledger = by_key(ledger_table(spark, data, out, "trades").read(), "id")
-        assert sorted(
-            (row["notional_value"], row["executed_price"]) for row in ledger.values()
-        ) == [(10, 5), (95, 47.5), (900, None)]
+        booked = sorted((row["notional_value"], row["executed_price"]) for row in ledger.values())
+        assert booked == [(10, 5), (95, 47.5), (900, None)]
 
     def test_paper_orders_have_no_limit_and_are_booked_once(self, spark, make_data, out):
         placed = [order(9000, endpoint="paper"), order(0, endpoint="paper"), order(1, endpoint="paper", received_at=-1)]
@@ -168,9 +166,8 @@ class TestOrders:
         data = make_data(
             app_requests=[order(1, exchange_mode=""), order(1), order(1, exchange_mode="", symbol="AAAUSDT\n")]
         )
-        assert column(
-            orders.validate_orders(spark, data, ["live"]), "reject_reason"
-        ) == [None, "mode_disabled", "bad_symbol"]
+        reasons = column(orders.validate_orders(spark, data, ["live"]), "reject_reason")
+        assert reasons == [None, "mode_disabled", "bad_symbol"]
 
 
 class TestAccounts:

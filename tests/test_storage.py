@@ -134,9 +134,8 @@ class TestDatabase:
         )
         database_round_trip(spark, data, out)
         (candle,) = rows_of(database_round_trip(spark, data, out))
-        assert [
-            candle[name] for name in ("id", "open", "high", "low", "close")
-        ] == [2**63 - 1, None, None, 5e-324, math.pi]
+        values = [candle[name] for name in ("id", "open", "high", "low", "close")]
+        assert values == [2**63 - 1, None, None, 5e-324, math.pi]
         users = Database.embedded(spark, f"{out}/database").read(spark, "app_users")
         assert rows_of(users) == rows_of(load(spark, data, "app_users"))
 

@@ -1,10 +1,12 @@
 """Streams against one-by-one processing, across batch boundaries, redeliveries and stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.rough_data import roughen
 from tests.support import NOW, assert_same_rows, by_key, duck, page, priced, rows_of, stated
 from wickline.domain import DAY, HOUR, PRICES, TIMEFRAMES
 from wickline.expected import expected_sql
@@ -12,7 +14,7 @@ from wickline.sources.inputs import load
 from wickline.sources.tables import commits
 from wickline.streaming.candles import CandleSync, HourlyBars, stream_candle_sync
 from wickline.streaming.forecasts import RollingForecast
-from wickline.streaming.prices import PriceBoard
+from wickline.streaming.prices import PriceBoard, stream_price_board
 from wickline.streaming.requests import LastLogins, OrderLimits
 from wickline.streaming.traffic import RequestRate
 
@@ -38,8 +40,10 @@ def polled_one_by_one(data: str) -> list[dict]:
     return [row for stored in table.values() for row in stored.values()]
 
 
-def test_candle_sync_on_sample_data(spark, medium):
-    assert_same_rows(stream_candle_sync(spark, medium), polled_one_by_one(medium))
+@pytest.mark.parametrize("rough", [False, True])
+def test_candle_sync_on_sample_data(spark, medium, tmp_path, rough):
+    data = roughen(medium, tmp_path) if rough else medium
+    assert_same_rows(stream_candle_sync(spark, data), polled_one_by_one(data))
 
 
 @pytest.mark.parametrize("deliveries", [1, 4])
@@ -102,3 +106,11 @@ def test_a_running_stream_picks_up_files_and_emits_only_changed_series(spark, ma
     finally:
         query.stop()
     assert [len(row["points"]) for row in by_key(stream.table.read(), "symbol").values()] == [100, 100]
+
+
+def test_the_price_board_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, make_data, out, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    data = make_data(coins=[{"symbol": "AAA"}], quotes=[{"price": 2.0, "quoted_at": 9}, {"price": 3.0, "quoted_at": 1}])
+    assert [row["inr"] for row in rows_of(stream_price_board(spark, data, out))] == [2 * 86.5]
+    assert len(list(Path(out).glob("streams/*/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -11,7 +11,7 @@ from wickline.domain import HISTORY_USD_INR, PRICE_FLOOR, PRICES, SERIES
 from wickline.functions.text import suffixed
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
-from wickline.sources.csv_files import write_series
+from wickline.sources.csv_files import write_filtered_series, write_series
 from wickline.sources.history_pages import DEFAULT_PAGE_LIMIT, PageSource, RecordedPages
 from wickline.sources.inputs import load
 from wickline.sources.payloads import valid_candles
@@ -71,12 +71,12 @@ def backfill(source: PageSource, out_dir: str, usd_inr: float = HISTORY_USD_INR)
     lines = history.withColumns(
         {"unit": layouts.unit(), "instrument": suffixed("symbol", "-INR"), "date_text": layouts.raw_date()}
     )
-
-    def write(rows: DataFrame, layer: str) -> None:
-        folder = f"{out_dir}/backfill/{layer}"
-        write_series(rows, folder, ["timeframe", "symbol"], ["ts", "page"], layouts.headed(layouts.RAW))
-
-    together(history.sparkSession, lambda: write(lines, "raw"), lambda: write(lines.where("in_clean"), "clean"))
+    layout = (["timeframe", "symbol"], ["ts", "page"], layouts.headed(layouts.RAW))
+    together(
+        history.sparkSession,
+        lambda: write_series(lines, f"{out_dir}/backfill/raw", *layout),
+        lambda: write_filtered_series(lines, F.col("in_clean"), f"{out_dir}/backfill/clean", *layout),
+    )
     return history
 
 

@@ -13,7 +13,7 @@ from wickline.operators.ranking import keep_first
 from wickline.plans.registry import parse_selection
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
-from wickline.sources.csv_files import read_series, write_series
+from wickline.sources.csv_files import read_series, write_filtered_series, write_series
 from wickline.sources.inputs import load_responses
 from wickline.sources.payloads import candle_records, valid_candles
 from wickline.sources.tables import commits, committing
@@ -63,14 +63,14 @@ def rebuild_hourly_history(
             **layouts.clean_dates(),
         }
     )
-    clean = raw.where(F.col("close") >= PRICE_FLOOR)
+    is_clean, layout = F.col("close") >= PRICE_FLOOR, layouts.headed(layouts.CLEAN["hourly"])
     by = ["timeframe", "symbol"]
     together(
         spark,
         lambda: write_series(raw, f"{folder}/raw", by, ["ts"], layouts.headed(layouts.RAW)),
-        lambda: write_series(clean, f"{folder}/clean", by, ["ts"], layouts.headed(layouts.CLEAN["hourly"])),
+        lambda: write_filtered_series(raw, is_clean, f"{folder}/clean", by, ["ts"], layout),
     )
-    return clean.select("instrument", "ts", *PRICES, "volume", "date_utc", "date_ist")
+    return raw.where(is_clean).select("instrument", "ts", *PRICES, "volume", "date_utc", "date_ist")
 
 
 def append_pages(pages: DataFrame, root: str) -> None:

@@ -12,7 +12,7 @@ from wickline.functions import ColumnOrName
 from wickline.functions.paths import file_name
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, shuffle_partitions
-from wickline.sources.files import relative_path
+from wickline.sources.files import names_in, relative_path
 
 # Quotes are doubled as in RFC 4180, and padding is data.
 _FORMAT = {
@@ -60,6 +60,25 @@ def write_series(
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(folder, mode="overwrite")
 
 
+def write_filtered_series(
+    rows: DataFrame,
+    keep: Column,
+    folder: str,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Sequence[ColumnOrName],
+) -> None:
+    """:func:`write_series` of the rows to ``keep``. A series that keeps none is left with only a header line.
+
+    Spark replaces just the subfolders that it has rows for, so that series would otherwise show its old rows.
+    """
+    if any(names_in(rows.sparkSession, folder)):
+        emptied = rows.groupBy(*by).agg(F.count_if(keep).alias("kept")).where("kept = 0")
+        headers = emptied.select(*by, F.lit(",".join(rows.select(*columns).columns)))
+        headers.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by).mode("overwrite").text(folder)
+    write_series(rows.where(keep), folder, by, order, columns)
+
+
 def read_series(spark: SparkSession, folders: str | list[str], by: Sequence[str], schema: str) -> DataFrame:
     """Read back what :func:`write_series` wrote. ``schema`` names and types the files' columns by position."""
     reader = spark.read.schema(", ".join([schema, *(f"{name} string" for name in by)]))

@@ -60,7 +60,8 @@ def label_map(labels: ColumnOrName) -> Column:
         return F.map_concat(others, F.create_map(pair.key, pair.value))
 
     pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
-    return F.aggregate(pairs, F.create_map().cast("map<string, string>"), put)
+    one_by_one = F.aggregate(pairs, F.create_map().cast("map<string, string>"), put)
+    return F.when(F.array_distinct(keys) == keys, F.map_from_arrays(keys, values)).otherwise(one_by_one)
 
 
 def label(labels: ColumnOrName, key: str) -> Column:

@@ -50,14 +50,18 @@ class FileStream(ABC):
     def result(self) -> DataFrame:
         """What the stream has made of all batches so far."""
 
+    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query, which copies the session's settings at this moment."""
+        return writer.start()
+
     def start(self, inbox: str, interval_seconds: int) -> StreamingQuery:
         """Look for new files at that interval until stopped. A backlog is worked off oldest file first."""
         writer = self._writer(inbox, maxBytesPerTrigger=self.max_bytes_per_batch)
-        return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+        return self.launch(writer.trigger(processingTime=f"{interval_seconds} seconds"))
 
     def catch_up(self, inbox: str) -> None:
         """Start from the checkpoint, take in all files that have arrived since as one batch, and stop."""
-        self._writer(inbox).trigger(availableNow=True).start().awaitTermination()
+        self.launch(self._writer(inbox).trigger(availableNow=True)).awaitTermination()
 
     def replay(self, rows: DataFrame, deliveries: int = _MIN_DELIVERIES) -> None:
         """Deliver recorded rows in their order, in about equal parts, and catch up after each."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.functions.text import suffixed
 from wickline.plans.market.quotes import newest_quotes, newest_rate
@@ -11,6 +12,8 @@ from wickline.session import checkpoint
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class PriceBoard(FileStream):
     """Remembers one quote per pair. The board is published whole, since a new exchange rate changes every row."""
@@ -29,6 +32,17 @@ class PriceBoard(FileStream):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return newest_quotes(arrivals)
 
+    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Keep at most one state store per core. Each writes files in every batch, however little it holds."""
+        configured, cores = self.spark.conf.get(_PARTITIONS), self.spark.sparkContext.defaultParallelism
+        if int(configured) <= cores:
+            return writer.start()
+        self.spark.conf.set(_PARTITIONS, cores)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, configured)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         newest = checkpoint(batch)
         listed = self.load("coins").select("symbol", suffixed("symbol", "USDT").alias("pair")).join(newest, "pair")
