@@ -123,6 +123,16 @@ class TestTrainingLoop:
         fitting.fit(shards, disturbed)
         assert disturbed.newest().first().weights == undisturbed.newest().first().weights
 
+    def test_a_series_whose_saved_model_is_damaged_starts_afresh(self, spark, make_data, out):
+        data = make_data(stored_candles=candles(wave(160)) + candles(wave(160), symbol="BAD"))
+        shards = Shards.cut(archive_models.numbered_archive(spark, data), SERIES, TrainingSettings(epochs=1))
+        store = model_store(spark, out)
+        fitting.fit(shards, store)
+        damage = {"epoch": F.lit(2), "weights": F.substring("weights", 1, 11)}
+        store.save(store.newest().where("symbol = 'BAD'").withColumns(damage))
+        resumed = {row["symbol"]: row["resumed"] for row in rows_of(fitting.fit(shards, store))}
+        assert resumed == {"AAA": True, "BAD": False}
+
     def test_the_scaler_can_be_kept_from_seeing_held_out_closes(self, spark, make_data):
         numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(map(float, range(1, 161)))))
         (series,) = rows_of(Shards.cut(numbered, SERIES, TrainingSettings(scale_by_training=True)).series())
