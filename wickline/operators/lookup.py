@@ -26,10 +26,15 @@ class Lookup:
         size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
         self._fits = (size or 0) <= max_bytes
 
-    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` as an inner or any left join. The column ``spread_by`` varies in a key."""
+    def join(self, rows: DataFrame, spread_by: str | None = None, how: str = "inner") -> DataFrame:
+        """``rows.join(table, keys, how)`` as an inner or any left join.
+
+        The column ``spread_by`` varies in a key. Leave it out where the keys identify the rows, and salts are a waste.
+        """
         if self._fits:
             return rows.join(F.broadcast(self._table), self._keys, how)
+        if spread_by is None:
+            return rows.join(self._table, self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
         repeated = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")

@@ -40,11 +40,16 @@ def size_of(spark: SparkSession, location: str) -> int:
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write one small text file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file."""
     system, path = locate(spark, location)
     stream = system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
