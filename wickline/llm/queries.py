@@ -6,11 +6,27 @@ copying the content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import packing, quality, shuffling, tokens, warc
+from wickline.llm import (
+    chat,
+    credentials,
+    decontamination,
+    packing,
+    personal_data,
+    quality,
+    sanitisation,
+    shuffling,
+    similarity,
+    tokens,
+    toxicity,
+    warc,
+)
+from wickline.llm.forest import Forest
 from wickline.llm.inputs import load
+from wickline.llm.spans import listing, of_kinds
+from wickline.operators.projection import compute_once
 from wickline.session import output_folder
 
 
@@ -42,6 +58,98 @@ def deduplicated_archives(
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Give every document its class of near duplicates, and the number of documents that it is similar to."""
+    classes = similarity.similarity_classes(load(spark, data_dir, "documents"), Forest(shingle_words, threshold))
+    return classes.select("doc_id", "class_id", "n_links", "best_similarity")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, slop: int = 2) -> DataFrame:
+    """Measure how much of every document is benchmark text, and count the items that it holds exactly or nearly."""
+    docs, items = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    return decontamination.contamination(docs, items, slop=slop).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def chat_digests(turns: DataFrame, budget: chat.Budget = chat.Budget()) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text that can be read back from the windows alone.
+
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, has each conversation in one row.
+    """
+    text = F.col("text")
+    new_turns = F.filter(chat.parse_turns(text), lambda _, at: at >= F.col("n_repeated"))
+    read = compute_once(chat.format_windows(turns, budget), turns=new_turns)
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    targets = chat.loss_texts(text, F.col("loss_spans"))
+    content = F.struct("first_turn", F.array_join(lines, "").alias("turns"), F.array_join(targets, "").alias("loss"))
+    whole = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(content)).alias("windows"),
+        F.sum(F.length(text)).alias("formatted_chars"),
+    )
+    loss = F.array_join("windows.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("windows.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").cast("long").alias("n_windows"),
+    )
+
+
+def chat_windows(spark: SparkSession, data_dir: str, window_tokens: int = 2_048, history_tokens: int = 512) -> DataFrame:
+    """Format all conversations as training windows with their loss masks."""
+    return chat.format_windows(load(spark, data_dir, "conversations"), chat.Budget(window_tokens, history_tokens))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Sanitise every document, and list where its personal data and the terms that reveal them stood."""
+    sanitised = sanitisation.sanitise(load(spark, data_dir, "documents"), sanitisation.Policy(threshold=threshold))
+    return sanitised.select("doc_id", *_span_report(*personal_data.KINDS), F.sha2("text", 256).alias("sanitised_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str, reach: int = credentials.REACH) -> DataFrame:
+    """List where every document has secrets, and the other parts of the credentials that they belong to."""
+    scanned = credentials.scan_secrets(load(spark, data_dir, "documents"), reach)
+    return scanned.select("doc_id", *_span_report(*credentials.STRONG_KINDS), "n_credentials")
+
+
+def _span_report(*base_kinds: str) -> list[Column]:
+    """A count per base kind, a digest of those spans, and the listing of all spans."""
+    spans = F.col("spans")
+    counts = [F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
+    return [*counts, F.sha2(listing(of_kinds(spans, *base_kinds)), 256).alias("base_sha256"), listing(spans).alias("spans")]
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third of documents whose labels are kept for measuring accuracy."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learnt from those of the documents that have a label which is not held out."""
+    return toxicity.fit_toxicity(docs, load(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    docs = load(spark, data_dir, "documents")
+    predicted = (F.col("score") >= threshold).cast("int")
+    scored = toxicity.with_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Give every document's main statistics, its probability of being good, and whether it is kept."""
     assessed = quality.assess_quality(load(spark, data_dir, "documents"), threshold=threshold)

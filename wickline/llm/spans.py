@@ -6,6 +6,8 @@ exclusive. Texts must not be null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,10 +59,20 @@ def excerpt(wide: Column, start: Column, end: Column) -> Column:
 
 def rewrite(text: Column, spans: Column) -> Column:
     """Replace each span by its ``value``. Overlapping spans go together, for the value of the one that sorts first."""
+    return _splice(text, spans, lambda item, covered: F.when(item.start >= covered, item.value))
+
+
+def blank_out(text: Column, spans: Column) -> Column:
+    """Overwrite the spans with spaces, so that everything else keeps its place."""
+    return _splice(text, spans, lambda item, covered: F.repeat(F.lit(" "), item.end - F.greatest(item.start, covered)))
+
+
+def _splice(text: Column, spans: Column, filling: Callable[[Column, Column], Column]) -> Column:
+    """Cut the spans out. ``filling`` says what goes in for a span, given how far the spans before it reach."""
 
     def assemble(wide: Column, ordered: Column, covered: Column) -> Column:
         def up_to(item: Column, at: Column) -> Column:
-            return F.when(item.start >= covered[at], F.concat(excerpt(wide, covered[at], item.start), item.value))
+            return F.concat(excerpt(wide, covered[at], item.start), filling(item, covered[at]))
 
         rest = excerpt(wide, F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
