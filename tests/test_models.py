@@ -3,6 +3,7 @@
 import json
 import math
 import statistics
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -68,12 +69,10 @@ class TestNetwork:
 
 
 class TestTrainingLoop:
-    SETTINGS = TrainingSettings(window=12, batch_size=8, epochs=4, patience=4, shard_windows=300, learning_rate=0.003)
+    SMALL_SHARDS = TrainingSettings(window=12, epochs=2, block_windows=300, shard_windows=300)
+    SETTINGS = replace(SMALL_SHARDS, batch_size=8, epochs=4, patience=4, learning_rate=0.003)
 
-    def test_a_long_series_is_sharded_without_losing_a_window_and_still_learns(
-        self, spark, make_data, out, monkeypatch
-    ):
-        monkeypatch.setattr(fitting, "_FAN_IN", 2)
+    def test_a_long_series_is_sharded_without_losing_a_window_and_still_learns(self, spark, make_data, out):
         closes = wave(1500)
         data = make_data(stored_candles=candles(closes) + candles(wave(150), symbol="WHOLE"))
         shards = Shards.cut(archive_models.numbered_archive(spark, data), SERIES, self.SETTINGS)
@@ -89,6 +88,19 @@ class TestTrainingLoop:
         errors = [(row["y_true"] - row["y_pred"]) / (max(closes) - min(closes)) for row in predictions[:189]]
         assert last["AAA"]["best_loss"] == approx(statistics.fmean(error**2 for error in errors), rel=1e-3)
 
+    def test_a_long_series_takes_every_step_whatever_its_shards_are(self, spark, make_data, tmp_path):
+        numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(wave(17_000))))
+
+        def trained_in(shard_windows):
+            shards = Shards.cut(numbered, SERIES, TrainingSettings(window=3, epochs=2, shard_windows=shard_windows))
+            store = model_store(spark, f"{tmp_path}/{shard_windows}")
+            last = fitting.fit(shards, store).first()
+            assert last.steps == 2 * math.ceil(shards.series().first().n_train / 64)
+            return shards.most_per_series, store.newest().first().weights, last.start_loss
+
+        split, whole = trained_in(8_192), trained_in(32_768)
+        assert (split[0], whole[0]) == (3, 1) and split[1:] == (whole[1], approx(whole[2]))
+
     def test_a_stalled_series_halves_its_rate_and_stops_alone(self, spark, make_data, out):
         data = make_data(stored_candles=candles([5.0] * 130, symbol="FLAT") + candles(wave(130)))
         settings, store = TrainingSettings(window=12, epochs=4), model_store(spark, out)
@@ -108,7 +120,7 @@ class TestTrainingLoop:
 
     def test_failed_tasks_are_retried_to_the_same_model(self, spark, make_data, tmp_path, monkeypatch):
         numbered = archive_models.numbered_archive(spark, make_data(stored_candles=candles(wave(400))))
-        shards = Shards.cut(numbered, SERIES, TrainingSettings(window=12, epochs=2, shard_windows=300))
+        shards = Shards.cut(numbered, SERIES, self.SMALL_SHARDS)
         undisturbed, disturbed = (model_store(spark, f"{tmp_path}/{name}") for name in "ab")
         fitting.fit(shards, undisturbed)
         train_epoch = tasks.train_epoch
@@ -213,16 +225,25 @@ class TestTrainedModels:
         expected = [{name: row[name] for name in shared} for row in stated(medium, "forecast_all_series")]
         assert_same_rows(answers.select(shared), expected)
 
-    @pytest.mark.parametrize("damage", ["substring(weights, 1, 11)", "unhex(repeat('FF', length(weights)))"])
-    def test_a_damaged_model_costs_only_its_own_series(self, spark, medium, trained, damage):
+    # Cut off, not a number, and with an output bias of 100.
+    @pytest.mark.parametrize(
+        "damage",
+        [
+            "substring(weights, 1, 11)",
+            "unhex(repeat('FF', length(weights)))",
+            "concat(substring(weights, 1, length(weights) - 4), X'0000C842')",
+        ],
+    )
+    def test_a_damaged_model_costs_only_its_own_series(self, spark, medium, trained, damage, out):
         folder, _, models = trained
         contexts = served_contexts(spark, medium).where("size(closes) >= 60")
         victim, *others = sorted(models.keys() & by_series(rows_of(contexts)).keys())
         damaged = model_store(spark, folder).newest().withColumn(
             "weights", F.expr(f"if((symbol, timeframe) = {victim}, {damage}, weights)")
         )
-        modelled = learned.best_forecasts(contexts, damaged).where("method = 'model'")
-        assert sorted(by_series(rows_of(modelled))) == others
+        forecasts = learned.report_failures(learned.best_forecasts(contexts, damaged), ["coin", "timeframe"], out)
+        assert sorted(by_series(rows_of(forecasts.where("method = 'model'")))) == others
+        assert list(by_series(csv_rows(f"{out}/failed_models"))) == [victim]
 
     def test_kline_responses_are_scored_or_reported(self, spark, make_data, trained, out):
         folder, _, models = trained
@@ -291,6 +312,9 @@ class TestTrainingJobs:
         first = by_key(model_store(spark, out).newest(up_to_version=1), *SERIES)
         assert first["BBB", "hourly"]["best_loss"] == losses["BBB", "hourly"]["saved_loss"]
 
+        archive_models.resume_training(spark, data, out, epochs=1)
+        assert not any(row["resumed"] for row in rows_of(model_store(spark, out).history().where("version = 3")))
+
     def test_models_and_momentum_are_compared_on_the_same_closes(self, spark, data, out):
         momentum = by_series(stated(data, "momentum_run_metrics"))
         compared = by_key(baseline.model_vs_momentum(spark, data), *SERIES)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from wickline.domain import LOOKBACK
 
+_RUN = 256
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -24,8 +27,9 @@ class TrainingSettings:
         min_windows: Windows that a series needs to be trained at all.
         untrained_competes: Whether fresh random weights may be kept as the best, as saved weights always may.
         scale_by_training: Whether the scaler sees only the training closes, so that errors owe nothing to later ones.
-        shard_windows: Windows that one task takes. A longer series is trained in parts whose weights are averaged
-            after each epoch.
+        block_windows: Windows that are shuffled together. A longer series is dealt into blocks that each span its
+            whole history, and an epoch takes them in turn.
+        shard_windows: Windows, in whole blocks, that one task takes. It has no effect on the weights.
         seed: Decides the first weights, the order of windows and the dropout.
     """
 
@@ -41,11 +45,13 @@ class TrainingSettings:
     min_windows: int = 100
     untrained_competes: bool = False
     scale_by_training: bool = False
-    shard_windows: int = 8_192
+    block_windows: int = 8_192
+    shard_windows: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("window", "horizon", "epochs", "batch_size", "rate_patience", "patience", "shard_windows"):
+        sizes = ("window", "horizon", "batch_size", "block_windows", "shard_windows")
+        for name in (*sizes, "epochs", "rate_patience", "patience"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
         if not (0 < self.val_share < 1 and 0 < self.test_share < 1):
@@ -55,3 +61,8 @@ class TrainingSettings:
     def min_closes(self) -> int:
         """The length of the shortest series that gets a model."""
         return self.min_windows + self.window + self.horizon - 1
+
+    @property
+    def run_windows(self) -> int:
+        """Consecutive windows that are dealt to one block. They are whole batches, so only one batch is ever short."""
+        return self.batch_size * math.ceil(min(_RUN, self.block_windows) / self.batch_size)

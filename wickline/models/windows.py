@@ -7,7 +7,7 @@ validate, and only the earliest fit weights.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,6 @@ PLAN = ["n_closes", "n_windows", "skip_reason", "n_train", "n_val", "n_test"]
 # A series that has fewer closes than this to spare beyond one window is reported as lacking rows.
 _SPARE_CLOSES = 20
 
-# Windows are dealt to shards in runs of this many, so that every shard sees the whole history.
-_RUN = 256
-
 # What setting up a shard costs, counted in windows, and how many tasks' shards are packed together.
 _WORK_PER_SHARD = 64
 _TASKS_PER_GROUP = 64
@@ -90,10 +87,14 @@ class Shards:
         """One row per series, skipped or not, with its plan, ``horizon`` and extremes."""
         return self.rows.where(F.col("shard") == 0).select(*self.keys, "horizon", "lo", "hi", *PLAN)
 
+    def numbered(self, shard: int) -> Shards:
+        """The shard of that number from every series that has one."""
+        return replace(self, rows=self.rows.where(F.col("shard") == shard))
+
     def paired_with(self, per_series: DataFrame, *fields: str) -> DataFrame:
         """Each shard in its task, beside its series' row of ``per_series``, with fields of its points as arrays."""
         arrays = [f"points.{field}" for field in ("window_no", "scaled", *fields)]
-        plan = ["task", "shard", "n_shards", "horizon", "n_train", "n_val", "n_windows"]
+        plan = ["task", "shard", "n_shards", "n_blocks", "horizon", "n_train", "n_val", "n_windows"]
         paired = self.rows.where("n_train > 0").selectExpr(*self.keys, *plan, *arrays).join(per_series, self.keys)
         return paired.repartitionById(max(self.n_tasks, 1), "task").drop("task")
 
@@ -106,22 +107,27 @@ def _with_training_bounds(planned: DataFrame, keys: Sequence[str], settings: Tra
 
 
 def _gather(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
-    """Send every close to the shards whose windows read it."""
-    run = min(_RUN, settings.shard_windows)
+    """Send every close to the shards whose windows read it. Runs go to blocks in turn, and blocks to shards in order."""
+    run, block_size = settings.run_windows, max(settings.block_windows, settings.run_windows)
+    blocks_per_shard = max(settings.shard_windows // block_size, 1)
     position, n_windows, n_shards = F.col("position"), F.col("n_windows"), F.col("n_shards")
     is_trained = F.col("skip_reason").isNull()
 
+    def shard_of(run_number: Column) -> Column:
+        return quotient(run_number % F.col("n_blocks"), blocks_per_shard)
+
     first_run = quotient(F.greatest(position - settings.window - F.col("horizon"), F.lit(0)), run)
     last_run = quotient(F.least(position, n_windows) - 1, run)
-    readers = F.array_distinct(F.transform(F.sequence(first_run, last_run), lambda number: number % n_shards))
-    starts_here = (position <= n_windows) & (quotient(position - 1, run) % n_shards == F.col("shard"))
+    readers = F.array_distinct(F.transform(F.sequence(first_run, last_run), shard_of))
+    starts_here = (position <= n_windows) & (shard_of(quotient(position - 1, run)) == F.col("shard"))
     window_no = F.when(starts_here, position).otherwise(0).alias("window_no")
     point = F.struct(position, window_no, "ts", "close", signals.scale("close").cast("float").alias("scaled"))
     return (
         planned.where(is_trained | (position == 1))
-        .withColumn("n_shards", F.when(is_trained, F.ceil(n_windows / settings.shard_windows)).otherwise(1))
+        .withColumn("n_blocks", F.when(is_trained, F.ceil(n_windows / block_size)).otherwise(1))
+        .withColumn("n_shards", F.ceil(F.col("n_blocks") / blocks_per_shard))
         .withColumn("shard", F.explode(F.when(n_shards > 1, readers).otherwise(F.array(F.lit(0)))))
-        .groupBy(*keys, "shard", "n_shards", "horizon", "lo", "hi", *PLAN)
+        .groupBy(*keys, "shard", "n_shards", "n_blocks", "horizon", "lo", "hi", *PLAN)
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
 

@@ -1,10 +1,14 @@
 """Forecasts from trained models.
 
-Each job takes the models that an earlier training run left in ``trained_dir``. Without that, it trains them first.
+Each job takes the models that an earlier training run left in ``trained_dir``. Without that, it takes those under
+``out_dir``, and first trains the ones that it needs and that are not there yet. A model that cannot be loaded, or
+whose output is absurd, is listed under ``failed_models``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from wickline.models.scoring import predict_many, predict_next
 from wickline.models.settings import TrainingSettings
 from wickline.models.store import ModelStore
 from wickline.models.windows import Shards
-from wickline.operators.series import last_items, newest_closes, with_outlook
+from wickline.operators.lookup import Lookup
+from wickline.operators.series import last_items, newest_closes, number_closes, with_outlook
 from wickline.plans.forecasting.current import FORECAST_COLUMNS, served_contexts, with_live_price, with_trend
 from wickline.plans.training.archive_models import numbered_archive
 from wickline.plans.training.runs import model_store
@@ -28,14 +33,33 @@ from wickline.sources.payloads import kline_closes
 KLINE_CONTEXT_SIZE = 200
 
 
-def _newest_models(spark: SparkSession, data_dir: str, out_dir: str | None, trained_dir: str | None) -> DataFrame:
-    store = model_store(spark, trained_dir or output_folder(spark, out_dir))
+def saved_models(needed: DataFrame, data_dir: str, out_dir: str, trained_dir: str | None = None) -> DataFrame:
+    """The newest models. ``needed`` has the symbol and timeframe of the series for which one may have to be trained."""
+    spark = needed.sparkSession
+    store = model_store(spark, trained_dir or out_dir)
     if not trained_dir:
-        fit(Shards.cut(numbered_archive(spark, data_dir), SERIES, TrainingSettings()), store)
+        missing = checkpoint(needed.toDF(*SERIES).distinct().join(store.history(), list(SERIES), "left_anti"))
+        closes = Lookup(missing, SERIES).join(load_archive_closes(spark, data_dir), "ts", "left_semi")
+        fit(Shards.cut(number_closes(closes, SERIES), SERIES, TrainingSettings()), store)
     return store.newest()
 
 
-def _with_own_bounds(contexts: DataFrame) -> DataFrame:
+def report_failures(scored: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
+    """List the series whose model gave no forecast, and return the scored rows without scoring them again."""
+    scored = checkpoint(scored)
+    failed = scored.where(F.col("has_model") & F.col("predicted").isNull())
+    write_report(failed.groupBy(*keys).agg(F.count("*").alias("failed_forecasts")), f"{out_dir}/failed_models")
+    return scored
+
+
+def with_best_price(scored: DataFrame) -> DataFrame:
+    """Add the ``predicted_price`` of the model or, failing that, of momentum, and the ``method`` that gave it."""
+    modelled = F.get("predicted", 0)
+    method = F.when(modelled.isNull(), "momentum").otherwise("model")
+    return scored.withColumns({"method": method, "predicted_price": F.coalesce(modelled, "momentum_price")})
+
+
+def with_own_bounds(contexts: DataFrame) -> DataFrame:
     """A served context is scaled by its own extremes, so that prices beyond the training range stay usable."""
     return contexts.withColumns({"lo": F.array_min("closes"), "hi": F.array_max("closes")})
 
@@ -43,15 +67,22 @@ def _with_own_bounds(contexts: DataFrame) -> DataFrame:
 def best_forecasts(contexts: DataFrame, models: DataFrame, saved_bounds: bool = False) -> DataFrame:
     """The outlook of each served series, with the ``predicted_price`` of its model or, failing that, of momentum."""
     models = models.withColumnRenamed("symbol", "coin")
-    outlooks = _with_own_bounds(with_outlook(contexts.drop("points")))
+    outlooks = with_own_bounds(with_outlook(contexts.drop("points")))
     if saved_bounds:
         scalers = models.select(*SERVED_SERIES, F.struct("lo", "hi").alias("saved"))
         bounds = {name: F.coalesce(f"saved.{name}", name) for name in ("lo", "hi")}
         outlooks = outlooks.join(scalers, list(SERVED_SERIES), "left").withColumns(bounds).drop("saved")
-    scored = predict_next(outlooks, models, SERVED_SERIES)
-    modelled = F.get("predicted", 0)
-    method = F.when(modelled.isNull(), "momentum").otherwise("model")
-    return scored.withColumns({"method": method, "predicted_price": F.coalesce(modelled, "momentum_price")})
+    return with_best_price(predict_next(outlooks, models, SERVED_SERIES))
+
+
+def forecast_contexts(
+    contexts: DataFrame, data_dir: str, out_dir: str | None, trained_dir: str | None, saved_bounds: bool = False
+) -> DataFrame:
+    """:func:`best_forecasts` with the saved models, whose failures are reported."""
+    out_dir = output_folder(contexts.sparkSession, out_dir)
+    contexts = checkpoint(contexts.where(F.size("closes") >= LOOKBACK))
+    models = saved_models(contexts.select(*SERVED_SERIES), data_dir, out_dir, trained_dir)
+    return report_failures(best_forecasts(contexts, models, saved_bounds), SERVED_SERIES, out_dir)
 
 
 def forecast_with_models(
@@ -65,8 +96,7 @@ def forecast_with_models(
 
     With ``saved_bounds``, closes are scaled as they were in training and not by their own extremes.
     """
-    models = _newest_models(spark, data_dir, out_dir, trained_dir)
-    forecasts = best_forecasts(served_contexts(spark, data_dir), models, saved_bounds)
+    forecasts = forecast_contexts(served_contexts(spark, data_dir), data_dir, out_dir, trained_dir, saved_bounds)
     return forecasts.select(*SERVED_SERIES, "method", "lo", "hi", "current_price", "momentum_price", "predicted_price")
 
 
@@ -75,7 +105,7 @@ def live_model_forecast(
 ) -> DataFrame:
     """Give the service's complete answer for every series: live price, model or momentum, confidence and trend."""
     contexts = with_live_price(served_contexts(spark, data_dir), load(spark, data_dir, "quotes"))
-    forecasts = best_forecasts(contexts, _newest_models(spark, data_dir, out_dir, trained_dir))
+    forecasts = forecast_contexts(contexts, data_dir, out_dir, trained_dir)
     return with_trend(forecasts).select(*SERVED_SERIES, "method", *FORECAST_COLUMNS)
 
 
@@ -84,21 +114,22 @@ def kline_model_forecast(
 ) -> DataFrame:
     """Forecast the next price straight from each of the exchange's candle responses.
 
-    Responses that have no model or too few closes are listed under ``skipped_klines``.
+    Responses that have no model or too few closes are listed under ``skipped_klines``. Where a model fails, the
+    predicted price is null.
     """
     out_dir = output_folder(spark, out_dir)
-    models = _newest_models(spark, data_dir, out_dir, trained_dir)
     responses = load_responses(spark, data_dir, "klines").withColumn("symbol", before_suffix("subject", "USDT"))
+    models = saved_models(responses.select(*SERIES), data_dir, out_dir, trained_dir)
     newest = last_items("closes", KLINE_CONTEXT_SIZE).alias("closes")
     parsed = kline_closes(responses).select("response_id", *SERIES, newest).withColumn("n_context", F.size("closes"))
-    contexts = checkpoint(_with_own_bounds(parsed).join(models.select(*SERIES, "version"), list(SERIES), "left"))
+    contexts = checkpoint(with_own_bounds(parsed).join(models.select(*SERIES, "version"), list(SERIES), "left"))
 
     reason = F.when(F.col("version").isNull(), "no_model").when(F.col("n_context") < LOOKBACK, "too_few_closes")
     skipped = contexts.select("response_id", *SERIES, reason.alias("reason")).dropna(subset="reason")
     write_report(skipped, f"{out_dir}/skipped_klines")
 
     usable = contexts.where(reason.isNull()).withColumn("last_price", F.element_at("closes", -1))
-    return predict_many(usable, models, SERIES).select(
+    return report_failures(predict_many(usable, models, SERIES), SERIES, out_dir).select(
         "response_id", *SERIES, "n_context", "lo", "hi", "last_price", F.get("predicted", 0).alias("predicted_price")
     )
 
@@ -106,8 +137,12 @@ def kline_model_forecast(
 def multi_horizon_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, hours: int = 24, days: int = 30
 ) -> DataFrame:
-    """Train models that predict many steps at once, and forecast the next hours or days of every archived series."""
-    store = ModelStore(spark, f"{output_folder(spark, out_dir)}/multi_horizon_models")
+    """Train models that predict many steps at once, and forecast the next hours or days of every archived series.
+
+    Where a model fails, the predicted prices are null.
+    """
+    out_dir = output_folder(spark, out_dir)
+    store = ModelStore(spark, f"{out_dir}/multi_horizon_models")
     horizon = F.when(F.col("timeframe") == "hourly", hours).otherwise(days)
     shards = Shards.cut(numbered_archive(spark, data_dir).withColumn("horizon", horizon), SERIES, TrainingSettings())
     fit(shards, store)
@@ -115,9 +150,8 @@ def multi_horizon_forecast(
     trained = shards.series().where(F.col("skip_reason").isNull()).select(*SERIES, "lo", "hi")
     tails = newest_closes(load_archive_closes(spark, data_dir), SERIES, size=LOOKBACK).join(trained, list(SERIES))
     contexts = tails.withColumns({"last_ts": F.array_max("points.ts"), "last_close": F.element_at("closes", -1)})
-    steps = predict_next(contexts.drop("points"), store.newest(), SERIES).select(
-        "*", F.posexplode("predicted").alias("index", "predicted_price")
-    )
-    step = F.col("index") + 1
-    target_ts = F.try_add("last_ts", step * candle_seconds("timeframe")).alias("target_ts")
-    return steps.select(*SERIES, step.alias("step"), target_ts, "last_close", "lo", "hi", "predicted_price")
+    scored = report_failures(predict_next(contexts.drop("points"), store.newest(), SERIES), SERIES, out_dir)
+    steps = scored.withColumn("step", F.explode(F.sequence(F.lit(1), horizon)))
+    target_ts = F.try_add("last_ts", F.col("step") * candle_seconds("timeframe")).alias("target_ts")
+    price = F.get("predicted", F.col("step") - 1).alias("predicted_price")
+    return steps.select(*SERIES, "step", target_ts, "last_close", "lo", "hi", price)
