@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, rows_of
+from wickline.operators import budget
 from wickline.operators.asof import asof_join
 from wickline.operators.budget import spend_in_order
 from wickline.operators.ids import fill_row_ids, fill_user_ids
@@ -127,6 +128,19 @@ def test_busy_budgets_are_settled_exactly_over_several_waves(spark, refunds):
     assert by_key(settled, "n") == expected
 
 
+@pytest.mark.parametrize("constant", [True, False])
+def test_hundreds_of_waves_take_a_few_passes_and_match_a_loop_bit_for_bit(spark, monkeypatch, constant):
+    rng, spent, expected = random.Random(1), 0.0, []
+    amounts = [0.01 if constant else rng.uniform(0, 0.02) for _ in range(110_000)]
+    for amount in amounts:
+        expected.append(spent := spent + amount if spent + amount <= 1000 else spent)
+    passes = []
+    monkeypatch.setattr(budget, "Lookup", lambda *given: passes.append(1) or Lookup(*given))
+    claims = frame(spark, [{"key": "a", "n": n, "amount": a, "charge": a} for n, a in enumerate(amounts)])
+    settled = spend_in_order(claims, frame(spark, [{"key": "b", "spent": 1.0}]), ["key"], "n", 1000.0, later_wave=250)
+    assert [row["spent_after"] for row in rows_of(settled.orderBy("n"))] == expected and len(passes) <= 12
+
+
 def test_new_row_ids_are_unused_and_repeatable(spark):
     rows = spark.range(200_000).select(F.col("id").alias("key"), F.when(F.col("id") < 3, F.col("id")).alias("id"))
     filled = fill_row_ids(rows, spark.range(500), ["key"])

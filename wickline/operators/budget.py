@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.operators.asof import asof_join
+from wickline.functions.numbers import quotient
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import top_n
 from wickline.session import checkpoint
@@ -26,7 +26,7 @@ def spend_in_order(
     order: str,
     limit: float,
     first_wave: int = 1_000,
-    later_wave: int = 10_000,
+    later_wave: int = 1_000,
 ) -> DataFrame:
     """Add ``spent_before`` and ``spent_after`` to every claim on the budget of its key.
 
@@ -34,7 +34,8 @@ def spend_in_order(
     ``order``, an ``amount`` and a ``charge``. It is accepted if what is spent plus its amount stays within ``limit``,
     and then adds its charge. A null amount is never accepted.
 
-    No task holds more than one wave of a budget's claims. The first wave settles all but the busiest budgets.
+    A budget's claims are worked in waves of bounded size. The first settles all but the busiest budgets, whose later
+    waves are worked side by side. Balances and decisions equal those of a plain loop to the last bit.
     """
     budgets, claims = _Budgets(list(keys), order, limit), checkpoint(claims)
     first = budgets.settle(claims, opening, first_wave)
@@ -53,53 +54,55 @@ class _Budgets:
     def after(self, spent: Column, amount: Column, charge: Column) -> Column:
         return F.when(spent + amount <= self.limit, spent + charge).otherwise(spent)
 
-    def settle(self, claims: DataFrame, opening: DataFrame, wave: int) -> DataFrame:
-        """Decide the first ``wave`` claims of every budget, one after another."""
-        claim = F.struct("position", *[name for name in claims.columns if name not in self.keys])
-        queues = (
-            top_n(claims, self.keys, [self.order], wave)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(claim)).alias("queue"))
-            .join(opening.select(*self.keys, "spent"), self.keys, "left")
-        )
+    def queue_of(self, claims: DataFrame) -> Column:
+        """The aggregate that lines up claims by their ``position``."""
+        others = [name for name in claims.columns if name not in (*self.keys, "position")]
+        return F.sort_array(F.collect_list(F.struct("position", *others))).alias("queue")
+
+    def decided(self, waves: DataFrame) -> DataFrame:
+        """The claims of each ``queue``, decided one after another from what was ``spent`` before it."""
 
         def extend(seen: Column, item: Column) -> Column:
             return F.concat(seen, F.array(self.after(F.element_at(seen, -1), item.amount, item.charge)))
 
         balances = F.aggregate("queue", F.array(F.coalesce("spent", F.lit(0.0))), extend)
-        settled = queues.withColumn("balances", balances).select(*self.keys, "balances", F.inline("queue"))
+        settled = waves.withColumn("balances", balances).select(*self.keys, "balances", F.inline("queue"))
         before, after = (F.element_at("balances", F.col("position") + step) for step in (0, 1))
         return checkpoint(settled.withColumns({"spent_before": before, "spent_after": after}).drop("balances"))
 
+    def settle(self, claims: DataFrame, opening: DataFrame, wave: int) -> DataFrame:
+        """Decide the first ``wave`` claims of every budget."""
+        queues = top_n(claims, self.keys, [self.order], wave).groupBy(*self.keys).agg(self.queue_of(claims))
+        return self.decided(queues.join(opening.select(*self.keys, "spent"), self.keys, "left"))
+
     def marks(self, settled: DataFrame) -> DataFrame:
         """What each budget had ``spent`` once it had ``reached`` a claim."""
         return settled.select(*self.keys, F.col(self.order).alias("reached"), F.col("spent_after").alias("spent"))
 
-    def beyond(self, claims: DataFrame, fronts: DataFrame) -> DataFrame:
-        return Lookup(fronts, self.keys).join(claims, self.order).where(F.col(self.order) > F.col("reached"))
-
     def settle_busy(self, claims: DataFrame, fronts: DataFrame, wave: int) -> DataFrame:
         """Decide the claims that lie beyond the ``fronts`` that busy budgets have reached.
 
-        A busy budget is soon nearly used up. Claims that can no longer fit are ruled out in parallel, and only the
-        others queue for the next wave. At the end every claim looks up what had been spent before it.
+        Every wave folds its claims from a guess of its opening balance, all at once. A running sum of the gaps between
+        one wave's closing and the next one's guess then corrects all guesses (Lions, Maday and Turinici, 2001). Once no
+        gap is left, they are exact. What a wave adds depends on its opening only near the limit, or in the last bit
+        where the balance doubles, so a few passes settle any number of accepted claims.
         """
-        rest = checkpoint(self.beyond(claims, fronts).drop("reached", "spent"))
-
-        # A negative charge gives budget back; rounding can at most double what it gives.
-        refunds = checkpoint(rest.groupBy(*self.keys).agg((2 * F.sum(F.least("charge", F.lit(0.0)))).alias("refunds")))
-        may_fit = F.col("spent") + F.col("refunds") + F.col("amount") <= self.limit
-
-        waiting, marks = rest.where(F.col("charge") != 0).select(*self.keys, self.order, "amount", "charge"), fronts
-        while not fronts.isEmpty():
-            candidates = self.beyond(waiting, fronts.join(refunds, self.keys))
-            waiting = checkpoint(candidates.where(may_fit).select(*waiting.columns))
-            settled = self.settle(waiting, fronts, wave)
-            marks = marks.unionByName(self.marks(settled))
-            fronts = self.marks(settled.where(F.col("position") == wave))
-
-        previous = F.col(self.order) - 1
-        placed = asof_join(rest, marks, self.keys, previous, "reached", "mark", slice_width=_IDS_PER_SLICE)
-        before = F.col("mark.spent")
-        after = self.after(before, F.col("amount"), F.col("charge"))
-        return placed.withColumns({"spent_before": before, "spent_after": after}).drop("mark")
+        rest = Lookup(fronts, self.keys).join(claims, self.order).where(F.col(self.order) > F.col("reached"))
+        rest = rest.withColumn("stretch", quotient(self.order, _IDS_PER_SLICE))
+        place = F.row_number().over(Window.partitionBy(*self.keys, "stretch").orderBy(self.order)) - 1
+        placed = rest.withColumns({"wave": quotient(place, wave), "position": place % wave + 1})
+        wave_key = [*self.keys, "stretch", "wave"]
+        waves = guessed = checkpoint(placed.groupBy(*wave_key, "spent").agg(self.queue_of(claims)))
+
+        in_turn = Window.partitionBy(*self.keys).orderBy("stretch", "wave")
+        closing = F.aggregate("queue", F.col("spent"), lambda spent, item: self.after(spent, item.amount, item.charge))
+        handed_over = F.coalesce(F.lag("closing").over(in_turn), "spent")
+        gap = F.when(F.col("handed_over") != F.col("spent"), F.col("handed_over") - F.col("spent"))
+        drift = F.sum(gap).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        corrected = F.col("handed_over") + F.coalesce(drift, F.lit(0.0))
+        while True:
+            ends = guessed.select(*wave_key, "spent", closing.alias("closing")).withColumn("handed_over", handed_over)
+            guesses = checkpoint(ends.select(*wave_key, gap.alias("gap"), corrected.alias("spent")))
+            if not guesses.agg(F.count("gap")).first()[0]:
+                return self.decided(guessed).drop("position")
+            guessed = Lookup(guesses.drop("gap"), wave_key).join(waves.drop("spent"))
