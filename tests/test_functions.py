@@ -107,10 +107,24 @@ def test_what_a_path_says(check):
     check(paths.megabytes, {65536: 0.062, 196608: 0.188, 5 << 32: 20480.0}, "long")
 
 
+def test_large_quantities_are_printed_from_their_exact_value(check):
+    draw = random.Random(0)
+    values = [123456789012.1, 2.0**26 - 2.0**-27, 2.0**26 + 2.0**-9, 2.0**53, 2.0**63, 1e23, 1.7976931348623157e308]
+    values += [10 ** draw.uniform(-9, 25) for _ in range(200)]
+    check(text.quantity_text, {value: f"{value:.8f}".rstrip("0").rstrip(".") for value in values}, "double")
+
+
+def test_times_may_name_their_zone(check):
+    same = ["2026-01-01", "2026-01-01T00:00", "2026-01-01T00:00:00.000Z", "2026-01-01 05:30+05:30", "2025-12-31T23:00:00-01"]
+    junk = ["2026-02-30T00:00:00", "2026-01-01T00:00 CET", "today", None]
+    check(lambda x: F.unix_seconds(times.parse_zoned_iso(x)), dict.fromkeys(same, NOW) | dict.fromkeys(junk))
+
+
 def test_only_complete_json_has_fields(check):
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2', '{"a": 1}]', "{'a': 1}", "", None]
+    broken.append('{"a": 1},"end"] junk')
     fieldless = ['{"A": 1}', '{"a": null}', "[1]", '"a"']
-    sound = {'{"a": 1.5}': "1.5", ' {"a": "x"}\n': "x"}
+    sound = {'{"a": 1.5}': "1.5", ' {"a": "x"}\n': "x", '{"a": 2, "b": {}, "b": {}}': "2"}
     check(lambda x: documents.text_at(documents.parse_document(x), "$.a"), sound | dict.fromkeys(broken + fieldless))
 
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName, column
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless it is exactly one complete JSON value.
+def parse_document(text: ColumnOrName, spark: SparkSession | None = None) -> Column:
+    """The text as a variant; null unless it is exactly one complete JSON value. Of a repeated key, the last counts.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item of an array,
-    and counts only if the marker after it turns out to be the second.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item of an array, and
+    counts only if the second is the marker after it: its own hash, which it cannot contain. Spark accepts repeated
+    keys only by a setting, which is hereby turned on in ``spark`` or else in the active session.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(',"end"]')))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == "end", F.try_variant_get(wrapped, "$[0]", "variant"))
+    (spark or SparkSession.active()).conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(',"'), marker, F.lit('"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == marker, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def text_at(document: ColumnOrName, path: str) -> Column:

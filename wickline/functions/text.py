@@ -43,5 +43,31 @@ def price_text(price: ColumnOrName) -> Column:
 
 
 def quantity_text(quantity: ColumnOrName) -> Column:
-    """A quantity for the exchange: at most eight decimals, no exponent and no trailing zeros."""
-    return F.call_function("format_number", column(quantity), F.lit("0.########"))
+    """A positive double's exact value for the exchange: at most eight decimals, no exponent and no trailing zeros.
+
+    Java prints only as many digits as identify a double. Above about 10 ** 7 these end before the eighth decimal, so
+    there the whole part and the fraction are printed apart.
+    """
+
+    def rounded(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit("0.########"))
+
+    value = column(quantity)
+    in_parts = F.concat(value.cast("long").cast("string"), F.substring(rounded(value % 1), 2, 9))
+    return F.when(value < 2.0**26, rounded(value)).when(value < 2.0**63, in_parts).otherwise(_all_digits(value))
+
+
+def _all_digits(huge: Column) -> Column:
+    """A double beyond 64-bit integers in full: its significand, doubled again and again in limbs of 18 digits."""
+    base, limbs = 10**18, 18
+    doublings = (F.floor(F.log2(huge)) - 55).cast("int")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), limbs - 1), (huge / F.pow(2.0, doublings)).cast("long"))
+
+    def doubled(number: Column, _: Column) -> Column:
+        def limb(own: Column, at: Column) -> Column:
+            return own * 2 % base + F.when(F.get(number, at + 1) * 2 >= base, 1).otherwise(0)
+
+        return F.transform(number, limb)
+
+    result = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    return F.ltrim(F.array_join(F.transform(result, lambda limb: F.lpad(limb.cast("string"), 18, "0")), ""), F.lit("0"))

@@ -49,6 +49,16 @@ def parse_iso(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO), zoned.try_cast("timestamp"))
 
 
+def parse_zoned_iso(text: ColumnOrName) -> Column:
+    """Like :func:`parse_iso`, but also reads a ``T``, times without or with parts of seconds, and ``Z`` or an offset."""
+    text = column(text)
+    clock = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+    to_the_second = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
+    zoned = F.when(text.rlike(rf"{clock}\z"), F.concat(to_the_second, F.lit("Z")))
+    zoned = zoned.when(text.rlike(rf"{clock}(Z|[+-]\d\d(:?\d\d)?)\z"), to_the_second)
+    return F.coalesce(zoned.try_cast("timestamp"), parse_iso(text))
+
+
 def parse_day_first(text: ColumnOrName) -> Column:
     """Like :func:`parse_iso`, but also reads ``dd-MM-yyyy`` and ``dd/MM/yyyy``, and times without seconds."""
     year_first = F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")

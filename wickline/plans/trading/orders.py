@@ -115,7 +115,8 @@ def reported_orders(requests: DataFrame) -> DataFrame:
         amount("cummulativeQuoteQty").alias("value"),
         F.coalesce(F.lower(text_at("report", "$.status")), F.lit("filled")).alias("status"),
     )
-    parsed = read_orders(requests, ["order"], (*_ORDER_FIELDS, "report")).withColumn("report", parse_document("report"))
+    orders = read_orders(requests, ["order"], (*_ORDER_FIELDS, "report"))
+    parsed = orders.withColumn("report", parse_document("report", requests.sparkSession))
     return compute_once(parsed, fill=F.when(order_id.isNotNull(), fill)).drop("report")
 
 
