@@ -56,7 +56,7 @@ def retention_audit(
 ) -> DataFrame:
     """Check every registered coin's data and model files against the file listing, and write the full report.
 
-    With ``storage``, that folder is listed afresh instead; an empty file then counts as missing.
+    With ``storage``, that folder is listed afresh instead. An empty file is present.
     """
     listing = list_folder(spark, storage) if storage else load(spark, data_dir, "stored_files")
     report = audit(load(spark, data_dir, "coins"), listing)

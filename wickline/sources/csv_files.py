@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from wickline.functions import ColumnOrName
 from wickline.functions.paths import file_name
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, shuffle_partitions
-from wickline.sources.files import names_in, relative_path
+from wickline.sources.files import decoded_uri, listing_of, names_in, relative_path
 
 # Quotes are doubled as in RFC 4180, and padding is data.
 _FORMAT = {
@@ -24,6 +24,21 @@ _FORMAT = {
 }
 
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_CLOSED_QUOTES = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
+
+# File systems allow names of 255 bytes, of which a column's name takes a few. Spark spells some characters with three.
+_FOLDER_NAME_BYTES = 240
+_ESCAPED_IN_FOLDERS = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
+
+def folder_names(*keys: str) -> dict[str, Column]:
+    """The keys as they can name folders: one that is too long is cut short and marked with its hash."""
+
+    def bounded(key: str) -> Column:
+        size = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED_IN_FOLDERS))
+        return F.when(size > _FOLDER_NAME_BYTES, F.concat_ws("~", F.substring(key, 1, 32), F.md5(key))).otherwise(F.col(key))
+
+    return {key: bounded(key) for key in keys}
 
 
 def write_report(rows: DataFrame, folder: str) -> None:
@@ -93,24 +108,33 @@ class CsvTree:
 
     Spark's reader would take one file's header for all and match the others by position. Here the headers are a
     table of their own, ``headers``, which is joined to the lines; only the widest one's length is collected. Paths
-    are relative to the root. Without ``multiline``, values cannot hold line breaks but large files are split.
+    are relative to the root.
+
+    The pass that finds the headers also notices whether any quoted value spans lines. Unless one does, or ``multiline``
+    says otherwise, large files are split over many tasks. With ``skip_corrupt``, a file that cannot be read to its end
+    gives no lines at all, and no error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multiline: bool = True, skip_corrupt: bool = False) -> None:
+    def __init__(self, spark: SparkSession, root: str, multiline: bool | None = None, skip_corrupt: bool = False) -> None:
         self._spark = spark
         self._root = root
-        self._multiline = multiline
         self._listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": skip_corrupt}
-        self._text = spark.read.options(**self._listing).text(root)
-        opening = _placed(self._text, "value").where((F.col("line.block") == 0) & (F.trim("value") != ""))
-        names = F.split(F.min_by("value", "line.row"), _COMMA_OUTSIDE_QUOTES)
-        header = F.transform(names, lambda name: F.btrim(name, F.lit('"')))
-        self.headers = checkpoint(self._with_path(opening.groupBy("uri").agg(header.alias("header"))))
+        self._text = spark.read.options(**self._listing).text(root, lineSep="\n")
+        is_opening = (F.col("line.block") == 0) & F.col("value").rlike(r"\S")
+        opening = F.substring_index(F.min_by("value", F.when(is_opening, F.col("line.row"))), "\r", 1)
+        surveyed = _placed(self._text, "value", "_metadata.file_size").groupBy("uri", "file_size").agg(
+            F.transform(F.split(opening, _COMMA_OUTSIDE_QUOTES), lambda name: F.btrim(name, F.lit('"'))).alias("header"),
+            F.bool_or(F.col("value").contains('"') & ~F.col("value").rlike(_CLOSED_QUOTES)).alias("spans_lines"),
+            F.sum(F.octet_length("value") + 1).alias("bytes_read"),
+        )
+        is_whole = F.col("bytes_read") + len(codecs.BOM_UTF8) >= F.col("file_size")
+        self._surveyed = checkpoint(self._with_path(surveyed.where(is_whole).dropna(subset="header")))
+        self._multiline = multiline
+        self.headers = self._surveyed.select("uri", "header", "path")
 
     def files(self) -> DataFrame:
-        """The ``path`` of every file in Spark's own listing, which unlike a scan includes the empty ones."""
-        listed = self._spark.createDataFrame(pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())}))
-        return self._with_path(listed.where(_is_unmerged("uri"))).select("path")
+        """The ``path`` of every file, empty and damaged ones too."""
+        return self._with_path(listing_of(self._text).where(_is_unmerged("uri"))).select("path")
 
     def select(self, **names: Column) -> DataFrame:
         """One row per line: ``path``, ``header``, a sortable ``line``, and text cells chosen by their heading.
@@ -118,10 +142,11 @@ class CsvTree:
         Each argument gives a heading, as a constant or an expression over ``header``. A cell that a file lacks is
         null.
         """
-        width = self.headers.agg(F.max(F.size("header"))).first()[0] or 1
-        cells = [f"c{index}" for index in range(width)]
+        width, spans_lines = self._surveyed.agg(F.max(F.size("header")), F.bool_or("spans_lines")).first()
+        multiline = bool(spans_lines) if self._multiline is None else self._multiline
+        cells = [f"c{index}" for index in range(width or 1)]
         reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-        lines = reader.options(**_FORMAT, **self._listing, multiLine=self._multiline).csv(self._root)
+        lines = reader.options(**_FORMAT, **self._listing, multiLine=multiline).csv(self._root)
         places = {name: F.array_position("header", heading).cast("int") - 1 for name, heading in names.items()}
         placed = _placed(lines, F.array(*cells).alias("cells"))
         joined = Lookup(self.headers.withColumns(places), ["uri"]).join(placed, "cells")
@@ -133,16 +158,15 @@ class CsvTree:
         return cells.withColumns({heading: F.col(heading).try_cast(kind) for heading, kind in types.items()})
 
     def _with_path(self, files: DataFrame) -> DataFrame:
-        decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-        return files.withColumn("path", relative_path(self._spark, self._root, decoded))
+        return files.withColumn("path", relative_path(self._spark, self._root, decoded_uri("uri")))
 
 
 def _is_unmerged(uri: str) -> Column:
     return ~file_name(uri).contains("merged")
 
 
-def _placed(lines: DataFrame, content: ColumnOrName) -> DataFrame:
+def _placed(lines: DataFrame, *content: ColumnOrName) -> DataFrame:
     """Each line's file ``uri``, and a ``line`` that sorts in file order even if the file is read by several tasks."""
     line = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     wanted = lines.where(_is_unmerged("_metadata.file_path"))
-    return wanted.select(F.col("_metadata.file_path").alias("uri"), line.alias("line"), content)
+    return wanted.select(F.col("_metadata.file_path").alias("uri"), line.alias("line"), *content)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,21 @@ def list_files(spark: SparkSession, *roots: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`list_files` with paths relative to one root."""
-    return list_files(spark, root).withColumn("path", relative_path(spark, root, F.col("path")))
+    """Every file under a root, empty ones too, as its relative ``path`` and ``size_bytes``."""
+    found = list_files(spark, root)
+    sizes = found.select(relative_path(spark, root, F.col("path")).alias("path"), "size_bytes")
+    listed = listing_of(found).select(relative_path(spark, root, decoded_uri("uri")).alias("path"))
+    return listed.join(sizes, "path", "left").fillna({"size_bytes": 0})
+
+
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in the listing that Spark holds for a scan. The scan itself skips the empty ones."""
+    return scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+
+
+def decoded_uri(uri: str) -> Column:
+    """A column of URIs without their percent-encoding."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
 
 
 def relative_path(spark: SparkSession, root: str, full_path: Column) -> Column:
