@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.plans.access import SERVING_TABLES
 from wickline.sources.inputs import load
 
+# The setting belongs to the whole session, so queries are analysed one at a time while it is off.
+_SQL_ON_FILES = "spark.sql.runSQLOnFiles"
+_ANALYSIS = threading.Lock()
+
 COIN_ACTIVITY = """
 WITH candles AS (
     SELECT coin, count(*) AS candles FROM ohlcv WHERE timeframe = :timeframe GROUP BY coin
@@ -34,17 +39,23 @@ def run_query(
     """Run a read query over the named tables, binding each ``:name`` in it to a value.
 
     The text is used as a subquery, so a statement that would change anything fails to parse. The names hold for
-    this query alone and leave the session's own views as they are.
+    this query alone and leave the session's own views as they are. Files cannot be named as tables, so the query has no
+    way around the columns that it is given.
     """
     views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
     names = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
-    try:
-        for name, view in views.items():
-            tables[name].createTempView(view)
-        return spark.sql(f"WITH {names} SELECT * FROM (\n{query.rstrip().removesuffix(';')}\n)", args=dict(parameters))
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+    statement = f"WITH {names} SELECT * FROM (\n{query.rstrip().removesuffix(';')}\n)"
+    with _ANALYSIS:
+        on_files = spark.conf.get(_SQL_ON_FILES)
+        try:
+            spark.conf.set(_SQL_ON_FILES, "false")
+            for name, view in views.items():
+                tables[name].createTempView(view)
+            return spark.sql(statement, args=dict(parameters))
+        finally:
+            spark.conf.set(_SQL_ON_FILES, on_files)
+            for view in views.values():
+                spark.catalog.dropTempView(view)
 
 
 def sql_views(
