@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import INF, NAN
-from wickline.sources.inputs import SCHEMAS
+from wickline.sources.schemas import SCHEMAS
 
 # The columns that are never null. Any other may hold anything.
 _FILLED = {

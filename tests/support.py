@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wickline.domain import DEFAULT_AS_OF, PRICES
 from wickline.expected import expected_sql
-from wickline.sources.inputs import SCHEMAS
+from wickline.sources.schemas import SCHEMAS
 
 NOW = DEFAULT_AS_OF
 NAN, INF = math.nan, math.inf

@@ -12,6 +12,7 @@ from tests.support import INF, NAN, assert_same_rows, by_key, csv_rows, rows_of
 from wickline.plans.access.database import database_round_trip
 from wickline.plans.access.views import sql_views
 from wickline.session import checkpoint, scratch_folder, shared_folder
+from wickline.sources import files, tables
 from wickline.sources.csv_files import CsvTree, read_series, write_series
 from wickline.sources.database import Database
 from wickline.sources.inputs import load
@@ -70,6 +71,16 @@ class TestTable:
         assert table.read().count() == 49_999 + 4 + len(expected)
         assert [len(list(commits(spark, out, kind))) for kind in (SNAPSHOT, ROLLUP)] == [1, 2]
 
+    def test_reading_lists_only_the_newest_markers_and_those_of_its_snapshot(self, spark, out, monkeypatch):
+        monkeypatch.setattr(tables, "_MARKERS_PER_PAGE", 2)
+        table = Table(spark, out, "k int, v int", ["k"], compact_after=2)
+        table.seeded(spark.range(50_000).selectExpr("id AS k", "7 * id AS v"))
+        for value in range(6):
+            table.write(pairs(spark, (1, value)))
+        listed, names_in = set(), files.names_in
+        monkeypatch.setattr(files, "names_in", lambda *given, **named: listed.add(given[1]) or names_in(*given, **named))
+        assert content(table)[:3] == [(0, 0), (1, 5), (2, 14)] and table.version() == 11 and len(listed) == 2
+
 
 class TestSeriesFolders:
     def test_awkward_keys_and_values_come_back_exactly(self, spark, out):
@@ -90,7 +101,7 @@ class TestSeriesFolders:
 class TestCsvTree:
     @pytest.fixture
     def root(self, tmp_path):
-        files = {
+        contents = {
             "a.csv": 'X,Y\n1,"p,""q""\nr"\n',
             "sub dir/deep+ø/b.csv": '﻿"Z,1",Y,"X"\r\n0,s,2\r\n0,t,junk\r\n',
             "c.csv": "\nX\n3\n",
@@ -99,7 +110,7 @@ class TestCsvTree:
             "all_merged.csv": "X\n9\n",
             "old.csv.bak": "X\n9\n",
         }
-        for name, text in files.items():
+        for name, text in contents.items():
             (tmp_path / "my tree" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "my tree" / name).write_bytes(text.encode())
         return str(tmp_path / "my tree")
@@ -120,8 +131,23 @@ class TestCsvTree:
     def test_a_split_file_keeps_its_header_and_line_order(self, spark, tmp_path, setting):
         (tmp_path / "long.csv").write_text("Y,X\n" + "".join(f"a,{n}\n" for n in range(3000)))
         setting("spark.sql.files.maxPartitionBytes", "2000")
-        lines = CsvTree(spark, str(tmp_path), multiline=False).read({"X": "int"})
+        lines = CsvTree(spark, str(tmp_path)).read({"X": "int"})
         assert [row.X for row in lines.orderBy("line").collect()] == list(range(3000))
+        assert lines.select("line.block").distinct().count() > 5
+
+    def test_a_file_that_cannot_be_read_to_its_end_gives_no_lines(self, spark, tmp_path):
+        for name in ("sound.csv", "damaged.csv"):
+            files.write_text(spark, f"{tmp_path}/{name}", "X\n" + "1\n" * 200_000)
+        # Altered for the test, so that it no longer matches its checksum.
+        with (tmp_path / "damaged.csv").open("r+b") as damaged:
+            damaged.seek(390_000)
+            damaged.write(b"2")
+        lines = CsvTree(spark, str(tmp_path), skip_corrupt=True).read({"X": "int"})
+        assert rows_of(lines.groupBy("path").count()) == [{"path": "sound.csv", "count": 200_000}]
+
+    def test_a_listing_keeps_empty_files(self, spark, root):
+        sizes = {row.path: row.size_bytes for row in files.list_folder(spark, root).collect()}
+        assert (len(sizes), sizes["empty.csv"], sizes["sub dir/deep+ø/b.csv"]) == (7, 0, 33)
 
 
 class TestDatabase:
@@ -154,6 +180,8 @@ class TestAdHocSql:
     def test_password_hashes_are_out_of_reach(self, spark, data):
         with pytest.raises(AnalysisException):
             sql_views(spark, data, "SELECT password_hash FROM app_users")
+        with pytest.raises(AnalysisException):
+            sql_views(spark, data, f"SELECT password_hash FROM parquet.`{data}/app_users.parquet`")
 
     def test_only_read_queries_run_and_no_views_stay(self, spark, data):
         with pytest.raises(ParseException):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickline.jobs import GATES, JOBS
 from wickline.session import build_session
+from wickline.sources.inputs import WithState
 
 _CONVERTERS: dict[str, Callable[[str], object]] = {
     "int": int,
@@ -34,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+        command.add_argument("--state-dir", metavar="FOLDER", help="read the tables that jobs keep in this --out-dir")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -53,7 +55,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _list_failures(result: DataFrame, verdict: str, label: str) -> int:
     failures = 0
-    for failures, (name,) in enumerate(result.where(~F.col(verdict)).select(label).toLocalIterator(), start=1):
+    for failures, (name,) in enumerate(result.where(~F.col(verdict)).selectExpr(label).toLocalIterator(), start=1):
         print(f"FAILED {name}", file=sys.stderr)
     return failures
 
@@ -62,6 +64,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run a job and show or save its result. Returns 1 if a gate failed, and 2 if the job could not use its input."""
     options = vars(build_parser().parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
+    if state_dir := options.pop("state_dir"):
+        options["data_dir"] = WithState(options["data_dir"], state_dir)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = JOBS[name](spark or build_session(), **options)

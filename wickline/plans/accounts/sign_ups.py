@@ -9,7 +9,8 @@ from wickline.functions.text import non_empty, trim_space
 from wickline.operators.ids import fill_user_ids
 from wickline.operators.ranking import keep_first
 from wickline.session import output_folder
-from wickline.sources.inputs import SCHEMAS, distinct_requests, load
+from wickline.sources import maintained
+from wickline.sources.inputs import distinct_requests, load
 from wickline.sources.tables import Table
 
 MIN_PASSWORD_LENGTH = 6
@@ -19,7 +20,7 @@ _EMAIL_PATTERN = r"\A[^@]+@[^@]+\.[^@]+\z"
 
 def user_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
     """The user table under ``out_dir``, begun as a copy of the input's."""
-    return Table(spark, f"{out_dir}/app_users", SCHEMAS["app_users"], ["id"]).seeded(load(spark, data_dir, "app_users"))
+    return maintained.users(spark, out_dir).seeded(load(spark, data_dir, "app_users"))
 
 
 def normalized_email() -> Column:

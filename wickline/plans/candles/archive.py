@@ -9,25 +9,22 @@ from wickline.domain import PRICE_FLOOR, PRICES, SERIES
 from wickline.functions.numbers import at_least
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, output_folder
+from wickline.sources import maintained
 from wickline.sources.csv_files import read_series, write_report, write_series
 from wickline.sources.inputs import load, load_layer
 from wickline.sources.tables import Table
 
-_ARCHIVE_SCHEMA = """symbol string, timeframe string, ts bigint, seq bigint, layer string, instrument string,
-    open double, high double, low double, close double, volume double, date_utc timestamp"""
-
 _VALUES = (*PRICES, "volume")
 
 
 def archive_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
     """The archive under ``out_dir``, begun as a copy of the input's. A write replaces whole series."""
-    table = Table(spark, f"{out_dir}/archive", _ARCHIVE_SCHEMA, SERIES, spread_by="seq")
-    return table.seeded(load_layer(spark, data_dir, "archive"))
+    return maintained.archive(spark, out_dir).seeded(load_layer(spark, data_dir, "archive"))
 
 
 def backup_table(spark: SparkSession, out_dir: str) -> Table:
     """Each series of the archive as it was before live candles first changed it."""
-    return Table(spark, f"{out_dir}/archive_backup", _ARCHIVE_SCHEMA)
+    return Table(spark, f"{out_dir}/archive_backup", maintained.ARCHIVE_SCHEMA)
 
 
 def fold_live(archive: Table, backups: Table, live: DataFrame, corrections: bool = False) -> DataFrame:

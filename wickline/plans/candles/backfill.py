@@ -11,7 +11,7 @@ from wickline.domain import HISTORY_USD_INR, PRICE_FLOOR, PRICES, SERIES
 from wickline.functions.text import suffixed
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
-from wickline.sources.csv_files import write_filtered_series, write_series
+from wickline.sources.csv_files import folder_names, write_filtered_series, write_series
 from wickline.sources.history_pages import DEFAULT_PAGE_LIMIT, PageSource, RecordedPages
 from wickline.sources.inputs import load
 from wickline.sources.payloads import valid_candles
@@ -23,34 +23,42 @@ _PAGE = [*SERIES, "to_ts"]
 
 
 def walk_history(source: PageSource) -> DataFrame:
-    """The valid candles of the pages that a backward walk visits, with the number of their ``page``.
+    """The valid candles of every series' whole history, with the number of their ``page``."""
+    return walk_pages(source)[0]
+
+
+def walk_pages(source: PageSource, floors: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The valid candles of the pages that a backward walk visits, and those visits, each with its ``page`` number.
 
     A full page leads on to the page that ends just before its oldest candle. The walk ends at a page that is
-    empty, short or missing, or that does not lead further back. Pages are parsed side by side, one read-ahead
-    wave at a time; only their links are followed in order.
+    empty, short or missing, or that does not lead further back. Given ``floors``, only their series are walked, and
+    only until a page reaches the time ``floor``. Pages are parsed side by side, one read-ahead wave at a time; only
+    their links are followed in order.
     """
-    cursors, waves = source.first_cursors().withColumn("walked", F.lit(0)), []
+    cursors, waves, all_visits = source.first_cursors().withColumn("walked", F.lit(0)), [], []
+    cursors = cursors.withColumn("floor", F.lit(-1)) if floors is None else cursors.join(floors, list(SERIES))
     while True:
         pages = checkpoint(source.pages(cursors))
         candles = checkpoint(valid_candles(pages.drop("cursor", "walked")))
         walks = checkpoint(_follow_links(pages, candles))
         visits = walks.select(*SERIES, "walked", F.posexplode("walk.visited").alias("step", "to_ts"))
-        waves.append(candles.join(visits.select(*_PAGE, (F.col("walked") + F.col("step") + 1).alias("page")), _PAGE))
+        all_visits.append(visits.select(*_PAGE, (F.col("walked") + F.col("step") + 1).alias("page")))
+        waves.append(candles.join(all_visits[-1], _PAGE))
 
         advanced = F.size("walk.visited")
         unfinished = F.col("walk.wanted").isNotNull() & (advanced > 0) & (F.col("n_pages") >= source.read_ahead)
         cursors = walks.where(unfinished).select(
-            *SERIES, F.col("walk.wanted").alias("cursor"), (F.col("walked") + advanced).alias("walked")
+            *SERIES, "floor", F.col("walk.wanted").alias("cursor"), (F.col("walked") + advanced).alias("walked")
         )
         if cursors.isEmpty():
-            return reduce(DataFrame.unionByName, waves)
+            return reduce(DataFrame.unionByName, waves), reduce(DataFrame.unionByName, all_visits)
 
 
 def _follow_links(pages: DataFrame, candles: DataFrame) -> DataFrame:
     """Per series, ``walk``: the pages of this wave that are ``visited`` in turn, and the one ``wanted`` next."""
     is_full = F.col("n_records") >= F.coalesce("page_limit", F.lit(DEFAULT_PAGE_LIMIT))
-    onward = candles.where(is_full).groupBy(*_PAGE).agg((F.min("ts") - 1).alias("leads_to"))
-    links = pages.join(onward.where(F.col("leads_to") < F.col("to_ts")), _PAGE, "left")
+    onward = candles.where(is_full).groupBy(*_PAGE, "floor").agg((F.min("ts") - 1).alias("leads_to"))
+    links = pages.join(onward.where("leads_to >= floor AND leads_to < to_ts").drop("floor"), _PAGE, "left")
     newest_first = F.sort_array(F.collect_list(F.struct("to_ts", "leads_to")), asc=False)
 
     def step(walk: Column, link: Column) -> Column:
@@ -58,7 +66,7 @@ def _follow_links(pages: DataFrame, candles: DataFrame) -> DataFrame:
         return F.when(link.to_ts == walk.wanted, F.struct(link.leads_to.alias("wanted"), visited)).otherwise(walk)
 
     start = F.struct(F.col("cursor").alias("wanted"), F.array().cast("array<bigint>").alias("visited"))
-    return links.groupBy(*SERIES, "cursor", "walked").agg(
+    return links.groupBy(*SERIES, "floor", "cursor", "walked").agg(
         F.aggregate(newest_first, start, step).alias("walk"), F.count("*").alias("n_pages")
     )
 
@@ -70,7 +78,7 @@ def backfill(source: PageSource, out_dir: str, usd_inr: float = HISTORY_USD_INR)
     history = checkpoint(in_rupees.select(*SERIES, "page", "ts", *_DEFAULT_FEED, *PRICES, in_clean))
     lines = history.withColumns(
         {"unit": layouts.unit(), "instrument": suffixed("symbol", "-INR"), "date_text": layouts.raw_date()}
-    )
+    ).withColumns(folder_names(*SERIES))
     layout = (["timeframe", "symbol"], ["ts", "page"], layouts.headed(layouts.RAW))
     together(
         history.sparkSession,

@@ -22,7 +22,8 @@ from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
 from wickline.sources.csv_files import CsvTree
 from wickline.sources.files import list_folder
-from wickline.sources.inputs import SCHEMAS, load, table_path
+from wickline.sources.inputs import load, table_path
+from wickline.sources.schemas import SCHEMAS
 
 _HEADINGS = layouts.RAW | layouts.CLEAN["hourly"] | {"TIMESTAMP": "timestamp_text"}
 

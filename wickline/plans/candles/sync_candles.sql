@@ -5,6 +5,7 @@ WITH incoming AS (
     QUALIFY row_number() OVER (PARTITION BY coin, r.timeframe, ts ORDER BY response_id DESC, position DESC) = 1
 )
 SELECT incoming.*, if(id IS NULL, 'inserted', 'replaced') AS origin
-FROM incoming LEFT JOIN ohlcv USING (coin, timeframe, ts)
+FROM incoming LEFT JOIN ${unique_candles} USING (coin, timeframe, ts)
 UNION ALL
-SELECT coin, timeframe, ts, open, high, low, close, 'kept' FROM ohlcv ANTI JOIN incoming USING (coin, timeframe, ts)
+SELECT coin, timeframe, ts, open, high, low, close, 'kept'
+FROM ${unique_candles} ANTI JOIN incoming USING (coin, timeframe, ts)

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from wickline.operators.ids import fill_row_ids
 from wickline.operators.ranking import top_n
-from wickline.sources.inputs import SCHEMAS, load
+from wickline.sources import maintained
+from wickline.sources.inputs import load
 from wickline.sources.tables import Table
 
 
 def ledger_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> Table:
-    """The ledger ``predictions`` or ``trades`` under ``out_dir``, begun as a copy of the input's.
-
-    Entries that are added here also name the ``request_id`` that they came from.
-    """
-    table = Table(spark, f"{out_dir}/{name}", f"{SCHEMAS[name]}, request_id bigint", ["id"])
-    return table.seeded(load(spark, data_dir, name))
+    """The ledger ``predictions`` or ``trades`` under ``out_dir``, begun as a copy of the input's."""
+    return maintained.ledger(spark, out_dir, name).seeded(load(spark, data_dir, name))
 
 
 def record_once(ledger: Table, entries: DataFrame) -> None:

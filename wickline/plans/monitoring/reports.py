@@ -19,7 +19,7 @@ from wickline.plans.monitoring.quality import quality_gate
 from wickline.plans.monitoring.retention import retention_audit
 from wickline.session import output_folder, together
 from wickline.sources.files import list_files
-from wickline.sources.inputs import table_path
+from wickline.sources.inputs import locations
 from wickline.sources.tables import SNAPSHOT, commits, committing
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def run_reports(
     out_dir = output_folder(spark, out_dir)
 
     def stage(job: Callable[..., DataFrame], tables: list[str], *parameters, verdict: str | None = None) -> Stage:
-        inputs = [table_path(data_dir, name) for name in tables]
+        inputs = [location for name in tables for location in locations(spark, data_dir, name)]
         return Stage(job.__name__, partial(job, spark, data_dir, out_dir, *parameters), inputs, parameters, verdict)
 
     refresh_online = partial(features.materialize_history, spark, out_dir)

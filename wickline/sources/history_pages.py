@@ -22,7 +22,7 @@ DEFAULT_PAGE_LIMIT = 2_000
 
 
 class PageSource(Protocol):
-    """Pages of dollar candles. A cursor has ``symbol``, ``timeframe`` and ``cursor``, the newest time wanted."""
+    """Pages of candles. A cursor has ``symbol``, ``timeframe`` and ``cursor``, the newest time wanted."""
 
     read_ahead: int
 
@@ -38,14 +38,16 @@ class PageSource(Protocol):
 
 @dataclass(frozen=True)
 class RecordedPages:
-    """The dollar history pages in a table of responses. Of several answers to one question the last counts."""
+    """One currency's history pages in a table of responses. Of several answers to one question the last counts."""
 
     responses: DataFrame
     read_ahead: int = 5_000
+    currency: str = "USD"
 
     def _history(self) -> DataFrame:
-        history = self.responses.where((F.col("kind") == "history") & F.col("subject").endswith("-USD"))
-        return history.withColumn("symbol", before_suffix("subject", "-USD")).dropna(subset=["timeframe", "to_ts"])
+        suffix = f"-{self.currency}"
+        history = self.responses.where((F.col("kind") == "history") & F.col("subject").endswith(suffix))
+        return history.withColumn("symbol", before_suffix("subject", suffix)).dropna(subset=["timeframe", "to_ts"])
 
     def first_cursors(self) -> DataFrame:
         return self._history().groupBy(*SERIES).agg(F.max("to_ts").alias("cursor"))

@@ -7,47 +7,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import SERIES, SERVED_SERIES
+from wickline.domain import CANDLE_KEY, SERIES, SERVED_SERIES
 from wickline.functions.numbers import is_finite
 from wickline.operators.ranking import keep_last
-from wickline.sources import files
-
-SCHEMAS = {
-    "coins": "symbol string, alias string, name string, exchange_symbol string, required_phrases array<string>",
-    "raw_candles": """seq bigint, path string, unit string, timestamp_text string, feed_type string, market string,
-        instrument string, open string, high string, low string, close string, date_text string""",
-    "stored_candles": """seq bigint, path string, layer string, symbol string, timeframe string, ts bigint,
-        instrument string, open double, high double, low double, close double, volume double, date_utc timestamp""",
-    "ohlcv": """id bigint, coin string, timeframe string, ts bigint, open double, high double, low double,
-        close double, date_text string""",
-    "stored_files": "path string, size_bytes bigint",
-    "api_responses": """response_id bigint, run_id bigint, kind string, provider string, subject string,
-        timeframe string, to_ts bigint, page_limit int, fetched_at timestamp, http_status int, body string""",
-    "quotes": "quote_id bigint, provider string, pair string, price double, volume double, quoted_at timestamp",
-    "app_users": """id string, email string, name string, avatar string, created_at timestamp, last_login timestamp,
-        password_hash string, provider string""",
-    "app_requests": """request_id bigint, endpoint string, received_at timestamp, user_id string, coin string,
-        timeframe string, steps int, symbol string, side string, quantity string, exchange_mode string,
-        confirm_live boolean, report string, email string, name string, avatar string, password_length int""",
-    "predictions": """id bigint, user_id string, coin string, timeframe string, current_price double,
-        predicted_price double, confidence int, created_at timestamp, is_correct int""",
-    "trades": """id bigint, user_id string, symbol string, side string, quantity double, executed_price double,
-        notional_value double, mode string, status string, created_at timestamp""",
-    "metric_scrapes": "instance string, scraped_at timestamp, body string",
-}
+from wickline.sources import files, maintained
+from wickline.sources.schemas import SCHEMAS
+from wickline.sources.tables import Table
 
 _SMALL_TABLE_BYTES = 128 << 20
 _BYTES_PER_PARSING_TASK = 64 << 10
 
 
+class WithState(str):
+    """A data folder that any job can be given, to read the tables kept under ``state_dir`` in place of the originals."""
+
+    state_dir: str
+
+    def __new__(cls, data_dir: str, state_dir: str) -> WithState:
+        folder = super().__new__(cls, data_dir)
+        folder.state_dir = state_dir.rstrip("/")
+        return folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
+def _maintained_copy(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    return maintained.copy_of(spark, data_dir.state_dir, name) if isinstance(data_dir, WithState) else None
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table, read with its declared schema; for a :class:`WithState`, as the jobs have left it."""
+    original = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    copy = _maintained_copy(spark, data_dir, name)
+    if copy is None:
+        return original
+    if name != "stored_candles":
+        return copy.read().select(*original.columns)
+    path = F.format_string("archive/%1$s/%2$s_inr_%1$s.csv", "timeframe", F.lower("symbol"))
+    archived = copy.read().withColumns({"path": path, "layer": F.lit("archive")})
+    return original.where(F.col("layer") != "archive").unionByName(archived)
+
+
+def locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The places that :func:`load` reads a table from."""
+    copy = _maintained_copy(spark, data_dir, name)
+    return [table_path(data_dir, name), *([copy.root] if copy else [])]
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,6 +86,11 @@ def load_archive_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_last(closes, [*SERIES, "ts"], "seq").drop("seq")
 
 
+def load_unique_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table with one row per candle: that with the greatest id."""
+    return keep_last(load(spark, data_dir, "ohlcv"), CANDLE_KEY, "id")
+
+
 def load_served_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table's finite closes."""
     return timed_closes(load(spark, data_dir, "ohlcv")).select(*SERVED_SERIES, "ts", "id", "close")

@@ -8,12 +8,12 @@ DataFrame that was read earlier stays valid. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,9 @@ SNAPSHOT, ROLLUP, CHANGE = "snapshot", "rollup", "change"
 # The table is written out whole only once its changes have grown to this share of it.
 _SNAPSHOT_SHARE = 0.1
 
+# Markers are filed in folders of this many, so that finding the newest does not list them all.
+_MARKERS_PER_PAGE = 500
+
 
 class Commit(NamedTuple):
     """One finished write. Its folder is named ``<number>_<kind>_<attempt>_<label>``."""
@@ -38,11 +41,22 @@ class Commit(NamedTuple):
     label: str
 
 
-def commits(spark: SparkSession, root: str, of_kind: str = "*") -> Iterator[Commit]:
-    """The finished writes under ``root``, newest first."""
-    for name in files.names_in(spark, f"{root}/_commits", f"*_{of_kind}_*", last_first=True):
-        number, kind, _, label = name.split("_", 3)
-        yield Commit(f"{root}/{name}", int(number), kind, label)
+def _page_folder(root: str, page: int) -> str:
+    return f"{root}/_commits/page-{page:06d}" if page else f"{root}/_commits"
+
+
+def commits(spark: SparkSession, root: str, of_kind: str = "*", up_to: int | None = None) -> Iterator[Commit]:
+    """The finished writes under ``root``, newest first, or from the one with the number ``up_to`` back."""
+    if up_to is None:
+        pages = files.names_in(spark, _page_folder(root, 0), "page-*", last_first=True)
+        last_page = int(next(pages, "0").removeprefix("page-"))
+    else:
+        last_page = up_to // _MARKERS_PER_PAGE
+    for page in range(last_page, -1, -1):
+        for name in files.names_in(spark, _page_folder(root, page), f"*_{of_kind}_*", last_first=True):
+            number, kind, _, label = name.split("_", 3)
+            if up_to is None or int(number) <= up_to:
+                yield Commit(f"{root}/{name}", int(number), kind, label)
 
 
 @contextmanager
@@ -51,7 +65,7 @@ def committing(spark: SparkSession, root: str, kind: str = CHANGE, label: str =
     number = next((commit.number for commit in commits(spark, root)), 0) + 1
     name = f"{number:09d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
     yield f"{root}/{name}"
-    files.write_text(spark, f"{root}/_commits/{name}")
+    files.write_text(spark, f"{_page_folder(root, number // _MARKERS_PER_PAGE)}/{name}")
 
 
 class Table:
@@ -60,6 +74,8 @@ class Table:
     Key columns are never null. A key has one row, unless ``spread_by`` names a column that tells its rows apart.
     A write may carry columns beyond the schema, such as how each row came about; they come back from that write
     but are not part of the table. Every ``compact_after`` changes are merged, so that reading stays cheap.
+
+    ``folders`` are values derived from the key. The bulk of the table is kept in a subfolder for each, sorted by key.
     """
 
     def __init__(
@@ -70,6 +86,7 @@ class Table:
         key: Sequence[str] = (),
         spread_by: str | None = None,
         compact_after: int = 64,
+        folders: Mapping[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -77,29 +94,43 @@ class Table:
         self.key = list(key)
         self.spread_by = spread_by
         self.compact_after = compact_after
+        self.folders = dict(folders or {})
+
+    def version(self) -> int:
+        """The number of the newest write; 0 if there is none."""
+        return next((commit.number for commit in commits(self.spark, self.root)), 0)
 
     def seeded(self, rows: DataFrame) -> Table:
         """Start the table as a copy of ``rows``, unless it exists already."""
-        if not any(commits(self.spark, self.root)):
+        if not self.version():
             self.replace(rows)
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty before the first write."""
-        return self._merge(self._snapshot(), self._changes())
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it is now; empty before the first write.
+
+        ``only`` chooses rows by their key and ``folders``. It is applied before changes are merged in, so the other
+        rows are never shuffled, and other folders not even read.
+        """
+        return self._merge(*self._parts(), only)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of every upsert after that version, superseded ones included."""
+        return self._scan(list(takewhile(lambda made: made.number > version, commits(self.spark, self.root, CHANGE))))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, SNAPSHOT)
+        return self._write(rows, SNAPSHOT, label)
 
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Upsert or append ``rows``, and return them as read back.
 
         A ``label``, such as a stream's batch number, makes a retry harmless: it returns the rows written before.
         """
-        if len(changes := self._changes()) >= self.compact_after:
-            if self._size(changes) < _SNAPSHOT_SHARE * self._size(self._snapshot()):
-                self._write(self._merge([], changes), ROLLUP)
+        snapshot, changes = self._parts()
+        if len(changes) >= self.compact_after:
+            if self._size(changes) < _SNAPSHOT_SHARE * self._size(snapshot):
+                self._write(self._merge([], changes), ROLLUP, f"{snapshot[0].number}-{changes[0].number}")
             else:
                 self.replace(self.read())
         return self._write(rows, CHANGE, label)
@@ -115,16 +146,31 @@ class Table:
         folder = next((commit.folder for commit in recent if commit.label == label), None)
         if not folder:
             with committing(self.spark, self.root, kind, label) as folder:
-                rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _merge(self, snapshot: list[Commit], changes: list[Commit]) -> DataFrame:
-        if not self.key or len(snapshot + changes) < 2:
-            return self._scan(snapshot + changes)
-
+                self._laid_out(rows, kind).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder).drop(*self.folders)
+
+    def _laid_out(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        if kind != SNAPSHOT or not self.folders:
+            return rows.write
+        # Rebalancing merges small folders' rows into one task, and splits those of a large one over many.
+        gathered = rows.withColumns(self.folders).hint("rebalance", *self.folders)
+        return gathered.sortWithinPartitions(*self.folders, *self.key).write.partitionBy(*self.folders)
+
+    def _merge(
+        self, snapshot: list[Commit], changes: list[Commit], only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         # A change's folder begins with its number, so the greatest folder name is the newest.
-        base = self._scan(snapshot)
         changed = self._scan(changes).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _commit")
+        changed = changed.withColumns(self.folders)
+        base = self.spark.read.schema(changed.drop("_commit").schema).parquet(*[part.folder for part in snapshot])
+        if only:
+            base, changed = only(base), only(changed)
+        base, changed = base.select(*self.schema.names), changed.select(*self.schema.names, "_commit")
+        if not changes:
+            return base
+        if not self.key or len(snapshot + changes) < 2:
+            return changed.drop("_commit").unionByName(base) if snapshot else changed.drop("_commit")
+
         if self.spread_by:
             newest = Lookup(checkpoint(changed.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))), self.key)
             base = newest.join(base, self.spread_by, "left_anti")
@@ -135,19 +181,20 @@ class Table:
         changed = changed.selectExpr(*self.schema.names)
         return changed.unionByName(base) if snapshot else changed
 
-    def _snapshot(self) -> list[Commit]:
-        """The newest snapshot, if there is one."""
-        return list(islice(commits(self.spark, self.root, SNAPSHOT), 1))
+    def _parts(self) -> tuple[list[Commit], list[Commit]]:
+        """The newest snapshot, if there is one, and the writes that hold all changes since.
 
-    def _changes(self) -> list[Commit]:
-        """The writes that hold all changes since that snapshot."""
+        A rollup is labelled with the numbers that it spans, the first of which is that of its snapshot.
+        """
         changes = []
         for commit in commits(self.spark, self.root):
-            if commit.kind != SNAPSHOT:
-                changes.append(commit)
-            if commit.kind != CHANGE:
-                break
-        return changes
+            if commit.kind == SNAPSHOT:
+                return [commit], changes
+            changes.append(commit)
+            if commit.kind == ROLLUP:
+                base = int(commit.label.partition("-")[0] or commit.number)
+                return list(islice(commits(self.spark, self.root, SNAPSHOT, up_to=base), 1)), changes
+        return [], changes
 
     def _size(self, parts: Sequence[Commit]) -> int:
         return sum(files.size_of(self.spark, part.folder) for part in parts)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.session import output_folder
 from wickline.sources import files
-from wickline.sources.inputs import SCHEMAS, load, table_path
+from wickline.sources.inputs import load, table_path
+from wickline.sources.schemas import SCHEMAS
 
 _MIN_DELIVERIES = 3
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import DEFAULT_AS_OF, HOUR, PRICES, SERVED_SERIES
+from wickline.domain import CANDLE_KEY, DEFAULT_AS_OF, HOUR, PRICES, SERVED_SERIES
 from wickline.functions.numbers import quotient
 from wickline.operators.lookup import Lookup
-from wickline.operators.ranking import top_n
+from wickline.operators.ranking import keep_last, top_n
 from wickline.operators.scans import preceding, scan
 from wickline.plans.candles import serving
 from wickline.plans.candles.bars import BAR_VALUES, merge_bars, ticks_as_bars
 from wickline.plans.market.quotes import market_quotes
 from wickline.plans.registry import registered_series
-from wickline.session import checkpoint, together
+from wickline.session import checkpoint
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
 
@@ -25,6 +25,8 @@ class CandleSync(FileStream):
     """Applies each poll as if the polls before it had been stored already, however they fall into batches.
 
     Every series has a cursor of its own. A watermark would be shared, and would drop the rows of a lagging series.
+    A poll that arrives after a later one of its series was stored adds the candles that are missing, and replaces none.
+    The ids of applied polls are kept, so that a redelivered poll is not taken for a late one.
     """
 
     source = "api_responses"
@@ -33,6 +35,7 @@ class CandleSync(FileStream):
         super().__init__(spark, data_dir, out_dir)
         self.as_of = as_of
         self.table = serving.serving_table(spark, data_dir, self.out_dir)
+        self.polls = Table(spark, f"{self.out_dir}/applied_polls", "response_id bigint")
 
     def arrival_order(self) -> Column:
         return F.col("response_id")
@@ -41,22 +44,25 @@ class CandleSync(FileStream):
         return serving.polled_candles(arrivals)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        stored, keys = self.table.read(), list(SERVED_SERIES)
-        held = stored.groupBy(*keys).agg(
-            F.count("*").alias("stored_rows"), F.max("ts").alias("newest_ts"), F.max("response_id").alias("applied")
-        )
+        keys = list(SERVED_SERIES)
+        held = serving.series_summary(self.table).withColumnRenamed("response_id", "applied").drop("id")
         series = registered_series(self.load("coins")).withColumnRenamed("symbol", "coin").join(held, keys, "left")
-        is_new = F.col("applied").isNull() | (F.col("response_id") > F.col("applied"))
-        known = Lookup(checkpoint(series.fillna({"stored_rows": 0})), keys)
-
-        # Only a short series can be sent candles that it holds already.
-        polled, short = together(
-            self.spark,
-            lambda: checkpoint(known.join(batch, "response_id").where(is_new)),
-            lambda: checkpoint(known.join(stored, "ts").where(F.col("stored_rows") <= serving.SHORT_SERIES_ROWS)),
-        )
-        accepted = polled.join(self._cursors(polled, short), "response_id").where(F.col("ts") > F.col("cursor"))
-        serving.upsert(self.table, serving.last_versions(accepted), label, within=short)
+        arrived = checkpoint(Lookup(series.fillna({"stored_rows": 0}), keys).join(batch, "response_id"))
+        is_short = F.col("stored_rows") <= serving.SHORT_SERIES_ROWS
+        lowest, highest = arrived.agg(F.min("response_id"), F.max("response_id")).first()
+        if lowest is None:
+            return
+        seen = self.polls.read().where(F.col("response_id").between(lowest, highest))
+        polled = arrived.join(seen, "response_id", "left_anti")
+        is_late = F.coalesce(F.col("response_id") <= F.col("applied"), F.lit(False))
+
+        timely = polled.where(~is_late)
+        cursors = self._cursors(timely, serving.stored_among(self.table, timely.where(is_short)))
+        accepted = timely.join(cursors, "response_id").where(F.col("ts") > F.col("cursor")).drop("cursor")
+        versions = keep_last(accepted.unionByName(polled.where(is_late)), CANDLE_KEY, "response_id", "position")
+        serving.upsert(self.table, versions.select(*CANDLE_KEY, *PRICES, "response_id", "applied"), label, ~is_late)
+        # Candles go first: if the stream stops in between, the label keeps the batch from being written twice.
+        self.polls.write(polled.select("response_id").distinct(), label)
 
     def _cursors(self, polled: DataFrame, stored: DataFrame) -> DataFrame:
         """The ``cursor`` of each poll.
@@ -80,7 +86,7 @@ class CandleSync(FileStream):
         return polls.join(filled, keys, "left").select("response_id", cursor.alias("cursor"))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*serving.CANDLE_KEY, *PRICES, "response_id")
+        return self.table.read().select(*CANDLE_KEY, *PRICES, "response_id")
 
 
 def stream_candle_sync(
