@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.rough_data import roughen
 from tests.support import NOW, assert_same_rows, by_key, duck, page, priced, rows_of, stated
@@ -89,6 +90,37 @@ def test_a_stop_within_a_batch_and_a_redelivery_change_nothing(spark, small, out
     assert_same_rows(restarted.result(), stated(small, statement) if statement else polled_one_by_one(small))
 
 
+def delivered(stream, order, *batches):
+    """The stream's result after it was given the rows with these values of a column, batch by batch."""
+    for batch in batches:
+        stream.replay(stream.load(stream.source).where(F.expr(order).isin(batch)), deliveries=1)
+    return stream.result()
+
+
+def test_delayed_orders_cannot_overspend(spark, make_data):
+    order = {"endpoint": "order", "user_id": "u", "symbol": "AAAUSDT", "side": "buy", "quantity": "1"}
+    orders = [order | {"request_id": n, "confirm_live": True} for n in (1, 2, 3, 10, 11, 12, 13)]
+    stream = OrderLimits(spark, make_data(app_requests=orders, quotes=[{"price": 250.0}]))
+    decisions = delivered(stream, "request_id", [10], [1, 2, 3], [11, 12, 13])
+    assert sorted(by_key(decisions.where("decision = 'accepted'"), "request_id")) == [1, 2, 3, 10]
+
+
+def test_late_scrapes_correct_their_windows(spark, make_data):
+    readings = {1: 7, 5: 0, 10: 100, 15: 10, 70: 5, 400: 50}
+    data = make_data(metric_scrapes=[{"scraped_at": t, "body": f"http_requests_total {n}"} for t, n in readings.items()])
+    rates = delivered(RequestRate(spark, data), f"bigint(scraped_at) - {NOW}", [5, 400], [15], [10, 70, 400], [1])
+    assert_same_rows(rates, stated(data, "stream_request_rate"))
+    assert rates.orderBy("window_end").first().requests == 110
+
+
+def test_a_late_poll_fills_its_gap_and_replaces_nothing(spark, make_data):
+    bodies = [page([(NOW - HOUR, 1.0), (NOW, 1.0)]), page([(NOW, 2.0)])]
+    polls = [{"kind": "sync", "subject": "AAA-INR", "timeframe": "hourly", "body": body} for body in bodies]
+    stream = CandleSync(spark, make_data(coins=[{"symbol": "AAA"}], api_responses=polls))
+    closes = {ts: row["close"] for ts, row in by_key(delivered(stream, "response_id", [2], [1]), "ts").items()}
+    assert closes == {NOW - HOUR: 1, NOW: 2}
+
+
 def test_a_running_stream_picks_up_files_and_emits_only_changed_series(spark, make_data, out, tmp_path):
     def deliver(*candles):
         load(spark, make_data(stored_candles=candles), "stored_candles").write.parquet(inbox, mode="append")

@@ -32,12 +32,12 @@ def counter_readings(scraped: DataFrame, *names: str) -> DataFrame:
 
 
 def with_increase(readings: DataFrame) -> DataFrame:
-    """Add each reading's ``increase`` since the counter's previous reading, however old; 0 for the first."""
+    """Add each reading's ``increase`` since the counter's ``previous`` reading, however old; 0 for the first."""
     previous = preceding(F.max, F.struct("scraped_at", "value"))
     paired = scan(readings, COUNTER, ["scraped_at"], quotient(F.unix_micros("scraped_at"), _SLICE), previous=previous)
     value, before = F.col("value"), F.col("previous.value")
     increase = F.when(value >= before, value - before).when(value < before, value).otherwise(0.0)
-    return paired.withColumn("increase", increase).drop("previous")
+    return paired.withColumn("increase", increase)
 
 
 def _minute_end() -> Column:
@@ -56,20 +56,17 @@ def increase_per_window(increases: DataFrame, *keys: str) -> DataFrame:
 
 
 def _load_increases(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return with_increase(counter_readings(load_for_parsing(spark, data_dir, "metric_scrapes"), *names))
+    return with_increase(counter_readings(load_for_parsing(spark, data_dir, "metric_scrapes"), *names)).drop("previous")
 
 
 def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request counter's per-second rate over the last one and five minutes, at each of its scrapes."""
 
     def rates(window: WindowSpec) -> dict[str, Column]:
-        # Differences of running totals cost the same however many scrapes a frame holds.
-        def until(seconds_ago: int) -> Column:
-            frame = window.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS)
-            return F.coalesce(F.sum("increase").over(frame), F.lit(0.0))
+        def rate(seconds: int) -> Column:
+            return F.sum("increase").over(window.rangeBetween(1 - seconds * MICROS, 0)) / seconds
 
-        spans = {"rate_1m": 60, "rate_5m": RATE_WINDOW_SECONDS}
-        return {name: (until(0) - until(seconds)) / seconds for name, seconds in spans.items()}
+        return {"rate_1m": rate(60), "rate_5m": rate(RATE_WINDOW_SECONDS)}
 
     timed = _load_increases(spark, data_dir, scrapes.REQUESTS).withColumn("micros", F.unix_micros("scraped_at"))
     rated = sliding(timed, COUNTER, "micros", rates, before=RATE_WINDOW_SECONDS * MICROS, block=_SLICE)

@@ -16,7 +16,7 @@ from wickline.streaming.base import FileStream
 
 
 class OrderLimits(FileStream):
-    """Appends each decision once. The decisions are also the state: a budget's last one says what it has spent."""
+    """Appends each decision once. They are also the state: spending only rises, so a budget's highest is its newest."""
 
     source = "app_requests"
 
@@ -50,9 +50,9 @@ class OrderLimits(FileStream):
         days = (F.timestamp_seconds(F.lit(edge)) for edge in (first - first % DAY, last - last % DAY + DAY))
         traded = limits.traded_per_budget(self.load("trades").where(F.col("created_at").between(*days)))
         decided = self.decisions.read().where(F.col("trade_date").between(*(utc_date(F.lit(t)) for t in (first, last))))
-        known = decided.select(*limits.BUDGET, "request_id", F.col("spent_after").alias("spent"))
+        known = decided.select(*limits.BUDGET, F.col("spent_after").alias("spent"))
         both = known.unionByName(traded.drop("trade_count"), allowMissingColumns=True)
-        opening = both.groupBy(*limits.BUDGET).agg(F.max(F.struct("request_id", "spent"))["spent"].alias("spent"))
+        opening = both.groupBy(*limits.BUDGET).agg(F.max("spent").alias("spent"))
 
         orders = limits.orders_to_decide(batch).join(decided, "request_id", "left_anti")
         self.decisions.write(limits.decide(orders, self._quotes(first, last), opening, *self.limits), label)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.times import utc_date
 from wickline.operators.ranking import keep_last
 from wickline.plans.telemetry import rates
 from wickline.session import checkpoint
@@ -12,11 +15,14 @@ from wickline.sources.scrapes import REQUESTS
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
 
+_READING = [*rates.COUNTER, "scraped_at"]
+
 
 class RequestRate(FileStream):
     """Remembers each counter's last reading, and adds every batch's increases to the windows that they fall into.
 
-    A reading that is no newer than its counter's last one is a repeat, or its growth has been counted already.
+    Every reading is also kept with the one before it. A late reading thus finds its place between two others, and the
+    windows are corrected by what that changes. A batch reads only the stored readings from its own first moment on.
     """
 
     source = "metric_scrapes"
@@ -26,6 +32,9 @@ class RequestRate(FileStream):
         reading = "instance string, name string, labels string, scraped_at timestamp, value double"
         window = "window_end timestamp, requests double"
         self.counters = Table(spark, f"{self.out_dir}/request_counters", reading, rates.COUNTER)
+        linked = f"{reading}, increase double, previous struct<scraped_at: timestamp, value: double>"
+        days = {"day": utc_date(F.unix_seconds("scraped_at"))}
+        self.readings = Table(spark, f"{self.out_dir}/request_readings", linked, _READING, folders=days)
         self.windows = Table(spark, f"{self.out_dir}/request_windows", window, ["window_end"])
 
     def arrival_order(self) -> Column:
@@ -35,19 +44,28 @@ class RequestRate(FileStream):
         return arrivals.where(F.col("body").contains(REQUESTS))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        last = self.counters.read()
-        seen = last.select(*rates.COUNTER, F.col("scraped_at").alias("seen_until"))
-        readings = seen.join(rates.counter_readings(batch, REQUESTS), rates.COUNTER, "right")
-        is_new = F.col("seen_until").isNull() | (F.col("scraped_at") > F.col("seen_until"))
-        fresh = checkpoint(readings.where(is_new).drop("seen_until"))
-
-        continued = fresh.withColumn("is_fresh", F.lit(True)).unionByName(last, allowMissingColumns=True)
-        added = rates.increase_per_window(rates.with_increase(continued).where("is_fresh"))
+        arrived = checkpoint(rates.counter_readings(batch, REQUESTS).select(*_READING, "value"))
+        earliest = F.lit(arrived.agg(F.min(F.col("scraped_at").cast("long"))).first()[0]).cast("long")
+        is_recent = (F.col("day") >= utc_date(earliest)) & (F.col("scraped_at") >= F.timestamp_seconds(earliest))
+        known = checkpoint(self.readings.read(lambda rows: rows.where(is_recent)))
+        last = self.counters.read().join(arrived.select(*rates.COUNTER).distinct(), rates.COUNTER, "left_semi")
+
+        # Readings from before the batch only lend their values. Of a repeated reading, the stored one stands.
+        earlier = known.select(*rates.COUNTER, "previous.*").dropna(subset="scraped_at").unionByName(last)
+        stored = known.select(*_READING, "value", F.struct("increase", "previous").alias("was"))
+        sources = [rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate([earlier, arrived, stored])]
+        timeline = keep_last(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources), _READING, "rank")
+        differs = F.col("was").isNull() | ~F.col("previous").eqNullSafe(F.col("was.previous"))
+        changed = checkpoint(rates.with_increase(timeline).where((F.col("rank") > 0) & differs))
+
+        correction = F.col("increase") - F.coalesce("was.increase", F.lit(0.0))
+        added = rates.increase_per_window(changed.withColumn("increase", correction))
         requests = (F.coalesce("requests", F.lit(0.0)) + F.col("increase")).alias("requests")
-        # Windows go first: if the stream stops in between, the batch is repeated against unchanged counters, and
+        # Windows go first: if the stream stops in between, the batch is repeated against unchanged readings, and
         # the label keeps its increases from being added twice.
         self.windows.write(added.join(self.windows.read(), "window_end", "left").select("window_end", requests), label)
-        self.counters.write(keep_last(fresh, rates.COUNTER, "scraped_at"), label)
+        self.readings.write(changed.drop("rank", "was"), label)
+        self.counters.write(keep_last(arrived.unionByName(last), rates.COUNTER, "scraped_at"), label)
 
     def result(self) -> DataFrame:
         return rates.per_second(self.windows.read())
