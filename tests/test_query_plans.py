@@ -70,6 +70,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "EqualTo(layer,archive)" in plan and "GreaterThanOrEqual(close" in plan and "open" not in plan
 
 
+def test_only_features_that_can_be_alive_are_read(plan_of):
+    plan = plan_of("point_in_time_features")
+    assert "GreaterThanOrEqual(date_utc" in plan and "LessThanOrEqual(date_utc" in plan
+
+
 def test_pages_are_flattened_without_a_shuffle_or_a_second_parse(plan_of):
     plan = plan_of("candle_pages")
     assert "Exchange" not in plan and sum("parseJson" in line for line in plan.splitlines()) == 1

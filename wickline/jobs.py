@@ -1,5 +1,6 @@
 """Every job that can be run by name."""
 
+from wickline.plans import cycles
 from wickline.plans.access import database, views
 from wickline.plans.accounts import profiles, sign_ups
 from wickline.plans.candles import archive, backfill, bars, cleaning, history, importing, merging, serving
@@ -43,6 +44,7 @@ _ENTRY_POINTS = (
     serving.upsert_candles,
     serving.sync_cursors,
     serving.sync_candles,
+    serving.catch_up_sync,
     backtests.rolling_confidence,
     backtests.momentum_backtest,
     current.forecast_context,
@@ -55,6 +57,7 @@ _ENTRY_POINTS = (
     outcomes.grade_predictions,
     requests.validate_forecast_requests,
     requests.serve_forecast_requests,
+    requests.answer_requests_with_models,
     requests.chart_series,
     summaries.summary_texts,
     summaries.summary_checks,
@@ -110,6 +113,10 @@ _ENTRY_POINTS = (
     datasets.training_windows,
     file_models.train_detected_files,
     refresh.sync_clean_train,
+    cycles.sync_and_forecast,
+    cycles.archive_and_retrain,
+    cycles.book_and_report_users,
+    cycles.clean_and_check,
     candle_streams.stream_candle_sync,
     candle_streams.stream_hourly_bars,
     forecast_streams.stream_forecast,
@@ -122,9 +129,10 @@ _ENTRY_POINTS = (
 
 JOBS = {job.__name__: job for job in _ENTRY_POINTS}
 
-# Jobs whose run fails if any row does: the column that says whether a row passed, and the one that names it.
+# Jobs whose run fails if any row does: the column that says whether a row passed, and the SQL that names it.
 GATES = {
     "quality_gate": ("success", "path"),
+    "clean_and_check": ("success", "concat_ws('/', timeframe, symbol)"),
     "retention_audit": ("present", "path"),
     "summary_checks": ("passed", "response_id"),
     "run_reports": ("passed", "stage"),

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.domain import DAY
 from wickline.functions import ColumnOrName, column
 from wickline.functions.numbers import quotient
 from wickline.operators.scans import running, scan
 
+# Candles come hourly at best, so only slices of weeks sum up many of them. The default suits quotes.
+CANDLE_SLICE_SECONDS = 14 * DAY
+
 
 def asof_join(
     rows: DataFrame,

@@ -11,17 +11,19 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.domain import LOOKBACK, SERVED_SERIES, TIMEFRAMES
+from wickline.domain import CONTEXT_SIZE, LOOKBACK, SERVED_SERIES, TIMEFRAMES
 from wickline.functions import signals
 from wickline.functions.text import suffixed
-from wickline.operators.asof import asof_join
+from wickline.models.scoring import predict_many
+from wickline.operators.asof import CANDLE_SLICE_SECONDS, asof_join
 from wickline.operators.ranking import top_n
 from wickline.operators.scans import sliding
 from wickline.operators.series import last_items, number_closes
+from wickline.plans.forecasting.learned import report_failures, saved_models, with_best_price, with_own_bounds
 from wickline.plans.ledgers import ledger_table, record_once
 from wickline.plans.market.quotes import with_quote, with_rate
 from wickline.session import checkpoint, output_folder, together
-from wickline.sources.inputs import distinct_requests, load, load_served_closes
+from wickline.sources.inputs import distinct_requests, load, load_served_closes, load_unique_candles, timed_closes
 
 MAX_CHART_POINTS = 30
 
@@ -51,7 +53,7 @@ def _closes_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
     """The closes that some request can see. Of the history before the first request, only the last few can matter."""
     first_request = requests.agg(F.unix_seconds(F.min("received_at"))).first()[0]
     is_old = F.col("ts") <= F.lit(first_request)
-    lead_in = top_n(closes.where(is_old), SERVED_SERIES, [F.desc("ts"), F.desc("id")], LOOKBACK).drop("position")
+    lead_in = top_n(closes.where(is_old), SERVED_SERIES, [F.desc("ts"), F.desc("id")], CONTEXT_SIZE).drop("position")
     return lead_in.unionByName(closes.where(~is_old))
 
 
@@ -68,16 +70,23 @@ def _with_last_candle(
         return {"earlier": F.lag("close", signals.MOMENTUM_STEPS).over(window), **summary(window)}
 
     numbered = number_closes(closes, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
-    candles = sliding(numbered, SERVED_SERIES, "position", framed, before=LOOKBACK - 1)
-    return asof_join(requests, candles, SERVED_SERIES, F.unix_seconds("received_at"), "ts", "candle")
+    candles = sliding(numbered, SERVED_SERIES, "position", framed, before=CONTEXT_SIZE - 1)
+    moment = F.unix_seconds("received_at")
+    return asof_join(requests, candles, SERVED_SERIES, moment, "ts", "candle", slice_width=CANDLE_SLICE_SECONDS)
 
 
-def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add each request's ``status`` and, if it is ok, ``current_price``, ``predicted_price`` and ``confidence``."""
+def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame, with_history: bool = False) -> DataFrame:
+    """Add each request's ``status`` and, if it is ok, ``current_price``, ``predicted_price`` and ``confidence``.
+
+    The ``history``, if asked for, is the request's newest 100 closes, with the current price as the last.
+    """
 
     def before_last(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - LOOKBACK, -1)
-        return {"total": F.sum("close").over(frame), "variance": F.var_pop("close").over(frame)}
+        summary = {"total": F.sum("close").over(frame), "variance": F.var_pop("close").over(frame)}
+        if with_history:
+            summary["closes"] = F.collect_list("close").over(window.rowsBetween(1 - CONTEXT_SIZE, -1))
+        return summary
 
     rates = with_rate(requests, quotes, "received_at").select("request_id", "usd_inr")
     prices = with_quote(requests, quotes, suffixed("coin", "USDT"), "received_at").select("request_id", "quote.price")
@@ -91,33 +100,73 @@ def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame) -
     shift = current - F.col("candle.total") / others
     variance = (F.col("candle.variance") + shift * shift / LOOKBACK) * others / LOOKBACK
     volatility = signals.volatility(F.sqrt(variance), (F.col("candle.total") + current) / LOOKBACK)
+    history = F.when(current.isNotNull(), F.array_append("candle.closes", current)).alias("history")
     return placed.select(
         *requests.columns,
         signals.context_status("candle.position").alias("status"),
         current.alias("current_price"),
         signals.momentum(current, "candle.earlier").alias("predicted_price"),
         F.when(current.isNotNull(), signals.confidence(volatility)).alias("confidence"),
+        *([history] if with_history else []),
     )
 
 
-def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every forecast request, and record each answer once in the prediction ledger."""
-    out_dir = output_folder(spark, out_dir)
+def _pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = forecast_requests(load(spark, data_dir, "app_requests"), "user_id", "received_at")
-    requests = checkpoint(requests.fillna({"timeframe": "hourly", "user_id": "anonymous"}))
-    closes, quotes = load_served_closes(spark, data_dir), load(spark, data_dir, "quotes")
+    return checkpoint(requests.fillna({"timeframe": "hourly", "user_id": "anonymous"}))
+
+
+def _as_entries(answers: DataFrame) -> DataFrame:
+    recorded = ["request_id", "user_id", *SERVED_SERIES, "current_price", "predicted_price", "confidence"]
+    return answers.where(F.col("status") == "ok").select(*recorded, F.col("received_at").alias("created_at"))
+
+
+def serve_from(closes: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
+    """Answer the pending requests from those closes by momentum, and record each answer once."""
+    spark = closes.sparkSession
+    requests, quotes = _pending_requests(spark, data_dir), load(spark, data_dir, "quotes")
     answers, ledger = together(
         spark,
         lambda: checkpoint(answer_requests(requests, closes, quotes)),
         lambda: ledger_table(spark, data_dir, out_dir, "predictions"),
     )
-    served = answers.where(F.col("status") == "ok").drop("status")
-    record_once(ledger, served.withColumnRenamed("received_at", "created_at"))
+    record_once(ledger, _as_entries(answers))
+    return answers
+
+
+def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every forecast request, and record each answer once in the prediction ledger."""
+    answers = serve_from(load_served_closes(spark, data_dir), data_dir, output_folder(spark, out_dir))
     return answers.select(
         "request_id", "user_id", *SERVED_SERIES, "status", "current_price", "predicted_price", "confidence"
     )
 
 
+def answer_requests_with_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained_dir: str | None = None
+) -> DataFrame:
+    """Answer every forecast request with its series' saved model, live price and history, and record it once.
+
+    Momentum steps in where there is no model or where it fails. Equal histories are scored only once.
+    """
+    out_dir = output_folder(spark, out_dir)
+    closes = timed_closes(load_unique_candles(spark, data_dir)).select(*SERVED_SERIES, "ts", "id", "close")
+    outlooks = answer_requests(_pending_requests(spark, data_dir), closes, load(spark, data_dir, "quotes"), True)
+    outlooks = checkpoint(outlooks.withColumnRenamed("predicted_price", "momentum_price"))
+
+    is_ok = F.col("status") == "ok"
+    contexts = with_own_bounds(outlooks.where(is_ok).withColumn("closes", F.col("history")))
+    models = saved_models(contexts.select(*SERVED_SERIES), data_dir, out_dir, trained_dir)
+    scored = predict_many(contexts, models.withColumnRenamed("symbol", "coin"), SERVED_SERIES)
+    answers = with_best_price(report_failures(scored, SERVED_SERIES, out_dir))
+    record_once(ledger_table(spark, data_dir, out_dir, "predictions"), _as_entries(answers))
+
+    prices = ["current_price", "momentum_price", "predicted_price"]
+    return answers.unionByName(outlooks.where(~is_ok), allowMissingColumns=True).select(
+        "request_id", "user_id", *SERVED_SERIES, "status", "method", "history", *prices, "confidence"
+    )
+
+
 def chart_points(requests: DataFrame, closes: DataFrame) -> DataFrame:
     """The last ``steps`` closes that each request could see, labelled by position; the last carries the forecast."""
 

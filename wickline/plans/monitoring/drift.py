@@ -109,11 +109,12 @@ def summarize(tests: DataFrame) -> DataFrame:
 
 
 def read_sample(spark: SparkSession, location: str) -> DataFrame:
-    """Candles from Parquet, or from CSV if the location ends so. Without series columns they are one series."""
-    rows = spark.read.csv(location, header=True) if location.endswith(".csv") else spark.read.parquet(location)
+    """Candles from a CSV file, a folder of them such as the clean layer, or Parquet. Without keys they are one series."""
+    as_csv = spark.read.option("pathGlobFilter", "*.csv")
+    rows = spark.read.parquet(location) if as_csv.text(location).isEmpty() else as_csv.csv(location, header=True)
     require_columns(rows, PRICES, location)
     kinds = {name.lower(): kind for name, kind in rows.dtypes}
-    series = [F.col(name) if name in kinds else F.lit("all") for name in SERIES]
+    series = [F.col(name).cast("string") if name in kinds else F.lit("all") for name in SERIES]
     prices = [parse_number(name) if kinds[name] == "string" else F.col(name).cast("double") for name in PRICES]
     return rows.select(*series, *prices).toDF(*SERIES, *PRICES)
 

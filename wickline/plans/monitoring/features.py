@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import DAY, DEFAULT_AS_OF, PRICES
+from wickline.domain import DAY, DEFAULT_AS_OF, HOUR, PRICES
 from wickline.functions.numbers import is_finite
 from wickline.functions.text import suffixed
 from wickline.functions.times import MICROS
 from wickline.operators.asof import asof_join
 from wickline.operators.ranking import keep_last, top_n
+from wickline.plans.candles.cleaning import read_merged
 from wickline.session import output_folder
 from wickline.sources.inputs import load, load_layer
 from wickline.sources.tables import Table
@@ -24,11 +25,14 @@ def _schema(value_type: str) -> str:
     return "instrument string, date_utc timestamp, " + ", ".join(f"{name} {value_type}" for name in FEATURES)
 
 
+def _complete(candles: DataFrame) -> DataFrame:
+    is_complete = F.col("instrument").isNotNull() & F.col("date_utc").isNotNull() & is_finite(*FEATURES)
+    return candles.where(is_complete).select("seq", "instrument", "date_utc", *FEATURES)
+
+
 def load_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's hourly candles that have an instrument, a date and all five values."""
-    is_complete = F.col("instrument").isNotNull() & F.col("date_utc").isNotNull() & is_finite(*FEATURES)
-    hourly = load_layer(spark, data_dir, "archive").where(F.col("timeframe") == "hourly")
-    return hourly.where(is_complete).select("seq", "instrument", "date_utc", *FEATURES)
+    return _complete(load_layer(spark, data_dir, "archive").where(F.col("timeframe") == "hourly"))
 
 
 def history_folder(out_dir: str) -> str:
@@ -46,13 +50,26 @@ def online_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/online_features", _schema("float"), ["instrument"])
 
 
+def clean_feature_rows(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The complete rows of the all-coin hourly data set that was written to that output folder."""
+    hourly = read_merged(spark, clean_dir, "hourly")
+    return _complete(hourly.withColumns({"seq": F.col("ts"), "date_utc": F.col("date_utc").try_cast("timestamp")}))
+
+
 def feature_source(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_instrument: int = HISTORY_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_instrument: int = HISTORY_ROWS,
+    clean_dir: str | None = None,
 ) -> DataFrame:
-    """Write the newest complete hourly rows of each instrument as the feature history."""
+    """Write the newest complete hourly rows of each instrument as the feature history.
+
+    They come from the archive or, with ``clean_dir``, from the clean layer that was written to that output folder.
+    """
     out_dir = output_folder(spark, out_dir)
-    newest_first = [F.desc("date_utc"), F.desc("seq")]
-    newest = top_n(load_feature_rows(spark, data_dir), ["instrument"], newest_first, rows_per_instrument)
+    rows = clean_feature_rows(spark, clean_dir) if clean_dir else load_feature_rows(spark, data_dir)
+    newest = top_n(rows, ["instrument"], [F.desc("date_utc"), F.desc("seq")], rows_per_instrument)
     newest.drop("position").write.parquet(history_folder(out_dir), mode="overwrite")
     return read_history(spark, out_dir)
 
@@ -77,17 +94,27 @@ def materialize_history(spark: SparkSession, out_dir: str, as_of: int = DEFAULT_
 
 
 def materialize_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: int = DEFAULT_AS_OF,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the feature history, and refresh the online table with each instrument's newest features."""
     out_dir = output_folder(spark, out_dir)
-    feature_source(spark, data_dir, out_dir)
+    feature_source(spark, data_dir, out_dir, clean_dir=clean_dir)
     return materialize_history(spark, out_dir, as_of)
 
 
 def with_features(entities: DataFrame, features: DataFrame, at: str, lifetime_days: int = LIFETIME_DAYS) -> DataFrame:
-    """Add the instrument's ``feature_time`` and features as they stood at ``at``; null once they have expired."""
-    matched = asof_join(entities, features, ["instrument"], at, "date_utc", "row", "seq")
+    """Add the instrument's ``feature_time`` and features as they stood at ``at``; null once they have expired.
+
+    Only the features that are alive at some time between the first and the last entity are read.
+    """
+    first, last = entities.agg(F.unix_micros(F.min(at)) - lifetime_days * DAY * MICROS, F.unix_micros(F.max(at))).first()
+    alive = F.col("date_utc").between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last)))
+    # A slice also holds every distinct moment that is asked for, so it is kept to hours.
+    matched = asof_join(entities, features.where(alive), ["instrument"], at, "date_utc", "row", "seq", 6 * HOUR)
     age = F.unix_micros(at) - F.unix_micros("row.date_utc")
     row = F.when(age <= lifetime_days * DAY * MICROS, F.col("row"))
     values = [row[name].cast("float").alias(name) for name in FEATURES]

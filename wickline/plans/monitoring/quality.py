@@ -12,12 +12,15 @@ from wickline.functions.paths import file_name
 from wickline.functions.signals import context_status
 from wickline.functions.text import non_empty
 from wickline.models.settings import TrainingSettings
+from wickline.plans.candles.cleaning import MERGED_FOLDER, read_clean_files
 from wickline.plans.monitoring.retention import expected_path
 from wickline.plans.registry import registered_series
 from wickline.session import output_folder
 from wickline.sources.csv_files import publish_report
 from wickline.sources.inputs import load, load_for_parsing, load_layer, load_served_closes, require_columns, table_path
 
+_CHECKED = ["path", "ts", "instrument", *PRICES]
+
 
 def check_columns(raw: DataFrame) -> DataFrame:
     """Sixteen checks per raw file, in one pass: six columns exist and are filled, and four prices reach the floor."""
@@ -45,9 +48,10 @@ def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_columns(load_for_parsing(spark, data_dir, "raw_candles"))
 
 
-def validate_files(candles: DataFrame) -> DataFrame:
-    """One verdict per ``path``. Merged files hold many coins, so they may repeat a time."""
-    require_columns(candles, ["path", "ts", "instrument", *PRICES], "the stored candles")
+def validate_files(candles: DataFrame, is_merged: Column | None = None) -> DataFrame:
+    """One verdict per ``path``. Merged files, by default those named so, hold many coins and may repeat a time."""
+    is_merged = F.lower(file_name("path")).contains("merged") if is_merged is None else is_merged
+    require_columns(candles, _CHECKED, "the stored candles")
 
     def is_missing(price: str) -> Column:
         return F.col(price).isNull() | F.isnan(price)
@@ -62,7 +66,7 @@ def validate_files(candles: DataFrame) -> DataFrame:
     failed = F.concat_ws(";", *[F.when(F.max(name), name) for name in faults])
     verdicts = {
         "checks_passed": failed == "",
-        "timestamp_unique": (F.max("n") == 1) | F.lower(file_name("path")).contains("merged"),
+        "timestamp_unique": (F.max("n") == 1) | is_merged,
         "close_has_values": F.max("has_close"),
     }
     return times.groupBy("path").agg(
@@ -73,12 +77,26 @@ def validate_files(candles: DataFrame) -> DataFrame:
     )
 
 
-def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every stored candle file and write the full report. Having no files at all is an error."""
-    verdicts = validate_files(spark.read.parquet(table_path(data_dir, "stored_candles")))
+def validate_clean_layer(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """One verdict per data set of the clean layer that was written to that output folder."""
+    return validate_files(read_clean_files(spark, clean_dir), F.col("path").startswith(MERGED_FOLDER))
+
+
+def quality_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clean_dir: str | None = None
+) -> DataFrame:
+    """Validate every stored candle file and write the full report. Having no files at all is an error.
+
+    With ``clean_dir``, the files are those of the clean layer that was written to that output folder.
+    """
+    if clean_dir:
+        verdicts = validate_clean_layer(spark, clean_dir)
+    else:
+        require_columns(spark.read.parquet(table_path(data_dir, "stored_candles")), _CHECKED, "the stored candles")
+        verdicts = validate_files(load(spark, data_dir, "stored_candles"))
     report = publish_report(verdicts, f"{output_folder(spark, out_dir)}/quality_report")
     if report.isEmpty():
-        raise ValueError(f"There are no stored candle files to validate in {data_dir}.")
+        raise ValueError(f"There are no stored candle files to validate in {clean_dir or data_dir}.")
     return report
 
 
