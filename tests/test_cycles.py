@@ -102,7 +102,8 @@ def test_each_check_can_be_pointed_at_the_clean_layer(spark, make_data, out, cap
     cleaning.refresh_clean_layer(spark, data, out)
     verdicts = by_key(quality.quality_gate(spark, data, clean_dir=out).where("success"), "path")
     assert sorted(verdicts) == ["clean/timeframe=hourly/symbol=AAA", "clean_merged/timeframe=hourly"]
-    assert [row["ks_statistic"] for row in rows_of(drift.drift_report(spark, data, reference=f"{out}/clean"))] == [1] * 4
+    drifted = drift.drift_report(spark, data, reference=f"{out}/clean")
+    assert [row["ks_statistic"] for row in rows_of(drifted)] == [1] * 4
     assert features.feature_source(spark, data, clean_dir=out).where("instrument = 'AAA-USD'").count() == 30
     assert main(["clean_and_check", data, "--out-dir", out], spark) == 1
     assert "FAILED daily/AAA" in capsys.readouterr().err and len(csv_rows(f"{out}/quality_report")) == 3

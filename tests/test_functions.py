@@ -115,7 +115,8 @@ def test_large_quantities_are_printed_from_their_exact_value(check):
 
 
 def test_times_may_name_their_zone(check):
-    same = ["2026-01-01", "2026-01-01T00:00", "2026-01-01T00:00:00.000Z", "2026-01-01 05:30+05:30", "2025-12-31T23:00:00-01"]
+    same = ["2026-01-01", "2026-01-01T00:00", "2026-01-01T00:00:00.000Z"]
+    same += ["2026-01-01 05:30+05:30", "2025-12-31T23:00:00-01"]
     junk = ["2026-02-30T00:00:00", "2026-01-01T00:00 CET", "today", None]
     check(lambda x: F.unix_seconds(times.parse_zoned_iso(x)), dict.fromkeys(same, NOW) | dict.fromkeys(junk))
 

@@ -78,7 +78,7 @@ class TestTable:
         for value in range(6):
             table.write(pairs(spark, (1, value)))
         listed, names_in = set(), files.names_in
-        monkeypatch.setattr(files, "names_in", lambda *given, **named: listed.add(given[1]) or names_in(*given, **named))
+        monkeypatch.setattr(files, "names_in", lambda *args, **kw: listed.add(args[1]) or names_in(*args, **kw))
         assert content(table)[:3] == [(0, 0), (1, 5), (2, 14)] and table.version() == 11 and len(listed) == 2
 
 

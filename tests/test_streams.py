@@ -107,7 +107,8 @@ def test_delayed_orders_cannot_overspend(spark, make_data):
 
 def test_late_scrapes_correct_their_windows(spark, make_data):
     readings = {1: 7, 5: 0, 10: 100, 15: 10, 70: 5, 400: 50}
-    data = make_data(metric_scrapes=[{"scraped_at": t, "body": f"http_requests_total {n}"} for t, n in readings.items()])
+    scrapes = [{"scraped_at": moment, "body": f"http_requests_total {value}"} for moment, value in readings.items()]
+    data = make_data(metric_scrapes=scrapes)
     rates = delivered(RequestRate(spark, data), f"bigint(scraped_at) - {NOW}", [5, 400], [15], [10, 70, 400], [1])
     assert_same_rows(rates, stated(data, "stream_request_rate"))
     assert rates.orderBy("window_end").first().requests == 110

@@ -49,7 +49,10 @@ def test_a_chart_ends_with_the_forecast(spark, make_data):
 def test_a_profile_rounds_half_even_and_lists_sections_in_order(spark, make_data):
     data = make_data(
         app_users=[{"id": "u", "email": "u@a.example", "created_at": -5 * HOUR, "last_login": -2 * HOUR}],
-        predictions=[{"user_id": "u", "confidence": 92, "coin": "OLD", "created_at": -9}, {"user_id": "u", "confidence": 93}],
+        predictions=[
+            {"user_id": "u", "confidence": 92, "coin": "OLD", "created_at": -9},
+            {"user_id": "u", "confidence": 93},
+        ],
     )
     assert values(JOBS["user_stats"](spark, data), "total_predictions", "avg_confidence") == [(2, 92)]
     actions = [action for _, action in values(JOBS["activity_feed"](spark, data), "position", "action")]
@@ -59,7 +62,8 @@ def test_a_profile_rounds_half_even_and_lists_sections_in_order(spark, make_data
 def test_latencies_divide_by_their_own_counts(spark, make_data):
     def scrape(moment, seconds, count):
         lines = ['http_requests_total{handler="/a"} 8', 'http_requests_total{handler="/b"} 2']
-        lines += [f'http_request_duration_seconds_{kind}{{handler="/a"}} {n}' for kind, n in [("sum", seconds), ("count", count)]]
+        for kind, value in {"sum": seconds, "count": count}.items():
+            lines.append(f'http_request_duration_seconds_{kind}{{handler="/a"}} {value}')
         return {"scraped_at": moment, "body": "\n".join(lines)}
 
     data = make_data(metric_scrapes=[scrape(5, 1, 4), scrape(10, 4, 6)])
@@ -73,19 +77,21 @@ def test_latencies_divide_by_their_own_counts(spark, make_data):
 def test_faults_are_counted_and_decide_readiness(spark, make_data):
     data = make_data(
         coins=[{"symbol": "AAA"}],
-        raw_candles=[priced("1", timestamp_text="1", instrument="A") | {"close": close} for close in ("1", "x", "0.001")],
+        raw_candles=[priced("1", timestamp_text="1", instrument="A", close=close) for close in ("1", "x", "0.001")],
         stored_candles=[priced(1.0, ts=ts, instrument="A") for ts in range(160)] + [priced(NAN, ts=160)],
         ohlcv=[priced(1.0, ts=ts) for ts in range(60)],
     )
     failed = JOBS["quality_expectations"](spark, data).where("NOT passed")
-    assert values(failed, "column_name", "check_name", "failed_rows") == [("close", "min_value", 1), ("close", "not_null", 1)]
+    faults = values(failed, "column_name", "check_name", "failed_rows")
+    assert faults == [("close", "min_value", 1), ("close", "not_null", 1)]
     readiness = values(JOBS["series_readiness"](spark, data), "timeframe", "quality_ok", "trainable", "serves")
     assert readiness == [("daily", False, False, "no_data"), ("hourly", False, True, "momentum")]
 
 
 def test_a_huge_reading_does_not_wipe_out_later_rates(spark, make_data):
     readings = {0: 0, 5: 1e19, 10: 0, 400: 30, 405: 60}
-    data = make_data(metric_scrapes=[{"scraped_at": t, "body": f"http_requests_total {n}"} for t, n in readings.items()])
+    scrapes = [{"scraped_at": moment, "body": f"http_requests_total {value}"} for moment, value in readings.items()]
+    data = make_data(metric_scrapes=scrapes)
     assert values(JOBS["request_rates"](spark, data), "scraped_at", "rate_1m")[-2:] == [(at(400), 0.5), (at(405), 1)]
 
 

@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from wickline.jobs import GATES, JOBS
 from wickline.session import build_session
 from wickline.sources.inputs import WithState
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _CONVERTERS: dict[str, Callable[[str], object]] = {
     "int": int,
     "float": float,
@@ -26,11 +28,11 @@ _CONVERTERS: dict[str, Callable[[str], object]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="wickline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -60,15 +62,15 @@ def _list_failures(result: DataFrame, verdict: str, label: str) -> int:
     return failures
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS) -> int:
     """Run a job and show or save its result. Returns 1 if a gate failed, and 2 if the job could not use its input."""
-    options = vars(build_parser().parse_args(arguments))
-    name, save = options.pop("job"), options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    name, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
     if state_dir := options.pop("state_dir"):
-        options["data_dir"] = WithState(options["data_dir"], state_dir)
+        data_dir = WithState(data_dir, state_dir)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        result = JOBS[name](spark or build_session(), **options)
+        result = jobs[name](spark or build_session(), data_dir, **options)
     except ValueError as error:
         print(f"wickline {name}: {error}", file=sys.stderr)
         return 2

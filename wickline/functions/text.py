@@ -61,7 +61,8 @@ def _all_digits(huge: Column) -> Column:
     """A double beyond 64-bit integers in full: its significand, doubled again and again in limbs of 18 digits."""
     base, limbs = 10**18, 18
     doublings = (F.floor(F.log2(huge)) - 55).cast("int")
-    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), limbs - 1), (huge / F.pow(2.0, doublings)).cast("long"))
+    significand = (huge / F.pow(2.0, doublings)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), limbs - 1), significand)
 
     def doubled(number: Column, _: Column) -> Column:
         def limb(own: Column, at: Column) -> Column:

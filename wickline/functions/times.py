@@ -50,7 +50,7 @@ def parse_iso(text: ColumnOrName) -> Column:
 
 
 def parse_zoned_iso(text: ColumnOrName) -> Column:
-    """Like :func:`parse_iso`, but also reads a ``T``, times without or with parts of seconds, and ``Z`` or an offset."""
+    """Like :func:`parse_iso`, but also reads a ``T``, missing or fractional seconds, and ``Z`` or an offset."""
     text = column(text)
     clock = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     to_the_second = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")

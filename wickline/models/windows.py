@@ -107,7 +107,7 @@ def _with_training_bounds(planned: DataFrame, keys: Sequence[str], settings: Tra
 
 
 def _gather(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
-    """Send every close to the shards whose windows read it. Runs go to blocks in turn, and blocks to shards in order."""
+    """Send every close to the shards whose windows read it. Runs are dealt to blocks, which fill the shards."""
     run, block_size = settings.run_windows, max(settings.block_windows, settings.run_windows)
     blocks_per_shard = max(settings.shard_windows // block_size, 1)
     position, n_windows, n_shards = F.col("position"), F.col("n_windows"), F.col("n_shards")

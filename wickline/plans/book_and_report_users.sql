@@ -4,7 +4,8 @@ answers AS (WITH ohlcv AS (FROM candles) FROM ${serve_forecast_requests} WHERE s
 forecasts AS (
     SELECT user_id, coin, confidence, created_at, NULL AS request_id, id FROM predictions WHERE user_id IS NOT NULL
     UNION ALL
-    SELECT answers.user_id, coin, confidence, received_at, request_id, NULL FROM answers JOIN requests USING (request_id)
+    SELECT answers.user_id, coin, confidence, received_at, request_id, NULL
+    FROM answers JOIN requests USING (request_id)
 ), deals AS (
     SELECT user_id, symbol, notional_value, created_at, NULL AS request_id, id FROM trades
     UNION ALL

@@ -17,7 +17,8 @@ files AS (
 ), counted AS (
     SELECT symbol, timeframe, count(*) AS n, max(ts) AS ts, arg_max(close, ts) AS close FROM cleaned GROUP BY ALL
 )
-SELECT symbol, timeframe, coalesce(n, 0) AS row_count, n IS NOT NULL AS success, drifted_columns, max_statistic, retrain,
+SELECT symbol, timeframe, coalesce(n, 0) AS row_count, n IS NOT NULL AS success,
+       drifted_columns, max_statistic, retrain,
        if(timeframe = 'hourly', least(row_count, 500), 0) AS feature_rows,
        CASE WHEN timeframe = 'hourly' THEN make_timestamp(ts * 1000000) END AS feature_time,
        CASE WHEN timeframe = 'hourly' THEN close::FLOAT END AS feature_close

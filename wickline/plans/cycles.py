@@ -24,15 +24,7 @@ from wickline.plans.training.runs import train_and_record
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import maintained
 from wickline.sources.csv_files import publish_report
-from wickline.sources.inputs import (
-    WithState,
-    load,
-    load_layer,
-    load_responses,
-    load_served_closes,
-    load_unique_candles,
-    timed_closes,
-)
+from wickline.sources.inputs import WithState, load, load_layer, load_responses, load_served_closes, timed_closes
 
 
 def sync_and_forecast(
@@ -74,7 +66,9 @@ def archive_and_retrain(spark: SparkSession, data_dir: str, out_dir: str | None
     run = train_and_record(numbered, out_dir, TrainingSettings(epochs=epochs), expected=series.select(*keys))
 
     counts = closes.groupBy(*keys).agg(
-        F.count("*").alias("n_closes"), F.count_if(F.col("source") == "live").alias("live_closes"), F.max("ts").alias("ts")
+        F.count("*").alias("n_closes"),
+        F.count_if(F.col("source") == "live").alias("live_closes"),
+        F.max("ts").alias("ts"),
     )
     fitted, trained = ["lo", "hi", "n_test", "test_rmse"], F.col("n_test").isNotNull()
     return (
@@ -99,8 +93,11 @@ def book_and_report_users(
 ) -> DataFrame:
     """Record the pending forecasts and exchange orders, then give every user's totals and history from the ledgers."""
     out_dir = output_folder(spark, out_dir)
-    closes = timed_closes(load_unique_candles(spark, data_dir)).select(*SERVED_SERIES, "ts", "id", "close")
-    together(spark, lambda: serve_from(closes, data_dir, out_dir), lambda: execute_exchange_orders(spark, data_dir, out_dir))
+    together(
+        spark,
+        lambda: serve_from(load_served_closes(spark, data_dir, unique=True), data_dir, out_dir),
+        lambda: execute_exchange_orders(spark, data_dir, out_dir),
+    )
 
     forecasts, trades = (maintained.ledger(spark, out_dir, name).read() for name in ("predictions", "trades"))
     served = forecasts.groupBy("user_id").agg(F.count("request_id").alias("new_predictions"))
@@ -110,7 +107,8 @@ def book_and_report_users(
         sum_or_zero(finite("notional_value")).alias("traded_value"),
     )
     users = user_stats(spark, WithState(data_dir, out_dir)).join(traded, "user_id", "full")
-    for part in (served, _newest_values(forecasts, "coin", recent_forecasts), _newest_values(trades, "symbol", recent_trades)):
+    histories = _newest_values(forecasts, "coin", recent_forecasts), _newest_values(trades, "symbol", recent_trades)
+    for part in (served, *histories):
         users = users.join(part, "user_id", "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("recent_coins", "recent_symbols")}
     about_forecasts = ["new_predictions", "total_predictions", "avg_confidence", "recent_coins"]

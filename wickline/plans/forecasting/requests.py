@@ -23,7 +23,7 @@ from wickline.plans.forecasting.learned import report_failures, saved_models, wi
 from wickline.plans.ledgers import ledger_table, record_once
 from wickline.plans.market.quotes import with_quote, with_rate
 from wickline.session import checkpoint, output_folder, together
-from wickline.sources.inputs import distinct_requests, load, load_served_closes, load_unique_candles, timed_closes
+from wickline.sources.inputs import distinct_requests, load, load_served_closes
 
 MAX_CHART_POINTS = 30
 
@@ -150,8 +150,8 @@ def answer_requests_with_models(
     Momentum steps in where there is no model or where it fails. Equal histories are scored only once.
     """
     out_dir = output_folder(spark, out_dir)
-    closes = timed_closes(load_unique_candles(spark, data_dir)).select(*SERVED_SERIES, "ts", "id", "close")
-    outlooks = answer_requests(_pending_requests(spark, data_dir), closes, load(spark, data_dir, "quotes"), True)
+    closes, quotes = load_served_closes(spark, data_dir, unique=True), load(spark, data_dir, "quotes")
+    outlooks = answer_requests(_pending_requests(spark, data_dir), closes, quotes, with_history=True)
     outlooks = checkpoint(outlooks.withColumnRenamed("predicted_price", "momentum_price"))
 
     is_ok = F.col("status") == "ok"

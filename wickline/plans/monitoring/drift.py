@@ -109,7 +109,7 @@ def summarize(tests: DataFrame) -> DataFrame:
 
 
 def read_sample(spark: SparkSession, location: str) -> DataFrame:
-    """Candles from a CSV file, a folder of them such as the clean layer, or Parquet. Without keys they are one series."""
+    """Candles from CSV files, such as the clean layer's, or Parquet. Without series columns they are one series."""
     as_csv = spark.read.option("pathGlobFilter", "*.csv")
     rows = spark.read.parquet(location) if as_csv.text(location).isEmpty() else as_csv.csv(location, header=True)
     require_columns(rows, PRICES, location)

@@ -111,12 +111,13 @@ def with_features(entities: DataFrame, features: DataFrame, at: str, lifetime_da
 
     Only the features that are alive at some time between the first and the last entity are read.
     """
-    first, last = entities.agg(F.unix_micros(F.min(at)) - lifetime_days * DAY * MICROS, F.unix_micros(F.max(at))).first()
+    lifetime = lifetime_days * DAY * MICROS
+    first, last = entities.agg(F.unix_micros(F.min(at)) - lifetime, F.unix_micros(F.max(at))).first()
     alive = F.col("date_utc").between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last)))
     # A slice also holds every distinct moment that is asked for, so it is kept to hours.
     matched = asof_join(entities, features.where(alive), ["instrument"], at, "date_utc", "row", "seq", 6 * HOUR)
     age = F.unix_micros(at) - F.unix_micros("row.date_utc")
-    row = F.when(age <= lifetime_days * DAY * MICROS, F.col("row"))
+    row = F.when(age <= lifetime, F.col("row"))
     values = [row[name].cast("float").alias(name) for name in FEATURES]
     return matched.select(*entities.columns, row["date_utc"].alias("feature_time"), *values)
 

@@ -36,7 +36,8 @@ def folder_names(*keys: str) -> dict[str, Column]:
 
     def bounded(key: str) -> Column:
         size = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED_IN_FOLDERS))
-        return F.when(size > _FOLDER_NAME_BYTES, F.concat_ws("~", F.substring(key, 1, 32), F.md5(key))).otherwise(F.col(key))
+        shortened = F.concat_ws("~", F.substring(key, 1, 32), F.md5(key))
+        return F.when(size > _FOLDER_NAME_BYTES, shortened).otherwise(F.col(key))
 
     return {key: bounded(key) for key in keys}
 
@@ -115,22 +116,25 @@ class CsvTree:
     gives no lines at all, and no error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multiline: bool | None = None, skip_corrupt: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, multiline: bool | None = None, skip_corrupt: bool = False
+    ) -> None:
         self._spark = spark
         self._root = root
         self._listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": skip_corrupt}
         self._text = spark.read.options(**self._listing).text(root, lineSep="\n")
         is_opening = (F.col("line.block") == 0) & F.col("value").rlike(r"\S")
         opening = F.substring_index(F.min_by("value", F.when(is_opening, F.col("line.row"))), "\r", 1)
-        surveyed = _placed(self._text, "value", "_metadata.file_size").groupBy("uri", "file_size").agg(
-            F.transform(F.split(opening, _COMMA_OUTSIDE_QUOTES), lambda name: F.btrim(name, F.lit('"'))).alias("header"),
+        names = F.split(opening, _COMMA_OUTSIDE_QUOTES)
+        inspected = _placed(self._text, "value", "_metadata.file_size").groupBy("uri", "file_size").agg(
+            F.transform(names, lambda name: F.btrim(name, F.lit('"'))).alias("header"),
             F.bool_or(F.col("value").contains('"') & ~F.col("value").rlike(_CLOSED_QUOTES)).alias("spans_lines"),
             F.sum(F.octet_length("value") + 1).alias("bytes_read"),
         )
         is_whole = F.col("bytes_read") + len(codecs.BOM_UTF8) >= F.col("file_size")
-        self._surveyed = checkpoint(self._with_path(surveyed.where(is_whole).dropna(subset="header")))
+        self._inspected = checkpoint(self._with_path(inspected.where(is_whole).dropna(subset="header")))
         self._multiline = multiline
-        self.headers = self._surveyed.select("uri", "header", "path")
+        self.headers = self._inspected.select("uri", "header", "path")
 
     def files(self) -> DataFrame:
         """The ``path`` of every file, empty and damaged ones too."""
@@ -142,7 +146,7 @@ class CsvTree:
         Each argument gives a heading, as a constant or an expression over ``header``. A cell that a file lacks is
         null.
         """
-        width, spans_lines = self._surveyed.agg(F.max(F.size("header")), F.bool_or("spans_lines")).first()
+        width, spans_lines = self._inspected.agg(F.max(F.size("header")), F.bool_or("spans_lines")).first()
         multiline = bool(spans_lines) if self._multiline is None else self._multiline
         cells = [f"c{index}" for index in range(width or 1)]
         reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))

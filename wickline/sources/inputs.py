@@ -19,7 +19,7 @@ _BYTES_PER_PARSING_TASK = 64 << 10
 
 
 class WithState(str):
-    """A data folder that any job can be given, to read the tables kept under ``state_dir`` in place of the originals."""
+    """A data folder for any job, in which the tables kept under ``state_dir`` take the place of the originals."""
 
     state_dir: str
 
@@ -91,9 +91,10 @@ def load_unique_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_last(load(spark, data_dir, "ohlcv"), CANDLE_KEY, "id")
 
 
-def load_served_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table's finite closes."""
-    return timed_closes(load(spark, data_dir, "ohlcv")).select(*SERVED_SERIES, "ts", "id", "close")
+def load_served_closes(spark: SparkSession, data_dir: str, unique: bool = False) -> DataFrame:
+    """The serving table's finite closes; with ``unique``, those of :func:`load_unique_candles`."""
+    candles = load_unique_candles(spark, data_dir) if unique else load(spark, data_dir, "ohlcv")
+    return timed_closes(candles).select(*SERVED_SERIES, "ts", "id", "close")
 
 
 def timed_closes(candles: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class RequestRate(FileStream):
         earlier = known.select(*rates.COUNTER, "previous.*").dropna(subset="scraped_at").unionByName(last)
         stored = known.select(*_READING, "value", F.struct("increase", "previous").alias("was"))
         sources = [rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate([earlier, arrived, stored])]
-        timeline = keep_last(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources), _READING, "rank")
+        versions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        timeline = keep_last(versions, _READING, "rank")
         differs = F.col("was").isNull() | ~F.col("previous").eqNullSafe(F.col("was.previous"))
         changed = checkpoint(rates.with_increase(timeline).where((F.col("rank") > 0) & differs))
 
