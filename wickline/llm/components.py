@@ -31,7 +31,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least neighbour."""
-    least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
+    # Spark splits a hot root only between two plain shuffles, so the aggregate is stored first.
+    least = checkpoint(links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root"))
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 

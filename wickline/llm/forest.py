@@ -36,9 +36,8 @@ def shingle_sets(texts: pa.StringArray, width: int) -> Iterator[np.ndarray]:
         # Every text is followed by zeros, so that no run reaches into the next text.
         starts = words.offsets + np.arange(len(words.offsets)) * width
         padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[np.arange(len(words.indices)) + words.owners() * width] = hash_words(pc.utf8_lower(words.vocabulary))[
-            words.indices
-        ]
+        hashes = hash_words(pc.utf8_lower(words.vocabulary))
+        padded[np.arange(len(words.indices)) + words.owners() * width] = hashes[words.indices]
         runs = np.zeros(starts[-1], np.uint64)
         for offset in range(width):
             runs = (runs ^ padded[offset : offset + len(runs)]) * _MIXER

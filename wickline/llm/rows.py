@@ -41,6 +41,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keys.join(keyed(docs), how="left_anti").select("row.*")
 
 
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, which unlike a window never has a whole group in one task.
+
+    Spark splits a hot join key only between two plain shuffles, so the aggregates are stored first.
+    """
+    return rows.join(checkpoint(rows.groupBy(key).agg(*aggregates)), key)
+
+
 def flat_values(rows: DataFrame) -> list[Column]:
     """Every column, with nested values as JSON so that they can be hashed and measured."""
     nested = ArrayType | MapType | StructType | VariantType

@@ -5,6 +5,9 @@
 3. Items that lie close in the forest are put into blocks of bounded size, and blocks that share a node are paired.
 4. One task compares the shingles of one pair of blocks exactly. It returns each item's number of links and a spanning
    forest of them, so a large group of near copies never becomes a row per pair.
+
+Exact copies cost nothing extra, however many there are. Counting the links among ``n`` different texts below one node
+does take work in proportion to ``n ** 2``, in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import component_roots
 from wickline.llm.forest import Forest, shingle_sets
-from wickline.llm.rows import KEY, keyed
+from wickline.llm.rows import KEY, keyed, with_group_values
 from wickline.llm.workers import ship_library
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
@@ -55,9 +58,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items:
 
     links = compared.groupBy("content").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
     roots = component_roots(compared.select("content", "root")).withColumnRenamed("node", "content")
-    linked = items.select("content", "first", "copies").join(links, "content", "left").join(roots, "content", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "content"))
-    classes = linked.join(linked.groupBy("root").agg(F.min("first").alias("leader")), "root").drop("first")
+    known = items.select("content", "first", "copies").join(links, "content", "left").where("copies > 1 OR links > 0")
+    linked = checkpoint(known.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content")))
+    classes = with_group_values(linked, "root", F.min("first").alias("leader"))
 
     leader = F.coalesce("leader", rank)
     return signed.join(classes, "content", "left").select(
@@ -93,17 +96,16 @@ def _blocks(nodes: DataFrame, items: DataFrame, block_items: int) -> DataFrame:
     An item's home is the least item within two steps through shared nodes, which a tight group of near copies has in
     common. A home with too many items is split by hash.
     """
-    shared = nodes.groupBy("node").agg(F.min("item").alias("home"), F.count("*").alias("items")).where("items > 1")
+    shared = with_group_values(nodes, "node", F.min("item").alias("home"), F.count("*").alias("items"))
     gathered = [F.min("home").alias("home"), F.collect_set("node").alias("nodes")]
-    near = nodes.join(shared, "node").groupBy("item").agg(*gathered)
-    farther = near.select(F.explode("nodes").alias("node"), "home").groupBy("node").agg(F.min("home").alias("home"))
-    homes = nodes.join(farther, "node").groupBy("item").agg(*gathered)
-
-    housed = items.join(homes, "item").select("item", "content", "size", "copies", "first.*", "home", "nodes")
-    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    parts = housed.groupBy("home").agg(F.ceil(places / block_items).alias("parts"))
-    block = F.xxhash64("home", F.pmod("item", "parts"))
-    return housed.join(parts, "home").select(*KEY, "content", "copies", "nodes", block.alias("block"))
+    near = shared.where("items > 1").groupBy("item").agg(*gathered)
+    visits = checkpoint(near).select("item", F.explode("nodes").alias("node"), F.col("home").alias("near"))
+    homes = with_group_values(visits, "node", F.min("near").alias("home")).groupBy("item").agg(*gathered)
+
+    housed = checkpoint(items.select("item", "content", "size", "copies", "first.*").join(homes, "item"))
+    parts = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)) / block_items).alias("parts")
+    block = F.xxhash64("home", F.pmod("item", "parts")).alias("block")
+    return with_group_values(housed, "home", parts).select(*KEY, "content", "copies", "nodes", block)
 
 
 def _compare(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
