@@ -74,11 +74,14 @@ def test_a_full_index_answers_phrase_and_proximity_searches(spark, out):
     index = PositionalIndex.build(docs, out)
     phrases = spark.createDataFrame([(0, ["the", "red", "fox"]), (1, ["unheard"])], "phrase long, terms array<string>")
     assert bag(index.search(phrases, slop=1).select("_id", "start", "exact")) == bag([(1, 0, True), (1, 4, False)])
+    reused = contamination(docs, benchmark(spark, [(1, "red fox")]), index=index)
+    assert bag(reused.select("doc_id", "n_hit")) == bag([(1, 2), (2, 2), (3, 0)])
 
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
-    assert bag(contamination(documents(spark, DOCS[:1]), benchmark(spark, [])).select("n_words", "n_hit")) == bag([(70, 0)])
+    unsearched = contamination(documents(spark, DOCS[:1]), benchmark(spark, []))
+    assert bag(unsearched.select("n_words", "n_hit")) == bag([(70, 0)])
 
 
 def test_the_sample_equals_brute_force(spark, medium):

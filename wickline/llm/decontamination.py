@@ -9,7 +9,7 @@ from wickline.llm.arrays import indices, let, running, total
 from wickline.llm.phrase_index import PositionalIndex, index_words
 from wickline.llm.rows import KEY, whole_text, without
 from wickline.operators.lookup import Lookup
-from wickline.session import checkpoint, output_folder
+from wickline.session import checkpoint, scratch_folder
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -32,43 +32,53 @@ def benchmark_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
 
 def contamination(
-    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, percent: float = CONTAMINATED_PERCENT, slop: int = 0
+    docs: DataFrame,
+    items: DataFrame,
+    width: int = WINDOW_WORDS,
+    percent: float = CONTAMINATED_PERCENT,
+    slop: int = 0,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """Index the documents, search them for all windows of the benchmark's items, and sum up the matches per row.
 
     ``n_hit`` of a text's ``n_words`` lie in an exact occurrence of a window. Their ranges are ``hits``, and their
     items, sorted as text, are ``item_ids``. The text is ``contaminated`` if at least ``percent`` of its words, and at
     least one, are hit. ``near_item_ids`` also has the items whose words occur up to ``slop`` places out of line.
+    A full ``index`` of the documents serves any benchmark. Without one, the items' words are indexed for this call.
 
     A null text has no words and is clean. Every input row gets one row and is judged by its own text, also if its id
     is null or repeated. An item id counts once, and a null one is not listed. Other columns are ignored. Without items
     nothing is hit, and no documents give no rows.
     """
     windows = benchmark_windows(items, width)
-    terms = windows.select(F.explode("terms").alias("term"))
-    index = PositionalIndex.build(docs, f"{output_folder(docs.sparkSession, None)}/postings", terms)
-    matches = index.search(windows.select("phrase", "terms"), slop)
+    with scratch_folder(docs.sparkSession) as scratch:
+        terms = windows.select(F.explode("terms").alias("term"))
+        index = index or PositionalIndex.build(docs, f"{scratch}/postings", terms)
+        found = _per_document(index.search(windows.select("phrase", "terms"), slop), windows)
+        report = checkpoint(index.lengths().join(found, KEY, "left"))
+    lists = {name: F.coalesce(name, F.array()) for name in ("hits", "item_ids", "near_item_ids")}
+    verdict = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
+    return report.withColumns(lists).withColumn("n_hit", _covered(F.col("hits"))).withColumn("contaminated", verdict)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, percent: float = CONTAMINATED_PERCENT
+) -> DataFrame:
+    """The rows, unchanged, that :func:`contamination` finds clean."""
+    return without(docs, contamination(docs, items, width, percent).where("contaminated"))
+
 
+def _per_document(matches: DataFrame, windows: DataFrame) -> DataFrame:
     def distinct_ids(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 
     named = Lookup(windows.select("phrase", "item_ids"), ["phrase"]).join(matches, "_id")
     extent = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    found = named.groupBy(*KEY).agg(
+    return named.groupBy(*KEY).agg(
         F.sort_array(F.collect_set(F.when(F.col("exact"), extent))).alias("hits"),
         distinct_ids(F.when(F.col("exact"), F.col("item_ids"))).alias("item_ids"),
         distinct_ids(F.col("item_ids")).alias("near_item_ids"),
     )
-    lists = {name: F.coalesce(name, F.array()) for name in ("hits", "item_ids", "near_item_ids")}
-    report = index.lengths().join(found, KEY, "left").withColumns(lists).withColumn("n_hit", _covered(F.col("hits")))
-    return report.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
-
-
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, percent: float = CONTAMINATED_PERCENT
-) -> DataFrame:
-    """The rows, unchanged, that :func:`contamination` finds clean."""
-    return without(docs, contamination(docs, items, width, percent).where("contaminated"))
 
 
 def _covered(ranges: Column) -> Column:

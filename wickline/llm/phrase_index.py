@@ -68,17 +68,10 @@ class PositionalIndex:
         ``slop`` words of its own place, and the match is ``exact`` if all are right there. The lists of the two rarest
         terms are intersected first; of the longer lists, only what lies in the surviving documents is shuffled.
         """
-        slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-        counts = self._postings_of(slots.select("term").distinct()).groupBy("term").count()
-        slot = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
-        rated = slots.join(counts, "term", "left").groupBy("phrase").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-        rarest, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
-        lead = F.struct(rarest.term.alias("first"), second.term.alias("second"), (second.offset - rarest.offset).alias("gap"))
-        plans = checkpoint(rated.where(rarest["count"] > 0).withColumns({"lead": lead, "lead_id": F.xxhash64(lead)}))
-
+        plans = self._rarest_first(phrases)
         anchors = self._anchors(plans.select("lead_id", "lead.*").distinct(), slop)
         anchored = Lookup(plans.drop("lead"), ["lead_id"]).join(anchors, "_id")
-        start = (F.col("anchor") - rarest.offset).alias("start")
+        start = (F.col("anchor") - F.col("slots")[0].offset).alias("start")
         candidates = anchored.select("phrase", *KEY, start, F.size("slots").alias("length"), F.inline("slots"))
 
         remaining = Lookup(anchors.select(*KEY).distinct(), KEY).join(self.postings, how="left_semi")
@@ -91,6 +84,18 @@ class PositionalIndex:
         )
         return matches.where("complete").drop("complete")
 
+    def _rarest_first(self, phrases: DataFrame) -> DataFrame:
+        """The phrases whose terms all occur, with these as ``slots`` by rising count, and the first two as ``lead``."""
+        slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
+        counts = self._postings_of(slots.select("term").distinct()).groupBy("term").count()
+        slot = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
+        by_count = F.sort_array(F.collect_list(slot)).alias("slots")
+        rated = slots.join(counts, "term", "left").groupBy("phrase").agg(by_count)
+        first, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
+        gap = (second.offset - first.offset).alias("gap")
+        lead = F.struct(first.term.alias("first"), second.term.alias("second"), gap)
+        return checkpoint(rated.where(first["count"] > 0).withColumns({"lead": lead, "lead_id": F.xxhash64(lead)}))
+
     def _postings_of(self, terms: DataFrame) -> DataFrame:
         """The postings of each row's ``term``, with that row's columns."""
         return Lookup(checkpoint(terms), ["term"]).join(self.postings.drop("doc_id"), "_id")
@@ -114,6 +119,7 @@ def _meet(wanted: DataFrame, postings: DataFrame, keys: Sequence[str], slop: int
     low, high = F.col("expected") - slop, F.col("expected") + slop
     reaching = wanted.withColumn("bin", F.explode(F.sequence(quotient(low, width), quotient(high, width))))
     # Repeated rows have repeated postings, which would multiply each other.
-    binned = postings.groupBy(*keys, quotient("position", width).alias("bin")).agg(F.collect_set("position").alias("held"))
+    bins = postings.groupBy(*keys, quotient("position", width).alias("bin"))
+    binned = bins.agg(F.collect_set("position").alias("held"))
     near = F.filter("held", lambda position: position.between(low, high))
     return reaching.join(binned, [*keys, "bin"]).withColumn("position", F.explode(near)).drop("bin", "held")
