@@ -35,7 +35,8 @@ def digests(rows):
     for conv_id, group in groupby(ordered, lambda row: row[0]):
         said = [(role or "", content or "") for _, _, role, content in group]
         loss = "".join(content for role, content in said if role == "assistant")
-        yield conv_id, len(said), sha256("".join(f"{role}\n{content}\n" for role, content in said)), len(loss), sha256(loss)
+        transcript = "".join(f"{role}\n{content}\n" for role, content in said)
+        yield conv_id, len(said), sha256(transcript), len(loss), sha256(loss)
 
 
 def dialogue(conv_id, count):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import quotient
 from wickline.llm.arrays import indices, let
-from wickline.llm.rows import whole_text
+from wickline.llm.rows import issue_tickets, whole_text
 from wickline.operators.lookup import Lookup
 from wickline.operators.projection import compute_once
 from wickline.operators.scans import overall, running, scan, sorted_slices
@@ -84,10 +84,10 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     sizes = rows.groupBy("conversation").agg(F.sum("tokens").alias("tokens"))
     long_ids = checkpoint(sizes.where(F.col("tokens") > budget.section_tokens).select("conversation"))
     if long_ids.isEmpty():
-        return _windows(_sections(_prefix_sums(rows, sliced=False), budget), budget)
+        return _windows(_sections(_prefix_sums(rows), budget), budget)
     long = Lookup(long_ids, ["conversation"])
-    whole = _sections(_prefix_sums(long.join(rows, "turn", "left_anti"), sliced=False), budget)
-    split = _sections(_prefix_sums(long.join(rows, "turn", "left_semi"), sliced=True), budget)
+    whole = _sections(_prefix_sums(long.join(rows, "turn", "left_anti")), budget)
+    split = _sections(_sliced_prefix_sums(long.join(rows, "turn", "left_semi")), budget)
     return _windows(whole.unionByName(split), budget)
 
 
@@ -107,26 +107,38 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.end - span.start)))
 
 
-def _prefix_sums(rows: DataFrame, sliced: bool) -> DataFrame:
-    """Write each turn out, and add its rank, the tokens and characters up to its end, and the ``system`` turn.
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 
-    Long conversations are ``sliced`` over many tasks. That gives the same rows for two more shuffles.
-    """
-    order = [F.asc_nulls_last("turn"), "role", "text"]
+
+def _written_out(rows: DataFrame) -> DataFrame:
+    """Add each turn as it is ``written``, the length of its ``head``, and as ``system`` what windows would retain."""
     head = F.concat(F.lit(ROLE_OPEN), F.url_encode("role"), F.lit(ROLE_CLOSE))
-    if sliced:
-        rows = sorted_slices(rows.withColumn("arrival", F.monotonically_increasing_id()), ["conversation", *order, "arrival"])
-    rows = rows.withColumns({"head": F.length(head), "written": F.concat(head, escape(F.col("text")), F.lit(TURN_END))})
-    amounts = {"rank": F.lit(1), "tokens_end": F.col("tokens"), "chars_end": F.length("written")}
+    written = F.concat(head, escape(F.col("text")), F.lit(TURN_END))
     system = F.when(F.col("role") == "system", F.struct("written", "tokens"))
-    if sliced:
-        opening = F.struct(F.isnull("turn"), "turn", "role", F.when(system.isNotNull(), F.col("text")), system.alias("system"))
-        folds = {name: running(F.sum, amount.cast("long")) for name, amount in amounts.items()}
-        scanned = scan(rows, ["conversation"], order, "slice", opening=overall(F.min, opening), **folds)
-        return scanned.withColumn("system", F.col("opening.system"))
-    so_far = Window.partitionBy("conversation").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return rows.withColumns({**sums, "system": F.first(system).over(so_far)})
+    return rows.withColumns({"head": F.length(head), "written": written}).withColumn("system", system)
+
+
+def _amounts() -> dict[str, Column]:
+    return {"rank": F.lit(1), "tokens_end": F.col("tokens"), "chars_end": F.length("written")}
+
+
+def _prefix_sums(rows: DataFrame) -> DataFrame:
+    """Add each turn's rank, the tokens and characters up to its end, and the first turn if that is the ``system``'s."""
+    so_far = Window.partitionBy("conversation").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in _amounts().items()}
+    return _written_out(rows).withColumns({**sums, "system": F.first("system").over(so_far)})
+
+
+def _sliced_prefix_sums(rows: DataFrame) -> DataFrame:
+    """:func:`_prefix_sums` for conversations that are too long for one task, even if all their turns are ties."""
+    told_apart = issue_tickets(rows).rows.select("row.*", "ticket")
+    sliced = sorted_slices(told_apart, ["conversation", *_turn_order(), "ticket"]).drop("ticket")
+    folds = {name: running(F.sum, amount.cast("long")) for name, amount in _amounts().items()}
+    system_text = F.when(F.col("system").isNotNull(), F.col("text"))
+    opening = overall(F.min, F.struct(F.isnull("turn"), "turn", "role", system_text, "system"))
+    scanned = scan(_written_out(sliced), ["conversation"], _turn_order(), "slice", opening=opening, **folds)
+    return scanned.withColumn("system", F.col("opening.system"))
 
 
 def _sections(placed: DataFrame, budget: Budget) -> DataFrame:
@@ -188,7 +200,8 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
     def targets(shift: Column) -> Column:
         def body(turn: Column) -> Column:
             end = (turn.chars_end + shift).cast("int")
-            return F.struct((end - F.length(turn.written) + turn.head).alias("start"), (end - len(TURN_END)).alias("end"))
+            start = end - F.length(turn.written) + turn.head
+            return F.struct(start.alias("start"), (end - len(TURN_END)).alias("end"))
 
         return F.transform(F.filter(shown, lambda turn, at: turn.is_target & (at >= history)), body)
 
