@@ -38,7 +38,8 @@ def found_in(spark, texts):
 
 
 def test_patterns_match_as_plain_regular_expressions_do(spark):
-    pieces = ["a", "_", "@", ".", "-", " ", "+", "1", "25", "256", "0007", "(", "\U0001f600", "b.c", "1.2", "4111 1111 1111 1111"]
+    pieces = ["a", "_", "@", ".", "-", " ", "+", "1", "25", "256", "0007", "(", "\U0001f600"]
+    pieces += ["b.c", "1.2", "4111 1111 1111 1111"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(3_000)] + ["a@b.c_d@e.f", "99999999999.1.1.1.1", ""]
     expected = list(map(brute_force, texts))
@@ -53,11 +54,11 @@ def test_long_runs_and_many_findings_take_no_time(spark):
 
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ordinary = [(n, f"please write to us at the quarry in hall {n}") for n in range(100, 160)]
-    telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, or else Faraway"
+    telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, or Faraway"
     cases = [(1, telling), (2, telling), (3, "to +1 555 0100 10.0.0.1 us"), (None, "us at zq@example.net")]
     rows = ordinary + cases + odd_rows()
     result = sanitise(documents(spark, rows), Policy(reach=25)).collect()
-    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, or else Faraway"
+    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, or Faraway"
     changed = [(1, safe), (2, safe), (3, "to [PHONE] us"), (None, "us at [EMAIL]")]
     unchanged = [(doc_id, content or "") for doc_id, content in ordinary + odd_rows()]
     assert bag((row.doc_id, row.text) for row in result) == bag(changed + unchanged)

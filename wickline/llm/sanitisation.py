@@ -59,14 +59,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = keyed(docs).drop("row")
     marked = compute_once(rows, entities=policy.entities(F.col("text"))).where(F.size("entities") > 0)
-    labels = F.transform("entities", lambda found: found.withField("value", F.printf(F.lit("[%s]"), F.upper(found.kind))))
     contexts = _contexts(F.col("text"), F.col("entities"), policy.reach)
+    labels = F.transform("entities", _labelled)
     findings = checkpoint(marked.select(*KEY, labels.alias("labels"), contexts.alias("contexts")))
 
     mentions = findings.select(*KEY, F.inline("contexts"))
     words = mentions.select(*KEY, "entity", F.inline("words")).withColumn("broader", policy.generalise(F.col("value")))
     forms = words.select("*", F.posexplode(F.array("value", "broader")).alias("level", "term"))
-    revealing = disclosures(rows, mentions, forms, policy).where(F.col("disclosure") >= policy.threshold)
+    revealing = _disclosures(rows, mentions, forms, policy).where(F.col("disclosure") >= policy.threshold)
     levels = forms.join(revealing, ["entity", "term"], "left_semi").groupBy(*KEY, "start", "end", "broader")
     risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
     replacement = F.when(F.col("highest") == 0, F.col("broader"))
@@ -79,7 +79,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return edited.select("doc_id", rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
 
 
-def disclosures(rows: DataFrame, mentions: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(rows: DataFrame, mentions: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
     """The ``disclosure`` of every ``entity`` by every ``term`` that occurs near it, from counts of different texts."""
     copies = checkpoint(rows.groupBy("_version").count())
     texts = F.lit(copies.count())
@@ -96,21 +96,28 @@ def disclosures(rows: DataFrame, mentions: DataFrame, forms: DataFrame, policy:
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("_version").alias("with_entity"))
     with_both = forms.groupBy("entity", "term").agg(F.count_distinct("_version").alias("with_both"))
 
-    counts = with_both.join(with_term, "term", "left").join(with_entity, "entity")
+    counts = Lookup(checkpoint(with_term), ["term"]).join(with_both, "entity", "left")
+    counts = Lookup(checkpoint(with_entity), ["entity"]).join(counts, "term")
     information = F.log(texts / F.col("with_entity"))
     mutual = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
     return counts.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
 
 
+def _labelled(found: Column) -> Column:
+    return found.withField("value", F.format_string("[%s]", F.upper(found.kind)))
+
+
 def _contexts(text: Column, entities: Column, reach: int) -> Column:
     """Per entity, a hash of its identity and the whole lower-case words within reach that are not part of an entity."""
 
     def context(wide: Column, found: Column) -> Column:
         # One more character on either side shows whether a word goes on beyond the reach.
         origin = F.greatest(found.start - reach - 1, F.lit(0))
-        seen = let(excerpt(wide, origin, found.end + reach + 1), lambda part: find(part, TERM, f"[{_WORD_CHARACTERS}]+"))
+        around = excerpt(wide, origin, found.end + reach + 1)
+        seen = let(around, lambda part: find(part, TERM, f"[{_WORD_CHARACTERS}]+"))
         placed = F.transform(seen, lambda word: span(origin + word.start, origin + word.end, TERM, F.lower(word.value)))
         near = F.filter(placed, lambda word: (word.start >= found.start - reach) & (word.end <= found.end + reach))
         return F.struct(F.xxhash64(identity(found)).alias("entity"), near.alias("words"))
 
-    return let(fixed_width(blank_out(text, entities)), lambda wide: F.transform(entities, lambda found: context(wide, found)))
+    remainder = fixed_width(blank_out(text, entities))
+    return let(remainder, lambda wide: F.transform(entities, lambda found: context(wide, found)))
