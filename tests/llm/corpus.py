@@ -34,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (None, None),
         (9006, text(9006, 30)),
         (9006, text(9007, 30)),
-        *[(9008, "Zoë \U0001f600 ﻿\x00 " + text(9008, 30))] * 3,
+        *[(9008, "Zoë \U0001f600 \ufeff\x00 " + text(9008, 30))] * 3,
     ]
 
 

@@ -25,7 +25,8 @@ def brute_force(content):
 
 
 def test_strong_findings_equal_brute_force(spark):
-    pieces = ["token", "API_KEY", "apikey", "toKen", "=", " : ", '"', " ", "AKIA", "ABCD0123", "deadbeef", "\U0001f600", "\n"]
+    pieces = ["token", "API_KEY", "apikey", "to\u212aen", "=", " : ", '"', " "]
+    pieces += ["AKIA", "ABCD0123", "deadbeef", "\U0001f600", "\n"]
     draw = random.Random(0)
     rows = [(n, "".join(draw.choices(pieces, k=30))) for n in range(2_000)] + odd_rows()
     rows += [(None, f"{text(1, 30_000)} {ACCESS}"), *[(5_000, f"é {'c0ffee00' * 2} user=u " * 5_000)] * 2]

@@ -47,7 +47,8 @@ def test_the_tree_finds_the_tightest_bin(capacity):
 def test_the_encoder_equals_the_plain_tokenizer(name, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 50_000)
     tokenizer, draw = Tokenizer.from_file(tokens.tokenizer_path(name)), random.Random(0)
-    pieces = [*"aJÉßΣİ1.,!?' \n\t\x0b\x1c\x85 ́̌\x00語\U0001f600", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [*"aJÉßΣİ1.,!?' \n\t\x0b\x1c\x85\u00a0\u0301\u030c\x00語\U0001f600"]
+    pieces += ["'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     encoder = tokens.Encoder(tokenizer.to_str())
     assert encoder.by_word == by_word
     for count in (3_000, 1, 3_000):

@@ -3,6 +3,8 @@ import pytest
 import corpus_pipeline
 from tests.llm import test_credentials, test_decontamination, test_packing, test_similarity
 from tests.llm.corpus import bag, documents, odd_rows, read_table
+from wickline.cli import main
+from wickline.llm.__main__ import JOBS
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium, out):
@@ -31,3 +33,9 @@ def test_stages_pass_odd_rows_on_and_keep_extra_columns(spark, small, tmp_path,
     assert bag(docs) == bag(documents(spark, rows[:-2]))
     packed = corpus_pipeline.pack_sequences(spark, docs, small).collect()
     assert bag(row[:5] for row in packed) == bag(test_packing.plain_pieces(rows[:-2], 4_096))
+
+
+def test_corpus_jobs_run_from_the_command_line(spark, small, out):
+    options = ["--window-tokens", "600", "--history-tokens", "100", "--save", out]
+    assert main(["chat_windows", small, *options], spark, JOBS) == 0
+    assert spark.read.parquet(out).where("n_tokens > 600 AND NOT over_budget").isEmpty()

@@ -29,7 +29,7 @@ def sentences(seed, count):
 
 def test_statistics_equal_brute_force(spark):
     draw = random.Random(0)
-    pieces = ["a ", "b ", "a ", "b\n", "\n", "\x0b", "\r\n", " ", "#|", "\U0001f600 "]
+    pieces = ["a ", "b ", "a ", "b\n", "\n", "\x0b", "\r\n", "\u00a0", "#|", "\U0001f600 "]
     rows = [(n, "".join(draw.choices(pieces, k=n))) for n in range(300)] + [(300, "x " * 50_000)] + odd_rows()
     found = assess_quality(documents(spark, rows))
     assert bag(found.select(COLUMNS)) == bag(brute_force(*row) for row in rows)
@@ -58,7 +58,8 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_sample_equals_brute_force_and_agrees_with_unseen_labels(spark, medium):
     report = queries.quality_verdicts(spark, medium)
-    assert bag(report.select(COLUMNS)) == bag(brute_force(d["doc_id"], d["text"]) for d in read_table(medium, "documents"))
+    docs, labels = read_table(medium, "documents"), read_table(medium, "labels")
+    assert bag(report.select(COLUMNS)) == bag(brute_force(doc["doc_id"], doc["text"]) for doc in docs)
     kept = dict(report.where("NOT base_failed").select("doc_id", "kept").collect())
-    agreement = [kept[label["doc_id"]] == label["quality"] for label in read_table(medium, "labels") if label["doc_id"] in kept]
+    agreement = [kept[label["doc_id"]] == label["quality"] for label in labels if label["doc_id"] in kept]
     assert sum(agreement) > 0.98 * len(agreement)

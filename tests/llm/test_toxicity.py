@@ -33,7 +33,8 @@ def fit(spark, **options):
 
 def accuracy(model):
     docs, marks = examples(1_000, 300)
-    return np.mean((model.score_texts(pa.array([content for _, content in docs])) >= 0.7) == [mark for _, mark in marks])
+    scores = model.score_texts(pa.array([content for _, content in docs]))
+    return np.mean((scores >= 0.7) == [mark for _, mark in marks])
 
 
 @pytest.fixture(scope="module")

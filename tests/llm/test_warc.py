@@ -25,7 +25,8 @@ PAGES = [
 
 
 def archive(spark, folder, pages, **options):
-    warc.write_archives(cluttered(spark.createDataFrame(pages, "page_id long, url string, payload string")), folder, **options)
+    captures = spark.createDataFrame(pages, "page_id long, url string, payload string")
+    warc.write_archives(cluttered(captures), folder, **options)
     return warc.read_archives(spark, folder)
 
 
@@ -35,7 +36,8 @@ def test_every_payload_is_stored_once_and_restored(spark, out):
     assert bag((row.page_id, row.refers_to) for row in resolved if row.record_type == "revisit") == bag(
         [(5, 3), (None, 3), (8, 7), (9, 9)]
     )
-    assert all((row.payload_digest, row.payload_bytes) == (sha1_base32(row.payload), len(row.payload)) for row in resolved)
+    for row in resolved:
+        assert (row.payload_digest, row.payload_bytes) == (sha1_base32(row.payload), len(row.payload))
     assert len({row.record_id for row in resolved}) == len(PAGES)
 
     members = []

@@ -121,7 +121,8 @@ def link_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
     def binned(rows: DataFrame, name: str, margin: int) -> DataFrame:
         low, high = F.col("start") - margin, F.col("end") + margin
         bins = F.explode(F.sequence(quotient(low, reach + 1), quotient(high, reach + 1)))
-        return rows.select(*KEY, "doc_id", "scope", "role", F.struct("start", "end", "kind").alias(name), bins.alias("bin"))
+        part = F.struct("start", "end", "kind").alias(name)
+        return rows.select(*KEY, "doc_id", "scope", "role", part, bins.alias("bin"))
 
     secrets = binned(parts.where(F.col("role") == SECRET), SECRET, reach).drop("role")
     partners = binned(parts.where(F.col("role") != SECRET), "partner", 0).drop("doc_id")
@@ -175,7 +176,8 @@ def _scanned(docs: DataFrame, reach: int, placeholder: str) -> DataFrame:
     found = span(F.col("start"), F.col("end"), F.col("kind"), F.lit(placeholder))
     ranked = F.struct("start", F.array_position(F.lit(list(PARTS)), F.col("kind")).alias("rank"), found.alias("span"))
     reported = strong.unionByName(linked, allowMissingColumns=True).groupBy(*KEY).agg(
-        F.sort_array(F.collect_set(ranked)).span.alias("spans"), F.size(F.collect_set("credential")).alias("n_credentials")
+        F.sort_array(F.collect_set(ranked)).span.alias("spans"),
+        F.size(F.collect_set("credential")).alias("n_credentials"),
     )
     joined = Lookup(checkpoint(reported), KEY).join(keyed(docs), how="left")
     return joined.withColumns(

@@ -1,6 +1,6 @@
 """Corpus jobs over a data folder. Each runs one operator on a whole table and reports its result row by row.
 
-The reports carry counts and digests in place of texts, so that runs can be audited and compared without exposing or
+Most reports carry counts and digests in place of texts, so that runs can be audited and compared without exposing or
 copying the content.
 """
 
@@ -29,6 +29,8 @@ from wickline.llm.spans import listing, of_kinds
 from wickline.operators.projection import compute_once
 from wickline.session import output_folder
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
 
 def shuffled_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 16, seed: int = 0
@@ -108,7 +110,9 @@ def chat_digests(turns: DataFrame, budget: chat.Budget = chat.Budget()) -> DataF
     )
 
 
-def chat_windows(spark: SparkSession, data_dir: str, window_tokens: int = 2_048, history_tokens: int = 512) -> DataFrame:
+def chat_windows(
+    spark: SparkSession, data_dir: str, window_tokens: int = 2_048, history_tokens: int = 512
+) -> DataFrame:
     """Format all conversations as training windows with their loss masks."""
     return chat.format_windows(load(spark, data_dir, "conversations"), chat.Budget(window_tokens, history_tokens))
 
@@ -116,7 +120,8 @@ def chat_windows(spark: SparkSession, data_dir: str, window_tokens: int = 2_048,
 def personal_data_spans(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Sanitise every document, and list where its personal data and the terms that reveal them stood."""
     sanitised = sanitisation.sanitise(load(spark, data_dir, "documents"), sanitisation.Policy(threshold=threshold))
-    return sanitised.select("doc_id", *_span_report(*personal_data.KINDS), F.sha2("text", 256).alias("sanitised_sha256"))
+    digest = F.sha2("text", 256).alias("sanitised_sha256")
+    return sanitised.select("doc_id", *_span_report(*personal_data.KINDS), digest)
 
 
 def secret_spans(spark: SparkSession, data_dir: str, reach: int = credentials.REACH) -> DataFrame:
@@ -129,7 +134,8 @@ def _span_report(*base_kinds: str) -> list[Column]:
     """A count per base kind, a digest of those spans, and the listing of all spans."""
     spans = F.col("spans")
     counts = [F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
-    return [*counts, F.sha2(listing(of_kinds(spans, *base_kinds)), 256).alias("base_sha256"), listing(spans).alias("spans")]
+    digest = F.sha2(listing(of_kinds(spans, *base_kinds)), 256)
+    return [*counts, digest.alias("base_sha256"), listing(spans).alias("spans")]
 
 
 def is_held_out() -> Column:
@@ -157,9 +163,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
-def packing_layout(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4_096, end_id: int = 1) -> DataFrame:
+def packing_layout(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4_096, end_id: int = 1
+) -> DataFrame:
     """Where in which training sequence each piece of each document goes, with a checksum of the piece's ids."""
-    pieces = tokens.token_pieces(docs, tokenizer_file or tokens.tokenizer_path("word_bpe_49k.json"), capacity, end_id)
+    pieces = tokens.token_pieces(docs, tokenizer_file or tokens.tokenizer_path(DEFAULT_TOKENIZER), capacity, end_id)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
@@ -168,3 +176,11 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into as few sequences as best fit finds, and list the place of every piece."""
     return packing_layout(load(spark, data_dir, "documents"), tokenizer_file, capacity, end_id)
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = 4_096, end_id: int = 1
+) -> DataFrame:
+    """Pack all documents, and give the token ids of every sequence with the pieces that it holds."""
+    tokenizer_file = tokenizer_file or tokens.tokenizer_path(DEFAULT_TOKENIZER)
+    return packing.pack_documents(load(spark, data_dir, "documents"), tokenizer_file, capacity, end_id)

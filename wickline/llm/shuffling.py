@@ -56,7 +56,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     return shuffled.select("row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Write :func:`shuffle_into_shards` to a new Parquet folder, and return what the folder holds.
 
     Each shard is a subfolder ``shard=<number>``, whose files are in slot order when read by name.

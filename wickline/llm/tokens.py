@@ -29,7 +29,7 @@ _TEXTS_PER_CALL = 512
 
 # Latin letters with closing punctuation: the words whose case and punctuation can safely be taken off.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
-_PROBE = "  It's 42,\tSAID  Zoë.\r\n\nÉtude?!  (x) ́a\x0b\x0c 語 "
+_PROBE = "  It's 42,\tSAID  Zoë.\r\n\nÉtude?!  (x) \u0301a\x0b\x0c 語 "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
