@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: ``python corpus_pipeline.py run <data_dir>``.
 
 Each stage takes the documents that the one before it kept, and its result is written out before the next begins. All
 but the last return their input's columns, whatever else these are. Rows with a null or empty text pass the filters,
@@ -8,8 +8,11 @@ an empty table stays empty.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.cli import main
 from wickline.llm import credentials, decontamination, queries, similarity, toxicity
 from wickline.llm.inputs import load
 from wickline.session import output_folder
@@ -56,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
