@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, documents, odd_rows, prose, read_table
+from tests.llm.corpus import bag, documents, odd_rows, prose, read_table, text
 from wickline.llm import queries
 from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows
 from wickline.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
@@ -53,6 +53,15 @@ def test_a_bounded_sample_suffices_and_is_reproducible(spark, setting):
     assert np.array_equal(first.machine.factors, fit(spark, max_examples=300, max_terms=500).machine.factors)
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_evidence(spark):
+    docs = [(n, f"{text(n, 20)} {'' if n % 5 else 'grokk'}") for n in range(200)]
+    copies = [(1_000 + n, f"{text(1_000, 200)} snarf {n}") for n in range(200)]
+    marks = [(n, int(n % 5 == 0 or n >= 1_000)) for n, _ in docs + copies]
+    model = fit_toxicity(documents(spark, docs + copies), labels(spark, marks), max_terms=100)
+    rude, harmless = model.score_texts(pa.array(["you grokk", text(1_000, 20)]))
+    assert rude >= 0.7 > harmless
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     clean = [(1, "Slimy Blips."), *odd_rows()]
     docs = documents(spark, [(1, "“SLIMY”,zorgs"), *clean])

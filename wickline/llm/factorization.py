@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,12 @@ class SparseRows(NamedTuple):
         """The transposed matrix times a vector."""
         return np.bincount(self.columns, self.values * vector[self.rows], width)
 
+    def every(self, step: int, first: int) -> SparseRows:
+        """The rows ``first``, ``first + step``, and so on."""
+        chosen = self.rows % step == first
+        count = len(range(first, self.count, step))
+        return SparseRows(self.rows[chosen] // step, self.columns[chosen], self.values[chosen], count)
+
     def squared(self) -> SparseRows:
         """Every entry squared."""
         return self._replace(values=self.values**2)
@@ -61,6 +69,7 @@ class Fitting(NamedTuple):
     rank: int = 8
     linear_steps: int = 600
     joint_steps: int = 300
+    batch_rows: int = 2_048
     rate: float = 0.3
     sparsity: float = 0.5
     shrinkage: float = 0.2
@@ -82,11 +91,13 @@ def fit_machine(features: SparseRows, labels: np.ndarray, width: int, fitting: F
 def _descend(
     machine: FactorizationMachine, features: SparseRows, labels: np.ndarray, steps: int, fitting: Fitting
 ) -> FactorizationMachine:
-    """Proximal AdaGrad (Duchi, Hazan and Singer, 2011) over all rows at once."""
+    """Proximal AdaGrad (Duchi, Hazan and Singer, 2011). Each step takes one batch, which stands for all rows."""
     squares = [np.ones_like(part) for part in machine]
-    importance = np.where(labels > 0, fitting.positive_weight, 1.0)
-    for _ in range(steps):
-        gradient = machine.gradient(features, importance * (machine.probabilities(features) - labels))
+    parts = max(math.ceil(features.count / fitting.batch_rows), 1)
+    batches = [(features.every(parts, first), labels[first::parts]) for first in range(parts)]
+    for rows, truth in islice(cycle(batches), steps):
+        importance = parts * np.where(truth > 0, fitting.positive_weight, 1.0)
+        gradient = machine.gradient(rows, importance * (machine.probabilities(rows) - truth))
         squares = [so_far + part**2 for so_far, part in zip(squares, gradient)]
         rates = FactorizationMachine(*(fitting.rate / np.sqrt(so_far) for so_far in squares))
         bias, weights, factors = (part - rate * slope for part, rate, slope in zip(machine, rates, gradient))

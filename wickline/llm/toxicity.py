@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows, fit_machine
+from wickline.llm.forest import shingle_sets
 from wickline.llm.rows import KEY, keyed, whole_text
 from wickline.llm.words import Words, as_bytes, chunks, hash_words, split_words
 from wickline.llm.workers import ship_library
 from wickline.operators.lookup import Lookup
-from wickline.session import checkpoint, shuffle_partitions
+from wickline.operators.ranking import keep_first
+from wickline.session import checkpoint
 
 THRESHOLD = 0.7
 
@@ -30,6 +32,7 @@ _TYPOGRAPHIC_MARKS = "«»‘’“”„…¡¿–—"
 # A word's beginnings are terms too, so that what is learnt about it carries over to its inflections and compounds.
 _STEM_LETTERS = (3, 5, 7)
 _SHORT_TEXT_WORDS = 100
+_SHINGLE_WORDS = 5
 
 
 class ToxicityModel(NamedTuple):
@@ -51,20 +54,19 @@ def fit_toxicity(
 
     The sample is at most ``max_examples`` different texts, drawn by hash from all labelled ones. Executors count its
     terms and keep the ``max_terms`` that say most about the label, so the fit itself sees a matrix of bounded size.
-    A null label or id teaches nothing. Copies of a text count once, as toxic if any label says so. Without examples
-    the model gives every text the same low score.
+    A null label or id teaches nothing. Copies of a text count once, as toxic if any label says so, and near copies
+    mostly do. Without examples the model gives every text the same low score.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
+    ship_library(docs.sparkSession)
     rows = keyed(docs)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labelled = rows.select(*KEY, "doc_id").distinct().join(verdicts, "doc_id")
     different = labelled.groupBy("_version").agg(F.min("_id").alias("_id"), F.max("toxic").alias("toxic"))
     drawn = checkpoint(different.orderBy(F.xxhash64(F.lit(fitting.seed), "_version")).limit(max_examples))
     texts = Lookup(drawn, KEY).join(rows).select("_version", "text", "toxic").distinct()
-    examples = checkpoint(texts.coalesce(shuffle_partitions(spark)))
+    examples = _without_near_copies(checkpoint(texts))
 
-    toxic, clean = drawn.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     partial_counts = examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
     counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = counts.where("toxic + clean > 1").orderBy(_association(toxic, clean).desc(), "term").limit(max_terms)
@@ -94,6 +96,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return with_toxicity(keyed(docs), model).where(F.col("score") < threshold).select("row.*")
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One example per label and least shingle, and of those one per greatest shingle.
+
+    Otherwise every word of a much copied text would look like strong evidence, and crowd out the terms that are.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def extremes(texts: pa.Array) -> pa.Array:
+        sets = (shingles.view(np.int64) for shingles in shingle_sets(texts, _SHINGLE_WORDS))
+        return pa.array([[*shingles[:1], *shingles[-1:]] for shingles in sets], pa.list_(pa.int64()))
+
+    chosen = examples.select("_version", "toxic", extremes("text").alias("extremes"))
+    for end in (0, 1):
+        chosen = keep_first(chosen.withColumn("shingle", F.get("extremes", end)), ["toxic", "shingle"], "_version")
+    return Lookup(checkpoint(chosen.select("_version")), ["_version"]).join(examples, how="left_semi")
+
+
 def _association(toxic: int, clean: int) -> Column:
     """The log likelihood of the labels once texts are split by a term, which ranks terms by information gain."""
 
@@ -160,12 +179,15 @@ def _gather(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndar
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 features = _features(batch["text"][chunk], terms)
-                entries = batch[chunk].select(["_version", "toxic"]).take(features.rows)
-                yield entries.append_column("column", features.columns).append_column("value", features.values)
-
-    entries = examples.mapInArrow(describe, "_version long, toxic boolean, column long, value double").toArrow()
-    versions, toxic, columns, values = (
-        part.to_numpy() for part in entries.sort_by([("_version", "ascending"), ("column", "ascending")])
-    )
-    _, firsts, rows = np.unique(versions, return_index=True, return_inverse=True)
-    return SparseRows(rows, columns, values, len(firsts)), toxic[firsts].astype(float)
+                order = np.argsort(features.rows, kind="stable")
+                offsets = np.searchsorted(features.rows[order], np.arange(features.count + 1))
+                columns = pa.ListArray.from_arrays(offsets, features.columns[order].astype(np.int32))
+                values = pa.ListArray.from_arrays(offsets, features.values[order].astype(np.float32))
+                labelled = batch[chunk].select(["_version", "toxic"])
+                yield labelled.append_column("columns", columns).append_column("values", values)
+
+    schema = "_version long, toxic boolean, columns array<int>, values array<float>"
+    sample = examples.mapInArrow(describe, schema).toArrow().sort_by("_version")
+    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+    return SparseRows(rows, columns.astype(np.intp), values, len(sample)), sample["toxic"].to_numpy().astype(float)
