@@ -75,19 +75,21 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     role = F.coalesce(F.col("role"), F.lit(""))
     count = estimated_tokens(whole_text()) if tokens is None else F.greatest(tokens, F.lit(0))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         role.alias("role"),
         whole_text().alias("text"),
         (count.cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    sizes = rows.groupBy("conversation").agg(F.sum("tokens").alias("tokens"))
-    long_ids = checkpoint(sizes.where(F.col("tokens") > budget.section_tokens).select("conversation"))
+    # Unlike the bare id, a struct of a null id equals itself in a join.
+    joinable = rows.withColumn("key", F.struct("conv_id"))
+    sizes = joinable.groupBy("key").agg(F.sum("tokens").alias("tokens"))
+    long_ids = checkpoint(sizes.where(F.col("tokens") > budget.section_tokens).select("key"))
     if long_ids.isEmpty():
         return _windows(_sections(_prefix_sums(rows), budget), budget)
-    long = Lookup(long_ids, ["conversation"])
-    whole = _sections(_prefix_sums(long.join(rows, "turn", "left_anti")), budget)
-    split = _sections(_sliced_prefix_sums(long.join(rows, "turn", "left_semi")), budget)
+    long = Lookup(long_ids, ["key"])
+    whole = _sections(_prefix_sums(long.join(joinable, "turn", "left_anti")), budget)
+    split = _sections(_sliced_prefix_sums(long.join(joinable, "turn", "left_semi").drop("key")), budget)
     return _windows(whole.unionByName(split), budget)
 
 
@@ -125,7 +127,7 @@ def _amounts() -> dict[str, Column]:
 
 def _prefix_sums(rows: DataFrame) -> DataFrame:
     """Add each turn's rank, the tokens and characters up to its end, and the first turn if that is the ``system``'s."""
-    so_far = Window.partitionBy("conversation").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(amount).over(so_far) for name, amount in _amounts().items()}
     return _written_out(rows).withColumns({**sums, "system": F.first("system").over(so_far)})
 
@@ -133,11 +135,11 @@ def _prefix_sums(rows: DataFrame) -> DataFrame:
 def _sliced_prefix_sums(rows: DataFrame) -> DataFrame:
     """:func:`_prefix_sums` for conversations that are too long for one task, even if all their turns are ties."""
     told_apart = issue_tickets(rows).rows.select("row.*", "ticket")
-    sliced = sorted_slices(told_apart, ["conversation", *_turn_order(), "ticket"]).drop("ticket")
+    sliced = sorted_slices(told_apart, ["conv_id", *_turn_order(), "ticket"]).drop("ticket")
     folds = {name: running(F.sum, amount.cast("long")) for name, amount in _amounts().items()}
     system_text = F.when(F.col("system").isNotNull(), F.col("text"))
     opening = overall(F.min, F.struct(F.isnull("turn"), "turn", "role", system_text, "system"))
-    scanned = scan(_written_out(sliced), ["conversation"], _turn_order(), "slice", opening=opening, **folds)
+    scanned = scan(_written_out(sliced), ["conv_id"], _turn_order(), "slice", opening=opening, **folds)
     return scanned.withColumn("system", F.col("opening.system"))
 
 
@@ -157,7 +159,7 @@ def _sections(placed: DataFrame, budget: Budget) -> DataFrame:
         (F.col("section") == own).alias("is_own"),
     )
     gathered = [F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system")]
-    return lent.groupBy("conversation", "section").agg(*gathered)
+    return lent.groupBy("conv_id", "section").agg(*gathered)
 
 
 def _cuts(turns: Column, reserved: Column, budget: Budget) -> Column:
@@ -192,7 +194,7 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
     laid_out = let(F.col("turns"), lambda turns: let(_cuts(turns, reserved, budget), lambda cuts: spans(turns, cuts)))
     shown, history = F.col("shown"), F.col("history")
     windows = compute_once(
-        sections.select("conversation.conv_id", "system", F.inline(laid_out)),
+        sections.select("conv_id", "system", F.inline(laid_out)),
         system=F.when(shown[0].rank > 0, F.col("system")),
     )
     windows = compute_once(windows, text=F.concat_ws("", F.col("system.written"), shown.written))
