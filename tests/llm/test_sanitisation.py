@@ -54,16 +54,16 @@ def test_long_runs_and_many_findings_take_no_time(spark):
 
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ordinary = [(n, f"please write to us at the quarry in hall {n}") for n in range(100, 160)]
-    telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, or Faraway"
+    telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, Far ZEBULON"
     cases = [(1, telling), (2, telling), (3, "to +1 555 0100 10.0.0.1 us"), (None, "us at zq@example.net")]
     rows = ordinary + cases + odd_rows()
     result = sanitise(documents(spark, rows), Policy(reach=25)).collect()
-    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, or Faraway"
+    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, Far [REMOVED]"
     changed = [(1, safe), (2, safe), (3, "to [PHONE] us"), (None, "us at [EMAIL]")]
     unchanged = [(doc_id, content or "") for doc_id, content in ordinary + odd_rows()]
     assert bag((row.doc_id, row.text) for row in result) == bag(changed + unchanged)
     spans = next(row.spans for row in result if row.doc_id == 1)
-    assert [telling[span.start : span.end] for span in spans] == ["zq@example.org", "Zebulon", "Quarrington"]
+    assert [telling[span.start : span.end] for span in spans] == ["zq@example.org", "Zebulon", "Quarrington", "ZEBULON"]
 
 
 def test_a_frequent_term_goes_only_where_it_is_tied_to_the_entity(spark):

@@ -24,6 +24,7 @@ from wickline.session import checkpoint
 TERM = "term"
 
 _WORD_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
+_WORD = f"[{_WORD_CHARACTERS}]+"
 
 
 def truncate(term: Column) -> Column:
@@ -49,9 +50,10 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every row's ``doc_id``, sanitised ``text`` and ``spans``: first the entities, then the revealing terms by start.
 
-    An entity becomes its kind in brackets. A revealing term becomes its broader term if that stays below the
-    threshold for every entity nearby, and is removed otherwise. A span's ``value`` is what replaced it. Texts without
-    entities are left alone. Frequencies are counted over all texts, with exact copies counting once.
+    An entity becomes its kind in brackets. A term that reveals an entity of a text goes wherever it stands in that
+    text: it becomes its broader term if that stays below the threshold, and is removed otherwise. A span's ``value`` is
+    what replaced it. Texts without entities are left alone. Frequencies are counted over all texts, with exact copies
+    counting once.
 
     A null text is empty. Every input row gets one row and is judged by its own text, also if its id is null or
     repeated. An entity that is in every text carries no information to reveal. Other columns are ignored, and no rows
@@ -59,26 +61,35 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = keyed(docs).drop("row")
     marked = compute_once(rows, entities=policy.entities(F.col("text"))).where(F.size("entities") > 0)
-    contexts = _contexts(F.col("text"), F.col("entities"), policy.reach)
-    labels = F.transform("entities", _labelled)
-    findings = checkpoint(marked.select(*KEY, labels.alias("labels"), contexts.alias("contexts")))
-
-    mentions = findings.select(*KEY, F.inline("contexts"))
-    words = mentions.select(*KEY, "entity", F.inline("words")).withColumn("broader", policy.generalise(F.col("value")))
-    forms = words.select("*", F.posexplode(F.array("value", "broader")).alias("level", "term"))
-    revealing = _disclosures(rows, mentions, forms, policy).where(F.col("disclosure") >= policy.threshold)
-    levels = forms.join(revealing, ["entity", "term"], "left_semi").groupBy(*KEY, "start", "end", "broader")
-    risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
-    replacement = F.when(F.col("highest") == 0, F.col("broader"))
-    term = span(F.col("start"), F.col("end"), TERM, F.coalesce(replacement, F.lit(policy.removed)))
+    blanked = compute_once(marked, rest=blank_out(F.col("text"), F.col("entities")))
+    labels, contexts = F.transform("entities", _labelled), _contexts(F.col("rest"), F.col("entities"), policy.reach)
+    findings = checkpoint(blanked.select(*KEY, "rest", labels.alias("labels"), contexts.alias("contexts")))
+
+    replacements = Lookup(checkpoint(_replacements(rows, findings, policy)), ["_version", "value"])
+    words = findings.select(*KEY, F.inline(find(F.col("rest"), TERM, _WORD))).withColumn("value", F.lower("value"))
+    term = span(F.col("start"), F.col("end"), TERM, F.col("replacement"))
+    terms = replacements.join(words, "_id").select(*KEY, term.alias("term"))
 
-    parts = risky.select(*KEY, term.alias("term")).unionByName(findings.drop("contexts"), allowMissingColumns=True)
-    spans = F.concat(F.first("labels", ignorenulls=True), F.sort_array(F.collect_list("term")))
+    parts = terms.unionByName(findings.select(*KEY, "labels"), allowMissingColumns=True)
+    spans = F.concat(F.first("labels", ignorenulls=True), F.sort_array(F.collect_set("term")))
     edits = Lookup(checkpoint(parts.groupBy(*KEY).agg(spans.alias("spans"))), KEY)
     edited = edits.join(rows, how="left").withColumn("spans", F.coalesce("spans", no_spans()))
     return edited.select("doc_id", rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
 
 
+def _replacements(rows: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, the ``replacement`` of every word ``value`` that reveals one of its entities."""
+    mentions = findings.select("_version", F.inline("contexts"))
+    words = mentions.select("_version", "entity", F.explode("words").alias("value"))
+    forms = words.withColumn("broader", policy.generalise(F.col("value")))
+    forms = forms.select("*", F.posexplode(F.array("value", "broader")).alias("level", "term"))
+    revealing = checkpoint(_disclosures(rows, mentions, forms, policy).where(F.col("disclosure") >= policy.threshold))
+    levels = forms.join(revealing, ["entity", "term"], "left_semi").groupBy("_version", "value", "broader")
+    risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
+    replacement = F.coalesce(F.when(F.col("highest") == 0, F.col("broader")), F.lit(policy.removed))
+    return risky.select("_version", "value", replacement.alias("replacement"))
+
+
 def _disclosures(rows: DataFrame, mentions: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
     """The ``disclosure`` of every ``entity`` by every ``term`` that occurs near it, from counts of different texts."""
     copies = checkpoint(rows.groupBy("_version").count())
@@ -107,17 +118,16 @@ def _labelled(found: Column) -> Column:
     return found.withField("value", F.format_string("[%s]", F.upper(found.kind)))
 
 
-def _contexts(text: Column, entities: Column, reach: int) -> Column:
-    """Per entity, a hash of its identity and the whole lower-case words within reach that are not part of an entity."""
+def _contexts(rest: Column, entities: Column, reach: int) -> Column:
+    """Per entity, a hash of its identity and the lower-case words that lie wholly within reach of it."""
 
     def context(wide: Column, found: Column) -> Column:
+        first, last = found.start - reach, found.end + reach
         # One more character on either side shows whether a word goes on beyond the reach.
-        origin = F.greatest(found.start - reach - 1, F.lit(0))
-        around = excerpt(wide, origin, found.end + reach + 1)
-        seen = let(around, lambda part: find(part, TERM, f"[{_WORD_CHARACTERS}]+"))
-        placed = F.transform(seen, lambda word: span(origin + word.start, origin + word.end, TERM, F.lower(word.value)))
-        near = F.filter(placed, lambda word: (word.start >= found.start - reach) & (word.end <= found.end + reach))
-        return F.struct(F.xxhash64(identity(found)).alias("entity"), near.alias("words"))
-
-    remainder = fixed_width(blank_out(text, entities))
-    return let(remainder, lambda wide: F.transform(entities, lambda found: context(wide, found)))
+        origin = F.greatest(first - 1, F.lit(0))
+        seen = let(excerpt(wide, origin, last + 1), lambda around: find(around, TERM, _WORD))
+        near = F.filter(seen, lambda word: (origin + word.start >= first) & (origin + word.end <= last))
+        words = F.array_distinct(F.transform(near, lambda word: F.lower(word.value)))
+        return F.struct(F.xxhash64(identity(found)).alias("entity"), words.alias("words"))
+
+    return let(fixed_width(rest), lambda wide: F.transform(entities, lambda found: context(wide, found)))
