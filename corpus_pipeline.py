@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages: ``python corpus_pipeline.py run <data_dir>``.
 
 Each stage takes the documents that the one before it kept, and its result is written out before the next begins. All
-but the last return their input's columns, whatever else these are. Rows with a null or empty text pass the filters,
-unless the labels teach that empty texts are toxic. Rows with null or repeated ids are judged by their own texts, and
-an empty table stays empty.
+but the last return their input's columns, extra ones of any name included. Every stage reads whole texts, judges rows
+with null or repeated ids by their own texts, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -19,27 +18,42 @@ from wickline.session import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects.
+
+    A null text is scored as an empty one, and repeated rows share their fate. Without labels, all rows stay.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of exact and near copies, and a repeated row once."""
+    """Keep the document with the smallest id of every group of exact and near copies.
+
+    A repeated row stays once. Null and blank texts are like no other, and all stay.
+    """
     return similarity.drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have at least a twentieth of their words from the benchmark."""
+    """Drop the documents that have at least a twentieth of their words from the benchmark.
+
+    A null or empty text stays, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets and the other parts of their credentials by a placeholder, and count changed texts anew."""
+    """Replace secrets and the other parts of their credentials by a placeholder, and count changed texts anew.
+
+    All rows stay. Those without findings are unchanged, and a null text stays null.
+    """
     return credentials.redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left, and give every piece its place in a sequence of 4,096 tokens."""
+    """Tokenize what is left, and give every piece its place in a sequence of 4,096 tokens.
+
+    A null or empty text is one end token, and every copy of a repeated row gets its own place.
+    """
     return queries.packing_layout(docs)
 
 
