@@ -4,7 +4,9 @@ import corpus_pipeline
 from tests.llm import test_credentials, test_decontamination, test_packing, test_similarity
 from tests.llm.corpus import bag, documents, odd_rows, read_table
 from wickline.cli import main
+from wickline.llm import queries
 from wickline.llm.__main__ import JOBS
+from wickline.llm.inputs import load
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium, out):
@@ -13,8 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium, out):
     assert all(list(rows[0].asDict()) == ["doc_id", "text", "lang", "source", "n_chars"] for rows in results)
     civil, distinct, unseen, redacted = ({row.doc_id: row.text for row in rows} for rows in results)
 
-    outcomes = bag((label["toxic"], label["doc_id"] in civil) for label in read_table(medium, "labels"))
-    assert outcomes[1, False] > 5 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+    assert set(civil) == {row.doc_id for row in queries.toxicity_scores(spark, medium).collect() if not row.predicted}
+    assert all(label["doc_id"] in civil for label in read_table(medium, "labels") if not label["toxic"])
     assert set(distinct) == {name for _, name, _ in test_similarity.brute_force(list(civil.items()))}
     items = [(item["item_id"], item["text"]) for item in read_table(medium, "benchmark")]
     assert set(unseen) == {row[0] for row in test_decontamination.brute_force(distinct.items(), items) if not row[-1]}
@@ -24,6 +26,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium, out):
     assert bag(row[:5] for row in packed) == bag(test_packing.plain_pieces(redacted.items(), 4_096))
 
 
+def test_with_some_thousand_labels_toxic_documents_go_and_clean_ones_stay(spark, samples):
+    folder = str(samples / "sf0.1")
+    kept = corpus_pipeline.remove_toxic(spark, load(spark, folder, "documents"), folder)
+    civil = {row.doc_id for row in kept.select("doc_id").collect()}
+    outcomes = bag((label["toxic"], label["doc_id"] in civil) for label in read_table(folder, "labels"))
+    assert outcomes[1, False] > 5 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_stages_pass_odd_rows_on_and_keep_extra_columns(spark, small, tmp_path, rows):
     docs = documents(spark, rows)
