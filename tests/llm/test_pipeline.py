@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium, out):
     civil, distinct, unseen, redacted = ({row.doc_id: row.text for row in rows} for rows in results)
 
     assert set(civil) == {row.doc_id for row in queries.toxicity_scores(spark, medium).collect() if not row.predicted}
-    assert all(label["doc_id"] in civil for label in read_table(medium, "labels") if not label["toxic"])
+    outcomes = bag((label["toxic"], label["doc_id"] in civil) for label in read_table(medium, "labels"))
+    assert outcomes[1, False] > 5 * outcomes[1, True] and not outcomes[0, False]
     assert set(distinct) == {name for _, name, _ in test_similarity.brute_force(list(civil.items()))}
     items = [(item["item_id"], item["text"]) for item in read_table(medium, "benchmark")]
     assert set(unseen) == {row[0] for row in test_decontamination.brute_force(distinct.items(), items) if not row[-1]}

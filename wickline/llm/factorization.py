@@ -74,7 +74,7 @@ class Fitting(NamedTuple):
     sparsity: float = 0.5
     shrinkage: float = 0.2
     pair_sparsity: float = 0.3
-    pair_shrinkage: float = 4.0
+    pair_shrinkage: float = 6.0
     positive_weight: float = 5.0
     seed: int = 0
 
@@ -88,11 +88,23 @@ def fit_machine(features: SparseRows, labels: np.ndarray, width: int, fitting: F
     return _descend(linear._replace(factors=factors), features, labels, fitting.joint_steps, fitting)
 
 
+def _trust(features: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
+    """How freely each weight may grow: more than usual if its feature is far likelier in one class (Zou, 2006).
+
+    With few rows, a plain penalty keeps one of several terms that tell the same, and the others then go unnoticed.
+    """
+    present, share = features._replace(values=np.ones(len(features.rows))), (labels.sum() + 1) / (len(labels) + 2)
+    positive = present.transposed_times(labels, width) / share + 1
+    negative = present.transposed_times(1 - labels, width) / (1 - share) + 1
+    return np.maximum(np.abs(np.log(positive / negative)) / 2, 1)
+
+
 def _descend(
     machine: FactorizationMachine, features: SparseRows, labels: np.ndarray, steps: int, fitting: Fitting
 ) -> FactorizationMachine:
     """Proximal AdaGrad (Duchi, Hazan and Singer, 2011). Each step takes one batch, which stands for all rows."""
     squares = [np.ones_like(part) for part in machine]
+    trust = _trust(features, labels, len(machine.weights))
     parts = max(math.ceil(features.count / fitting.batch_rows), 1)
     batches = [(features.every(parts, first), labels[first::parts]) for first in range(parts)]
     for rows, truth in islice(cycle(batches), steps):
@@ -100,11 +112,12 @@ def _descend(
         gradient = machine.gradient(rows, importance * (machine.probabilities(rows) - truth))
         squares = [so_far + part**2 for so_far, part in zip(squares, gradient)]
         rates = FactorizationMachine(*(fitting.rate / np.sqrt(so_far) for so_far in squares))
+        rates = rates._replace(weights=rates.weights * trust)
         bias, weights, factors = (part - rate * slope for part, rate, slope in zip(machine, rates, gradient))
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates.weights * fitting.sparsity, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates.weights * fitting.sparsity / trust, 0)
         lengths = np.maximum(np.linalg.norm(factors, axis=0), 1e-12)
         factors *= np.maximum(1 - rates.factors * fitting.pair_sparsity / lengths, 0)
-        weights /= 1 + rates.weights * fitting.shrinkage
+        weights /= 1 + rates.weights * fitting.shrinkage / trust**2
         factors /= 1 + rates.factors * fitting.pair_shrinkage
         machine = FactorizationMachine(bias, weights, factors)
     return machine
