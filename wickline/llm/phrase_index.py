@@ -90,7 +90,7 @@ class PositionalIndex:
         counts = self._postings_of(slots.select("term").distinct()).groupBy("term").count()
         slot = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
         by_count = F.sort_array(F.collect_list(slot)).alias("slots")
-        rated = slots.join(counts, "term", "left").groupBy("phrase").agg(by_count)
+        rated = Lookup(checkpoint(counts), ["term"]).join(slots, "phrase", "left").groupBy("phrase").agg(by_count)
         first, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
         gap = (second.offset - first.offset).alias("gap")
         lead = F.struct(first.term.alias("first"), second.term.alias("second"), gap)
