@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wickline.llm.rows import issue_tickets
 from wickline.llm.tokens import token_pieces
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 from wickline.session import checkpoint, shuffle_partitions
 
 POOL_PIECES = 1 << 16
@@ -74,7 +74,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECE
     A length that is null or not from 1 to ``capacity`` is an error. No rows give no rows.
     """
     spark = pieces.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ticketed = issue_tickets(checkpoint(pieces.drop("sequence_id", "offset")), length=F.col("length").cast("long"))
     count, fitting = ticketed.summaries.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wickline.functions.numbers import quotient
 from wickline.llm.rows import flat_values, issue_tickets
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 from wickline.operators.lookup import Lookup
 from wickline.operators.scans import preceding, scan
 from wickline.session import checkpoint
@@ -37,7 +37,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("The number of shards and the size of a bucket must be positive.")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.drop("shard", "slot")
     sizes = [F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long") for value in flat_values(rows)]
     ticketed = issue_tickets(rows, bytes=sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wickline.llm.components import component_roots
 from wickline.llm.forest import Forest, shingle_sets
 from wickline.llm.rows import KEY, keyed, with_group_values
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 
@@ -42,7 +42,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items:
     that share an id are told apart by their texts, and repeated rows are each other's copies. A null id ranks last.
     Other columns are ignored, and no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = keyed(docs).drop("row")
     signed = checkpoint(forest.sign(texts))
     rank = F.struct(F.isnull("doc_id").alias("unnumbered"), *KEY, "doc_id")

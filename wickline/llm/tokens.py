@@ -17,15 +17,14 @@ from tokenizers import Tokenizer
 
 from wickline.llm.rows import whole_text
 from wickline.llm.words import Words, as_bytes, chunks, split_words
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 
 # Ids travel as little-endian unsigned 32-bit integers in one binary value.
 ID = np.dtype("<u4")
 
-_CACHE_BYTES = 192 << 20
-_CACHE_ENTRY_BYTES = 130
-_CHUNK_BYTES = 8 << 20
+_CACHE_BYTES = 24 << 20
 _TEXTS_PER_CALL = 512
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # Latin letters with closing punctuation: the words whose case and punctuation can safely be taken off.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
@@ -45,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     format of ``tokenizers``, need only exist where the application starts.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     cut = partial(_cut, definition=definition, max_tokens=max_tokens, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -63,8 +62,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known: list[pa.RecordBatch] = []
         self.by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == self._encode_whole([_PROBE])
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
@@ -82,19 +80,20 @@ class Encoder:
         is_plain = pc.match_substring_regex(written, _PLAIN_WORD)
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(written, ".,;:!?")), written)
         marks = pc.if_else(is_plain, pc.replace_substring_regex(written, "^[^.,;:!?]+", ""), "")
-        return _concatenate(words, pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks), b""))
+        ids = self._look_up(pa.concat_arrays([stems, marks]))
+        return _concatenate(words, pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b""))
 
     def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Known words are kept in arrays, a fifth the size of a dict. The frequent ones come before these are full."""
         distinct = words.dictionary_encode()
-        spellings = as_bytes(distinct.dictionary)
-        found = list(map(self._known.get, spellings))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for place, ids in zip(missing, self._encode_whole([spellings[place].decode() for place in missing])):
-            found[place] = self._known[spellings[place]] = ids
-            self._known_bytes += len(spellings[place]) + len(ids) + _CACHE_ENTRY_BYTES
-        return pa.array(found, pa.binary()).take(distinct.indices)
+        remembered = pa.Table.from_batches(self._known, _KNOWN)
+        known = remembered.filter(pc.is_in(remembered["word"], distinct.dictionary))
+        missing = distinct.dictionary.filter(pc.invert(pc.is_in(distinct.dictionary, known["word"])))
+        learnt = pa.record_batch([missing, self._encode_whole(missing.to_pylist())], schema=_KNOWN)
+        if len(missing) and remembered.nbytes + learnt.nbytes <= _CACHE_BYTES:
+            self._known.append(learnt)
+        found = pa.concat_batches([*known.to_batches(), learnt])
+        return found["ids"].take(pc.index_in(distinct.dictionary, found["word"]).take(distinct.indices))
 
 
 def _concatenate(words: Words, ids: pa.BinaryArray) -> pa.BinaryArray:
@@ -112,7 +111,7 @@ def _cut(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, end, step = _worker_encoder(definition.value), np.array(end_id, ID).tobytes(), max_tokens * ID.itemsize
     for batch in batches:
-        for chunk in chunks(batch["text"], _CHUNK_BYTES):
+        for chunk in chunks(batch["text"]):
             documents = [ids + end for ids in encoder.encode(batch["text"][chunk])]
             cuts = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), step)]
             pieces = [documents[row][at : at + step] for row, at in cuts]

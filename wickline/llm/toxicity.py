@@ -20,7 +20,7 @@ from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows
 from wickline.llm.forest import shingle_sets
 from wickline.llm.rows import KEY, keyed, whole_text
 from wickline.llm.words import Words, as_bytes, chunks, hash_words, split_words
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import keep_first
 from wickline.session import checkpoint
@@ -57,7 +57,7 @@ def fit_toxicity(
     A null label or id teaches nothing. Copies of a text count once, as toxic if any label says so, and near copies
     mostly do. Without examples the model gives every text the same low score.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = keyed(docs)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labelled = rows.select(*KEY, "doc_id").distinct().join(verdicts, "doc_id")
@@ -82,7 +82,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of a text without known terms. Every row is scored, repeated ones alike, and
     an input column named ``score`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

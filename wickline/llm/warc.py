@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wickline.domain import DEFAULT_AS_OF
 from wickline.llm.rows import issue_tickets
 from wickline.llm.warc_records import decode_records, encode_record
-from wickline.llm.workers import ship_library
+from wickline.llm.workers import prepare_workers
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 from wickline.sources import files
@@ -57,7 +57,7 @@ def write_archives(
     columns are ignored, and no rows give no records.
     """
     spark = captures.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     ticketed = issue_tickets(
         captures.select("page_id", "url", payload.alias("payload")),
@@ -88,7 +88,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has a null ``payload`` and ``payload_bytes`` until it is resolved.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return lines.select(F.concat("value", F.lit("\n")).cast("binary")).mapInArrow(_parse, from_arrow_schema(_RECORDS))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -47,5 +47,7 @@ def hash_words(words: pa.StringArray) -> np.ndarray:
 def chunks(texts: pa.StringArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``chunk_bytes``, which bound the memory that their words take."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    bounds = [0, *(np.flatnonzero(np.diff(ends // chunk_bytes)) + 1).tolist(), len(texts)]
+    size = ends.max(initial=0)
+    cuts = np.linspace(0, size, max(round(size / chunk_bytes), 1), endpoint=False)[1:]
+    bounds = [0, *np.searchsorted(ends, cuts).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in zip(bounds, bounds[1:]) if start < stop)

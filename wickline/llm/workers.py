@@ -1,4 +1,4 @@
-"""Making this library importable in the executors' Python workers."""
+"""Readying the executors' Python workers for this library."""
 
 from __future__ import annotations
 
@@ -10,15 +10,27 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from wickline.llm.words import CHUNK_BYTES
 from wickline.session import output_folder
 from wickline.sources import files
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the library, and give them text in small batches unless the session names a size itself.
+
+    Both the JVM and Python hold several copies of a batch outside the heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's code, once and through shared storage, to all present and future executors."""
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
