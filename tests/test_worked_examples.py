@@ -88,6 +88,12 @@ def test_faults_are_counted_and_decide_readiness(spark, make_data):
     assert readiness == [("daily", False, False, "no_data"), ("hourly", False, True, "momentum")]
 
 
+def test_a_summary_needs_every_phrase_in_any_case(spark, make_data):
+    summaries = [{"kind": "summary", "subject": "AAA", "body": body} for body in ("ALPHA may Rise", "alpha falls")]
+    data = make_data(coins=[{"symbol": "AAA", "required_phrases": ["Alpha", "rise"]}], api_responses=summaries)
+    assert values(JOBS["summary_checks"](spark, data), "response_id", "passed") == [(1, True), (2, False)]
+
+
 def test_a_huge_reading_does_not_wipe_out_later_rates(spark, make_data):
     readings = {0: 0, 5: 1e19, 10: 0, 400: 30, 405: 60}
     scrapes = [{"scraped_at": moment, "body": f"http_requests_total {value}"} for moment, value in readings.items()]
