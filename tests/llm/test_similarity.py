@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, read_table, text
-from wickline.llm import queries
+from wickline.llm import queries, similarity
 from wickline.llm.components import component_roots
+from wickline.llm.cores import centre_of, is_central
 from wickline.llm.forest import Forest
 from wickline.llm.similarity import drop_near_duplicates, similarity_classes
 
@@ -53,6 +55,35 @@ def test_classes_and_link_counts_equal_brute_force(spark, corpus, block_items):
     assert (best[701], best[703], best[900]) == (0.8, None, 1.0)
 
 
+def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    paired, pair_blocks = [], similarity._block_pairs
+
+    def recording(members):
+        paired.extend(pair_blocks(members).collect())
+        return pair_blocks(members)
+
+    monkeypatch.setattr(similarity, "_block_pairs", recording)
+    crowd = [(n, edited(prose(1, 150), n, 1)) for n in range(600)]
+    found = similarity_classes(documents(spark, crowd + crowd[:5]), block_items=16)
+    assert bag(found.select("class_id", "n_links")) == {(0, 604): 605}
+    assert len(paired) > 30 and all(pair.block == pair.partner for pair in paired)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_central_sets_are_similar(threshold):
+    draw = random.Random(0)
+    sets = [
+        {*draw.sample(range(100), draw.randint(70, 100)), *draw.sample(range(100, 9_000), draw.randint(0, 15))}
+        for _ in range(400)
+    ]
+    arrays = [np.array(sorted(each), np.uint64) for each in sets]
+    centre = centre_of(arrays)
+    core = [each for each, array in zip(sets, arrays) if is_central(array, centre, threshold)]
+    assert centre.tolist() == list(range(100)) and 10 < len(core) < len(sets)
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
+    assert not is_central(arrays[0], centre[:0], threshold)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(2, text(1, 80)), (1, text(1, 78)), (3, text(1, 80)), (None, text(1, 80)), *odd_rows()]
     kept = drop_near_duplicates(documents(spark, rows))

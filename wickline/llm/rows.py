@@ -41,6 +41,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keys.join(keyed(docs), how="left_anti").select("row.*")
 
 
+def fetch_texts(wanted: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns of each wanted ``KEY`` with its ``text``, once however often that row is repeated."""
+    return Lookup(wanted.select(*KEY, *carried), KEY).join(texts).select(*carried, "text").distinct()
+
+
 def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, which unlike a window never has a whole group in one task.
 

@@ -3,11 +3,13 @@
 1. Texts with equal shingle sets are one weighted item from the start.
 2. The forest finds the items that share a node, at the depth that reaches the target recall.
 3. Items that lie close in the forest are put into blocks of bounded size, and blocks that share a node are paired.
-4. One task compares the shingles of one pair of blocks exactly. It returns each item's number of links and a spanning
+4. A crowd that fills several blocks is measured against its centre. Those near enough are its core: they are proven to
+   be linked to each other, so their links are counted and their blocks not paired.
+5. One task compares the shingles of one pair of blocks exactly. It returns each item's number of links and a spanning
    forest of them, so a large group of near copies never becomes a row per pair.
 
-Exact copies cost nothing extra, however many there are. Counting the links among ``n`` different texts below one node
-does take work in proportion to ``n ** 2``, in tasks of bounded size.
+Exact copies cost nothing extra, and a core costs work in proportion to its size. Only the texts on a crowd's fringe,
+whose links are in doubt, are compared with the whole crowd, in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import component_roots
+from wickline.llm.cores import find_cores, links_across_blocks
 from wickline.llm.forest import Forest, shingle_sets
-from wickline.llm.rows import KEY, keyed, with_group_values
+from wickline.llm.rows import KEY, fetch_texts, keyed, with_group_values
 from wickline.llm.workers import prepare_workers
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
@@ -37,6 +40,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items:
     Two rows are linked if the Jaccard similarity of their shingle sets reaches the forest's threshold. A class is a
     connected group of links, named by its smallest ``doc_id``. ``n_links`` counts the other rows that a row is linked
     to, exact copies included. No link is false; one at the very threshold is found with the forest's ``recall``.
+    ``best_similarity`` is that of the row's best measured link. Links that needed no measuring may be better still.
 
     A null or blank text has no shingles and no links, and a text shorter than a shingle matches only its equals. Rows
     that share an id are told apart by their texts, and repeated rows are each other's copies. A null id ranks last.
@@ -53,8 +57,10 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items:
     # A set so small that one more shingle makes it dissimilar has no partners but its copies.
     searched = items.where(F.col("size") / (F.col("size") + 1) >= forest.threshold)
     depth = forest.search_depth(dict(searched.groupBy("probe_depth").count().collect()))
-    members = checkpoint(_blocks(checkpoint(forest.nodes(searched, depth)), searched, block_items))
-    compared = checkpoint(_compare(members, texts, forest))
+    members = _in_blocks(_homes(checkpoint(forest.nodes(searched, depth)), searched), block_items)
+    members = _with_cores(members, texts, forest, block_items)
+    measured, proven = _compare(members, texts, forest), links_across_blocks(members)
+    compared = checkpoint(measured.unionByName(proven, allowMissingColumns=True))
 
     links = compared.groupBy("content").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
     roots = component_roots(compared.select("content", "root")).withColumnRenamed("node", "content")
@@ -90,22 +96,48 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return kept.select("row.*")
 
 
-def _blocks(nodes: DataFrame, items: DataFrame, block_items: int) -> DataFrame:
-    """The items that share a node, each with its ``nodes`` and its one ``block``.
+def _homes(nodes: DataFrame, items: DataFrame) -> DataFrame:
+    """The items that share a node, each with its ``nodes`` and its one ``home``.
 
     An item's home is the least item within two steps through shared nodes, which a tight group of near copies has in
-    common. A home with too many items is split by hash.
+    common.
     """
     shared = with_group_values(nodes, "node", F.min("item").alias("home"), F.count("*").alias("items"))
     gathered = [F.min("home").alias("home"), F.collect_set("node").alias("nodes")]
     near = shared.where("items > 1").groupBy("item").agg(*gathered)
     visits = checkpoint(near).select("item", F.explode("nodes").alias("node"), F.col("home").alias("near"))
     homes = with_group_values(visits, "node", F.min("near").alias("home")).groupBy("item").agg(*gathered)
+    return items.select("item", "content", "size", "copies", *[f"first.{name}" for name in KEY]).join(homes, "item")
 
-    housed = checkpoint(items.select("item", "content", "size", "copies", "first.*").join(homes, "item"))
+
+def _in_blocks(housed: DataFrame, block_items: int) -> DataFrame:
+    """Give every item its ``block``. A home with too many items is split by hash into several ``parts``."""
     parts = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)) / block_items).alias("parts")
-    block = F.xxhash64("home", F.pmod("item", "parts")).alias("block")
-    return with_group_values(housed, "home", parts).select(*KEY, "content", "copies", "nodes", block)
+    block = F.xxhash64("home", F.pmod("item", "parts"))
+    return checkpoint(with_group_values(checkpoint(housed), "home", parts).withColumn("block", block))
+
+
+def _with_cores(members: DataFrame, texts: DataFrame, forest: Forest, block_items: int) -> DataFrame:
+    """Add each item's ``core``, if it is in one. A core gets blocks of its own, so that the fringe fills only few."""
+    crowded, others = members.where("parts > 1"), members.where("parts = 1")
+    others = others.withColumn("core", F.lit(None).cast("long"))
+    if crowded.isEmpty():
+        return others
+    sorted_out = crowded.drop("parts", "block").join(find_cores(crowded, texts, forest), "content", "left")
+    return others.unionByName(_in_blocks(sorted_out.withColumn("home", F.coalesce("core", "home")), block_items))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Every ``block`` with each ``partner``: itself, and the blocks that share a node but not a core with it.
+
+    A core stands at a node as one party, so the pairs of its own blocks never arise.
+    """
+    party = F.coalesce("core", "block").alias("party")
+    visits = members.select("block", party, F.explode("nodes").alias("node")).distinct()
+    partners = visits.toDF("partner", "other", "node")
+    meetings = visits.join(partners.drop("partner").distinct(), "node").where("party <> other")
+    across = meetings.join(partners, ["node", "other"]).select("block", "partner")
+    return across.union(members.select("block", "block")).distinct()
 
 
 def _compare(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -113,10 +145,8 @@ def _compare(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 
     Any two items meet in at most one pair of blocks, so the counts can be added up.
     """
-    visits = members.select("block", F.explode("nodes").alias("node")).distinct()
-    pairs = visits.join(visits.withColumnRenamed("block", "partner"), "node").select("block", "partner").distinct()
-    fetched = Lookup(members.drop("nodes"), KEY).join(texts).select("block", "content", "copies", "text").distinct()
-    tiles = fetched.join(pairs, "block").withColumns(
+    fetched = fetch_texts(members, texts, "block", "content", "copies")
+    tiles = fetched.join(_block_pairs(members), "block").withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
 
