@@ -8,6 +8,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOW, assert_same_rows, at, by_key, csv_rows, priced, rows_of, stated
 from wickline.domain import DAY
@@ -41,6 +42,15 @@ class TestSketches:
         assert folders["raw"]["distinct_estimate"] == pytest.approx(39_999, rel=0.05)
         assert (folders["raw"]["keyed_rows"], *list(folders[""].values())[1:]) == (100_000, 1, 0, 0)
 
+    def test_a_pegged_coin_is_spread_over_slices_and_tested_exactly(self, spark, make_data):
+        rng = random.Random(5)
+        pegs = {"archive": 83.0, "live": 83.001}
+        rows = [priced(rng.gauss(peg, 0.01), layer=layer) for layer, peg in pegs.items() for _ in range(2_000)]
+        data = make_data(stored_candles=rows)
+        slices = load(spark, data, "stored_candles").groupBy(drift._value_slice(F.col("close"))).count()
+        assert slices.agg(F.max("count")).first()[0] < len(rows) / 100
+        assert_same_rows(drift.drift_report(spark, data), stated(data, "drift_report"))
+
     def test_estimated_drift_is_close_to_the_exact_drift(self, spark, make_data):
         rng = random.Random(4)
         samples = {

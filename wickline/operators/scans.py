@@ -44,30 +44,43 @@ def overall(aggregate: Aggregate, value: ColumnOrName) -> Fold:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_by: ColumnOrName, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_by: ColumnOrName,
+    slices_per_group: int | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, computed along ``order`` within each key.
 
     ``slice_by`` cuts a key into slices and must never decrease along ``order``. Each slice is first reduced to one
     row. A window over those few rows gives every slice a seed that sums up what lies outside it, and the seed then
     leads the slice through an ordinary window. No task sees more than one slice of a key, or one row per slice.
+
+    Where numbered slices must be so fine that even their rows are too many, these are scanned in the same way, in
+    groups of ``slices_per_group``.
     """
     sliced = rows.withColumns({"_slice": column(slice_by), **{name: column(f.value) for name, f in folds.items()}})
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_seed"), *order)
 
-    seed_values, row_values = {}, {}
+    seed_folds, row_values = {}, {}
     for name, (aggregate, _, end) in folds.items():
         if end == Window.unboundedFollowing:
-            seed_values[name] = aggregate(name).over(_up_to(across, end))
+            seed_folds[name] = overall(aggregate, name)
             row_values[name] = F.first(name).over(_up_to(within, Window.currentRow))
         else:
-            seed_values[name] = aggregate(name).over(_up_to(across, -1))
+            seed_folds[name] = preceding(aggregate, name)
             row_values[name] = aggregate(name).over(_up_to(within, end))
 
     totals = sliced.groupBy(*keys, "_slice").agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
-    seeds = totals.withColumns({**seed_values, "_seed": F.lit(True)})
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    if slices_per_group:
+        numbered, group = totals.withColumnRenamed("_slice", "_number"), quotient("_number", slices_per_group)
+        seeds = scan(numbered, keys, ["_number"], group, **seed_folds).withColumnRenamed("_number", "_slice")
+    else:
+        framed = {name: fold.aggregate(name).over(_up_to(across, fold.end)) for name, fold in seed_folds.items()}
+        seeds = totals.withColumns(framed)
+    seeded = sliced.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
     return seeded.withColumns(row_values).where(F.col("_seed").isNull()).drop("_slice", "_seed")
 
 

@@ -20,7 +20,9 @@ RETRAIN_SHARE = 0.5
 
 _TEST = [*SERIES, "column_name"]
 
-_SLICES_PER_DOUBLING = 256
+# Slices are fine enough to split the prices of a pegged coin. A group of them spans about a quarter percent.
+_SLICES_PER_DOUBLING = 1 << 20
+_SLICES_PER_GROUP = 1 << 12
 _SMALLEST_EXPONENT = -1075
 
 # A grid of 100 quantiles, each within 1/2000 of its rank, keeps an estimate within 0.011 of the true distance.
@@ -41,7 +43,7 @@ def _per_price_column(rows: DataFrame) -> DataFrame:
 
 
 def _value_slice(value: Column) -> Column:
-    """A number that never falls as the value rises, and that changes about every quarter percent."""
+    """A number that never falls as the value rises, and that changes about every millionth of it."""
     magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _SLICES_PER_DOUBLING)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
@@ -65,6 +67,7 @@ def exact_drift(reference: DataFrame, current: DataFrame, min_distance: float =
         _TEST,
         ["value"],
         _value_slice(F.col("value")),
+        _SLICES_PER_GROUP,
         reference_below=running(F.sum, "in_reference"),
         current_below=running(F.sum, "in_current"),
         n_reference=overall(F.sum, "in_reference"),
