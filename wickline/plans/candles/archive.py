@@ -10,7 +10,7 @@ from wickline.functions.numbers import at_least
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, output_folder
 from wickline.sources import maintained
-from wickline.sources.csv_files import read_series, write_report, write_series
+from wickline.sources.csv_files import read_series, with_whole_key, write_report, write_series
 from wickline.sources.inputs import load, load_layer
 from wickline.sources.tables import Table
 
@@ -108,6 +108,8 @@ def load_series(spark: SparkSession, folder: str) -> DataFrame:
 def csv_series_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the archive as CSV by series, then replace the series that have a live copy by that copy."""
     folder = f"{output_folder(spark, out_dir)}/series"
-    for layer in ("archive", "live"):
-        save_series(load_layer(spark, data_dir, layer), folder)
-    return load_series(spark, folder)
+    archived, live = (load_layer(spark, data_dir, layer) for layer in ("archive", "live"))
+    for layer in (archived, live):
+        save_series(layer, folder)
+    symbols = archived.select("symbol").union(live.select("symbol"))
+    return with_whole_key(load_series(spark, folder), "symbol", symbols, "seq")

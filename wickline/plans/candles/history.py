@@ -13,7 +13,7 @@ from wickline.operators.ranking import keep_first
 from wickline.plans.registry import parse_selection
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import layouts
-from wickline.sources.csv_files import folder_names, read_series, write_filtered_series, write_series
+from wickline.sources.csv_files import read_series, with_whole_key, write_filtered_series, write_series
 from wickline.sources.inputs import load_responses
 from wickline.sources.payloads import candle_records, valid_candles
 from wickline.sources.tables import commits, committing
@@ -62,7 +62,7 @@ def rebuild_hourly_history(
             "date_text": layouts.raw_date(),
             **layouts.clean_dates(),
         }
-    ).withColumns(folder_names("symbol"))
+    )
     is_clean, layout = F.col("close") >= PRICE_FLOOR, layouts.headed(layouts.CLEAN["hourly"])
     by = ["timeframe", "symbol"]
     together(
@@ -98,5 +98,6 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
 def append_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly fetched daily pages to each coin's raw data, and return all that it then holds."""
     root = f"{output_folder(spark, out_dir)}/raw_daily"
-    append_pages(rupee_pages(load_responses(spark, data_dir, "history"), "daily"), root)
-    return read_appended(spark, root)
+    pages = rupee_pages(load_responses(spark, data_dir, "history"), "daily")
+    append_pages(pages, root)
+    return with_whole_key(read_appended(spark, root), "subject", pages, "ts")

@@ -42,6 +42,13 @@ def folder_names(*keys: str) -> dict[str, Column]:
     return {key: bounded(key) for key in keys}
 
 
+def with_whole_key(rows: DataFrame, key: str, written: DataFrame, spread_by: str) -> DataFrame:
+    """Undo :func:`folder_names` in rows that were read back, given a table with the keys that were ``written``."""
+    names = written.select(F.col(key).alias("_whole"), folder_names(key)[key].alias(key))
+    shortened = Lookup(checkpoint(names.where(F.col(key) != F.col("_whole")).distinct()), [key])
+    return shortened.join(rows, spread_by, "left").withColumn(key, F.coalesce("_whole", key)).select(*rows.columns)
+
+
 def write_report(rows: DataFrame, folder: str) -> None:
     """Write rows as a headed CSV data set, in place of the previous run's."""
     rows.write.options(**_FORMAT).csv(folder, mode="overwrite")
@@ -63,12 +70,13 @@ def write_series(
     keep_others: bool = True,
     presorted: bool = False,
 ) -> None:
-    """Write ``columns`` as headed CSV, with a subfolder for each value of ``by``.
+    """Write ``columns`` as headed CSV, with a subfolder for each value of ``by``, named by :func:`folder_names`.
 
     The subfolders that get rows are replaced; the others stay if ``keep_others``. Rows are spread over tasks by
     range, so a long series becomes several part files that follow ``order`` when read by name. Say ``presorted``
     if the partitions are such ranges already.
     """
+    rows = rows.withColumns(folder_names(*by))
     if not presorted:
         # The count is fixed because Spark would size tasks by bytes, while opening many files takes time as well.
         rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
@@ -90,7 +98,7 @@ def write_filtered_series(
     """
     if any(names_in(rows.sparkSession, folder)):
         emptied = rows.groupBy(*by).agg(F.count_if(keep).alias("kept")).where("kept = 0")
-        headers = emptied.select(*by, F.lit(",".join(rows.select(*columns).columns)))
+        headers = emptied.withColumns(folder_names(*by)).select(*by, F.lit(",".join(rows.select(*columns).columns)))
         headers.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by).mode("overwrite").text(folder)
     write_series(rows.where(keep), folder, by, order, columns)
 
