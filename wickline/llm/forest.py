@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.llm.words import as_bytes, chunks, hash_words, split_words
+from wickline.llm.workers import release_memory
 
 _LABEL = np.dtype(">u2")
 _SHINGLES_PER_STEP = 512
@@ -139,3 +140,4 @@ class Forest:
                 "probe_depth": np.logical_and.accumulate(probe == whole, axis=2).sum(axis=2).max(axis=1),
             }
             yield pa.record_batch({name: batch[name] for name in batch.schema.names if name != "text"} | added)
+        release_memory()

@@ -23,7 +23,7 @@ from wickline.llm.components import component_roots
 from wickline.llm.cores import find_cores, links_across_blocks
 from wickline.llm.forest import Forest, shingle_sets
 from wickline.llm.rows import KEY, fetch_texts, keyed, with_group_values
-from wickline.llm.workers import prepare_workers
+from wickline.llm.workers import prepare_workers, release_memory
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 
@@ -32,6 +32,7 @@ BLOCK_ITEMS = 512
 # A long text takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 512
 _CELLS_PER_PRODUCT = 1 << 22
+_LARGE_TILE_BYTES = 64 << 10
 
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -151,21 +152,28 @@ def _compare(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("content").combine_chunks()
-        similarity = _jaccard(list(shingle_sets(tile["text"].chunk(0), forest.shingle_words)))
-        linked = (similarity >= forest.threshold) & (tile["partner"].to_numpy()[:, None] == tile["block"].to_numpy())
-        np.fill_diagonal(linked, False)
-        found = {
-            "content": tile["content"],
-            "root": tile["content"].take(_first_connected(linked)),
-            "links": linked @ tile["copies"].to_numpy(),
-            "best": similarity.max(axis=1, where=linked, initial=0),
-        }
-        return pa.table(found).filter(linked.any(axis=1))
+        links = _tile_links(tile, forest)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return links
 
     return tiles.groupBy("low", "high").applyInArrow(compare, "content binary, root binary, links long, best double")
 
 
+def _tile_links(tile: pa.Table, forest: Forest) -> pa.Table:
+    tile = tile.sort_by("content").combine_chunks()
+    similarity = _jaccard(list(shingle_sets(tile["text"].chunk(0), forest.shingle_words)))
+    linked = (similarity >= forest.threshold) & (tile["partner"].to_numpy()[:, None] == tile["block"].to_numpy())
+    np.fill_diagonal(linked, False)
+    found = {
+        "content": tile["content"],
+        "root": tile["content"].take(_first_connected(linked)),
+        "links": linked @ tile["copies"].to_numpy(),
+        "best": similarity.max(axis=1, where=linked, initial=0),
+    }
+    return pa.table(found).filter(linked.any(axis=1))
+
+
 def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
     """The similarity of every two different sets, from products of their incidence matrix."""
     sizes = np.array([len(shingles) for shingles in sets])

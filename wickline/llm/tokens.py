@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from wickline.llm.rows import whole_text
 from wickline.llm.words import Words, as_bytes, chunks, split_words
-from wickline.llm.workers import prepare_workers
+from wickline.llm.workers import prepare_workers, release_memory
 
 # Ids travel as little-endian unsigned 32-bit integers in one binary value.
 ID = np.dtype("<u4")
@@ -125,3 +125,4 @@ def _cut(
                     "ids": pieces,
                 }
             )
+        release_memory()

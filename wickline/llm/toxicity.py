@@ -20,7 +20,7 @@ from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows
 from wickline.llm.forest import shingle_sets
 from wickline.llm.rows import KEY, keyed, whole_text
 from wickline.llm.words import Words, as_bytes, chunks, hash_words, split_words
-from wickline.llm.workers import prepare_workers
+from wickline.llm.workers import prepare_workers, release_memory
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import keep_first
 from wickline.session import checkpoint
@@ -85,8 +85,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score_texts(texts))
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(model.score_texts(texts))
+        release_memory()
 
     return docs.withColumn("score", toxicity(whole_text()))
 

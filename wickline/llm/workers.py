@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -30,6 +34,16 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+def release_memory() -> None:
+    """Hand the memory that a worker's step has freed back to the system.
+
+    Allocators keep it for later use, and Spark keeps the worker, so it would be missed by the executor's next stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's code, once and through shared storage, to all present and future executors."""
     context = spark.sparkContext
