@@ -46,18 +46,28 @@ def test_pairs_are_learnt_that_linear_weights_miss(spark, model):
     assert accuracy(model) > 0.98 and accuracy(fit(spark, fitting=Fitting(rank=0))) < 0.7
 
 
+def test_pairs_are_learnt_among_the_many_terms_of_whole_documents(spark, samples):
+    draw, texts = random.Random(0), [doc["text"] for doc in read_table(str(samples / "sf0.1"), "documents")]
+    phrases = [list(MEANINGS)[n % 4] for n in range(3_000)]
+    docs = [(n, f"{content} {phrases[n]}") for n, content in enumerate(draw.sample(sorted(set(texts)), 3_000))]
+    marks = [(n, MEANINGS[phrase]) for n, phrase in enumerate(phrases)]
+    model = fit_toxicity(documents(spark, docs), labels(spark, marks[:2_400]))
+    scores = model.score_texts(pa.array([content for _, content in docs[2_400:]]))
+    assert np.mean((scores >= 0.7) == [mark for _, mark in marks[2_400:]]) > 0.98
+
+
 def test_a_bounded_sample_suffices_and_is_reproducible(spark, setting):
-    first = fit(spark, max_examples=300, max_terms=500)
+    first = fit(spark, max_examples=300)
     setting("spark.sql.shuffle.partitions", "3")
     assert accuracy(first) > 0.95
-    assert np.array_equal(first.machine.factors, fit(spark, max_examples=300, max_terms=500).machine.factors)
+    assert np.array_equal(first.machine.factors, fit(spark, max_examples=300).machine.factors)
 
 
 def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_evidence(spark):
     docs = [(n, f"{text(n, 20)} {'' if n % 5 else 'grokk'}") for n in range(200)]
     copies = [(1_000 + n, f"{text(1_000, 200)} snarf {n}") for n in range(200)]
     marks = [(n, int(n % 5 == 0 or n >= 1_000)) for n, _ in docs + copies]
-    model = fit_toxicity(documents(spark, docs + copies), labels(spark, marks), max_terms=100)
+    model = fit_toxicity(documents(spark, docs + copies), labels(spark, marks))
     rude, harmless = model.score_texts(pa.array(["you grokk", text(1_000, 20)]))
     assert rude >= 0.7 > harmless
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
 
+_BLOCK_ENTRIES = 1 << 14
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``count`` rows, as the row, column and value of every entry. No place occurs twice."""
@@ -17,23 +19,45 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     count: int
 
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        """The matrix times a vector."""
-        return np.bincount(self.rows, self.values * vector[self.columns], self.count)
+    def times(self, vectors: np.ndarray, power: int = 1) -> np.ndarray:
+        """The matrix, with its entries raised to ``power``, times a vector or each of a stack of vectors."""
+        return _sums(self.rows, self.columns, self.values**power, vectors, self.count)
+
+    def transposed_times(self, vectors: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        """The same for the transposed matrix."""
+        return _sums(self.columns, self.rows, self.values**power, vectors, width)
+
+
+class PackedRows:
+    """Sparse rows in single precision, laid out by row and by column for being multiplied many times."""
+
+    def __init__(self, matrix: SparseRows) -> None:
+        self.count = matrix.count
+        self._by_row = _blocks(matrix.rows, matrix.columns, matrix.values)
+        self._by_column = _blocks(matrix.columns, matrix.rows, matrix.values)
+
+    def times(self, vectors: np.ndarray, power: int = 1) -> np.ndarray:
+        """As :meth:`SparseRows.times`."""
+        return _block_sums(self._by_row, vectors, self.count, power)
 
-    def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
-        """The transposed matrix times a vector."""
-        return np.bincount(self.columns, self.values * vector[self.rows], width)
+    def transposed_times(self, vectors: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        """As :meth:`SparseRows.transposed_times`. The power 0 marks the entries that are not zero."""
+        return _block_sums(self._by_column, vectors, width, power)
 
-    def every(self, step: int, first: int) -> SparseRows:
-        """The rows ``first``, ``first + step``, and so on."""
-        chosen = self.rows % step == first
-        count = len(range(first, self.count, step))
-        return SparseRows(self.rows[chosen] // step, self.columns[chosen], self.values[chosen], count)
+    def within(self, wanted: np.ndarray) -> PackedRows:
+        """The columns for which ``wanted`` is true, numbered anew from 0."""
+        numbers, entries = np.cumsum(wanted) - 1, [np.zeros((3, 0), np.intp)]
+        for columns, rows, values in self._by_column:
+            at, slot = np.nonzero(wanted[columns, None] & (values != 0))
+            entries.append((rows[at, slot], numbers[columns[at]], values[at, slot]))
+        return PackedRows(SparseRows(*map(np.concatenate, zip(*entries)), self.count))
 
-    def squared(self) -> SparseRows:
-        """Every entry squared."""
-        return self._replace(values=self.values**2)
+
+class Batch(NamedTuple):
+    """The rows that one step of the fit sees, and their classes."""
+
+    features: PackedRows
+    labels: np.ndarray
 
 
 class FactorizationMachine(NamedTuple):
@@ -43,19 +67,25 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: SparseRows) -> np.ndarray:
-        """The probability of class 1 for each row. All pairs are summed in linear time, by completing the square."""
-        squares = sum(features.times(factor) ** 2 for factor in self.factors)
-        pairs = (squares - features.squared().times((self.factors**2).sum(axis=0))) / 2
-        return (1 + np.tanh((self.bias + features.times(self.weights) + pairs) / 2)) / 2
+    def probabilities(self, features: SparseRows | PackedRows, paired: PackedRows | None = None) -> np.ndarray:
+        """The probability of class 1 for each row. All pairs are summed in linear time, by completing the square.
+
+        If the machine holds factors for only some of the features, ``paired`` has their columns.
+        """
+        odds, paired = self.bias + features.times(self.weights), paired or features
+        if self.factors.size:
+            with_itself = paired.times(_squared_lengths(self.factors), power=2)
+            odds += (_squared_lengths(paired.times(self.factors)) - with_itself) / 2
+        return (1 + np.tanh(odds / 2)) / 2
 
-    def gradient(self, features: SparseRows, errors: np.ndarray) -> FactorizationMachine:
+    def gradient(
+        self, features: SparseRows | PackedRows, errors: np.ndarray, paired: PackedRows | None = None
+    ) -> FactorizationMachine:
         """The loss's derivative by every parameter, given its derivative by each row's log odds."""
-        width = len(self.weights)
-        with_itself = features.squared().transposed_times(errors, width)
-        by_factor = [features.transposed_times(errors * features.times(factor), width) for factor in self.factors]
-        factors = np.reshape(by_factor, self.factors.shape) - self.factors * with_itself
-        return FactorizationMachine(errors.sum(), features.transposed_times(errors, width), factors)
+        factors, paired = self.factors, paired or features
+        if factors.size:
+            factors = _factor_slopes(paired, factors, paired.times(factors), errors)
+        return FactorizationMachine(errors.sum(), features.transposed_times(errors, len(self.weights)), factors)
 
 
 class Fitting(NamedTuple):
@@ -63,7 +93,8 @@ class Fitting(NamedTuple):
 
     The sparsities are L1 penalties on a feature's weight and on the length of its factors. They leave parameters only
     to what several rows speak for. The shrinkages are L2 penalties. A row of the rare class 1 counts
-    ``positive_weight`` times.
+    ``positive_weight`` times. A feature's factors leave 0 once their gradient is ``pair_evidence`` times what chance
+    would give. All features are searched for that until no new one turns up, at most ``searches`` times.
     """
 
     rank: int = 8
@@ -77,47 +108,145 @@ class Fitting(NamedTuple):
     pair_shrinkage: float = 6.0
     positive_weight: float = 5.0
     seed: int = 0
+    searches: int = 6
+    search_steps: int = 12
+    pair_evidence: float = 3.0
 
 
-def fit_machine(features: SparseRows, labels: np.ndarray, width: int, fitting: Fitting) -> FactorizationMachine:
-    """Fit the weights alone and then everything together, so that pairs explain only what single features cannot."""
+def fit_machine(batches: Sequence[Batch], width: int, fitting: Fitting) -> FactorizationMachine:
+    """Fit the weights alone and then everything together, so that pairs explain only what single features cannot.
+
+    Wide rows have so many pairs that random factors for all features would learn the rows by heart. So a feature's
+    factors stay 0 until the errors speak for one of its pairs.
+    """
+    labels = np.concatenate([batch.labels for batch in batches])
     prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-    blank = FactorizationMachine(prior, np.zeros(width), np.zeros((0, width)))
-    linear = _descend(blank, features, labels, fitting.linear_steps, fitting)
-    factors = np.random.default_rng(fitting.seed).normal(0, 0.05, (fitting.rank, width))
-    return _descend(linear._replace(factors=factors), features, labels, fitting.joint_steps, fitting)
+    trust = _trust(batches, (labels.sum() + 1) / (len(labels) + 2), width)
+    blank = FactorizationMachine(prior, np.zeros(width, np.float32), np.zeros((0, width), np.float32))
+    machine = _descend(blank, batches, trust, fitting.linear_steps, fitting)
+    draw, tried = np.random.default_rng(fitting.seed), np.zeros(width, bool)
+    for _ in range(fitting.searches):
+        found = _search_pairs(machine, batches, draw, fitting)
+        if not (found & ~tried).any():
+            break
+        tried |= found
+        factors = draw.standard_normal((fitting.rank, width), np.float32) * 0.05 * found
+        if machine.factors.size:
+            factors += machine.factors
+        machine = _descend(machine._replace(factors=factors), batches, trust, fitting.joint_steps, fitting)
+    return machine
 
 
-def _trust(features: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
+def _search_pairs(
+    machine: FactorizationMachine, batches: Sequence[Batch], draw: np.random.Generator, fitting: Fitting
+) -> np.ndarray:
+    """Which features go with the errors in pairs, judged over all rows. What a feature tells alone plays no part.
+
+    Under random factors, a feature's gradient is a random mix of its pairs' gradients. Its evidence is the length of
+    that, over the length under errors of random sign. Each step draws larger factors for the features with more
+    evidence and raises the bar, so true partners lift each other out of the noise.
+    """
+    width = len(machine.weights)
+    errors = [_errors(machine.probabilities(rows), truth, fitting) for rows, truth in batches]
+    evidence = scales = np.ones(width, np.float32)
+    for bar in fitting.pair_evidence ** (np.linspace(0, 1, fitting.search_steps, dtype=np.float32) ** 3):
+        factors = draw.standard_normal((width, fitting.rank), np.float32).T * scales
+        slopes, chance = np.zeros_like(factors), np.zeros(width, np.float32)
+        for (rows, _), error in zip(batches, errors):
+            sums = rows.times(factors)
+            slopes += _factor_slopes(rows, factors, sums, error)
+            # Small errors mostly share the common class's sign, so each counts as at least a usual one.
+            variance = np.maximum(error**2, (error**2).sum() / max(rows.count, 1))
+            chance += rows.transposed_times(variance * _squared_lengths(sums), width, power=2)
+        evidence = (evidence + np.sqrt(_squared_lengths(slopes) / (chance + 1e-20))) / 2
+        scales = np.maximum(evidence - bar, 0)
+        if not scales.any():
+            break
+    return scales > 0
+
+
+def _errors(probabilities: np.ndarray, truth: np.ndarray, fitting: Fitting) -> np.ndarray:
+    return np.where(truth > 0, fitting.positive_weight, 1).astype(np.float32) * (probabilities - truth)
+
+
+def _factor_slopes(
+    features: SparseRows | PackedRows, factors: np.ndarray, sums: np.ndarray, errors: np.ndarray
+) -> np.ndarray:
+    """The loss's derivative by the factors, where ``sums`` is ``features.times(factors)``."""
+    width = factors.shape[1]
+    return features.transposed_times(errors * sums, width) - factors * features.transposed_times(errors, width, power=2)
+
+
+def _trust(batches: Sequence[Batch], share: float, width: int) -> np.ndarray:
     """How freely each weight may grow: more than usual if its feature is far likelier in one class (Zou, 2006).
 
     With few rows, a plain penalty keeps one of several terms that tell the same, and the others then go unnoticed.
     """
-    present, share = features._replace(values=np.ones(len(features.rows))), (labels.sum() + 1) / (len(labels) + 2)
-    positive = present.transposed_times(labels, width) / share + 1
-    negative = present.transposed_times(1 - labels, width) / (1 - share) + 1
+    positive = sum(rows.transposed_times(truth, width, power=0) for rows, truth in batches) / share + 1
+    negative = sum(rows.transposed_times(1 - truth, width, power=0) for rows, truth in batches) / (1 - share) + 1
     return np.maximum(np.abs(np.log(positive / negative)) / 2, 1)
 
 
 def _descend(
-    machine: FactorizationMachine, features: SparseRows, labels: np.ndarray, steps: int, fitting: Fitting
+    machine: FactorizationMachine, batches: Sequence[Batch], trust: np.ndarray, steps: int, fitting: Fitting
 ) -> FactorizationMachine:
     """Proximal AdaGrad (Duchi, Hazan and Singer, 2011). Each step takes one batch, which stands for all rows."""
+    has_factors, all_factors = machine.factors.any(axis=0), np.zeros(machine.factors.shape, np.float32)
+    machine = machine._replace(factors=machine.factors[:, has_factors])
     squares = [np.ones_like(part) for part in machine]
-    trust = _trust(features, labels, len(machine.weights))
-    parts = max(math.ceil(features.count / fitting.batch_rows), 1)
-    batches = [(features.every(parts, first), labels[first::parts]) for first in range(parts)]
-    for rows, truth in islice(cycle(batches), steps):
-        importance = parts * np.where(truth > 0, fitting.positive_weight, 1.0)
-        gradient = machine.gradient(rows, importance * (machine.probabilities(rows) - truth))
-        squares = [so_far + part**2 for so_far, part in zip(squares, gradient)]
+    for rows, paired, truth in islice(cycle((rows, rows.within(has_factors), truth) for rows, truth in batches), steps):
+        errors = len(batches) * _errors(machine.probabilities(rows, paired), truth, fitting)
+        gradient = machine.gradient(rows, errors, paired)
+        for so_far, part in zip(squares, gradient):
+            so_far += part**2
         rates = FactorizationMachine(*(fitting.rate / np.sqrt(so_far) for so_far in squares))
         rates = rates._replace(weights=rates.weights * trust)
         bias, weights, factors = (part - rate * slope for part, rate, slope in zip(machine, rates, gradient))
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rates.weights * fitting.sparsity / trust, 0)
-        lengths = np.maximum(np.linalg.norm(factors, axis=0), 1e-12)
-        factors *= np.maximum(1 - rates.factors * fitting.pair_sparsity / lengths, 0)
+        lengths = np.maximum(np.sqrt(_squared_lengths(factors)), 1e-12)
+        factors *= np.maximum(1 - rates.factors * (fitting.pair_sparsity / lengths), 0)
         weights /= 1 + rates.weights * fitting.shrinkage / trust**2
         factors /= 1 + rates.factors * fitting.pair_shrinkage
         machine = FactorizationMachine(bias, weights, factors)
-    return machine
+    all_factors[:, has_factors] = machine.factors
+    return machine._replace(factors=all_factors)
+
+
+def _squared_lengths(columns: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", columns, columns)
+
+
+def _sums(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
+    sums = [np.bincount(targets, values * vector[sources], size) for vector in np.atleast_2d(vectors)]
+    return np.reshape(sums, (*vectors.shape[:-1], size))
+
+
+def _blocks(targets: np.ndarray, sources: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Targets with about equally many entries, and their sources and values as rectangles padded with zeros.
+
+    A block's sums are dense products, and it is small enough for the processor's cache.
+    """
+    order, counts = np.argsort(targets, kind="stable"), np.bincount(targets)
+    sources = sources[order].astype(np.min_scalar_type(sources.max(initial=0)))
+    values = values[order].astype(np.float32)
+    starts, grades = np.cumsum(counts) - counts, np.ceil(5 * np.log2(counts + 1))
+    blocks = []
+    for grade in np.unique(grades[counts > 0]):
+        alike = np.flatnonzero(grades == grade).astype(np.int32)
+        slots = np.arange(counts[alike].max())
+        step = max(_BLOCK_ENTRIES // len(slots), 1)
+        for chosen in np.split(alike, range(step, len(alike), step)):
+            filled = slots < counts[chosen, None]
+            places = starts[chosen, None] + slots * filled
+            blocks.append((chosen, sources[places], values[places] * filled))
+    return blocks
+
+
+def _block_sums(blocks: list[tuple[np.ndarray, ...]], vectors: np.ndarray, size: int, power: int) -> np.ndarray:
+    table = np.ascontiguousarray(vectors.T, np.float32)
+    sums = np.zeros((size, *table.shape[1:]), np.float32)
+    for targets, sources, values in blocks:
+        values = values**power if power else (values != 0).astype(np.float32)
+        found = table.take(sources, axis=0)
+        sums[targets] = np.einsum("ij,ij->i", values, found) if table.ndim == 1 else (values[:, None] @ found)[:, 0]
+    return sums.T

@@ -6,6 +6,7 @@ the name of a group, and still reject the two in one text.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -13,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows, fit_machine
+from wickline.llm.factorization import Batch, FactorizationMachine, Fitting, PackedRows, SparseRows, fit_machine
 from wickline.llm.forest import shingle_sets
 from wickline.llm.rows import KEY, keyed, whole_text
 from wickline.llm.words import Words, as_bytes, chunks, hash_words, split_words
@@ -26,6 +27,7 @@ from wickline.operators.ranking import keep_first
 from wickline.session import checkpoint
 
 THRESHOLD = 0.7
+BUCKETS = 1 << 18
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "«»‘’“”„…¡¿–—"
@@ -36,24 +38,24 @@ _SHINGLE_WORDS = 5
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the terms that are features, and the machine that weighs them."""
+    """The number of buckets that terms are hashed into, and the machine that weighs them."""
 
-    terms: np.ndarray
+    buckets: int
     machine: FactorizationMachine
 
     def score_texts(self, texts: pa.StringArray) -> np.ndarray:
         """The probability that each text is toxic."""
-        scores = [self.machine.probabilities(_features(texts[chunk], self.terms)) for chunk in chunks(texts)]
+        scores = [self.machine.probabilities(_features(texts[chunk], self.buckets)) for chunk in chunks(texts)]
         return np.concatenate([[], *scores])
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2_048, fitting: Fitting = Fitting()
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, buckets: int = BUCKETS, fitting: Fitting = Fitting()
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The sample is at most ``max_examples`` different texts, drawn by hash from all labelled ones. Executors count its
-    terms and keep the ``max_terms`` that say most about the label, so the fit itself sees a matrix of bounded size.
+    The sample is at most ``max_examples`` different texts, drawn by hash from all labelled ones. Every term of
+    theirs is hashed into one of ``buckets`` features, since a term that tells nothing alone may tell much in a pair.
     A null label or id teaches nothing. Copies of a text count once, as toxic if any label says so, and near copies
     mostly do. Without examples the model gives every text the same low score.
     """
@@ -66,20 +68,15 @@ def fit_toxicity(
     texts = Lookup(drawn, KEY).join(rows).select("_version", "text", "toxic").distinct()
     examples = _without_near_copies(checkpoint(texts))
 
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    partial_counts = examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
-    counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = counts.where("toxic + clean > 1").orderBy(_association(toxic, clean).desc(), "term").limit(max_terms)
-    terms = np.sort(np.array([row.term for row in telling.collect()], np.int64))
-
-    features, is_toxic = _gather(examples, terms)
-    return ToxicityModel(terms, fit_machine(features, is_toxic, len(terms) + 1, fitting))
+    machine = fit_machine(_gather(examples, buckets, fitting.batch_rows), buckets + 1, fitting)
+    release_memory()
+    return ToxicityModel(buckets, machine)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole ``text`` and nothing else. No row is shuffled.
 
-    A null or empty text gets the score of a text without known terms. Every row is scored, repeated ones alike, and
+    A null or empty text gets the score of a text without terms. Every row is scored, repeated ones alike, and
     an input column named ``score`` is replaced.
     """
     prepare_workers(docs.sparkSession)
@@ -115,15 +112,6 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return Lookup(checkpoint(chosen.select("_version")), ["_version"]).join(examples, how="left_semi")
 
 
-def _association(toxic: int, clean: int) -> Column:
-    """The log likelihood of the labels once texts are split by a term, which ranks terms by information gain."""
-
-    def likelihood(first: Column, second: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / (first + second))).otherwise(0.0) for part in (first, second))
-
-    return likelihood(F.col("toxic"), F.col("clean")) + likelihood(toxic - F.col("toxic"), clean - F.col("clean"))
-
-
 def _hashed_terms(texts: pa.StringArray) -> tuple[Words, list[np.ndarray]]:
     """The texts' words, and per distinct word the 32-bit hashes of itself and its stems; -1 where it is too short."""
     plain = [text.translate(_WITHOUT_PUNCTUATION) for text in as_bytes(pc.utf8_lower(texts))]
@@ -150,37 +138,26 @@ def _tally(words: Words, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _features(texts: pa.StringArray, terms: np.ndarray) -> SparseRows:
-    """Damped counts of the known terms, and in a last column the text's length, which makes chance hits likelier."""
+def _features(texts: pa.StringArray, buckets: int) -> SparseRows:
+    """Damped counts of each bucket's terms, and in a last column the length, which makes chance hits likelier."""
     words, hashes = _hashed_terms(texts)
-    known = pa.array(terms)
-    rows, columns, counts = _tally(words, [pc.index_in(found, known).fill_null(-1).to_numpy() for found in hashes])
+    rows, columns, counts = _tally(words, [np.where(found >= 0, found % buckets, -1) for found in hashes])
     length = np.maximum(np.diff(words.offsets) / _SHORT_TEXT_WORDS, 1)
     return SparseRows(
         np.concatenate([rows, np.arange(len(texts))]),
-        np.concatenate([columns, np.full(len(texts), len(terms))]),
+        np.concatenate([columns, np.full(len(texts), buckets)]),
         np.concatenate([(1 + np.log(counts)) / np.sqrt(length[rows]), np.log(length)]),
         len(texts),
     )
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            rows, found, _ = _tally(*_hashed_terms(batch["text"][chunk]))
-            terms, which, texts = np.unique(found, return_inverse=True, return_counts=True)
-            is_toxic = batch["toxic"][chunk].to_numpy(zero_copy_only=False)[rows]
-            toxic = np.bincount(which[is_toxic], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": texts - toxic})
-
-
-def _gather(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The sample's features and labels, in an order that does not depend on its partitions."""
+def _gather(examples: DataFrame, buckets: int, batch_rows: int) -> list[Batch]:
+    """The sample in batches of about ``batch_rows``, fetched one by one. They do not depend on its partitions."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                features = _features(batch["text"][chunk], terms)
+                features = _features(batch["text"][chunk], buckets)
                 order = np.argsort(features.rows, kind="stable")
                 offsets = np.searchsorted(features.rows[order], np.arange(features.count + 1))
                 columns = pa.ListArray.from_arrays(offsets, features.columns[order].astype(np.int32))
@@ -188,8 +165,14 @@ def _gather(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndar
                 labelled = batch[chunk].select(["_version", "toxic"])
                 yield labelled.append_column("columns", columns).append_column("values", values)
 
+    def fetch(part: DataFrame) -> Batch:
+        sample = part.toArrow().sort_by("_version")
+        rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
+        columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+        features = PackedRows(SparseRows(rows, columns, values, len(sample)))
+        return Batch(features, sample["toxic"].to_numpy().astype(np.float32))
+
     schema = "_version long, toxic boolean, columns array<int>, values array<float>"
-    sample = examples.mapInArrow(describe, schema).toArrow().sort_by("_version")
-    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(rows, columns.astype(np.intp), values, len(sample)), sample["toxic"].to_numpy().astype(float)
+    described = checkpoint(examples.mapInArrow(describe, schema))
+    parts = max(math.ceil(described.count() / batch_rows), 1)
+    return [fetch(described.where(F.pmod("_version", F.lit(parts)) == part)) for part in range(parts)]
