@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, documents, listed, odd_rows, read_table, sha256
 from wickline.llm import queries
 from wickline.llm.personal_data import KINDS, personal_data
-from wickline.llm.sanitisation import Policy, sanitise
+from wickline.llm.sanitisation import sanitise
 
 # All names, addresses and numbers in this file are made up for the tests.
 PATTERNS = {
@@ -57,13 +58,48 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, Far ZEBULON"
     cases = [(1, telling), (2, telling), (3, "to +1 555 0100 10.0.0.1 us"), (None, "us at zq@example.net")]
     rows = ordinary + cases + odd_rows()
-    result = sanitise(documents(spark, rows), Policy(reach=25)).collect()
-    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, Far [REMOVED]"
+    result = sanitise(documents(spark, rows)).collect()
+    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, [REMOVED] [REMOVED]"
     changed = [(1, safe), (2, safe), (3, "to [PHONE] us"), (None, "us at [EMAIL]")]
     unchanged = [(doc_id, content or "") for doc_id, content in ordinary + odd_rows()]
     assert bag((row.doc_id, row.text) for row in result) == bag(changed + unchanged)
     spans = next(row.spans for row in result if row.doc_id == 1)
-    assert [telling[span.start : span.end] for span in spans] == ["zq@example.org", "Zebulon", "Quarrington", "ZEBULON"]
+    replaced = [telling[span.start : span.end] for span in spans]
+    assert replaced == ["zq@example.org", "Zebulon", "Quarrington", "Far", "ZEBULON"]
+
+
+def test_a_name_goes_however_far_it_stands_from_its_address(spark):
+    letters = [(n, f"Zebulon {'and ' * (n if n < 2 else 100 + n)}zq@example.org") for n in range(10)]
+    others = [(100 + n, "and " * (n + 1)) for n in range(90)]
+    safe = [(n, letter.replace("Zebulon", "[REMOVED]").replace("zq@example.org", "[EMAIL]")) for n, letter in letters]
+    assert bag(sanitise(documents(spark, letters + others)).select("doc_id", "text")) == bag(safe + others)
+
+
+def test_revealing_terms_equal_a_plain_count_over_whole_texts(spark, medium):
+    docs = read_table(medium, "documents")
+    holders, entities, candidates = {}, {}, {}
+    for content in {doc["text"] for doc in docs}:
+        rest, entities[content] = content, set()
+        for kind, start, end in brute_force(content):
+            value, rest = content[start:end].lower(), rest[:start] + " " * (end - start) + rest[end:]
+            entities[content].add((kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value))
+        candidates[content], words = list(re.finditer(r"[^\W_]+", rest)), re.findall(r"[^\W_]+", content.lower())
+        for item in [*words, *entities[content]]:
+            holders.setdefault(item, set()).add(content)
+
+    def reveals(word, entity):
+        together = len(holders[word] & holders[entity]) / len(holders[word])
+        return 1 + math.log(together) / math.log(len(entities) / len(holders[entity])) >= 0.9
+
+    expected = [
+        (doc["doc_id"], *word.span())
+        for doc in docs
+        for word in candidates[doc["text"]]
+        if any(reveals(word[0].lower(), entity) for entity in entities[doc["text"]])
+    ]
+    result = sanitise(documents(spark, [(doc["doc_id"], doc["text"]) for doc in docs]))
+    found = result.select("doc_id", F.inline("spans")).where("kind = 'term'").select("doc_id", "start", "end")
+    assert expected and bag(found) == bag(expected)
 
 
 def test_a_frequent_term_goes_only_where_it_is_tied_to_the_entity(spark):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wickline.llm.arrays import let
 from wickline.llm.personal_data import identity, personal_data
 from wickline.llm.rows import KEY, keyed
-from wickline.llm.spans import blank_out, excerpt, find, fixed_width, no_spans, rewrite, span
+from wickline.llm.spans import blank_out, find, no_spans, rewrite, span
 from wickline.operators.lookup import Lookup
 from wickline.operators.projection import compute_once
 from wickline.session import checkpoint
@@ -36,12 +36,11 @@ def truncate(term: Column) -> Column:
 class Policy:
     """What is protected, and how hard.
 
-    ``entities`` finds the protected spans of a text. Terms up to ``reach`` characters from one co-occur with it, and
+    ``entities`` finds the protected spans of a text. All terms of that text co-occur with them, and
     must go from a disclosure of ``threshold`` on. ``generalise`` gives the broader term of a lower-case term.
     """
 
     entities: Callable[[Column], Column] = personal_data
-    reach: int = 100
     threshold: float = 0.9
     generalise: Callable[[Column], Column] = truncate
     removed: str = "[REMOVED]"
@@ -62,8 +61,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = keyed(docs).drop("row")
     marked = compute_once(rows, entities=policy.entities(F.col("text"))).where(F.size("entities") > 0)
     blanked = compute_once(marked, rest=blank_out(F.col("text"), F.col("entities")))
-    labels, contexts = F.transform("entities", _labelled), _contexts(F.col("rest"), F.col("entities"), policy.reach)
-    findings = checkpoint(blanked.select(*KEY, "rest", labels.alias("labels"), contexts.alias("contexts")))
+    labels = F.transform("entities", _labelled).alias("labels")
+    identities = F.transform("entities", lambda found: F.xxhash64(identity(found))).alias("identities")
+    hidden = F.array_except(_words(F.col("text")), _words(F.col("rest"))).alias("hidden")
+    findings = checkpoint(blanked.select(*KEY, "rest", labels, identities, hidden))
 
     replacements = Lookup(checkpoint(_replacements(rows, findings, policy)), ["_version", "value"])
     words = findings.select(*KEY, F.inline(find(F.col("rest"), TERM, _WORD))).withColumn("value", F.lower("value"))
@@ -79,55 +80,65 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _replacements(rows: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
     """Per text, the ``replacement`` of every word ``value`` that reveals one of its entities."""
-    mentions = findings.select("_version", F.inline("contexts"))
-    words = mentions.select("_version", "entity", F.explode("words").alias("value"))
+    words = findings.select(*KEY, F.explode(_words(F.col("rest"))).alias("value"))
     forms = words.withColumn("broader", policy.generalise(F.col("value")))
     forms = forms.select("*", F.posexplode(F.array("value", "broader")).alias("level", "term"))
-    revealing = checkpoint(_disclosures(rows, mentions, forms, policy).where(F.col("disclosure") >= policy.threshold))
-    levels = forms.join(revealing, ["entity", "term"], "left_semi").groupBy("_version", "value", "broader")
+    revealing = Lookup(checkpoint(_revealing(rows, findings, policy)), ["_version", "term"])
+    levels = revealing.join(forms, "_id", "left_semi").groupBy("_version", "value", "broader")
     risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
     replacement = F.coalesce(F.when(F.col("highest") == 0, F.col("broader")), F.lit(policy.removed))
     return risky.select("_version", "value", replacement.alias("replacement"))
 
 
-def _disclosures(rows: DataFrame, mentions: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of every ``entity`` by every ``term`` that occurs near it, from counts of different texts."""
+def _revealing(rows: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, every ``term`` whose disclosure of one of its entities reaches the threshold."""
     copies = checkpoint(rows.groupBy("_version").count())
-    texts = F.lit(copies.count())
-    weighted = Lookup(copies.where("count > 1"), ["_version"]).join(rows, "_id", "left")
+    information = F.log(F.lit(copies.count()) / F.col("with_entity"))
 
-    def with_broader(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term)))
+    def reveals(with_both: Column) -> Column:
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information) >= policy.threshold
 
+    own = _with_broader(F.concat(_words(F.col("rest")), F.col("hidden")), policy)
+    terms = checkpoint(findings.select("_version", F.explode(own).alias("term")).distinct())
+    counted = Lookup(checkpoint(_term_counts(rows, copies, terms, policy)), ["term"]).join(terms, "_version")
+    # A text's terms are spread over tasks. Pairs that would fall short even if they always met need no counting.
+    pairs = Lookup(checkpoint(_mentions(findings)), ["_version"]).join(counted, "term")
+    pairs = pairs.where(reveals(F.least("with_entity", "with_term")))
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    telling = Lookup(checkpoint(counts.where(reveals(F.col("with_both"))).select("entity", "term")), ["entity", "term"])
+    return telling.join(pairs, "_version", "left_semi").select("_version", "term").distinct()
+
+
+def _mentions(findings: DataFrame) -> DataFrame:
+    """Every text's entities, each with the number of different texts that hold it.
+
+    Entities that stand in just the same texts are revealed by the same terms, so they count as one ``entity``. A long
+    list of addresses then costs no more than a single address.
+    """
+    mentions = findings.select("_version", F.explode("identities").alias("identity")).distinct()
+    texts = mentions.groupBy("identity").agg(F.bit_xor("_version").alias("entity"), F.count("*").alias("with_entity"))
+    return Lookup(checkpoint(texts), ["identity"]).join(mentions, "_version").drop("identity").distinct()
+
+
+def _term_counts(rows: DataFrame, copies: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """How many different texts hold each of ``terms``: those that they come from, and all others."""
+    others = Lookup(checkpoint(terms.select("_version").distinct()), ["_version"]).join(rows, "_id", "left_anti")
+    weighted = Lookup(copies.where("count > 1"), ["_version"]).join(others, "_id", "left")
     own = F.array_distinct(F.split(F.lower("text"), f"[^{_WORD_CHARACTERS}]+"))
     weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
-    occurrences = weighted.select("_id", weight, F.explode(let(own, with_broader)).alias("term"))
-    asked = Lookup(checkpoint(forms.select("term").distinct()), ["term"]).join(occurrences, "_id", "left_semi")
-    with_term = asked.groupBy("term").agg(F.round(F.sum("weight")).alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("_version").alias("with_entity"))
-    with_both = forms.groupBy("entity", "term").agg(F.count_distinct("_version").alias("with_both"))
-
-    counts = Lookup(checkpoint(with_term), ["term"]).join(with_both, "entity", "left")
-    counts = Lookup(checkpoint(with_entity), ["entity"]).join(counts, "term")
-    information = F.log(texts / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
-    return counts.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+    occurrences = weighted.select("_id", weight, F.explode(_with_broader(own, policy)).alias("term"))
+    inside = checkpoint(terms.groupBy("term").agg(F.count("*").alias("weight")))
+    outside = Lookup(inside.select("term"), ["term"]).join(occurrences, "_id", "left_semi").drop("_id")
+    return outside.unionByName(inside).groupBy("term").agg(F.round(F.sum("weight")).alias("with_term"))
 
 
 def _labelled(found: Column) -> Column:
     return found.withField("value", F.format_string("[%s]", F.upper(found.kind)))
 
 
-def _contexts(rest: Column, entities: Column, reach: int) -> Column:
-    """Per entity, a hash of its identity and the lower-case words that lie wholly within reach of it."""
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word)))
 
-    def context(wide: Column, found: Column) -> Column:
-        first, last = found.start - reach, found.end + reach
-        # One more character on either side shows whether a word goes on beyond the reach.
-        origin = F.greatest(first - 1, F.lit(0))
-        seen = let(excerpt(wide, origin, last + 1), lambda around: find(around, TERM, _WORD))
-        near = F.filter(seen, lambda word: (origin + word.start >= first) & (origin + word.end <= last))
-        words = F.array_distinct(F.transform(near, lambda word: F.lower(word.value)))
-        return F.struct(F.xxhash64(identity(found)).alias("entity"), words.alias("words"))
 
-    return let(fixed_width(rest), lambda wide: F.transform(entities, lambda found: context(wide, found)))
+def _with_broader(words: Column, policy: Policy) -> Column:
+    return let(words, lambda terms: F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term))))
