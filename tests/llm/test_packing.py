@@ -76,6 +76,20 @@ def test_pools_share_repeated_rows_and_waste_little(spark):
         packing.place_pieces(pieces, 25)
 
 
+@pytest.mark.parametrize("longest", [12, 60, 100])
+def test_many_pools_fill_sequences_as_one_pass_does(spark, longest):
+    sizes, rooms = random.Random(0).choices(range(1, longest + 1), k=1_000), []
+    for size in sorted(sizes, reverse=True):
+        if max(rooms, default=0) < size:
+            rooms.append(100)
+        rooms[rooms.index(min(room for room in rooms if room >= size))] -= size
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "piece long, length long")
+    placed = packing.place_pieces(pieces, 100, pool_pieces=50).collect()
+    assert len(placed) == len(sizes) and count_sequences(placed, 100) == len(rooms)
+    left = [100 - sum(row.length for row in placed if row.sequence_id == n) for n in range(len(rooms))]
+    assert sorted(left) == sorted(rooms)
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.packing_layout(documents(spark, [])).count() == 0
 

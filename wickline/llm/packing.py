@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.llm.rows import issue_tickets
 from wickline.llm.tokens import token_pieces
 from wickline.llm.workers import prepare_workers
+from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, shuffle_partitions
 
 POOL_PIECES = 1 << 16
@@ -26,25 +28,25 @@ class OpenBins:
     def __init__(self, capacity: int) -> None:
         self._leaves = 1 << capacity.bit_length()
         self._largest = [0] * (2 * self._leaves)
-        self._bins: defaultdict[int, list[int]] = defaultdict(list)
+        self._bins: defaultdict[int, list[range]] = defaultdict(list)
 
-    def take_tightest(self, size: int) -> tuple[int, int] | None:
-        """Remove the bin with the least room that holds ``size``, and return its number and room."""
+    def take_tightest(self, size: int) -> tuple[range, int] | None:
+        """Remove a range of bins with the least room that holds ``size``, and return their numbers and room."""
         if self._largest[1] < size:
             return None
         node = 1
         while node < self._leaves:
             node = 2 * node + (self._largest[2 * node] < size)
         room = node - self._leaves
-        number = self._bins[room].pop()
+        numbers = self._bins[room].pop()
         if not self._bins[room]:
             self._set(room, 0)
-        return number, room
+        return numbers, room
 
-    def put(self, number: int, room: int) -> None:
-        """File a bin under its room, unless it is full."""
-        if room:
-            self._bins[room].append(number)
+    def put(self, numbers: range, room: int) -> None:
+        """File bins under their room, unless they are full."""
+        if numbers and room:
+            self._bins[room].append(numbers)
             self._set(room, room)
 
     def _set(self, room: int, value: int) -> None:
@@ -55,21 +57,41 @@ class OpenBins:
             node //= 2
 
 
+class Run(NamedTuple):
+    """So many ``pieces`` of one size, ``per_bin`` to each bin from ``first_bin`` on, starting at ``offset``."""
+
+    pieces: int
+    per_bin: int
+    first_bin: int
+    offset: int
+
+
+def best_fit_runs(counts: Iterable[tuple[int, int]], capacity: int) -> Iterator[Run]:
+    """Best fit for pairs of a size and its count. Bins that fill alike move as one, so large counts cost nothing."""
+    bins, opened = OpenBins(capacity), 0
+    for size, count in counts:
+        while count:
+            tightest = bins.take_tightest(size)
+            numbers, room = tightest or (range(opened, opened + count), capacity)
+            per_bin = min(room // size, count)
+            used = numbers[: count // per_bin]
+            if tightest:
+                bins.put(numbers[len(used) :], room)
+            bins.put(used, room - per_bin * size)
+            opened, count = max(opened, used.stop), count - len(used) * per_bin
+            yield Run(len(used) * per_bin, per_bin, used.start, capacity - room)
+
+
 def best_fit(sizes: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
     """The bin and offset of each size in turn, at O(log capacity) steps apiece."""
-    bins, opened = OpenBins(capacity), 0
-    for size in sizes:
-        number, room = bins.take_tightest(size) or (opened, capacity)
-        opened = max(opened, number + 1)
-        bins.put(number, room - size)
-        yield number, capacity - room
+    return ((run.first_bin, run.offset) for run in best_fit_runs(((size, 1) for size in sizes), capacity))
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add the ``sequence_id`` and gapless ``offset`` at which each row's ``length`` tokens go.
 
-    Pieces are dealt by hash into pools of about ``pool_pieces``, so every pool has the corpus' mix of lengths, and
-    each is packed longest first. Only lengths enter a pool. The result depends on the rows alone: ties follow their
+    All pieces are packed together, longest first, which takes only the count of each length. Pools of about
+    ``pool_pieces`` then look their places up in that plan. The result depends on the rows alone: ties follow their
     hash, and every copy of a repeated row has its own place. Input columns with the new names are replaced.
     A length that is null or not from 1 to ``capacity`` is an error. No rows give no rows.
     """
@@ -80,16 +102,27 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECE
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have a length from 1 to {capacity}.")
     pools = max(1, math.ceil(count / pool_pieces))
+    lengths = sorted(ticketed.summaries.groupBy("length").count().collect(), reverse=True)
+    runs = np.array(list(best_fit_runs(lengths, capacity)), np.int64).reshape(-1, len(Run._fields))
+    sizes, totals = np.array(lengths, np.int64).reshape(-1, 2).T
+    run_starts, size_starts = np.cumsum(runs[:, 0]) - runs[:, 0], np.cumsum(totals) - totals
 
     def pack(pool: pa.Table) -> pa.Table:
         ranks = [part.to_numpy() for part in pool["ticket"].flatten()] + [-pool["length"].to_numpy()]
         pool = pool.take(np.lexsort(ranks))
-        numbers, offsets = np.array(list(best_fit(pool["length"].to_pylist(), capacity))).T
-        sequences = numbers * pools + pool["pool"][0].as_py()
-        return pa.table({"ticket": pool["ticket"], "sequence_id": sequences, "offset": offsets})
+        rising = -pool["length"].to_numpy()
+        among_equals = pool["earlier"].to_numpy() + np.arange(len(pool)) - np.searchsorted(rising, rising)
+        turns = size_starts[np.searchsorted(-sizes, rising)] + among_equals
+        run = np.searchsorted(run_starts, turns, side="right") - 1
+        _, per_bin, first_bin, offset = runs[run].T
+        bins, slots = np.divmod(turns - run_starts[run], per_bin)
+        return pa.table({"ticket": pool["ticket"], "sequence_id": first_bin + bins, "offset": offset - slots * rising})
 
     pooled = ticketed.summaries.withColumn("pool", F.pmod(F.xxhash64("ticket"), F.lit(pools)).cast("int"))
-    spread = pooled.repartitionById(min(pools, shuffle_partitions(spark)), "pool")
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("pool")) - F.col("count")
+    shares = pooled.groupBy("pool", "length").count().select("pool", "length", earlier.alias("earlier"))
+    ranked = Lookup(checkpoint(shares), ["pool", "length"]).join(pooled)
+    spread = ranked.repartitionById(min(pools, shuffle_partitions(spark)), "pool")
     schema = StructType([pooled.schema["ticket"]]).add("sequence_id", "long").add("offset", "long")
     places = spread.groupBy("pool").applyInArrow(pack, schema)
     return ticketed.rows.join(places, "ticket").select("row.*", "sequence_id", "offset")
