@@ -42,7 +42,7 @@ def test_weak_parts_go_only_together_with_their_complement(spark):
         "see sql://ann:tiger@db.example.org/x": "see #/x",
         f'token = "{"0123abcd" * 3}" left': '#" left',
         f"pwd=tiger{' ' * 256}user=ann": f"#{' ' * 256}#",
-        f"pwd=tiger{' ' * 257}user=ann": None,
+        f"pwd=tiger{' ' * 257}user=ann": f"#{' ' * 257}#",
         "user = ann\n\npassword = tiger": None,
         "user = ann\n[other]\npassword = tiger": None,
         "user = ann at https://example.org": None,
@@ -59,6 +59,21 @@ def test_a_secret_is_linked_to_its_nearest_partners(spark):
     assert parts == ["user=near", "pwd=tiger", "host=a.example"]
 
 
+def test_every_weak_part_of_a_scope_with_a_credential_goes(spark):
+    content = "user=far and user=near pwd=tiger host=a.example host=b.example\n\nuser=other"
+    (row,) = credentials.redact_secrets(documents(spark, [(1, content)]), placeholder="#").collect()
+    assert row.text == "# and # # # #\n\nuser=other"
+
+
+def test_the_nearest_partner_is_found_at_any_distance(spark):
+    draw = random.Random(0)
+    content = "".join(draw.choice(["user=ann", "pwd=tiger"]) + " " * draw.choice([1, 300, 2_000]) for _ in range(200))
+    users, secrets = ([found.span() for found in re.finditer(part, content)] for part in ("user=ann", "pwd=tiger"))
+    expected = [(start, min(users, key=lambda user: max(user[0] - end, start - user[1]))[0]) for start, end in secrets]
+    links = credentials.link_parts(credentials.find_parts(documents(spark, [(1, content)])))
+    assert bag(links.select("secret.start", "identifier.start")) == bag(expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert credentials.scan_secrets(documents(spark, [])).count() == 0
 

@@ -1,7 +1,7 @@
 """Secrets in texts, and the credentials that several inconspicuous parts make up together.
 
 Some findings speak for themselves. Others, such as a user name, a host or a short password, are everywhere and harmless
-alone. Those weak candidates are reported only where a secret and an identifier or endpoint lie close together in one
+alone. Those weak candidates are reported only where a secret and an identifier or endpoint share a
 scope, which is a block of text between blank lines or ``[section]`` headers.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import all_of
@@ -22,7 +22,6 @@ from wickline.operators.projection import compute_once
 from wickline.session import checkpoint
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
-REACH = 256
 PLACEHOLDER = "[REDACTED]"
 
 
@@ -81,6 +80,7 @@ PARTS = {
 }
 STRONG_KINDS = tuple(kind for kind, part in PARTS.items() if not part.is_weak)
 
+_BIN_WIDTH = 256
 _BREAK = "break"
 _SCOPE_BREAK = r"\n(?=[\x20\t]*+(?:\r?\n|\[[^\]\n]{1,80}\][\x20\t]*+\r?\n))"
 
@@ -111,49 +111,51 @@ def find_parts(docs: DataFrame) -> DataFrame:
     return parts.distinct().withColumn("role", roles[F.col("kind")])
 
 
-def link_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
+def link_parts(parts: DataFrame) -> DataFrame:
     """The credentials among the parts: each ``secret`` with its nearest ``identifier`` and ``endpoint``, if it has any.
 
-    Partners lie in the same scope, at most ``reach`` characters apart; of two equally near ones the earlier counts.
-    The interval join runs on bins of that width, so a secret meets only its neighbours however many parts a text has.
+    Partners lie in the same ``scope``, at any distance; of two equally near ones the earlier counts. A partner can be
+    nearest only in the interval between its two neighbours of the same kind. The interval join runs on bins, so a
+    secret meets only the partners around it however many parts a text has.
     """
-
-    def binned(rows: DataFrame, name: str, margin: int) -> DataFrame:
-        low, high = F.col("start") - margin, F.col("end") + margin
-        bins = F.explode(F.sequence(quotient(low, reach + 1), quotient(high, reach + 1)))
-        part = F.struct("start", "end", "kind").alias(name)
-        return rows.select(*KEY, "doc_id", "scope", "role", part, bins.alias("bin"))
-
-    secrets = binned(parts.where(F.col("role") == SECRET), SECRET, reach).drop("role")
-    partners = binned(parts.where(F.col("role") != SECRET), "partner", 0).drop("doc_id")
+    scope = Window.partitionBy(*KEY, "scope")
+    alike = Window.partitionBy(*KEY, "scope", "kind").orderBy("start")
+    bounded = parts.withColumns({"low": F.min("start").over(scope), "high": F.max("end").over(scope)})
+    intervals = bounded.where(F.col("role") != SECRET).withColumns(
+        {"low": F.coalesce(F.lag("end").over(alike), "low"), "high": F.coalesce(F.lead("end").over(alike), "high")}
+    )
+    start, low, high = (quotient(F.col(name), _BIN_WIDTH) for name in ("start", "low", "high"))
+    part = F.struct("start", "end", "kind")
+    secrets = parts.where(F.col("role") == SECRET)
+    secrets = secrets.select(*KEY, "doc_id", "scope", part.alias(SECRET), start.alias("bin"))
+    bins = F.explode(F.sequence(low, high))
+    partners = intervals.select(*KEY, "scope", "role", part.alias("partner"), bins.alias("bin"))
     secret, partner = F.col(SECRET), F.col("partner")
     distance = F.greatest(partner.start - secret.end, secret.start - partner.end, F.lit(0))
-    near = secrets.join(partners, [*KEY, "scope", "bin"]).where(distance <= reach)
+    near = secrets.join(partners, [*KEY, "scope", "bin"])
     nearest = [
         F.min(F.when(F.col("role") == role, F.struct(distance.alias("distance"), "partner"))).partner.alias(role)
         for role in (IDENTIFIER, ENDPOINT)
     ]
-    return near.groupBy(*KEY, "doc_id", SECRET).agg(*nearest)
+    return near.groupBy(*KEY, "doc_id", "scope", SECRET).agg(*nearest)
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``spans`` by start and kind: all strong findings, and the weak parts of credentials.
 
     ``n_credentials`` counts the secrets that have a partner. A null text is empty, and texts are read whole. Every
     input row gets one row and is judged by its own text, also if its id is null or repeated. Other columns are
     ignored, and no rows give no rows.
     """
-    return _scanned(docs, reach, PLACEHOLDER).select("doc_id", "spans", "n_credentials")
+    return _scanned(docs, PLACEHOLDER).select("doc_id", "spans", "n_credentials")
 
 
-def redact_secrets(
-    docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER, length_column: str | None = None
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, length_column: str | None = None) -> DataFrame:
     """All rows, with whatever :func:`scan_secrets` reports replaced in ``text``, and its ``length_column`` updated.
 
     Rows without findings stay exactly as they are, a null text too.
     """
-    scanned = compute_once(_scanned(docs, reach, placeholder), text=rewrite(F.col("text"), F.col("spans")))
+    scanned = compute_once(_scanned(docs, placeholder), text=rewrite(F.col("text"), F.col("spans")))
     changed = F.col("row").withField("text", F.col("text"))
     if length_column:
         changed = changed.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
@@ -166,11 +168,11 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(all_of(~text.contains(hint) for hint in part.hints), no_spans()).otherwise(passing)
 
 
-def _scanned(docs: DataFrame, reach: int, placeholder: str) -> DataFrame:
+def _scanned(docs: DataFrame, placeholder: str) -> DataFrame:
     parts = checkpoint(find_parts(docs))
-    credentials = link_parts(parts, reach)
-    members = F.inline(F.array_compact(F.array(SECRET, IDENTIFIER, ENDPOINT)))
-    linked = credentials.select(*KEY, F.col(SECRET).end.alias("credential"), members)
+    members = parts.join(link_parts(parts).select(*KEY, "scope").distinct(), [*KEY, "scope"], "left_semi")
+    credential = F.when(F.col("role") == SECRET, F.col("end"))
+    linked = members.select(*KEY, "start", "end", "kind", credential.alias("credential"))
     strong = parts.where(F.col("kind").isin(*STRONG_KINDS)).select(*KEY, "start", "end", "kind")
 
     found = span(F.col("start"), F.col("end"), F.col("kind"), F.lit(placeholder))

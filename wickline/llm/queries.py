@@ -124,9 +124,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str, threshold: float = 0
     return sanitised.select("doc_id", *_span_report(*personal_data.KINDS), digest)
 
 
-def secret_spans(spark: SparkSession, data_dir: str, reach: int = credentials.REACH) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where every document has secrets, and the other parts of the credentials that they belong to."""
-    scanned = credentials.scan_secrets(load(spark, data_dir, "documents"), reach)
+    scanned = credentials.scan_secrets(load(spark, data_dir, "documents"))
     return scanned.select("doc_id", *_span_report(*credentials.STRONG_KINDS), "n_credentials")
 
 
