@@ -3,18 +3,22 @@
 import csv
 import json
 import math
+import tempfile
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline.domain import DEFAULT_AS_OF, PRICES
 from wickline.expected import expected_sql
+from wickline.sources.files import java_class
 from wickline.sources.schemas import SCHEMAS
 
 NOW = DEFAULT_AS_OF
@@ -92,6 +96,41 @@ def by_key(frame: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def plan_text(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Work(NamedTuple):
+    """Rows that tasks have read from files, and rows that they have written to shuffles."""
+
+    read: int
+    shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run an action with an event log of its own, and total what that says about its tasks."""
+    context, folder = spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java_class(spark, "org.apache.spark.scheduler.EventLoggingListener")(
+        "events", context.applicationAttemptId(), java_class(spark, "java.net.URI")(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    )
+
+
 def duck(data_dir: str, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

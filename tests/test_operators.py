@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of, work_of
 from wickline.operators import budget
 from wickline.operators.asof import asof_join
 from wickline.operators.budget import spend_in_order
 from wickline.operators.ids import fill_row_ids, fill_user_ids
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import keep_first, keep_last, top_n
+from wickline.operators.reduction import covering_ranges, within
 from wickline.operators.scans import overall, preceding, running, scan, sliding, sorted_slices
 
 
@@ -100,6 +101,35 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, points, how):
         assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_large_lookup_salts_only_its_hot_keys(spark, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "24")
+    rows = spark.range(150_000).selectExpr("int(if(id % 3 = 0, 7, id)) AS key", "id")
+    table = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+    joined, plain = Lookup(table, ["key"], max_bytes=10).join(rows, "id", how), rows.join(table, "key", how)
+
+    def digest(result):
+        return result.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+
+    assert digest(joined) == digest(plain)
+    assert work_of(spark, lambda: digest(joined)).shuffled < 1.01 * work_of(spark, lambda: digest(plain)).shuffled
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 25_000
+
+
+def test_covering_ranges_leave_out_the_gaps_around_stragglers(spark):
+    values = [-(2**63), 5, 6, 9, 2**63 - 1, None]
+    rows = spark.createDataFrame([(value,) for value in values], "n long")
+    assert covering_ranges(rows, "n") == [(-(2**63), -(2**63)), (5, 9), (2**63 - 1, 2**63 - 1)]
+    assert covering_ranges(rows.where("n BETWEEN 0 AND 9"), "n") == [(5, 6), (9, 9)]
+    assert covering_ranges(rows.where("n BETWEEN 0 AND 9"), "n", worth_skipping=3) == [(5, 9)]
+    assert covering_ranges(rows.limit(0), "n") == [] and rows.where(within("n", [])).isEmpty()
+    scattered = spark.range(5_000).select(F.xxhash64("id").alias("n"))
+    ranges = covering_ranges(scattered, "n")
+    assert len(ranges) <= 33 and scattered.where(within("n", ranges)).count() == 5_000
+
+
 def test_a_refused_claim_uses_no_budget(spark):
     amounts = [250.0, None, 250.0, 250.0, 200.0, 100.0, 50.0]
     claims = frame(spark, [{"key": "a", "n": n, "amount": a, "charge": a} for n, a in enumerate(amounts)])

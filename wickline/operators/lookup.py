@@ -4,37 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.session import checkpoint, shuffle_partitions
+
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SALTS = 32
+# Hot keys are looked for in this share of the rows. A key is not split into parts of fewer sampled rows than this.
+_SAMPLE_SHARE = 1 / 64
+_MIN_SAMPLED_PER_SALT = 32
 
 
 class Lookup:
     """A per-key table that has been measured once, and can then be joined without any key piling up in one task.
 
-    Up to ``max_bytes`` it is broadcast, so that the large side is not shuffled at all. Beyond that it is repeated
-    once per salt, and each key's rows are spread over the salts. ``table`` is read more than once, so it should be
-    stored or cheap.
+    Up to ``max_bytes`` it is broadcast, so that the large side is not shuffled at all. A job in which it is ``one_of``
+    several gives each an equal part of that bound. Beyond it, both sides are shuffled. The rows of a hot key are then
+    spread over as many tasks as they fill, and only those keys' table rows are repeated. ``table`` is read more than
+    once, so it should be stored or cheap.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES, *, one_of: int = 1
+    ) -> None:
         self._table = table
         self._keys = list(keys)
         size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-        self._fits = (size or 0) <= max_bytes
+        self._fits = (size or 0) * one_of <= max_bytes
 
     def join(self, rows: DataFrame, spread_by: str | None = None, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` as an inner or any left join.
 
-        The column ``spread_by`` varies in a key. Leave it out where the keys identify the rows, and salts are a waste.
+        The column ``spread_by`` varies in a key. Leave it out where the keys identify the rows, so that none is hot.
         """
         if self._fits:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        if spread_by is None:
+        salts = None if spread_by is None else self._salts_per_key(rows)
+        if salts is None:
             return rows.join(self._table, self._keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-        repeated = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        repeated = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salts_per_key(self, rows: DataFrame) -> Column | None:
+        """The number of tasks that a key's rows fill, or None if that is 1 throughout.
+
+        A key is hot if it has more than an average task's rows, so fewer keys than tasks are ever collected.
+        """
+        key = F.xxhash64(*[F.col(name).cast(self._table.schema[name].dataType) for name in self._keys])
+        counts = checkpoint(rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count())
+        average = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+        filled = F.ceil(F.col("count") / F.greatest(average, F.lit(_MIN_SAMPLED_PER_SALT)))
+        hot = dict(counts.select("key", filled.alias("salts")).where("salts > 1").collect())
+        if not hot:
+            return None
+        salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        return F.when(key.isin(*hot), salts[key]).otherwise(1)
