@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Stopped, write_tables
+from tests.support import Stopped, plan_text, write_tables
 from wickline.session import build_session
 from wickline.sources import files
 
@@ -68,6 +68,16 @@ def setting(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch, setting) -> list[str]:
+    """The physical plans of all steps that get checkpointed during the test."""
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(plan_text(rows)) or checkpoint(rows))
+    return seen
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Stop the job just before its ``nth`` write to a table, with the data written but not yet marked as finished."""
@@ -76,7 +86,7 @@ def stop_at(monkeypatch):
         write_text, calls = files.write_text, count(1)
 
         def write_or_stop(spark, location, text=""):
-            if f"/{table}/_commits/" in location and next(calls) == nth:
+            if f"/{table}/write=" in location and next(calls) == nth:
                 raise Stopped("stopped by the test")
             write_text(spark, location, text)
 

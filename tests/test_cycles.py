@@ -1,6 +1,7 @@
 """Jobs that work on what other jobs have stored."""
 
 import json
+import re
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from wickline.plans.training.runs import model_store
 from wickline.sources import maintained
 from wickline.sources.history_pages import RecordedPages
 from wickline.sources.inputs import WithState, load
+from wickline.sources.tables import finished_writes
 
 
 def served(closes, until=NOW - HOUR, step=HOUR, **others):
@@ -140,11 +142,12 @@ def test_an_upsert_reads_only_the_months_that_it_touches(spark, make_data, out,
     def candle(ts):
         return spark.sql(f"SELECT 'AAA' AS coin, 'hourly' AS timeframe, {ts}L AS ts, 2d AS close")
 
-    serving.stored_among(table, candle(NOW)).explain()
+    near = table.read_near(candle(NOW))
+    near.explain()
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(month" in plan and "Exchange hashpartitioning" not in plan
+    assert re.search(r"PartitionFilters: \[[^]]*month", plan) and "Exchange" not in plan and near.count() <= 30
 
     for ts in (NOW, NOW + HOUR, NOW + HOUR):
         serving.upsert(table, candle(ts))
-    assert rows_of(serving.series_summary(table)) == rows_of(serving.summarize(table.read()))
+    assert len(list(Path(finished_writes(spark, table.root)[0].folder).glob("cadence=*/month=*"))) == 1
     assert table.read().count() == 101 and table.read().where("close = 2").count() == 2

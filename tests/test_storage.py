@@ -1,6 +1,7 @@
 """Stored tables, CSV folders, the database and the shared folder."""
 
 import math
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,15 +9,15 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_same_rows, by_key, csv_rows, rows_of
+from tests.support import INF, NAN, Stopped, assert_same_rows, by_key, csv_rows, plan_text, rows_of
 from wickline.plans.access.database import database_round_trip
 from wickline.plans.access.views import sql_views
 from wickline.session import checkpoint, scratch_folder, shared_folder
-from wickline.sources import files, tables
+from wickline.sources import files
 from wickline.sources.csv_files import CsvTree, read_series, write_series
 from wickline.sources.database import Database
 from wickline.sources.inputs import load
-from wickline.sources.tables import ROLLUP, SNAPSHOT, Table, commits
+from wickline.sources.tables import Table, finished_writes
 
 
 def pairs(spark, *rows):
@@ -27,59 +28,67 @@ def content(table):
     return sorted(map(tuple, table.read().collect()))
 
 
+def by_tens(spark, folder):
+    return Table(spark, folder, "k int, v int", ["k"], {"tens": F.expr("k div 10")})
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
 class TestTable:
-    def test_the_newest_write_of_a_key_wins(self, spark, out):
-        table = Table(spark, out, "k int, v int", ["k"])
+    @pytest.mark.parametrize("partitioned", [False, True])
+    def test_the_newest_write_of_a_key_wins(self, spark, out, partitioned):
+        table = by_tens(spark, out) if partitioned else Table(spark, out, "k int, v int", ["k"])
         assert content(table) == []
-        table.seeded(pairs(spark, (1, 1), (2, 1), (3, 1))).seeded(pairs(spark, (9, 9)))
+        table.seeded(pairs(spark, (1, 1), (2, 1), (30, 1))).seeded(pairs(spark, (9, 9)))
         before = table.read()
-        table.write(pairs(spark, (1, 3), (2, 2)))
-        table.write(pairs(spark, (2, 0), (4, 1)))
-        assert content(table) == [(1, 3), (2, 0), (3, 1), (4, 1)]
+        table.upsert(pairs(spark, (1, 3), (2, 2)))
         assert before.count() == 3
+        table.upsert(pairs(spark, (2, 0), (40, 1)))
+        assert content(table) == [(1, 3), (2, 0), (30, 1), (40, 1)]
 
-    def test_a_write_replaces_all_rows_of_its_keys(self, spark, out):
-        table = Table(spark, out, "k int, v int", ["k"], spread_by="v").seeded(pairs(spark, (1, 1), (1, 2), (3, 1)))
-        table.write(pairs(spark, (1, 3), (2, 2)))
-        table.write(pairs(spark, (2, 3), (2, 4)))
+    def test_an_upsert_replaces_all_rows_of_its_keys(self, spark, out):
+        table = by_tens(spark, out).seeded(pairs(spark, (1, 1), (1, 2), (3, 1)))
+        table.upsert(pairs(spark, (1, 3), (2, 2)))
+        table.upsert(pairs(spark, (2, 3), (2, 4)))
         assert content(table) == [(1, 3), (2, 3), (2, 4), (3, 1)]
 
-    def test_a_stopped_write_leaves_no_trace(self, spark, out):
-        table = Table(spark, out, "k int, v int", ["k"]).seeded(pairs(spark, (1, 1)))
+    def test_a_stopped_write_leaves_no_trace(self, spark, out, stop_at):
+        table = by_tens(spark, out).seeded(pairs(spark, (1, 1), (11, 1)))
         failing = spark.range(0, 4, 1, 4).selectExpr("id AS k", "if(id = 3, raise_error('stop'), 7) AS v")
         with pytest.raises(Exception, match="stop"):
-            table.write(failing)
-        assert content(table) == [(1, 1)]
-        table.write(pairs(spark, (2, 2)))
-        assert content(table) == [(1, 1), (2, 2)]
-
-    def test_a_label_is_written_once_even_across_compaction(self, spark, out):
-        table = Table(spark, out, "k int, v int", compact_after=2)
+            table.append(failing)
+        stop_at("out")
+        with pytest.raises(Stopped):
+            table.upsert(pairs(spark, (1, 5), (11, 5)))
+        assert content(table) == [(1, 1), (11, 1)]
+        table.upsert(pairs(spark, (2, 2)))
+        assert content(table) == [(1, 1), (2, 2), (11, 1)]
+
+    def test_a_label_is_written_once(self, spark, out):
         for number in (1, 2, 2, 3):
-            written = table.write(pairs(spark, (number, 0)), f"batch-{number}")
-            assert written.first().k == number
-        assert content(table) == [(1, 0), (2, 0), (3, 0)]
-        assert SNAPSHOT in [commit.kind for commit in commits(spark, out)]
-
-    @pytest.mark.parametrize(("key", "expected"), [(["k"], [(1, 4)]), ([], [(1, 1), (1, 2), (1, 3), (1, 4), (1, 7)])])
-    def test_small_changes_are_merged_without_rewriting_the_table(self, spark, out, key, expected):
-        table = Table(spark, out, "k int, v int", key, compact_after=2)
-        table.seeded(spark.range(50_000).selectExpr("id AS k", "7 * id AS v"))
-        for value in (1, 2, 3, 4):
-            table.write(pairs(spark, (1, value), (-value, 0)))
-        assert [row for row in content(table) if row[0] == 1] == expected
-        assert table.read().count() == 49_999 + 4 + len(expected)
-        assert [len(list(commits(spark, out, kind))) for kind in (SNAPSHOT, ROLLUP)] == [1, 2]
-
-    def test_reading_lists_only_the_newest_markers_and_those_of_its_snapshot(self, spark, out, monkeypatch):
-        monkeypatch.setattr(tables, "_MARKERS_PER_PAGE", 2)
-        table = Table(spark, out, "k int, v int", ["k"], compact_after=2)
-        table.seeded(spark.range(50_000).selectExpr("id AS k", "7 * id AS v"))
-        for value in range(6):
-            table.write(pairs(spark, (1, value)))
-        listed, names_in = set(), files.names_in
-        monkeypatch.setattr(files, "names_in", lambda *args, **kw: listed.add(args[1]) or names_in(*args, **kw))
-        assert content(table)[:3] == [(0, 0), (1, 5), (2, 14)] and table.version() == 11 and len(listed) == 2
+            by_tens(spark, out).append(pairs(spark, (number, 0)), f"batch-{number}")
+        by_tens(spark, out).upsert(pairs(spark, (1, 9)), "batch-3")
+        assert content(by_tens(spark, out)) == [(1, 0), (2, 0), (3, 0)]
+
+    def test_only_touched_partitions_are_rewritten_and_reading_is_a_plain_scan(self, spark, out):
+        table = by_tens(spark, out).seeded(spark.range(50).selectExpr("id AS k", "0 AS v"))
+        table.append(pairs(spark, (15, 1), (25, 1)))
+        before = data_files(out)
+        table.upsert(pairs(spark, (12, 2)))
+        assert [path.parent.name for path in data_files(out) - before] == ["tens=1"]
+        assert content(table) == sorted([(k, 2 * (k == 12)) for k in range(50)] + [(15, 1), (25, 1)])
+        assert not re.search("Join|Exchange|Union", plan_text(table.read()))
+
+    def test_a_writer_frees_what_it_replaced_and_nothing_of_another_run(self, spark, out):
+        by_tens(spark, out).replace(pairs(spark, (1, 0), (91, 0)))
+        earlier, table = data_files(out), by_tens(spark, out)
+        table.replace(pairs(spark, (1, 0)))
+        for value in range(1, 7):
+            table.upsert(pairs(spark, (1, value)))
+        assert earlier < data_files(out) and len(data_files(out) - earlier) == 2
+        assert content(by_tens(spark, out)) == [(1, 6)] and len(finished_writes(spark, out)) == 4
 
 
 class TestSeriesFolders:

@@ -12,7 +12,7 @@ from tests.support import NOW, assert_same_rows, by_key, duck, page, priced, row
 from wickline.domain import DAY, HOUR, PRICES, TIMEFRAMES
 from wickline.expected import expected_sql
 from wickline.sources.inputs import load
-from wickline.sources.tables import commits
+from wickline.sources.tables import finished_writes
 from wickline.streaming.candles import CandleSync, HourlyBars, stream_candle_sync
 from wickline.streaming.forecasts import RollingForecast
 from wickline.streaming.prices import PriceBoard, stream_price_board
@@ -126,7 +126,7 @@ def test_a_running_stream_picks_up_files_and_emits_only_changed_series(spark, ma
     def deliver(*candles):
         load(spark, make_data(stored_candles=candles), "stored_candles").write.parquet(inbox, mode="append")
         query.processAllAvailable()
-        return rows_of(spark.read.parquet(next(commits(spark, stream.table.root)).folder))
+        return rows_of(spark.read.parquet(finished_writes(spark, stream.table.root)[0].folder))
 
     inbox = str(tmp_path / "inbox")
     (tmp_path / "inbox").mkdir()

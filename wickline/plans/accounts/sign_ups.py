@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions import ColumnOrName
 from wickline.functions.text import non_empty, trim_space
 from wickline.operators.ids import fill_user_ids
 from wickline.operators.ranking import keep_first
@@ -14,6 +15,7 @@ from wickline.sources.inputs import distinct_requests, load
 from wickline.sources.tables import Table
 
 MIN_PASSWORD_LENGTH = 6
+UNNAMED_GOOGLE_USER = "Google User"
 
 _EMAIL_PATTERN = r"\A[^@]+@[^@]+\.[^@]+\z"
 
@@ -28,15 +30,25 @@ def normalized_email() -> Column:
     return F.lower(trim_space("email"))
 
 
+def registration_fault() -> Column:
+    """The first check that a registration with a normalised ``email`` fails, or null."""
+    email, length = F.coalesce("email", F.lit("")), F.coalesce("password_length", F.lit(0))
+    return (
+        F.when((email == "") | (length == 0), "missing")
+        .when(~email.rlike(_EMAIL_PATTERN), "bad_email")
+        .when(length < MIN_PASSWORD_LENGTH, "short_password")
+    )
+
+
+def registered_name(name: ColumnOrName) -> Column:
+    """The name of a newly registered account: the given one, or else what comes before the ``@`` of its email."""
+    return trim_space(F.coalesce(non_empty(name), F.substring_index("email", "@", 1)))
+
+
 def register(users: Table, requests: DataFrame) -> DataFrame:
     """Create an account for the first sound registration of each new email; return every request's ``outcome``."""
     asked = distinct_requests(requests, ["register"], "received_at", "email", "name", "password_length")
-    asked = asked.fillna({"email": "", "password_length": 0}).withColumn("email", normalized_email())
-    fault = (
-        F.when((F.col("email") == "") | (F.col("password_length") == 0), "missing")
-        .when(~F.col("email").rlike(_EMAIL_PATTERN), "bad_email")
-        .when(F.col("password_length") < MIN_PASSWORD_LENGTH, "short_password")
-    )
+    asked, fault = asked.fillna({"email": ""}).withColumn("email", normalized_email()), registration_fault()
 
     stored = users.read()
     accepted = keep_first(asked.where(fault.isNull()), ["email"], "request_id").join(stored, "email", "left_anti")
@@ -44,15 +56,17 @@ def register(users: Table, requests: DataFrame) -> DataFrame:
         "request_id",
         "email",
         F.lit(None).cast("string").alias("id"),
-        trim_space(F.coalesce(non_empty("name"), F.substring_index("email", "@", 1))).alias("name"),
+        registered_name("name").alias("name"),
         F.col("received_at").alias("created_at"),
         F.col("received_at").alias("last_login"),
         F.lit("email").alias("provider"),
+        F.col("request_id").alias("created_by"),
     )
-    created = users.write(fill_user_ids(accounts, stored)).drop("email")
+    created = fill_user_ids(accounts, stored)
+    users.append(created)
 
     outcome = F.coalesce(fault, F.when(F.col("id").isNull(), "exists"), F.lit("created")).alias("outcome")
-    answered = asked.drop("name").join(created, "request_id", "left")
+    answered = asked.drop("name").join(created.drop("email"), "request_id", "left")
     return answered.select("request_id", "email", outcome, F.col("id").alias("user_id"), "name", "created_at")
 
 
@@ -85,6 +99,7 @@ def apply_sign_ins(users: Table, requests: DataFrame) -> DataFrame:
         "password_hash",
         "id",
         "created_at",
+        "created_by",
         F.coalesce("given_name", "name").alias("name"),
         F.coalesce("given_avatar", "avatar").alias("avatar"),
         F.lit("updated").alias("origin"),
@@ -95,12 +110,13 @@ def apply_sign_ins(users: Table, requests: DataFrame) -> DataFrame:
         "first.request_id",
         non_empty("first.user_id").alias("id"),
         F.col("first.received_at").alias("created_at"),
-        F.coalesce("given_name", F.lit("Google User")).alias("name"),
+        F.coalesce("given_name", F.lit(UNNAMED_GOOGLE_USER)).alias("name"),
         F.col("given_avatar").alias("avatar"),
         F.lit("inserted").alias("origin"),
     )
-    changed = updated.unionByName(fill_user_ids(inserted, stored).drop("request_id"), allowMissingColumns=True)
-    return users.write(changed.withColumn("provider", F.lit("google"))).drop("password_hash")
+    created = fill_user_ids(inserted, stored).withColumnRenamed("request_id", "created_by")
+    changed = updated.unionByName(created, allowMissingColumns=True)
+    return users.upsert(changed.withColumn("provider", F.lit("google"))).drop("password_hash")
 
 
 def upsert_google_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

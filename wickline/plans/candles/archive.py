@@ -18,7 +18,7 @@ _VALUES = (*PRICES, "volume")
 
 
 def archive_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
-    """The archive under ``out_dir``, begun as a copy of the input's. A write replaces whole series."""
+    """The archive under ``out_dir``, begun as a copy of the input's. An upsert replaces whole series."""
     return maintained.archive(spark, out_dir).seeded(load_layer(spark, data_dir, "archive"))
 
 
@@ -54,8 +54,8 @@ def fold_live(archive: Table, backups: Table, live: DataFrame, corrections: bool
 
     rewritten = report.where(F.col("status") == "archived").select(*series)
     unsaved = checkpoint(rewritten.join(backups.read().select(*series).distinct(), series, "left_anti"))
-    backups.write(Lookup(unsaved, series).join(stored, "seq"))
-    archive.write(Lookup(rewritten, series).join(union, "seq").select(*fields).orderBy(*series, F.asc_nulls_last("ts")))
+    backups.append(Lookup(unsaved, series).join(stored, "seq"))
+    archive.upsert(Lookup(rewritten, series).join(union, "seq").select(*fields))
     return report
 
 

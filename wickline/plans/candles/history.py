@@ -16,7 +16,7 @@ from wickline.sources import layouts
 from wickline.sources.csv_files import read_series, with_whole_key, write_filtered_series, write_series
 from wickline.sources.inputs import load_responses
 from wickline.sources.payloads import candle_records, valid_candles
-from wickline.sources.tables import commits, committing
+from wickline.sources.tables import finished_writes, writing
 
 log = logging.getLogger(__name__)
 
@@ -79,19 +79,20 @@ def append_pages(pages: DataFrame, root: str) -> None:
     The rows and the ids of their pages become visible together, so a stop can neither lose nor repeat a page.
     """
     spark = pages.sparkSession
-    done = spark.read.schema("response_id bigint").parquet(*[f"{c.folder}/pages" for c in commits(spark, root)])
+    folders = [f"{write.folder}/pages" for write in finished_writes(spark, root)]
+    done = spark.read.schema("response_id bigint").parquet(*folders)
     pending = pages.join(done, "response_id", "left_anti")
     labels = {name: non_empty(name) for name in ("unit", "feed_type", "market", "instrument")}
     lines = checkpoint(valid_candles(pending.select("response_id", "subject", "timeframe", "http_status", "body")))
     lines = lines.withColumns({**labels, "date_text": layouts.raw_date()})
-    with committing(spark, root) as folder:
+    with writing(spark, root) as folder:
         write_series(lines, f"{folder}/rows", ["subject"], ["response_id", "position"], layouts.headed(layouts.RAW))
         pending.select("response_id").write.parquet(f"{folder}/pages")
 
 
 def read_appended(spark: SparkSession, root: str) -> DataFrame:
     """All rows that :func:`append_pages` has put under ``root``."""
-    folders = [f"{commit.folder}/rows" for commit in commits(spark, root)]
+    folders = [f"{write.folder}/rows" for write in finished_writes(spark, root)]
     return read_series(spark, folders, ["subject"], layouts.schema_of(layouts.RAW))
 
 

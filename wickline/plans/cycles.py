@@ -48,7 +48,7 @@ def sync_and_forecast(
     )
     series = (
         synced.withColumnRenamed("symbol", "coin")
-        .join(serving.series_summary(table).select(*keys), keys, "full")
+        .join(table.read().select(*keys).distinct(), keys, "full")
         .join(held, keys, "left")
         .fillna({"synced_rows": 0, "n_closes": 0})
     )

@@ -53,7 +53,7 @@ def grade_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     graded = with_grades(ledger.read(), load(spark, data_dir, "ohlcv"))
     is_correct = F.coalesce("grade", "is_correct")
     changed = graded.where(~is_correct.eqNullSafe(F.col("is_correct")))
-    ledger.write(changed.withColumn("is_correct", is_correct).select(*ledger.schema.names))
+    ledger.upsert(changed.withColumn("is_correct", is_correct).select(*ledger.schema.names))
     return graded.select(
         "id", "change_pct", "trend", "target_ts", "actual_price", "actual_trend", is_correct.alias("is_correct")
     )

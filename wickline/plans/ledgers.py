@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wickline.operators.ids import fill_row_ids
 from wickline.operators.ranking import top_n
+from wickline.operators.reduction import not_among
+from wickline.session import checkpoint
 from wickline.sources import maintained
 from wickline.sources.inputs import load
 from wickline.sources.tables import Table
@@ -17,10 +19,26 @@ def ledger_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) ->
     return maintained.ledger(spark, out_dir, name).seeded(load(spark, data_dir, name))
 
 
+def unrecorded(ledger: Table, entries: DataFrame) -> DataFrame:
+    """The entries whose request the ledger does not hold yet.
+
+    An entry bears its request's time, so only the months of these entries are searched, and in them only the row groups
+    that can hold their request ids.
+    """
+    return not_among(entries, ledger.read_near(entries), "request_id")
+
+
 def record_once(ledger: Table, entries: DataFrame) -> None:
-    """Add the entries whose request the ledger does not hold yet, under unused ids."""
-    stored = ledger.read()
-    ledger.write(fill_row_ids(entries.join(stored, "request_id", "left_anti"), stored, ["request_id"]))
+    """Append the :func:`unrecorded` entries under unused ids. The work grows with them, and not with the ledger.
+
+    The highest id is kept beside the ledger. It is raised first, so a stop in between only leaves some ids unused.
+    """
+    issued = Table(ledger.spark, f"{ledger.root}_highest_id", "id bigint")
+    highest = issued.read() if issued.exists() else ledger.read()
+    fresh = checkpoint(fill_row_ids(unrecorded(ledger, checkpoint(entries)), highest, ["request_id"]))
+    if not fresh.isEmpty():
+        issued.replace(fresh.agg(F.max("id").alias("id")))
+        ledger.append(fresh)
 
 
 def newest_per_user(entries: DataFrame, count: int) -> DataFrame:

@@ -84,7 +84,8 @@ def materialize(online: Table, history: DataFrame, window: tuple[int, int]) -> D
     """Upsert each instrument's newest row within the window, both ends included; return those rows."""
     start, end = (F.timestamp_micros(F.lit(bound)) for bound in window)
     newest = keep_last(history.where(F.col("date_utc").between(start, end)), ["instrument"], "date_utc", "seq")
-    return online.write(newest.drop("seq")).withColumns({"window_start": start, "window_end": end})
+    stored = online.upsert(newest.select(*[F.col(field.name).cast(field.dataType) for field in online.schema]))
+    return stored.withColumns({"window_start": start, "window_end": end})
 
 
 def materialize_history(spark: SparkSession, out_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from wickline.plans.monitoring.retention import retention_audit
 from wickline.session import output_folder, together
 from wickline.sources.files import list_files
 from wickline.sources.inputs import locations
-from wickline.sources.tables import SNAPSHOT, commits, committing
+from wickline.sources.tables import REPLACE, finished_writes, writing
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,12 @@ def run_stage(spark: SparkSession, stage: Stage, out_dir: str) -> Outcome:
     root = f"{out_dir}/stages/{stage.name}"
     try:
         fingerprint = _fingerprint(spark, stage)
-        last = next(commits(spark, root), None)
+        last = next(iter(finished_writes(spark, root)), None)
         if last and last.label == fingerprint:
             rows, failed = _tally(spark, stage, last.folder)
             if not failed:
                 return Outcome(stage.name, rows, failed, passed=True, ran=False)
-        with committing(spark, root, SNAPSHOT, fingerprint) as folder:
+        with writing(spark, root, REPLACE, fingerprint) as folder:
             stage.run().write.parquet(folder)
         rows, failed = _tally(spark, stage, folder)
         return Outcome(stage.name, rows, failed, passed=not failed, ran=True)

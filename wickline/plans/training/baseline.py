@@ -37,7 +37,7 @@ def momentum_run_metrics(
     described = {"run_id": run_id or new_run_id(), "method": "momentum", "window_size": settings.window, "horizon": 1}
     errors = momentum_errors(numbered_archive(spark, data_dir), settings)
     metrics = metrics_table(spark, output_folder(spark, out_dir))
-    written = metrics.write(errors.withColumns({name: F.lit(value) for name, value in described.items()}))
+    written = metrics.upsert(errors.withColumns({name: F.lit(value) for name, value in described.items()}))
     return written.select(*SERIES, "window_size", "horizon", *ERRORS)
 
 

@@ -66,12 +66,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder in shared storage, and remove it again when the block ends."""
     folder = f"{shared_folder(spark)}/wickline-scratch-{uuid.uuid4().hex}"
-    system, path = files.locate(spark, folder)
-    system.mkdirs(path)
+    files.make_folder(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(path, True)
+        files.remove(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -27,11 +27,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def names_in(spark: SparkSession, folder: str, like: str = "*", last_first: bool = False) -> Iterator[str]:
+def names_in(spark: SparkSession, folder: str, like: str = "*") -> Iterator[str]:
     """The sorted names of a folder's entries, if it exists. Each is fetched from the JVM only when it is needed."""
     system, pattern = locate(spark, f"{folder}/{like}")
-    entries = system.globStatus(pattern) or []
-    return (entry.getPath().getName() for entry in (reversed(entries) if last_first else entries))
+    return (entry.getPath().getName() for entry in system.globStatus(pattern) or [])
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern of one or more levels, relative to the folder."""
+    system, glob = locate(spark, f"{folder}/{pattern}")
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(glob))
+    levels = pattern.count("/") + 1
+    return sorted("/".join(paths[at].toString().split("/")[-levels:]) for at in range(len(paths)))
 
 
 def size_of(spark: SparkSession, location: str) -> int:
@@ -62,6 +69,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller itself has made."""
+    system, path = locate(spark, location)
+    system.delete(path, True)
+
+
 def list_files(spark: SparkSession, *roots: str) -> DataFrame:
     """The non-empty files under the roots as ``path``, ``size_bytes`` and ``modified_at``. No content is read."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(roots))

@@ -17,32 +17,50 @@ ARCHIVE_SCHEMA = """symbol string, timeframe string, ts bigint, seq bigint, laye
     open double, high double, low double, close double, volume double, date_utc timestamp"""
 
 
+def period_of(ts: ColumnOrName, seconds: int) -> Column:
+    """The number of the period of that length in which a time lies. Unbelievable times share the first and the last."""
+    return quotient(F.least(F.greatest(column(ts).cast("long"), F.lit(0)), F.lit(EPOCH_LIMIT)), seconds)
+
+
 def month_of(ts: ColumnOrName) -> Column:
-    """The number of a time's 30-day period. Unbelievable times share the first and the last."""
-    return quotient(F.least(F.greatest(column(ts), F.lit(0)), F.lit(EPOCH_LIMIT)).cast("long"), 30 * DAY)
+    """The number of a time's 30-day period."""
+    return period_of(ts, 30 * DAY)
 
 
-def served_candles(spark: SparkSession, state_dir: str) -> Table:
-    """The serving table, by timeframe and month. ``response_id`` names the poll that last wrote a row."""
+def id_block(name: str) -> Column:
+    """One of 1,024 partitions, such that ids which follow each other mostly share theirs."""
+    return F.pmod(quotient(name, 1 << 22), F.lit(1_024))
+
+
+def serving_partitions() -> dict[str, Column]:
+    """The serving table lies by timeframe and month."""
     cadence = F.when(F.col("timeframe").isin(*TIMEFRAMES), F.col("timeframe")).otherwise("other")
-    schema, folders = f"{SCHEMAS['ohlcv']}, response_id bigint", {"cadence": cadence, "month": month_of("ts")}
-    return Table(spark, f"{state_dir}/ohlcv", schema, CANDLE_KEY, folders=folders)
+    return {"cadence": cadence, "month": month_of("ts")}
+
+
+def served_candles(spark: SparkSession, state_dir: str) -> Table:
+    """The serving table. ``response_id`` names the poll that last wrote a row."""
+    schema = f"{SCHEMAS['ohlcv']}, response_id bigint"
+    return Table(spark, f"{state_dir}/ohlcv", schema, CANDLE_KEY, serving_partitions())
 
 
 def archive(spark: SparkSession, state_dir: str) -> Table:
-    """The training archive, with a folder per series. A write replaces whole series."""
+    """The training archive, with a folder per series in time order. An upsert replaces whole series."""
     name = F.substring(F.regexp_replace(F.concat_ws("-", *SERIES), r"[^\w-]", "_"), 1, 100)
-    return Table(spark, f"{state_dir}/archive", ARCHIVE_SCHEMA, SERIES, spread_by="seq", folders={"series": name})
+    in_time_order = [*SERIES, F.asc_nulls_last("ts"), "seq"]
+    return Table(spark, f"{state_dir}/archive", ARCHIVE_SCHEMA, SERIES, {"series": name}, in_time_order)
 
 
 def ledger(spark: SparkSession, state_dir: str, name: str) -> Table:
-    """The ledger ``predictions`` or ``trades``. Added entries also name the ``request_id`` that they came from."""
-    return Table(spark, f"{state_dir}/{name}", f"{SCHEMAS[name]}, request_id bigint", ["id"])
+    """The ledger ``predictions`` or ``trades``, by month. Added entries name the ``request_id`` that they came from."""
+    schema, months = f"{SCHEMAS[name]}, request_id bigint", {"month": month_of("created_at")}
+    return Table(spark, f"{state_dir}/{name}", schema, ["id"], months, order=["request_id", "id"])
 
 
 def users(spark: SparkSession, state_dir: str) -> Table:
-    """The accounts."""
-    return Table(spark, f"{state_dir}/app_users", SCHEMAS["app_users"], ["id"])
+    """The accounts, by the quarter in which they began. An added one names the request that it was ``created_by``."""
+    schema, quarters = f"{SCHEMAS['app_users']}, created_by bigint", {"quarter": period_of("created_at", 90 * DAY)}
+    return Table(spark, f"{state_dir}/app_users", schema, ["id"], quarters)
 
 
 def copy_of(spark: SparkSession, state_dir: str, name: str) -> Table | None:
@@ -53,4 +71,4 @@ def copy_of(spark: SparkSession, state_dir: str, name: str) -> Table | None:
         table = opener(spark, state_dir)
     else:
         return None
-    return table if table.version() else None
+    return table if table.exists() else None

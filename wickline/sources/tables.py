@@ -1,81 +1,70 @@
-"""Parquet tables that jobs update and that a stop cannot damage.
+"""Partitioned Parquet tables whose writes are all or nothing.
 
-Every write goes to a new folder and counts only once its marker file exists, so readers see the table before or
-after a write and never in between. An upsert writes just the changed rows. Nothing is overwritten or removed: a
-DataFrame that was read earlier stays valid. A table has one writer at a time.
+Spark's own overwrite replaces one partition after another, so a stop can leave a mix of old and new ones. Here a write
+puts its partitions into a new folder, which counts only once its marker file exists. Reading a table is a plain scan of
+the partition folders that are current. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.functions import ColumnOrName
 from wickline.operators.lookup import Lookup
-from wickline.operators.ranking import keep_last
 from wickline.session import checkpoint
 from wickline.sources import files
 
-# A write holds the whole table, all changes since the last such write, or one change.
-SNAPSHOT, ROLLUP, CHANGE = "snapshot", "rollup", "change"
+# A write takes the place of the whole table, takes the place of the partitions that it has, or adds to these.
+REPLACE, REWRITE, APPEND = "replace", "rewrite", "append"
 
-# The table is written out whole only once its changes have grown to this share of it.
-_SNAPSHOT_SHARE = 0.1
+MARKER = "_FINISHED"
 
-# Markers are filed in folders of this many, so that finding the newest does not list them all.
-_MARKERS_PER_PAGE = 500
 
-
-class Commit(NamedTuple):
-    """One finished write. Its folder is named ``<number>_<kind>_<attempt>_<label>``."""
+class Write(NamedTuple):
+    """One finished write. Its folder is named ``write=<number>_<mode>_<attempt>_<label>``."""
 
     folder: str
     number: int
-    kind: str
+    mode: str
     label: str
 
 
-def _page_folder(root: str, page: int) -> str:
-    return f"{root}/_commits/page-{page:06d}" if page else f"{root}/_commits"
-
-
-def commits(spark: SparkSession, root: str, of_kind: str = "*", up_to: int | None = None) -> Iterator[Commit]:
-    """The finished writes under ``root``, newest first, or from the one with the number ``up_to`` back."""
-    if up_to is None:
-        pages = files.names_in(spark, _page_folder(root, 0), "page-*", last_first=True)
-        last_page = int(next(pages, "0").removeprefix("page-"))
-    else:
-        last_page = up_to // _MARKERS_PER_PAGE
-    for page in range(last_page, -1, -1):
-        for name in files.names_in(spark, _page_folder(root, page), f"*_{of_kind}_*", last_first=True):
-            number, kind, _, label = name.split("_", 3)
-            if up_to is None or int(number) <= up_to:
-                yield Commit(f"{root}/{name}", int(number), kind, label)
+def finished_writes(spark: SparkSession, root: str) -> list[Write]:
+    """The writes under ``root`` that have their marker, newest first."""
+    writes = []
+    for marker in reversed(files.matching(spark, root, f"write=*/{MARKER}")):
+        name = marker.removesuffix(f"/{MARKER}")
+        number, mode, _, label = name.removeprefix("write=").split("_", 3)
+        writes.append(Write(f"{root}/{name}", int(number), mode, label))
+    return writes
 
 
 @contextmanager
-def committing(spark: SparkSession, root: str, kind: str = CHANGE, label: str = "") -> Iterator[str]:
+def writing(spark: SparkSession, root: str, mode: str = APPEND, label: str = "") -> Iterator[str]:
     """Yield a new folder to write to, and mark it as finished if the block succeeds."""
-    number = next((commit.number for commit in commits(spark, root)), 0) + 1
-    name = f"{number:09d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
-    yield f"{root}/{name}"
-    files.write_text(spark, f"{_page_folder(root, number // _MARKERS_PER_PAGE)}/{name}")
+    number = max((write.number for write in finished_writes(spark, root)), default=0) + 1
+    folder = f"{root}/write={number:09d}_{mode}_{uuid.uuid4().hex[:8]}_{label}"
+    yield folder
+    files.write_text(spark, f"{folder}/{MARKER}")
 
 
 class Table:
-    """A stored table. Written rows replace all stored rows of the same ``key``; without a key they are appended.
+    """A stored table, partitioned by the values in ``partitions``. Files are sorted by ``order``, or else by ``key``.
 
-    Key columns are never null. A key has one row, unless ``spread_by`` names a column that tells its rows apart.
-    A write may carry columns beyond the schema, such as how each row came about; they come back from that write
-    but are not part of the table. Every ``compact_after`` changes are merged, so that reading stays cheap.
+    Key columns and partition values are never null, and a key never moves to another partition. Partition values are
+    numbers or plain words. Written rows may lack columns of the schema, which become null, and may carry others.
 
-    ``folders`` are values derived from the key. The bulk of the table is kept in a subfolder for each, sorted by key.
+    A ``label``, such as a stream's batch number, makes a write happen once however often it is retried.
+
+    An object that goes on writing, as in a stream, frees the folders that it wrote itself and has since replaced. It
+    does so one write late, so a DataFrame that was read from it stays valid through the next write.
     """
 
     def __init__(
@@ -84,120 +73,106 @@ class Table:
         root: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        spread_by: str | None = None,
-        compact_after: int = 64,
-        folders: Mapping[str, Column] | None = None,
+        partitions: Mapping[str, Column] | None = None,
+        order: Sequence[ColumnOrName] = (),
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.spread_by = spread_by
-        self.compact_after = compact_after
-        self.folders = dict(folders or {})
+        self.partitions = dict(partitions or {})
+        self._order = [*self.partitions, *(order or key)]
+        self._own_folders: set[str] = set()
 
-    def version(self) -> int:
-        """The number of the newest write; 0 if there is none."""
-        return next((commit.number for commit in commits(self.spark, self.root)), 0)
+    def exists(self) -> bool:
+        """Whether anything was written yet."""
+        return bool(finished_writes(self.spark, self.root))
 
     def seeded(self, rows: DataFrame) -> Table:
         """Start the table as a copy of ``rows``, unless it exists already."""
-        if not self.version():
+        if not self.exists():
             self.replace(rows)
         return self
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is now; empty before the first write.
-
-        ``only`` chooses rows by their key and ``folders``. It is applied before changes are merged in, so the other
-        rows are never shuffled, and other folders not even read.
+    def read(self) -> DataFrame:
+        """The table as it is now; empty before the first write."""
+        return self.read_partitioned().drop(*self.partitions)
+
+    def read_partitioned(self) -> DataFrame:
+        """The table with its partition columns. Spark does not open the folders that a filter on them rules out."""
+        columns = self.spark.read.schema(self.schema).parquet().withColumns(self.partitions).schema
+        folders, _ = self._folders()
+        reader = self.spark.read.schema(columns).options(**({"basePath": self.root} if folders else {}))
+        return reader.parquet(*folders).select(*columns.names)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into. Only the names of these are collected."""
+        if not self.partitions:
+            return self.read()
+        touched = rows.select(F.concat_ws("/", *self.partitions.values())).distinct().collect()
+        is_touched = F.concat_ws("/", *self.partitions).isin([name for (name,) in touched])
+        return self.read_partitioned().where(is_touched).drop(*self.partitions)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(self._conformed(rows), REPLACE)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``, without reading what is stored."""
+        if not self._has(label):
+            self._write(self._conformed(rows), APPEND, label)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Put ``rows`` in the place of all stored rows with their keys. Only the partitions they touch are rewritten.
+
+        Returns the rows with all their columns, computed once and independent of later writes.
         """
-        return self._merge(*self._parts(), only)
+        rows = checkpoint(rows)
+        if not self._has(label):
+            kept = Lookup(rows.select(*self.key).distinct(), self.key).join(self.read_near(rows), how="left_anti")
+            self._write(self._conformed(rows).unionByName(kept), REWRITE, label)
+        return rows
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows of every upsert after that version, superseded ones included."""
-        return self._scan(list(takewhile(lambda made: made.number > version, commits(self.spark, self.root, CHANGE))))
+    def _has(self, label: str) -> bool:
+        return bool(label) and any(write.label == label for write in finished_writes(self.spark, self.root))
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, SNAPSHOT, label)
-
-    def write(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Upsert or append ``rows``, and return them as read back.
-
-        A ``label``, such as a stream's batch number, makes a retry harmless: it returns the rows written before.
-        """
-        snapshot, changes = self._parts()
-        if len(changes) >= self.compact_after:
-            if self._size(changes) < _SNAPSHOT_SHARE * self._size(snapshot):
-                self._write(self._merge([], changes), ROLLUP, f"{snapshot[0].number}-{changes[0].number}")
-            else:
-                self.replace(self.read())
-        return self._write(rows, CHANGE, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> DataFrame:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         given = {name: f"`{name}`" for name in rows.columns}
-        declared = [
-            f"CAST({given.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
-        ]
-        rows = rows.selectExpr(*declared, *given.values())
-        recent = islice(commits(self.spark, self.root), self.compact_after + 1) if label else ()
-        folder = next((commit.folder for commit in recent if commit.label == label), None)
-        if not folder:
-            with committing(self.spark, self.root, kind, label) as folder:
-                self._laid_out(rows, kind).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).drop(*self.folders)
-
-    def _laid_out(self, rows: DataFrame, kind: str) -> DataFrameWriter:
-        if kind != SNAPSHOT or not self.folders:
-            return rows.write
-        # Rebalancing merges small folders' rows into one task, and splits those of a large one over many.
-        gathered = rows.withColumns(self.folders).hint("rebalance", *self.folders)
-        return gathered.sortWithinPartitions(*self.folders, *self.key).write.partitionBy(*self.folders)
-
-    def _merge(
-        self, snapshot: list[Commit], changes: list[Commit], only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        # A change's folder begins with its number, so the greatest folder name is the newest.
-        changed = self._scan(changes).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _commit")
-        changed = changed.withColumns(self.folders)
-        base = self.spark.read.schema(changed.drop("_commit").schema).parquet(*[part.folder for part in snapshot])
-        if only:
-            base, changed = only(base), only(changed)
-        base, changed = base.select(*self.schema.names), changed.select(*self.schema.names, "_commit")
-        if not changes:
-            return base
-        if not self.key or len(snapshot + changes) < 2:
-            return changed.drop("_commit").unionByName(base) if snapshot else changed.drop("_commit")
-
-        if self.spread_by:
-            newest = Lookup(checkpoint(changed.groupBy(*self.key).agg(F.max("_commit").alias("_newest"))), self.key)
-            base = newest.join(base, self.spread_by, "left_anti")
-            changed = newest.join(changed, self.spread_by).where("_commit = _newest")
-        else:
-            base = base.join(changed, self.key, "left_anti")
-            changed = keep_last(changed, self.key, "_commit") if len(changes) > 1 else changed
-        changed = changed.selectExpr(*self.schema.names)
-        return changed.unionByName(base) if snapshot else changed
-
-    def _parts(self) -> tuple[list[Commit], list[Commit]]:
-        """The newest snapshot, if there is one, and the writes that hold all changes since.
-
-        A rollup is labelled with the numbers that it spans, the first of which is that of its snapshot.
-        """
-        changes = []
-        for commit in commits(self.spark, self.root):
-            if commit.kind == SNAPSHOT:
-                return [commit], changes
-            changes.append(commit)
-            if commit.kind == ROLLUP:
-                base = int(commit.label.partition("-")[0] or commit.number)
-                return list(islice(commits(self.spark, self.root, SNAPSHOT, up_to=base), 1)), changes
-        return [], changes
-
-    def _size(self, parts: Sequence[Commit]) -> int:
-        return sum(files.size_of(self.spark, part.folder) for part in parts)
-
-    def _scan(self, parts: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[part.folder for part in parts])
+        casts = [f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()})" for field in self.schema]
+        return rows.selectExpr(*casts).toDF(*self.schema.names)
+
+    def _write(self, rows: DataFrame, mode: str, label: str = "") -> None:
+        if self.partitions:
+            # Rebalancing merges small partitions' rows into one task, and splits those of a large one over many.
+            rows = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
+        own = tuple(self._own_folders)
+        replaced = [folder for folder in self._folders()[1] if folder.startswith(own)] if own else []
+        with writing(self.spark, self.root, mode, label) as folder:
+            rows.write.partitionBy(*self.partitions).parquet(folder)
+        for stale in replaced:
+            files.remove(self.spark, stale)
+        self._own_folders = self._own_folders.difference(replaced) | {folder}
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """The folders that hold the table, and those that later writes have replaced."""
+        held: dict[str, set[str]] = {}
+        levels = [f"{name}=*" for name in ("write", *self.partitions)]
+        for path in files.matching(self.spark, self.root, "/".join(levels)):
+            name = path.partition("/")[0]
+            held.setdefault(f"{self.root}/{name}", set()).add(path.removeprefix(name))
+
+        current, replaced, rewritten = [], [], set()
+        writes = iter(finished_writes(self.spark, self.root))
+        for folder, _, mode, _ in writes:
+            partitions = held.get(folder, set())
+            live, stale = sorted(partitions - rewritten), sorted(partitions & rewritten)
+            current += [folder] if live and not stale else [folder + partition for partition in live]
+            # The marker of the last full write stays, since it hides all that came before.
+            replaced += [folder + partition for partition in stale] if live or mode == REPLACE else [folder]
+            if mode == REPLACE:
+                break
+            if mode == REWRITE:
+                rewritten |= partitions
+        return current, replaced + [older.folder for older in writes]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import CANDLE_KEY, DEFAULT_AS_OF, HOUR, PRICES, SERVED_SERIES
+from wickline.domain import CANDLE_KEY, DAY, DEFAULT_AS_OF, PRICES, SERVED_SERIES
 from wickline.functions.numbers import quotient
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import keep_last, top_n
@@ -15,12 +15,18 @@ from wickline.plans.candles.bars import BAR_VALUES, merge_bars, ticks_as_bars
 from wickline.plans.market.quotes import market_quotes
 from wickline.plans.registry import registered_series
 from wickline.session import checkpoint
+from wickline.sources.maintained import id_block, period_of
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
 
 _IDS_PER_SLICE = 1 << 20
 
 
+def _id_table(spark: SparkSession, root: str, name: str) -> Table:
+    """The ids that a stream has taken in. They rise as rows arrive, so a batch rewrites only the last block or two."""
+    return Table(spark, root, f"{name} bigint", [name], {"block": id_block(name)})
+
+
 class CandleSync(FileStream):
     """Applies each poll as if the polls before it had been stored already, however they fall into batches.
 
@@ -35,7 +41,7 @@ class CandleSync(FileStream):
         super().__init__(spark, data_dir, out_dir)
         self.as_of = as_of
         self.table = serving.serving_table(spark, data_dir, self.out_dir)
-        self.polls = Table(spark, f"{self.out_dir}/applied_polls", "response_id bigint")
+        self.polls = _id_table(spark, f"{self.out_dir}/applied_polls", "response_id")
 
     def arrival_order(self) -> Column:
         return F.col("response_id")
@@ -45,24 +51,22 @@ class CandleSync(FileStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         keys = list(SERVED_SERIES)
-        held = serving.series_summary(self.table).withColumnRenamed("response_id", "applied").drop("id")
+        held = serving.summarize(self.table.read()).withColumnRenamed("response_id", "applied")
         series = registered_series(self.load("coins")).withColumnRenamed("symbol", "coin").join(held, keys, "left")
-        arrived = checkpoint(Lookup(series.fillna({"stored_rows": 0}), keys).join(batch, "response_id"))
-        is_short = F.col("stored_rows") <= serving.SHORT_SERIES_ROWS
-        lowest, highest = arrived.agg(F.min("response_id"), F.max("response_id")).first()
-        if lowest is None:
+        arrived = checkpoint(Lookup(checkpoint(series.fillna({"stored_rows": 0})), keys).join(batch, "response_id"))
+        if arrived.isEmpty():
             return
-        seen = self.polls.read().where(F.col("response_id").between(lowest, highest))
-        polled = arrived.join(seen, "response_id", "left_anti")
+        polled = arrived.join(self.polls.read_near(arrived), "response_id", "left_anti")
+        is_short = F.col("stored_rows") <= serving.SHORT_SERIES_ROWS
         is_late = F.coalesce(F.col("response_id") <= F.col("applied"), F.lit(False))
 
         timely = polled.where(~is_late)
-        cursors = self._cursors(timely, serving.stored_among(self.table, timely.where(is_short)))
+        cursors = self._cursors(timely, self.table.read_near(timely.where(is_short)))
         accepted = timely.join(cursors, "response_id").where(F.col("ts") > F.col("cursor")).drop("cursor")
         versions = keep_last(accepted.unionByName(polled.where(is_late)), CANDLE_KEY, "response_id", "position")
         serving.upsert(self.table, versions.select(*CANDLE_KEY, *PRICES, "response_id", "applied"), label, ~is_late)
         # Candles go first: if the stream stops in between, the label keeps the batch from being written twice.
-        self.polls.write(polled.select("response_id").distinct(), label)
+        self.polls.upsert(polled.select("response_id").distinct(), label)
 
     def _cursors(self, polled: DataFrame, stored: DataFrame) -> DataFrame:
         """The ``cursor`` of each poll.
@@ -105,7 +109,7 @@ class HourlyBars(FileStream):
     """Counts every quote once, and revises a candle however late a quote for it comes.
 
     Without a watermark, Spark's own state would hold every id for ever. Here the ids are a Parquet table, of which
-    a batch reads only the range that it spans.
+    a batch reads only the blocks that it touches.
     """
 
     source = "quotes"
@@ -114,8 +118,8 @@ class HourlyBars(FileStream):
         super().__init__(spark, data_dir, out_dir)
         schema = """pair string, ts bigint, open double, high double, low double, close double, volume double,
             ticks bigint, opened struct<time: timestamp, id: bigint>, closed struct<time: timestamp, id: bigint>"""
-        self.bars = Table(spark, f"{self.out_dir}/hourly_bars", schema, ["pair", "ts"])
-        self.counted = Table(spark, f"{self.out_dir}/counted_quotes", "quote_id bigint")
+        self.bars = Table(spark, f"{self.out_dir}/hourly_bars", schema, ["pair", "ts"], {"day": period_of("ts", DAY)})
+        self.counted = _id_table(spark, f"{self.out_dir}/counted_quotes", "quote_id")
 
     def arrival_order(self) -> Column:
         return F.col("quote_id")
@@ -124,17 +128,16 @@ class HourlyBars(FileStream):
         return market_quotes(arrivals).drop("provider")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        lowest, highest, earliest = batch.selectExpr("min(quote_id)", "max(quote_id)", "bigint(min(quoted_at))").first()
-        if lowest is None:
+        ticks = checkpoint(batch.distinct())
+        if ticks.isEmpty():
             return
-        counted = self.counted.read().where(F.col("quote_id").between(lowest, highest))
-        fresh = checkpoint(batch.distinct().join(counted, "quote_id", "left_anti"))
+        fresh = checkpoint(ticks.join(self.counted.read_near(ticks), "quote_id", "left_anti"))
 
-        added = merge_bars(ticks_as_bars(fresh), "pair", "ts")
-        revised = self.bars.read().where(F.col("ts") > earliest - HOUR).join(added, ["pair", "ts"], "left_semi")
+        added = checkpoint(merge_bars(ticks_as_bars(fresh), "pair", "ts"))
+        revised = self.bars.read_near(added).join(added, ["pair", "ts"], "left_semi")
         # Candles go first: if the stream stops in between, the label keeps the batch from being added to them twice.
-        self.bars.write(merge_bars(revised.unionByName(added), "pair", "ts"), label)
-        self.counted.write(fresh.select("quote_id"), label)
+        self.bars.upsert(merge_bars(revised.unionByName(added), "pair", "ts"), label)
+        self.counted.upsert(fresh.select("quote_id"), label)
 
     def result(self) -> DataFrame:
         return self.bars.read().select("pair", F.timestamp_seconds("ts").alias("hour_start"), *BAR_VALUES)

@@ -55,7 +55,7 @@ class OrderLimits(FileStream):
         opening = both.groupBy(*limits.BUDGET).agg(F.max("spent").alias("spent"))
 
         orders = limits.orders_to_decide(batch).join(decided, "request_id", "left_anti")
-        self.decisions.write(limits.decide(orders, self._quotes(first, last), opening, *self.limits), label)
+        self.decisions.append(limits.decide(orders, self._quotes(first, last), opening, *self.limits), label)
 
     def _quotes(self, first: int, last: int) -> DataFrame:
         """The quotes that can price an order of those seconds: all within them, and each feed's last one before."""
@@ -100,7 +100,7 @@ class LastLogins(FileStream):
         logins = batch.groupBy("email").agg(F.max("received_at").alias("logged_in"))
         is_later = F.col("last_login").isNull() | (F.col("logged_in") > F.col("last_login"))
         moved = self.users.read().join(logins, "email").where(is_later)
-        self.users.write(moved.drop("last_login").withColumnRenamed("logged_in", "last_login"), label)
+        self.users.upsert(moved.drop("last_login").withColumnRenamed("logged_in", "last_login"), label)
 
     def result(self) -> DataFrame:
         before = self.load("app_users").select("id", F.col("last_login").alias("before"))

@@ -7,10 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.times import utc_date
+from wickline.domain import DAY, HOUR
 from wickline.operators.ranking import keep_last
 from wickline.plans.telemetry import rates
 from wickline.session import checkpoint
+from wickline.sources.maintained import period_of
 from wickline.sources.scrapes import REQUESTS
 from wickline.sources.tables import Table
 from wickline.streaming.base import FileStream
@@ -33,9 +34,9 @@ class RequestRate(FileStream):
         window = "window_end timestamp, requests double"
         self.counters = Table(spark, f"{self.out_dir}/request_counters", reading, rates.COUNTER)
         linked = f"{reading}, increase double, previous struct<scraped_at: timestamp, value: double>"
-        days = {"day": utc_date(F.unix_seconds("scraped_at"))}
-        self.readings = Table(spark, f"{self.out_dir}/request_readings", linked, _READING, folders=days)
-        self.windows = Table(spark, f"{self.out_dir}/request_windows", window, ["window_end"])
+        hours, days = {"hour": period_of("scraped_at", HOUR)}, {"day": period_of("window_end", DAY)}
+        self.readings = Table(spark, f"{self.out_dir}/request_readings", linked, _READING, hours)
+        self.windows = Table(spark, f"{self.out_dir}/request_windows", window, ["window_end"], days)
 
     def arrival_order(self) -> Column:
         return F.unix_micros("scraped_at")
@@ -46,8 +47,8 @@ class RequestRate(FileStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = checkpoint(rates.counter_readings(batch, REQUESTS).select(*_READING, "value"))
         earliest = F.lit(arrived.agg(F.min(F.col("scraped_at").cast("long"))).first()[0]).cast("long")
-        is_recent = (F.col("day") >= utc_date(earliest)) & (F.col("scraped_at") >= F.timestamp_seconds(earliest))
-        known = checkpoint(self.readings.read(lambda rows: rows.where(is_recent)))
+        known = self.readings.read_partitioned().where(F.col("hour") >= period_of(earliest, HOUR))
+        known = known.where(F.col("scraped_at") >= F.timestamp_seconds(earliest))
         last = self.counters.read().join(arrived.select(*rates.COUNTER).distinct(), rates.COUNTER, "left_semi")
 
         # Readings from before the batch only lend their values. Of a repeated reading, the stored one stands.
@@ -62,11 +63,12 @@ class RequestRate(FileStream):
         correction = F.col("increase") - F.coalesce("was.increase", F.lit(0.0))
         added = rates.increase_per_window(changed.withColumn("increase", correction))
         requests = (F.coalesce("requests", F.lit(0.0)) + F.col("increase")).alias("requests")
+        open_windows = self.windows.read_partitioned().where(F.col("day") >= period_of(earliest, DAY))
         # Windows go first: if the stream stops in between, the batch is repeated against unchanged readings, and
         # the label keeps its increases from being added twice.
-        self.windows.write(added.join(self.windows.read(), "window_end", "left").select("window_end", requests), label)
-        self.readings.write(changed.drop("rank", "was"), label)
-        self.counters.write(keep_last(arrived.unionByName(last), rates.COUNTER, "scraped_at"), label)
+        self.windows.upsert(added.join(open_windows, "window_end", "left").select("window_end", requests), label)
+        self.readings.upsert(changed.drop("rank", "was"), label)
+        self.counters.upsert(keep_last(arrived.unionByName(last), rates.COUNTER, "scraped_at"), label)
 
     def result(self) -> DataFrame:
         return rates.per_second(self.windows.read())
