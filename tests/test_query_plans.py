@@ -45,7 +45,7 @@ def test_windows_over_rows_are_cut_into_pieces(plan_of, name):
     assert windows and all(re.search("_slice|_block", window) for window in windows)
 
 
-@pytest.mark.parametrize("name", ["recent_trades", "forecast_context", "file_edges"])
+@pytest.mark.parametrize("name", ["recent_trades", "forecast_context", "forecast_all_series", "file_edges"])
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
@@ -55,7 +55,8 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     [
         ("momentum_backtest", "raw_candles", 1),
         ("request_rates", "metric_scrapes", 1),
-        ("price_orders", "quotes", 1),
+        # One read of the orders' own time, and one of the time before it.
+        ("price_orders", "quotes", 2),
         ("point_in_time_features", "stored_candles", 1),
         ("drift_summary", "stored_candles", 2),
     ],

@@ -11,6 +11,7 @@ from wickline.functions.numbers import finite, sum_or_zero
 from wickline.functions.times import utc_date
 from wickline.operators.budget import spend_in_order
 from wickline.plans.ledgers import ledger_table, newest_per_user, record_once
+from wickline.plans.market.quote_book import QuoteBook
 from wickline.plans.trading.orders import (
     DEFAULT_ENABLED_MODES,
     EXCHANGE_MODES,
@@ -84,9 +85,10 @@ def order_limits(
     spark: SparkSession, data_dir: str, order_limit: float = ORDER_LIMIT, daily_limit: float = DAILY_LIMIT
 ) -> DataFrame:
     """Replay the orders against both limits. A rejected order uses no budget, so a smaller one may follow it."""
-    orders = orders_to_decide(load(spark, data_dir, "app_requests"))
+    requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
+    quotes = QuoteBook.open(spark, data_dir).current_for(requests, "received_at")
     opening = traded_per_budget(load(spark, data_dir, "trades"))
-    return decide(orders, load(spark, data_dir, "quotes"), opening, order_limit, daily_limit).drop("trade_date")
+    return decide(orders_to_decide(requests), quotes, opening, order_limit, daily_limit).drop("trade_date")
 
 
 def execute(
@@ -130,12 +132,13 @@ def execute_exchange_orders(
 ) -> DataFrame:
     """Validate, price and limit the exchange orders, and book the recorded report of each that passes, once."""
     ledger = ledger_table(spark, data_dir, output_folder(spark, out_dir), "trades")
-    requests = load(spark, data_dir, "app_requests")
+    requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
+    quotes = QuoteBook.open(spark, data_dir, out_dir).current_for(requests, "received_at")
     # What an earlier run booked for these same requests must not count against them.
     stored, from_request = ledger.read(), F.col("request_id").isNotNull()
     for_others = stored.where(from_request).join(distinct_requests(requests, ["order"]), "request_id", "left_anti")
     opening = traded_per_budget(stored.where(~from_request).unionByName(for_others))
-    orders = execute(requests, load(spark, data_dir, "quotes"), opening, enabled_modes, order_limit, daily_limit)
+    orders = execute(requests, quotes, opening, enabled_modes, order_limit, daily_limit)
 
     booked = F.col("outcome") == "booked"
     record_once(ledger, as_trades(orders.where(booked)))

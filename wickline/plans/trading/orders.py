@@ -12,6 +12,7 @@ from wickline.functions.numbers import parse_number
 from wickline.functions.text import non_empty, quantity_text
 from wickline.operators.projection import compute_once
 from wickline.plans.ledgers import ledger_table, record_once
+from wickline.plans.market.quote_book import QuoteBook
 from wickline.plans.market.quotes import TESTNET, with_quote
 from wickline.session import checkpoint, output_folder
 from wickline.sources.inputs import distinct_requests, load
@@ -70,11 +71,15 @@ def with_notional(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     return quoted.withColumn("notional", F.col("quote.price") * F.col("quantity"))
 
 
-def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every order for a positive quantity at the quote that was current when it came in."""
-    fields = ("received_at", "symbol", "quantity", "exchange_mode")
-    orders = read_orders(load(spark, data_dir, "app_requests"), ["order", "paper"], fields).where(F.col("quantity") > 0)
-    return with_notional(orders, load(spark, data_dir, "quotes")).select(
+def price_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Value every order for a positive quantity at the quote that was current when it came in.
+
+    With an ``out_dir``, an index of the quotes is kept there, and later runs read only the days that have orders.
+    """
+    endpoints, fields = ["order", "paper"], ("received_at", "symbol", "quantity", "exchange_mode")
+    requests = load(spark, data_dir, "app_requests").where(F.col("endpoint").isin(endpoints))
+    quotes = QuoteBook.open(spark, data_dir, out_dir).current_for(requests, "received_at")
+    return with_notional(read_orders(requests, endpoints, fields).where(F.col("quantity") > 0), quotes).select(
         "request_id",
         F.col("symbol").alias("pair"),
         "quantity",
@@ -87,8 +92,9 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_paper_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book every valid paper order once, at the market quote of its moment. No limit applies to them."""
-    orders = read_orders(load(spark, data_dir, "app_requests"), ["paper"])
-    quoted = with_quote(orders, load(spark, data_dir, "quotes"), F.col("symbol"), "received_at")
+    requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "paper")
+    quotes = QuoteBook.open(spark, data_dir, out_dir).current_for(requests, "received_at")
+    quoted = with_quote(read_orders(requests, ["paper"]), quotes, F.col("symbol"), "received_at")
     outcome = F.coalesce(reject_reason(()), F.when(F.col("quote").isNull(), "no_quote").otherwise("booked"))
     price = F.when(F.col("outcome") == "booked", F.col("quote.price"))
     values = {"executed_price": price, "notional_value": price * F.col("quantity")}
