@@ -97,6 +97,14 @@ def load_served_closes(spark: SparkSession, data_dir: str, unique: bool = False)
     return timed_closes(candles).select(*SERVED_SERIES, "ts", "id", "close")
 
 
+def load_served_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table with its ``cadence`` and ``month``. A maintained copy is not read where these are ruled out."""
+    copy = _maintained_copy(spark, data_dir, "ohlcv")
+    if copy is None:
+        return load(spark, data_dir, "ohlcv").withColumns(maintained.serving_partitions())
+    return copy.read_partitioned()
+
+
 def timed_closes(candles: DataFrame) -> DataFrame:
     """The candles that have a time and a finite close."""
     return candles.where(F.col("ts").isNotNull() & is_finite("close"))
