@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import statistics
 from dataclasses import replace
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import INF, NAN, NOW, Stopped, assert_same_rows, by_key, csv_rows, priced, rows_of, stated
+from tests.support import INF, NAN, NOW, Stopped, assert_same_rows, by_key, csv_rows, plan_text, priced, rows_of, stated
 from wickline.domain import DAY, HOUR, SERIES
 from wickline.models import fitting, network, tasks
 from wickline.models.scoring import holdout, predict_many
@@ -96,11 +97,35 @@ class TestTrainingLoop:
             store = model_store(spark, f"{tmp_path}/{shard_windows}")
             last = fitting.fit(shards, store).first()
             assert last.steps == 2 * math.ceil(shards.series().first().n_train / 64)
-            return shards.most_per_series, store.newest().first().weights, last.start_loss
+            return shards.wavefront.rounds, store.newest().first().weights, last.start_loss
 
         split, whole = trained_in(8_192), trained_in(32_768)
         assert (split[0], whole[0]) == (3, 1) and split[1:] == (whole[1], approx(whole[2]))
 
+    def test_a_round_reads_only_its_own_shards_and_starts_no_empty_task(self, spark):
+        lengths = [3_000, 900, 900, *[130] * 40, 20]
+        series = spark.createDataFrame(list(enumerate(lengths)), "symbol long, n_closes long")
+        values = ["position AS ts", "sin(position) AS close", "-1d AS lo", "1d AS hi"]
+        numbered = series.withColumn("position", F.explode(F.sequence(F.lit(1), "n_closes"))).selectExpr("*", *values)
+
+        def loads(shards, number):
+            paired = shards.paired_with(series.select("symbol"), in_round=number)
+            work = F.sum((F.col("n_train") + F.col("n_val")) / F.col("n_shards") + 64)
+            per_task = dict(paired.groupBy(F.spark_partition_id()).agg(work).collect())
+            assert sorted(per_task) == list(range(len(shards.wavefront.tasks(number))))
+            assert re.search(rf"PartitionFilters: \[[^]]*shard#\w+ = {number}\)", plan_text(paired))
+            return list(per_task.values())
+
+        with Shards.cut(numbered, ["symbol"], self.SMALL_SHARDS) as shards:
+            stored = Path(shards.rows.inputFiles()[0].removeprefix("file:"))
+            assert stored.exists() and shards.wavefront.rounds == 10
+            first, second, last = (loads(shards, number) for number in (0, 1, 9))
+            cores = spark.sparkContext.defaultParallelism
+            assert (len(first), len(second), len(last)) == (min(max(cores, 25), 43), min(max(cores, 2), 3), 1)
+            assert max(first) <= statistics.fmean(first) + 320
+            assert len(loads(shards.only(series.where("symbol = 1")), 0)) == 1
+        assert shards.series().count() == len(lengths) and not stored.exists()
+
     def test_a_stalled_series_halves_its_rate_and_stops_alone(self, spark, make_data, out):
         data = make_data(stored_candles=candles([5.0] * 130, symbol="FLAT") + candles(wave(130)))
         settings, store = TrainingSettings(window=12, epochs=4), model_store(spark, out)
@@ -245,6 +270,17 @@ class TestTrainedModels:
         assert sorted(by_series(rows_of(forecasts.where("method = 'model'")))) == others
         assert list(by_series(csv_rows(f"{out}/failed_models"))) == [victim]
 
+    def test_a_diverged_model_keeps_its_kline_price_and_is_reported(self, spark, make_data, trained, out):
+        folder, _, models = trained
+        symbol, timeframe = min(models)
+        with_bias_100 = F.expr("concat(substring(weights, 1, length(weights) - 4), X'0000C842')")
+        model_store(spark, out).save(model_store(spark, folder).newest().withColumn("weights", with_bias_100))
+        body = json.dumps([[0, 1, 1, 1, close] for close in wave(60)])
+        response = {"kind": "klines", "subject": f"{symbol}USDT", "timeframe": timeframe, "body": body}
+        (row,) = learned.kline_model_forecast(spark, make_data(api_responses=[response]), out, out).collect()
+        assert row.predicted_price > row.hi + 90 * (row.hi - row.lo)
+        assert list(by_series(csv_rows(f"{out}/failed_models"))) == [(symbol, timeframe)]
+
     def test_kline_responses_are_scored_or_reported(self, spark, make_data, trained, out):
         folder, _, models = trained
         symbol, timeframe = key = min(models)

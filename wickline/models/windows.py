@@ -7,27 +7,26 @@ validate, and only the earliest fit weights.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName, column, signals
 from wickline.functions.numbers import quotient
 from wickline.models.settings import TrainingSettings
+from wickline.models.wavefront import Wavefront
 from wickline.operators.lookup import Lookup
-from wickline.session import checkpoint
+from wickline.session import checkpoint, scratch_folder
 
 PLAN = ["n_closes", "n_windows", "skip_reason", "n_train", "n_val", "n_test"]
 
 # A series that has fewer closes than this to spare beyond one window is reported as lacking rows.
 _SPARE_CLOSES = 20
 
-# What setting up a shard costs, counted in windows, and how many tasks' shards are packed together.
-_WORK_PER_SHARD = 64
-_TASKS_PER_GROUP = 64
-
-_MAX_TASKS = 100_000
+# A shard can be a megabyte, and Parquet's readers and writers hold a row group at a time.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 8}
 
 
 def with_plan(series: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -57,46 +56,62 @@ def split_of(window_no: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class Shards:
-    """Series in pieces of at most about ``settings.shard_windows`` windows, pinned in shared storage.
+    """Series in pieces of at most about ``settings.shard_windows`` windows, stored with a subfolder per round.
+
+    A row has its series' plan and ``points``: the closes that its windows need, each with ``ts``, its ``scaled`` value
+    and the ``window_no`` that starts there, or 0. Windows themselves are only formed inside a task, because they are
+    sixty times the data. A series that is too short is a single stub row.
 
-    A row has its series' plan, the ``task`` that works on it, and ``points``: the closes that its windows need, each
-    with ``ts``, its ``scaled`` value and the ``window_no`` that starts there, or 0. Windows themselves are only
-    formed inside a task, because they are sixty times the data. A series that is too short is a single stub row.
+    As a context manager, it removes the stored rows when the block ends. :meth:`series` stays readable after that.
     """
 
     rows: DataFrame
     keys: list[str]
     settings: TrainingSettings
-    n_tasks: int
-    most_per_series: int
+    wavefront: Wavefront
+    _cleanup: ExitStack
 
     @classmethod
     def cut(cls, numbered: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> Shards:
         """Cut closes that have a ``position``, ``n_closes``, ``lo`` and ``hi``."""
-        planned = with_plan(numbered, settings)
+        spark, planned = numbered.sparkSession, with_plan(numbered, settings)
         if settings.scale_by_training:
             planned = _with_training_bounds(planned, keys, settings)
-        rows = checkpoint(_gather(planned, keys, settings))
-        totals = rows.agg(F.count("n_train"), F.max("n_shards"), F.sum(_work())).first()
-        count, most_per_series, work = (int(total or 0) for total in totals)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(count, max(cores, work // settings.shard_windows), _MAX_TASKS)
-        return cls(checkpoint(_with_task(rows, keys, n_tasks)), list(keys), settings, n_tasks, most_per_series)
+        gathered = _gather(planned, keys, settings)
+        with ExitStack() as cleanup:
+            folder = f"{cleanup.enter_context(scratch_folder(spark))}/shards"
+            gathered.write.options(**_SMALL_ROW_GROUPS).partitionBy("shard").parquet(folder)
+            rows = spark.read.schema(gathered.schema).parquet(folder)
+            wavefront = Wavefront.plan(rows.drop("points"), keys, settings.shard_windows)
+            return cls(rows, list(keys), settings, wavefront, cleanup.pop_all())
+
+    def __enter__(self) -> Shards:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cleanup.close()
 
     def series(self) -> DataFrame:
         """One row per series, skipped or not, with its plan, ``horizon`` and extremes."""
-        return self.rows.where(F.col("shard") == 0).select(*self.keys, "horizon", "lo", "hi", *PLAN)
+        return self.wavefront.outline.where(F.col("shard") == 0).select(*self.keys, "horizon", "lo", "hi", *PLAN)
+
+    def only(self, series: DataFrame) -> Shards:
+        """The shards of some series, dealt to tasks anew. No closes are moved for that."""
+        outline = self.rows.drop("points").join(series.select(*self.keys), self.keys, "left_semi")
+        return replace(self, wavefront=Wavefront.plan(outline, self.keys, self.settings.shard_windows))
 
-    def numbered(self, shard: int) -> Shards:
-        """The shard of that number from every series that has one."""
-        return replace(self, rows=self.rows.where(F.col("shard") == shard))
+    def paired_with(self, per_series: DataFrame, *fields: str, in_round: int | None = None) -> DataFrame:
+        """Each shard in its task, beside its series' row of ``per_series``, with fields of its points as arrays.
 
-    def paired_with(self, per_series: DataFrame, *fields: str) -> DataFrame:
-        """Each shard in its task, beside its series' row of ``per_series``, with fields of its points as arrays."""
+        With ``in_round``, only that round's folder is read and only its tasks are started.
+        """
+        rows = self.rows if in_round is None else self.rows.where(F.col("shard") == in_round)
         arrays = [f"points.{field}" for field in ("window_no", "scaled", *fields)]
-        plan = ["task", "shard", "n_shards", "n_blocks", "horizon", "n_train", "n_val", "n_windows"]
-        paired = self.rows.where("n_train > 0").selectExpr(*self.keys, *plan, *arrays).join(per_series, self.keys)
-        return paired.repartitionById(max(self.n_tasks, 1), "task").drop("task")
+        plan = ["shard", "n_shards", "n_blocks", "horizon", "n_train", "n_val", "n_windows"]
+        shards = self.wavefront.with_task(rows.where("n_train > 0").selectExpr(*self.keys, *plan, *arrays))
+        tasks = self.wavefront.tasks(in_round)
+        paired = shards.join(per_series, self.keys)
+        return paired.repartitionById(max(len(tasks), 1), F.col("task") - tasks.start).drop("task")
 
 
 def _with_training_bounds(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
@@ -130,16 +145,3 @@ def _gather(planned: DataFrame, keys: Sequence[str], settings: TrainingSettings)
         .groupBy(*keys, "shard", "n_shards", "n_blocks", "horizon", "lo", "hi", *PLAN)
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
-
-
-def _work() -> Column:
-    return (F.col("n_train") + F.col("n_val")) / F.col("n_shards") + _WORK_PER_SHARD
-
-
-def _with_task(shards: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
-    """Pack shards into tasks of about equal work. Spark would go by bytes, of which they have next to none."""
-    n_groups = n_tasks // _TASKS_PER_GROUP + 1
-    group = F.pmod(F.xxhash64(*keys, "shard"), F.lit(n_groups))
-    largest_first = Window.partitionBy(group).orderBy(_work().desc(), *keys, "shard")
-    share = (F.sum(_work()).over(largest_first) - _work() / 2) / F.sum(_work()).over(Window.partitionBy(group))
-    return shards.withColumn("task", ((group + share) * n_tasks / n_groups).cast("int"))

@@ -40,21 +40,22 @@ def saved_models(needed: DataFrame, data_dir: str, out_dir: str, trained_dir: st
     if not trained_dir:
         missing = checkpoint(needed.toDF(*SERIES).distinct().join(store.history(), list(SERIES), "left_anti"))
         closes = Lookup(missing, SERIES).join(load_archive_closes(spark, data_dir), "ts", "left_semi")
-        fit(Shards.cut(number_closes(closes, SERIES), SERIES, TrainingSettings()), store)
+        with Shards.cut(number_closes(closes, SERIES), SERIES, TrainingSettings()) as shards:
+            fit(shards, store)
     return store.newest()
 
 
 def report_failures(scored: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
-    """List the series whose model gave no forecast, and return the scored rows without scoring them again."""
+    """List the series whose model is damaged or has diverged, and return the scored rows without scoring them again."""
     scored = checkpoint(scored)
-    failed = scored.where(F.col("has_model") & F.col("predicted").isNull())
+    failed = scored.where("has_model AND NOT is_sound")
     write_report(failed.groupBy(*keys).agg(F.count("*").alias("failed_forecasts")), f"{out_dir}/failed_models")
     return scored
 
 
 def with_best_price(scored: DataFrame) -> DataFrame:
     """Add the ``predicted_price`` of the model or, failing that, of momentum, and the ``method`` that gave it."""
-    modelled = F.get("predicted", 0)
+    modelled = F.when(F.col("is_sound"), F.get("predicted", 0))
     method = F.when(modelled.isNull(), "momentum").otherwise("model")
     return scored.withColumns({"method": method, "predicted_price": F.coalesce(modelled, "momentum_price")})
 
@@ -114,8 +115,8 @@ def kline_model_forecast(
 ) -> DataFrame:
     """Forecast the next price straight from each of the exchange's candle responses.
 
-    Responses that have no model or too few closes are listed under ``skipped_klines``. Where a model fails, the
-    predicted price is null.
+    Responses that have no model or too few closes are listed under ``skipped_klines``. The price of a diverged model
+    is given as it is, and the model is reported.
     """
     out_dir = output_folder(spark, out_dir)
     responses = load_responses(spark, data_dir, "klines").withColumn("symbol", before_suffix("subject", "USDT"))
@@ -139,13 +140,14 @@ def multi_horizon_forecast(
 ) -> DataFrame:
     """Train models that predict many steps at once, and forecast the next hours or days of every archived series.
 
-    Where a model fails, the predicted prices are null.
+    The prices of a diverged model are given as they are, and the model is reported.
     """
     out_dir = output_folder(spark, out_dir)
     store = ModelStore(spark, f"{out_dir}/multi_horizon_models")
     horizon = F.when(F.col("timeframe") == "hourly", hours).otherwise(days)
-    shards = Shards.cut(numbered_archive(spark, data_dir).withColumn("horizon", horizon), SERIES, TrainingSettings())
-    fit(shards, store)
+    numbered = numbered_archive(spark, data_dir).withColumn("horizon", horizon)
+    with Shards.cut(numbered, SERIES, TrainingSettings()) as shards:
+        fit(shards, store)
 
     trained = shards.series().where(F.col("skip_reason").isNull()).select(*SERIES, "lo", "hi")
     tails = newest_closes(load_archive_closes(spark, data_dir), SERIES, size=LOOKBACK).join(trained, list(SERIES))
