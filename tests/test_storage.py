@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, Stopped, assert_same_rows, by_key, csv_rows, plan_text, rows_of
+from tests.support import INF, NAN, Stopped, assert_same_rows, by_key, csv_rows, plan_text, rows_of, work_of
 from wickline.plans.access.database import database_round_trip
 from wickline.plans.access.views import sql_views
 from wickline.session import checkpoint, scratch_folder, shared_folder
@@ -144,6 +144,27 @@ class TestCsvTree:
         assert [row.X for row in lines.orderBy("line").collect()] == list(range(3000))
         assert lines.select("line.block").distinct().count() > 5
 
+    def test_headers_cost_no_pass_over_the_lines(self, spark, tmp_path):
+        (tmp_path / "long.csv").write_text("Y,X\n" + "a,1\n" * 50_000)
+        work = work_of(spark, lambda: CsvTree(spark, str(tmp_path)).read({"X": "int"}).agg(F.sum("X")).first())
+        assert 50_000 <= work.read < 50_010
+
+    @pytest.mark.parametrize("spanning", ["spanning.csv", "sub dir/ø+%20.csv"])
+    def test_one_multi_line_file_leaves_the_others_splittable(self, spark, tmp_path, setting, spanning):
+        (tmp_path / spanning).parent.mkdir(exist_ok=True)
+        for name, text in {"plain.csv": '"a,b"', spanning: '"a\nb"'}.items():
+            (tmp_path / name).write_text("Y,X\n  \n" + "".join(f"{text},{n}\n" for n in range(1000)))
+        setting("spark.sql.files.maxPartitionBytes", "2000")
+        lines = CsvTree(spark, str(tmp_path)).read({"X": "int", "Y": "string"})
+        read = lines.groupBy("path", "Y").agg(F.sum("X"), F.count_distinct("line.block") > 1).orderBy("path").collect()
+        assert read == [("plain.csv", "a,b", 499_500, True), (spanning, "a\nb", 499_500, False)]
+
+    def test_headers_are_found_where_only_spark_can_read(self, spark, root):
+        mounts = spark.sparkContext._jsc.hadoopConfiguration()
+        mounts.set("fs.viewfs.mounttable.far.link./top", Path(root).parent.as_uri())
+        near, far = (CsvTree(spark, folder).headers.drop("uri") for folder in (root, "viewfs://far/top/my tree"))
+        assert_same_rows(far, rows_of(near))
+
     def test_a_file_that_cannot_be_read_to_its_end_gives_no_lines(self, spark, tmp_path):
         for name in ("sound.csv", "damaged.csv"):
             files.write_text(spark, f"{tmp_path}/{name}", "X\n" + "1\n" * 200_000)

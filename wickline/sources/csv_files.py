@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from wickline.functions import ColumnOrName
 from wickline.functions.paths import file_name
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, shuffle_partitions
-from wickline.sources.files import decoded_uri, listing_of, names_in, relative_path
+from wickline.sources.files import bytes_per_task, decoded_uri, listing_of, names_in, relative_path
+from wickline.sources.worker_files import with_first_lines
 
 # Quotes are doubled as in RFC 4180, and padding is data.
 _FORMAT = {
@@ -116,12 +118,15 @@ class CsvTree:
     """The headed CSV files anywhere under ``root``, except merged ones, whatever columns each of them has.
 
     Spark's reader would take one file's header for all and match the others by position. Here the headers are a
-    table of their own, ``headers``, which is joined to the lines; only the widest one's length is collected. Paths
-    are relative to the root.
+    table of their own, ``headers``, which is joined to the lines; only the widest one's length is collected. The
+    executors take each from the first bytes of its file. Paths are relative to the root.
 
-    The pass that finds the headers also notices whether any quoted value spans lines. Unless one does, or ``multiline``
-    says otherwise, large files are split over many tasks. With ``skip_corrupt``, a file that cannot be read to its end
-    gives no lines at all, and no error.
+    Whether a file is split over tasks is decided for each one. A file that fits one task is read whole, which is right
+    whatever it holds. A larger one is split unless a quoted value in it spans lines. Looking for those costs a pass
+    over the large files, which ``multiline`` spares by saying that all or none of them have any.
+
+    With ``skip_corrupt``, a file that cannot be read to its end gives no lines at all, and no error. That takes a pass
+    over all files, and so do the headers in a store that only Spark's own readers can reach.
     """
 
     def __init__(
@@ -129,20 +134,43 @@ class CsvTree:
     ) -> None:
         self._spark = spark
         self._root = root
+        self._multiline = multiline
         self._listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "ignoreCorruptFiles": skip_corrupt}
         self._text = spark.read.options(**self._listing).text(root, lineSep="\n")
+        openings = (None if skip_corrupt else self._peeked_openings()) or self._scanned_openings()
+        header = F.transform(F.split("opening", _COMMA_OUTSIDE_QUOTES), lambda name: F.btrim(name, F.lit('"')))
+        self.headers = self._with_path(openings.dropna(subset="opening").select("uri", header.alias("header")))
+
+    def _peeked_openings(self) -> DataFrame | None:
+        """Every file's ``opening`` line from its first bytes, or None if Python cannot reach them all."""
+        listed = self._spark.read.format("binaryFile").options(**self._listing).load(self._root)
+        uris = listed.select(F.col("_metadata.file_path").alias("uri")).where(_is_unmerged("uri"))
+        schema, tasks = "uri string, opening string, was_reached boolean", shuffle_partitions(self._spark)
+        peeked = checkpoint(uris.coalesce(tasks).mapInArrow(with_first_lines, schema))
+        return None if peeked.agg(F.count_if(~F.col("was_reached"))).first()[0] else peeked
+
+    def _scanned_openings(self) -> DataFrame:
+        """The ``opening`` line of every file that can be read to its end."""
         is_opening = (F.col("line.block") == 0) & F.col("value").rlike(r"\S")
         opening = F.substring_index(F.min_by("value", F.when(is_opening, F.col("line.row"))), "\r", 1)
-        names = F.split(opening, _COMMA_OUTSIDE_QUOTES)
-        inspected = _placed(self._text, "value", "_metadata.file_size").groupBy("uri", "file_size").agg(
-            F.transform(names, lambda name: F.btrim(name, F.lit('"'))).alias("header"),
-            F.bool_or(F.col("value").contains('"') & ~F.col("value").rlike(_CLOSED_QUOTES)).alias("spans_lines"),
-            F.sum(F.octet_length("value") + 1).alias("bytes_read"),
+        scanned = _placed(self._text, "value", "_metadata.file_size").groupBy("uri", "file_size").agg(
+            opening.alias("opening"), F.sum(F.octet_length("value") + 1).alias("bytes_read")
         )
-        is_whole = F.col("bytes_read") + len(codecs.BOM_UTF8) >= F.col("file_size")
-        self._inspected = checkpoint(self._with_path(inspected.where(is_whole).dropna(subset="header")))
-        self._multiline = multiline
-        self.headers = self._inspected.select("uri", "header", "path")
+        return checkpoint(scanned.where(F.col("bytes_read") + len(codecs.BOM_UTF8) >= F.col("file_size")))
+
+    @cached_property
+    def _is_split(self) -> Column:
+        """Whether a file may be cut at any line break. Spark applies this to its listing, before it opens a file.
+
+        The names that are collected are those of multi-line files that fill more than a task each.
+        """
+        if self._multiline is not None:
+            return F.lit(not self._multiline)
+        is_large = F.col("_metadata.file_size") > bytes_per_task(self._spark)
+        is_open = F.col("value").contains('"') & ~F.col("value").rlike(_CLOSED_QUOTES)
+        large = self._text.where(is_large & _is_unmerged("_metadata.file_path"))
+        spanning = large.where(is_open).select("_metadata.file_path").distinct().collect()
+        return is_large & ~F.col("_metadata.file_path").isin([uri for (uri,) in spanning])
 
     def files(self) -> DataFrame:
         """The ``path`` of every file, empty and damaged ones too."""
@@ -154,13 +182,18 @@ class CsvTree:
         Each argument gives a heading, as a constant or an expression over ``header``. A cell that a file lacks is
         null.
         """
-        width, spans_lines = self._inspected.agg(F.max(F.size("header")), F.bool_or("spans_lines")).first()
-        multiline = bool(spans_lines) if self._multiline is None else self._multiline
-        cells = [f"c{index}" for index in range(width or 1)]
-        reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-        lines = reader.options(**_FORMAT, **self._listing, multiLine=multiline).csv(self._root)
+        cells = [f"c{index}" for index in range(self.headers.agg(F.max(F.size("header"))).first()[0] or 1)]
+
+        def lines_of(chosen: Column, whole: bool) -> DataFrame:
+            reader = self._spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+            lines = reader.options(**_FORMAT, **self._listing, multiLine=whole).csv(self._root).where(chosen)
+            return _placed(lines, F.array(*cells).alias("cells"))
+
+        # Spark passes over a line of blanks only when it splits a file.
+        is_blank = (F.trim(F.col("cells")[0]) == "") & (F.size(F.array_compact("cells")) == 1)
+        unsplit = lines_of(~self._is_split, whole=True).where(~is_blank.eqNullSafe(True))
+        placed = lines_of(self._is_split, whole=False).union(unsplit)
         places = {name: F.array_position("header", heading).cast("int") - 1 for name, heading in names.items()}
-        placed = _placed(lines, F.array(*cells).alias("cells"))
         joined = Lookup(self.headers.withColumns(places), ["uri"]).join(placed, "cells")
         return joined.select("path", "header", "line", *[F.get("cells", F.col(name)).alias(name) for name in names])
 

@@ -21,6 +21,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, which means the same to every process."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toUri().toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, path = locate(spark, folder)
@@ -47,6 +53,12 @@ def size_of(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most that Spark gives one task to read of a file that it can split."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write one small text file."""
     write_bytes(spark, location, text.encode())
