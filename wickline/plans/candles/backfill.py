@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.domain import HISTORY_USD_INR, PRICE_FLOOR, PRICES, SERIES
 from wickline.functions.text import suffixed
+from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint, output_folder, together
-from wickline.sources import layouts
-from wickline.sources.csv_files import write_filtered_series, write_series
-from wickline.sources.history_pages import DEFAULT_PAGE_LIMIT, PageSource, RecordedPages
+from wickline.sources import fetching, layouts
+from wickline.sources.csv_files import publish_report, write_filtered_series, write_report, write_series
+from wickline.sources.history_pages import PageSource, RecordedPages
 from wickline.sources.inputs import load
-from wickline.sources.payloads import valid_candles
+from wickline.sources.payloads import failed_pages, valid_candles
+from wickline.sources.provider import DEFAULT_PAGE_LIMIT, Pacing, Provider
 
 # What the raw layout says when a record does not name its feed.
 _DEFAULT_FEED = {"feed_type": "267", "market": "cadli"}
@@ -22,28 +25,32 @@ _DEFAULT_FEED = {"feed_type": "267", "market": "cadli"}
 _PAGE = [*SERIES, "to_ts"]
 
 
-def walk_history(source: PageSource) -> DataFrame:
-    """The valid candles of every series' whole history, with the number of their ``page``."""
-    return walk_pages(source)[0]
+class Walks(NamedTuple):
+    """The valid candles of the visited pages and the visits, both with their ``page`` number, and the failed visits."""
 
+    candles: DataFrame
+    visits: DataFrame
+    failures: DataFrame
 
-def walk_pages(source: PageSource, floors: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The valid candles of the pages that a backward walk visits, and those visits, each with its ``page`` number.
+
+def walk_pages(source: PageSource, floors: DataFrame | None = None) -> Walks:
+    """Walk backwards through every series' pages.
 
     A full page leads on to the page that ends just before its oldest candle. The walk ends at a page that is
     empty, short or missing, or that does not lead further back. Given ``floors``, only their series are walked, and
     only until a page reaches the time ``floor``. Pages are parsed side by side, one read-ahead wave at a time; only
     their links are followed in order.
     """
-    cursors, waves, all_visits = source.first_cursors().withColumn("walked", F.lit(0)), [], []
+    cursors, waves = source.first_cursors().withColumn("walked", F.lit(0)), []
     cursors = cursors.withColumn("floor", F.lit(-1)) if floors is None else cursors.join(floors, list(SERIES))
     while True:
         pages = checkpoint(source.pages(cursors))
         candles = checkpoint(valid_candles(pages.drop("cursor", "walked")))
         walks = checkpoint(_follow_links(pages, candles))
         visits = walks.select(*SERIES, "walked", F.posexplode("walk.visited").alias("step", "to_ts"))
-        all_visits.append(visits.select(*_PAGE, (F.col("walked") + F.col("step") + 1).alias("page")))
-        waves.append(candles.join(all_visits[-1], _PAGE))
+        visits = visits.select(*_PAGE, (F.col("walked") + F.col("step") + 1).alias("page"))
+        failures = failed_pages(pages.join(visits.join(candles, _PAGE, "left_anti"), _PAGE)).select(*_PAGE)
+        waves.append(Walks(candles.join(visits, _PAGE), visits, failures))
 
         advanced = F.size("walk.visited")
         unfinished = F.col("walk.wanted").isNotNull() & (advanced > 0) & (F.col("n_pages") >= source.read_ahead)
@@ -51,7 +58,7 @@ def walk_pages(source: PageSource, floors: DataFrame | None = None) -> tuple[Dat
             *SERIES, "floor", F.col("walk.wanted").alias("cursor"), (F.col("walked") + advanced).alias("walked")
         )
         if cursors.isEmpty():
-            return reduce(DataFrame.unionByName, waves), reduce(DataFrame.unionByName, all_visits)
+            return Walks(*(reduce(DataFrame.unionByName, parts) for parts in zip(*waves)))
 
 
 def _follow_links(pages: DataFrame, candles: DataFrame) -> DataFrame:
@@ -71,11 +78,38 @@ def _follow_links(pages: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
+def in_rupees(candles: DataFrame, usd_inr: float) -> DataFrame:
+    """Convert dollar candles, and say if each then belongs ``in_clean`` data."""
+    converted = candles.withColumns({name: F.col(name) * usd_inr for name in PRICES})
+    return converted.withColumn("in_clean", F.col("close") >= PRICE_FLOOR)
+
+
 def backfill(source: PageSource, out_dir: str, usd_inr: float = HISTORY_USD_INR) -> DataFrame:
-    """Walk every series of ``source``, convert to rupees, and replace the raw and clean files of those with rows."""
-    in_rupees = walk_history(source).fillna(_DEFAULT_FEED).withColumns({name: F.col(name) * usd_inr for name in PRICES})
-    in_clean = (F.col("close") >= PRICE_FLOOR).alias("in_clean")
-    history = checkpoint(in_rupees.select(*SERIES, "page", "ts", *_DEFAULT_FEED, *PRICES, in_clean))
+    """Walk every series of ``source``, convert to rupees, and replace the raw and clean files of those with rows.
+
+    A stored page cannot be asked for again. A walk that ends at a failed one is listed under ``broken_walks``.
+    """
+    walks = walk_pages(source)
+    write_report(walks.failures.withColumnRenamed("to_ts", "failed_to_ts"), f"{out_dir}/broken_walks")
+    return _write_history(walks.candles, out_dir, usd_inr)
+
+
+def backfill_from(
+    provider: Provider, ranges: DataFrame, out_dir: str, pacing: Pacing = Pacing(), usd_inr: float = HISTORY_USD_INR
+) -> DataFrame:
+    """:func:`backfill` by paced calls from the executors, which retry a page that fails.
+
+    A series with a page that keeps failing is listed under ``broken_walks``, and its files stay as they are.
+    """
+    pages = fetching.fetch_pages(provider, ranges, pacing)
+    broken = fetching.walk_report(pages).where(F.col("status") == "broken").select(*SERIES, "failed_to_ts")
+    whole = Lookup(publish_report(broken, f"{out_dir}/broken_walks"), SERIES).join(pages, "to_ts", "left_anti")
+    return _write_history(fetching.fetched_candles(whole), out_dir, usd_inr)
+
+
+def _write_history(candles: DataFrame, out_dir: str, usd_inr: float) -> DataFrame:
+    converted = in_rupees(candles.fillna(_DEFAULT_FEED), usd_inr)
+    history = checkpoint(converted.select(*SERIES, "page", "ts", *_DEFAULT_FEED, *PRICES, "in_clean"))
     lines = history.withColumns(
         {"unit": layouts.unit(), "instrument": suffixed("symbol", "-INR"), "date_text": layouts.raw_date()}
     )

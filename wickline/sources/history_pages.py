@@ -1,24 +1,20 @@
-"""Where a backfill gets its pages: from recorded responses, or from a provider that the executors call."""
+"""Pages of history that are already in a table, so that many of a series can be parsed side by side."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.domain import SERIES
-from wickline.functions.numbers import floor_to
 from wickline.functions.text import before_suffix
-from wickline.functions.times import candle_seconds
 from wickline.operators.lookup import Lookup
 from wickline.operators.ranking import top_n
-
-DEFAULT_PAGE_LIMIT = 2_000
+from wickline.operators.reduction import covering_ranges, within
+from wickline.session import checkpoint
 
 
 class PageSource(Protocol):
@@ -44,63 +40,23 @@ class RecordedPages:
     read_ahead: int = 5_000
     currency: str = "USD"
 
-    def _history(self) -> DataFrame:
+    def answers(self) -> DataFrame:
+        """Every recorded answer to a question about a page, with its ``symbol``."""
         suffix = f"-{self.currency}"
         history = self.responses.where((F.col("kind") == "history") & F.col("subject").endswith(suffix))
         return history.withColumn("symbol", before_suffix("subject", suffix)).dropna(subset=["timeframe", "to_ts"])
 
-    def first_cursors(self) -> DataFrame:
-        return self._history().groupBy(*SERIES).agg(F.max("to_ts").alias("cursor"))
-
-    def pages(self, cursors: DataFrame) -> DataFrame:
-        history = self._history()
-        answers = history.groupBy(*SERIES, "to_ts").agg(F.max("response_id").alias("response_id"))
-        older = Lookup(cursors, SERIES).join(answers, "to_ts").where(F.col("to_ts") <= F.col("cursor"))
-        chosen = top_n(older, SERIES, [F.desc("to_ts")], self.read_ahead).drop("position")
-        bodies = history.select("response_id", "page_limit", "http_status", "body")
-        return bodies.join(chosen, "response_id").drop("response_id")
-
-
-@dataclass(frozen=True)
-class FetchedPages:
-    """Pages that executors ask a provider for, by calling ``fetch(symbol, timeframe, to_ts, limit)`` for a body.
-
-    Pages ahead of the cursor are asked for where they would lie if the series had no gaps, so one series is
-    fetched by many tasks. A wrong guess costs a call but no correctness. A call that raises counts as unanswered.
-    """
-
-    series: DataFrame
-    fetch: Callable[[str, str, int, int], str]
-    as_of: int
-    page_limit: int = DEFAULT_PAGE_LIMIT
-    read_ahead: int = 16
-    connections: int = 8
+    @cached_property
+    def _index(self) -> DataFrame:
+        """The answer that counts for each page, found once and without reading any body."""
+        return checkpoint(self.answers().groupBy(*SERIES, "to_ts").agg(F.max("response_id").alias("response_id")))
 
     def first_cursors(self) -> DataFrame:
-        return self.series.select(*SERIES, F.lit(self.as_of).cast("long").alias("cursor"))
+        return self._index.groupBy(*SERIES).agg(F.max("to_ts").alias("cursor"))
 
     def pages(self, cursors: DataFrame) -> DataFrame:
-        step, ahead = candle_seconds("timeframe").cast("long"), F.col("ahead")
-        guess = floor_to("cursor", step) - (ahead * self.page_limit - 1) * step - 1
-        questions = (
-            cursors.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(self.read_ahead - 1))))
-            .select(*cursors.columns, F.when(ahead > 0, guess).otherwise(F.col("cursor")).alias("to_ts"))
-            .repartition(self.connections, *SERIES, "to_ts")
-        )
-        fetch, limit = self.fetch, self.page_limit
-
-        def ask(symbol: str, timeframe: str, to_ts: int) -> str | None:
-            try:
-                return fetch(symbol, timeframe, int(to_ts), limit)
-            except Exception:
-                logging.getLogger("wickline").exception("No page for %s %s up to %s", symbol, timeframe, to_ts)
-                return None
-
-        def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for index in range(len(batch)):
-                    question = batch.iloc[[index]]
-                    yield question.assign(body=ask(*question[[*SERIES, "to_ts"]].iloc[0]))
-
-        answers = questions.mapInPandas(ask_all, questions.withColumn("body", F.lit(None).cast("string")).schema)
-        return answers.withColumns({"page_limit": F.lit(limit), "http_status": F.when(F.col("body").isNotNull(), 200)})
+        older = Lookup(cursors, SERIES).join(self._index, "to_ts").where(F.col("to_ts") <= F.col("cursor"))
+        chosen = checkpoint(top_n(older, SERIES, [F.desc("to_ts")], self.read_ahead).drop("position"))
+        near = self.answers().where(within("response_id", covering_ranges(chosen, "response_id", worth_skipping=1_000)))
+        bodies = near.select("response_id", "page_limit", "http_status", "body")
+        return Lookup(chosen, ["response_id"]).join(bodies).drop("response_id")
