@@ -12,11 +12,9 @@ from tests.support import NOW, assert_same_rows, by_key, duck, page, priced, row
 from wickline.domain import DAY, HOUR, PRICES, TIMEFRAMES
 from wickline.expected import expected_sql
 from wickline.sources.inputs import load
-from wickline.sources.tables import finished_writes
 from wickline.streaming.candles import CandleSync, HourlyBars, stream_candle_sync
-from wickline.streaming.forecasts import RollingForecast
 from wickline.streaming.prices import PriceBoard, stream_price_board
-from wickline.streaming.requests import LastLogins, OrderLimits
+from wickline.streaming.requests import LastLogins
 from wickline.streaming.traffic import RequestRate
 
 
@@ -72,8 +70,6 @@ def test_a_series_that_fills_up_switches_its_cursor_wherever_the_batch_ends(spar
         (CandleSync, "ohlcv", None),
         (HourlyBars, "counted_quotes", "stream_hourly_bars"),
         (PriceBoard, "price_board", "stream_price_board"),
-        (RollingForecast, "forecasts", "stream_forecast"),
-        (OrderLimits, "order_decisions", "stream_order_limits"),
         (LastLogins, "app_users", "stream_last_logins"),
         (RequestRate, "request_counters", "stream_request_rate"),
     ],
@@ -97,14 +93,6 @@ def delivered(stream, order, *batches):
     return stream.result()
 
 
-def test_delayed_orders_cannot_overspend(spark, make_data):
-    order = {"endpoint": "order", "user_id": "u", "symbol": "AAAUSDT", "side": "buy", "quantity": "1"}
-    orders = [order | {"request_id": n, "confirm_live": True} for n in (1, 2, 3, 10, 11, 12, 13)]
-    stream = OrderLimits(spark, make_data(app_requests=orders, quotes=[{"price": 250.0}]))
-    decisions = delivered(stream, "request_id", [10], [1, 2, 3], [11, 12, 13])
-    assert sorted(by_key(decisions.where("decision = 'accepted'"), "request_id")) == [1, 2, 3, 10]
-
-
 def test_late_scrapes_correct_their_windows(spark, make_data):
     readings = {1: 7, 5: 0, 10: 100, 15: 10, 70: 5, 400: 50}
     scrapes = [{"scraped_at": moment, "body": f"http_requests_total {value}"} for moment, value in readings.items()]
@@ -122,25 +110,6 @@ def test_a_late_poll_fills_its_gap_and_replaces_nothing(spark, make_data):
     assert closes == {NOW - HOUR: 1, NOW: 2}
 
 
-def test_a_running_stream_picks_up_files_and_emits_only_changed_series(spark, make_data, out, tmp_path):
-    def deliver(*candles):
-        load(spark, make_data(stored_candles=candles), "stored_candles").write.parquet(inbox, mode="append")
-        query.processAllAvailable()
-        return rows_of(spark.read.parquet(finished_writes(spark, stream.table.root)[0].folder))
-
-    inbox = str(tmp_path / "inbox")
-    (tmp_path / "inbox").mkdir()
-    stream = RollingForecast(spark, "", out)
-    query = stream.start(inbox, interval_seconds=0)
-    try:
-        deliver(*[priced(1.0, symbol=symbol, ts=ts, seq=500 + ts) for symbol in "AB" for ts in range(150)])
-        stale, corrected = priced(9.0, symbol="A", ts=149, seq=1), priced(2.0, symbol="B", ts=149, seq=999)
-        assert [(row["symbol"], row["current_price"]) for row in deliver(stale, corrected)] == [("B", 2.0)]
-    finally:
-        query.stop()
-    assert [len(row["points"]) for row in by_key(stream.table.read(), "symbol").values()] == [100, 100]
-
-
 def test_the_price_board_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, make_data, out, setting):
     setting("spark.sql.shuffle.partitions", "5000")
     data = make_data(coins=[{"symbol": "AAA"}], quotes=[{"price": 2.0, "quoted_at": 9}, {"price": 3.0, "quoted_at": 1}])

@@ -2,8 +2,8 @@
 
 from wickline.plans import cycles
 from wickline.plans.access import database, views
-from wickline.plans.accounts import profiles, sign_ups
-from wickline.plans.candles import archive, backfill, bars, cleaning, history, importing, merging, serving
+from wickline.plans.accounts import profiles, request_log, sign_ups
+from wickline.plans.candles import archive, backfill, bars, cleaning, history, importing, merging, refetching, serving
 from wickline.plans.forecasting import backtests, current, learned, outcomes, requests, summaries
 from wickline.plans.market import exchange, quotes
 from wickline.plans.monitoring import detection, drift, features, inventory, quality, reports, retention
@@ -12,6 +12,7 @@ from wickline.plans.trading import limits, orders
 from wickline.plans.training import archive_models, baseline, datasets, file_models, refresh
 from wickline.streaming import candles as candle_streams
 from wickline.streaming import forecasts as forecast_streams
+from wickline.streaming import orders as order_streams
 from wickline.streaming import prices as price_streams
 from wickline.streaming import requests as request_streams
 from wickline.streaming import traffic as traffic_streams
@@ -25,10 +26,12 @@ _ENTRY_POINTS = (
     profiles.profile_export,
     sign_ups.register_users,
     sign_ups.upsert_google_users,
+    request_log.apply_account_requests,
     archive.archive_live_candles,
     archive.filter_archive_in_place,
     archive.csv_series_overwrite,
     backfill.backfill_history,
+    refetching.refetch_archive,
     bars.ticks_to_bars,
     bars.hourly_to_daily_bars,
     cleaning.clean_candles,
@@ -122,7 +125,7 @@ _ENTRY_POINTS = (
     forecast_streams.stream_forecast,
     forecast_streams.stream_retraining,
     price_streams.stream_price_board,
-    request_streams.stream_order_limits,
+    order_streams.stream_order_limits,
     request_streams.stream_last_logins,
     traffic_streams.stream_request_rate,
 )

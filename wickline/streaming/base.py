@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,26 @@ from wickline.sources.schemas import SCHEMAS
 
 _MIN_DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_starting = threading.Lock()
+
+
+def start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with at most one state store per core, and with batches only for new rows.
+
+    Each store writes files in every batch, however little it holds. A query copies the session's settings as it starts.
+    """
+    with _starting:
+        before = {name: spark.conf.get(name) for name in (_PARTITIONS, _EMPTY_BATCHES)}
+        spark.conf.set(_PARTITIONS, min(int(before[_PARTITIONS]), spark.sparkContext.defaultParallelism))
+        spark.conf.set(_EMPTY_BATCHES, False)
+        try:
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
 
 class FileStream(ABC):
     """A stream of Parquet files that are shaped like the input table ``source``.
@@ -33,7 +55,7 @@ class FileStream(ABC):
         self.data_dir = data_dir
         self.out_dir = output_folder(spark, out_dir)
         self.name = type(self).__name__
-        self._folder = f"{self.out_dir}/streams/{self.name}"
+        self.folder = f"{self.out_dir}/streams/{self.name}"
 
     @abstractmethod
     def arrival_order(self) -> Column:
@@ -44,17 +66,20 @@ class FileStream(ABC):
         """The streaming part of the plan."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Fold a batch into the stored tables. After a stop, the same batch comes again under the same label."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the stream has made of all batches so far."""
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query, which copies the session's settings at this moment."""
+        """Start the query."""
         return writer.start()
 
+    def close(self) -> None:
+        """Stop whatever was launched beside the query. Call it after stopping one that :meth:`start` returned."""
+
     def start(self, inbox: str, interval_seconds: int) -> StreamingQuery:
         """Look for new files at that interval until stopped. A backlog is worked off oldest file first."""
         writer = self._writer(inbox, maxBytesPerTrigger=self.max_bytes_per_batch)
@@ -62,7 +87,8 @@ class FileStream(ABC):
 
     def catch_up(self, inbox: str) -> None:
         """Start from the checkpoint, take in all files that have arrived since as one batch, and stop."""
-        self.launch(self._writer(inbox).trigger(availableNow=True)).awaitTermination()
+        with closing(self):
+            self.launch(self._writer(inbox).trigger(availableNow=True)).awaitTermination()
 
     def replay(self, rows: DataFrame, deliveries: int = _MIN_DELIVERIES) -> None:
         """Deliver recorded rows in their order, in about equal parts, and catch up after each."""
@@ -72,7 +98,7 @@ class FileStream(ABC):
         delivery = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < order))
 
         replay = uuid.uuid4().hex
-        staged, inbox = f"{self._folder}/staged/{replay}", f"{self._folder}/inbox"
+        staged, inbox = f"{self.folder}/staged/{replay}", f"{self.folder}/inbox"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
         files.make_folder(self.spark, f"{inbox}/{replay}")
         written = set(files.names_in(self.spark, staged))
@@ -84,7 +110,8 @@ class FileStream(ABC):
     def run(self, inbox: str | None, interval_seconds: int) -> DataFrame:
         """Follow ``inbox`` until stopped or, without one, replay the recorded table."""
         if inbox:
-            self.start(inbox, interval_seconds).awaitTermination()
+            with closing(self):
+                self.start(inbox, interval_seconds).awaitTermination()
         else:
             size = files.size_of(self.spark, table_path(self.data_dir, self.source))
             self.replay(self.load(self.source), max(_MIN_DELIVERIES, size // self.max_bytes_per_batch + 1))
@@ -97,9 +124,16 @@ class FileStream(ABC):
     def _writer(self, inbox: str, **limits: int) -> DataStreamWriter:
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         arrivals = reader.options(recursiveFileLookup=True, **limits).parquet(inbox)
-        return (
-            self.prepare(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number:09d}"))
-        )
+        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode)
+        return self.sink(writer.option("checkpointLocation", f"{self.folder}/checkpoint"))
+
+
+class FoldingStream(FileStream):
+    """A stream that hands each batch to ordinary Spark jobs."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Fold a batch into the stored tables. After a stop, the same batch comes again under the same label."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number:09d}"))

@@ -17,7 +17,7 @@ from wickline.plans.registry import registered_series
 from wickline.session import checkpoint
 from wickline.sources.maintained import id_block, period_of
 from wickline.sources.tables import Table
-from wickline.streaming.base import FileStream
+from wickline.streaming.base import FoldingStream
 
 _IDS_PER_SLICE = 1 << 20
 
@@ -27,7 +27,7 @@ def _id_table(spark: SparkSession, root: str, name: str) -> Table:
     return Table(spark, root, f"{name} bigint", [name], {"block": id_block(name)})
 
 
-class CandleSync(FileStream):
+class CandleSync(FoldingStream):
     """Applies each poll as if the polls before it had been stored already, however they fall into batches.
 
     Every series has a cursor of its own. A watermark would be shared, and would drop the rows of a lagging series.
@@ -105,7 +105,7 @@ def stream_candle_sync(
     return CandleSync(spark, data_dir, out_dir, as_of).run(inbox, interval_seconds)
 
 
-class HourlyBars(FileStream):
+class HourlyBars(FoldingStream):
     """Counts every quote once, and revises a candle however late a quote for it comes.
 
     Without a watermark, Spark's own state would hold every id for ever. Here the ids are a Parquet table, of which

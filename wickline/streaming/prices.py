@@ -10,12 +10,10 @@ from wickline.functions.text import suffixed
 from wickline.plans.market.quotes import newest_quotes, newest_rate
 from wickline.session import checkpoint
 from wickline.sources.tables import Table
-from wickline.streaming.base import FileStream
+from wickline.streaming.base import FoldingStream, start_stateful
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-class PriceBoard(FileStream):
+class PriceBoard(FoldingStream):
     """Remembers one quote per pair. The board is published whole, since a new exchange rate changes every row."""
 
     source = "quotes"
@@ -33,15 +31,7 @@ class PriceBoard(FileStream):
         return newest_quotes(arrivals)
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Keep at most one state store per core. Each writes files in every batch, however little it holds."""
-        configured, cores = self.spark.conf.get(_PARTITIONS), self.spark.sparkContext.defaultParallelism
-        if int(configured) <= cores:
-            return writer.start()
-        self.spark.conf.set(_PARTITIONS, cores)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, configured)
+        return start_stateful(self.spark, writer)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         newest = checkpoint(batch)

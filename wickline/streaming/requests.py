@@ -1,87 +1,15 @@
-"""Streams of user requests: deciding orders, and noting logins."""
+"""Noting logins from the stream of user requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import DAY
-from wickline.functions.times import utc_date
-from wickline.operators.ranking import keep_last
 from wickline.plans.accounts.sign_ups import normalized_email, user_table
-from wickline.plans.market.quotes import is_usable
-from wickline.plans.trading import limits
-from wickline.sources.tables import Table
-from wickline.streaming.base import FileStream
+from wickline.streaming.base import FoldingStream
 
 
-class OrderLimits(FileStream):
-    """Appends each decision once. They are also the state: spending only rises, so a budget's highest is its newest."""
-
-    source = "app_requests"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str | None = None,
-        order_limit: float = limits.ORDER_LIMIT,
-        daily_limit: float = limits.DAILY_LIMIT,
-    ):
-        super().__init__(spark, data_dir, out_dir)
-        self.limits = (order_limit, daily_limit)
-        schema = """request_id bigint, user_id string, mode string, trade_date date, notional double,
-            decision string, spent_after double"""
-        self.decisions = Table(spark, f"{self.out_dir}/order_decisions", schema)
-
-    def arrival_order(self) -> Column:
-        return F.col("request_id")
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col("endpoint") == "order").drop("report", "email", "name", "avatar")
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        received = F.unix_seconds("received_at")
-        first, last = batch.agg(F.min(received), F.max(received)).first()
-        if first is None:
-            return
-
-        # Only the days that this batch touches are read from the trades and from earlier decisions.
-        days = (F.timestamp_seconds(F.lit(edge)) for edge in (first - first % DAY, last - last % DAY + DAY))
-        traded = limits.traded_per_budget(self.load("trades").where(F.col("created_at").between(*days)))
-        decided = self.decisions.read().where(F.col("trade_date").between(*(utc_date(F.lit(t)) for t in (first, last))))
-        known = decided.select(*limits.BUDGET, F.col("spent_after").alias("spent"))
-        both = known.unionByName(traded.drop("trade_count"), allowMissingColumns=True)
-        opening = both.groupBy(*limits.BUDGET).agg(F.max("spent").alias("spent"))
-
-        orders = limits.orders_to_decide(batch).join(decided, "request_id", "left_anti")
-        self.decisions.append(limits.decide(orders, self._quotes(first, last), opening, *self.limits), label)
-
-    def _quotes(self, first: int, last: int) -> DataFrame:
-        """The quotes that can price an order of those seconds: all within them, and each feed's last one before."""
-        quotes = self.load("quotes").where(is_usable() & (F.col("quoted_at") < F.timestamp_seconds(F.lit(last + 1))))
-        is_earlier = F.col("quoted_at") < F.timestamp_seconds(F.lit(first))
-        standing = keep_last(quotes.where(is_earlier), ["pair", "provider"], "quoted_at", "quote_id")
-        return quotes.where(~is_earlier).unionByName(standing)
-
-    def result(self) -> DataFrame:
-        return self.decisions.read().drop("trade_date")
-
-
-def stream_order_limits(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    inbox: str | None = None,
-    interval_seconds: int = 5,
-    order_limit: float = limits.ORDER_LIMIT,
-    daily_limit: float = limits.DAILY_LIMIT,
-) -> DataFrame:
-    """Decide each order against the per-order and daily limits as it arrives."""
-    return OrderLimits(spark, data_dir, out_dir, order_limit, daily_limit).run(inbox, interval_seconds)
-
-
-class LastLogins(FileStream):
+class LastLogins(FoldingStream):
     """Only ever moves ``last_login`` forward, so late and repeated logins do no harm."""
 
     source = "app_requests"

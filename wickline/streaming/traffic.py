@@ -14,12 +14,12 @@ from wickline.session import checkpoint
 from wickline.sources.maintained import period_of
 from wickline.sources.scrapes import REQUESTS
 from wickline.sources.tables import Table
-from wickline.streaming.base import FileStream
+from wickline.streaming.base import FoldingStream
 
 _READING = [*rates.COUNTER, "scraped_at"]
 
 
-class RequestRate(FileStream):
+class RequestRate(FoldingStream):
     """Remembers each counter's last reading, and adds every batch's increases to the windows that they fall into.
 
     Every reading is also kept with the one before it. A late reading thus finds its place between two others, and the
