@@ -224,6 +224,12 @@ class TestSharedFolder:
         checkpoint(spark.range(3))
         assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
+    def test_size_estimates_do_not_pile_up_in_a_loop_of_joins(self, spark):
+        rows = spark.range(3)
+        for _ in range(10):
+            rows = checkpoint(rows.join(rows, "id"))
+        assert rows.count() == 3 and rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 1 << 512
+
     def test_a_cluster_must_name_one(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

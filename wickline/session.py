@@ -31,6 +31,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ABSURD_BYTES = 1 << 512
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same rows on any other session."""
@@ -74,9 +76,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, where they outlive any executor.
+
+    Spark estimates a join's size as the product of its sides, and keeps that through a checkpoint. In a loop of joins
+    the estimate's digits double with every step until planning stalls, so an absurd one is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
