@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, read_table, text
 from wickline.llm import queries, similarity
+from wickline.llm.blocks import block_pairs
 from wickline.llm.components import component_roots
 from wickline.llm.cores import centre_of, is_central
 from wickline.llm.forest import Forest
@@ -55,14 +56,35 @@ def test_classes_and_link_counts_equal_brute_force(spark, corpus, block_items):
     assert (best[701], best[703], best[900]) == (0.8, None, 1.0)
 
 
-def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, monkeypatch):
-    paired, pair_blocks = [], similarity._block_pairs
+@pytest.fixture
+def paired(monkeypatch):
+    """The pairs of blocks that get compared."""
+    pairs = []
 
-    def recording(members):
-        paired.extend(pair_blocks(members).collect())
-        return pair_blocks(members)
+    def recording(members, side):
+        pairs.extend(block_pairs(members, side).collect())
+        return block_pairs(members, side)
 
-    monkeypatch.setattr(similarity, "_block_pairs", recording)
+    monkeypatch.setattr(similarity, "block_pairs", recording)
+    return pairs
+
+
+def template_pages(count):
+    """Pages of similarity 0.65 to each other. Every tenth has a near copy."""
+    pages = [(n, f"{text(3, 119)} {text(10 + n, 31)}") for n in range(count)]
+    return pages + [(-1 - n, f"{content} more") for n, content in pages[::10]]
+
+
+def test_template_pages_are_not_compared_with_each_other(spark, paired):
+    for count in (1_000, 2_000):
+        paired.clear()
+        found = similarity_classes(documents(spark, template_pages(count)), block_items=16).where("n_links > 0")
+        expected = [(own, -1 - n, 1) for n in range(0, count, 10) for own in (n, -1 - n)]
+        assert bag(found.select("doc_id", "class_id", "n_links")) == bag(expected)
+        assert count / 10 <= len(paired) < count / 8
+
+
+def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, paired):
     crowd = [(n, edited(prose(1, 150), n, 1)) for n in range(600)]
     found = similarity_classes(documents(spark, crowd + crowd[:5]), block_items=16)
     assert bag(found.select("class_id", "n_links")) == {(0, 604): 605}

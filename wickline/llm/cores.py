@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.forest import Forest, shingle_sets
-from wickline.llm.rows import fetch_texts, with_group_values
+from wickline.llm.overlaps import as_sets
+from wickline.llm.rows import with_group_values
 from wickline.session import checkpoint
 
 # A set right on the bound stays outside, so that no rounding can admit a wrong one.
@@ -35,31 +35,27 @@ def is_central(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> bo
     return bool(2 * straying + _MARGIN < (1 - threshold) * len(centre))
 
 
-def find_cores(crowded: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The ``content`` and ``core`` id of the central items of each ``home``, whose items come in bounded blocks.
+def find_cores(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each central ``item`` of every ``home``, whose items come in bounded blocks, with the id of its ``core``.
 
-    One block of a home proposes the centre, and every block measures its own texts against it.
+    One block of a home proposes the centre, and every block measures its own sets against it.
     """
 
-    def sets_of(block: pa.Table) -> list[np.ndarray]:
-        return list(shingle_sets(block["text"].combine_chunks(), forest.shingle_words))
-
     def propose(block: pa.Table) -> pa.Table:
-        return pa.table({"home": block["home"][:1], "centre": [centre_of(sets_of(block)).tobytes()]})
+        return pa.table({"home": block["home"][:1], "centre": [centre_of(as_sets(block["shingles"])).tobytes()]})
 
     def admit(block: pa.Table, proposal: pa.Table) -> pa.Table:
-        centre = np.frombuffer(proposal["centre"][0].as_py(), np.uint64)
-        central = [is_central(shingles, centre, forest.threshold) for shingles in sets_of(block)]
-        return block.select(["content", "home"]).filter(central)
+        centre = np.frombuffer(proposal["centre"][0].as_py(), np.int64)
+        central = [is_central(shingles, centre, threshold) for shingles in as_sets(block["shingles"])]
+        return block.select(["item", "home"]).filter(central)
 
     blocks = crowded.select("home", "block").distinct()
-    proposers = crowded.join(blocks.groupBy("home").agg(F.min("block").alias("block")), ["home", "block"])
-    sample = fetch_texts(proposers, texts, "home")
-    centres = checkpoint(sample.groupBy("home").applyInArrow(propose, "home long, centre binary"))
+    filled = checkpoint(crowded.select("item", "home", "block").join(sets, "item"))
+    proposers = filled.join(blocks.groupBy("home").agg(F.min("block").alias("block")), ["home", "block"])
+    centres = checkpoint(proposers.groupBy("home").applyInArrow(propose, "home long, centre binary"))
     proposals = blocks.join(centres, "home").select(F.col("block").alias("addressee"), "centre")
-    candidates = fetch_texts(crowded, texts, "home", "block", "content").groupBy("block")
-    central = candidates.cogroup(proposals.groupBy("addressee")).applyInArrow(admit, "content binary, home long")
-    return central.select("content", F.xxhash64("home").alias("core"))
+    measured = filled.groupBy("block").cogroup(proposals.groupBy("addressee"))
+    return measured.applyInArrow(admit, "item long, home long").select("item", F.xxhash64("home").alias("core"))
 
 
 def links_across_blocks(members: DataFrame) -> DataFrame:

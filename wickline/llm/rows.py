@@ -41,9 +41,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keys.join(keyed(docs), how="left_anti").select("row.*")
 
 
-def fetch_texts(wanted: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns of each wanted ``KEY`` with its ``text``, once however often that row is repeated."""
-    return Lookup(wanted.select(*KEY, *carried), KEY).join(texts).select(*carried, "text").distinct()
+def first_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, without those judged not ``is_first``, and a repeated first one only once."""
+    affected = checkpoint(judged.groupBy(*KEY, "is_first").count().where("NOT is_first OR count > 1"))
+    rows = keyed(docs).select(*KEY, "row")
+    kept = Lookup(affected.select(*KEY), KEY).join(rows, how="left_anti")
+    repeated = affected.where("is_first").select(*KEY)
+    if not repeated.isEmpty():
+        twins = Lookup(repeated, KEY).join(rows)
+        kept = kept.unionByName(twins.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return kept.select("row.*")
 
 
 def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -2,38 +2,38 @@
 
 1. Texts with equal shingle sets are one weighted item from the start.
 2. The forest finds the items that share a node, at the depth that reaches the target recall.
-3. Items that lie close in the forest are put into blocks of bounded size, and blocks that share a node are paired.
-4. A crowd that fills several blocks is measured against its centre. Those near enough are its core: they are proven to
+3. A node too crowded for one block is broken up by its items' rarest shingles. That loses no link, and parts the pages
+   that are alike only in a template.
+4. Items that lie close are put into blocks of bounded size, and blocks that share a node are paired.
+5. A crowd that fills several blocks is measured against its centre. Those near enough are its core: they are proven to
    be linked to each other, so their links are counted and their blocks not paired.
-5. One task compares the shingles of one pair of blocks exactly. It returns each item's number of links and a spanning
-   forest of them, so a large group of near copies never becomes a row per pair.
+6. One task compares the shingle hashes of one pair of blocks exactly. It returns each item's number of links and a
+   spanning forest of them, so a large group of near copies never becomes a row per pair.
 
-Exact copies cost nothing extra, and a core costs work in proportion to its size. Only the texts on a crowd's fringe,
-whose links are in doubt, are compared with the whole crowd, in tasks of bounded size.
+Exact copies cost nothing extra, and cores and template pages cost work in proportion to their number. Only the texts on
+a crowd's fringe, whose links are in doubt, are compared with the whole crowd, in tasks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.blocks import BLOCK_ITEMS, block_pairs, compare_blocks, in_blocks, with_homes
 from wickline.llm.components import component_roots
 from wickline.llm.cores import find_cores, links_across_blocks
 from wickline.llm.forest import Forest, shingle_sets
-from wickline.llm.rows import KEY, fetch_texts, keyed, with_group_values
-from wickline.llm.workers import prepare_workers, release_memory
-from wickline.operators.lookup import Lookup
+from wickline.llm.overlaps import as_sets, overlap_counts, rare_shingle_nodes, stored_sets
+from wickline.llm.rows import KEY, first_rows, keyed, with_group_values
+from wickline.llm.workers import prepare_workers
 from wickline.session import checkpoint
 
-BLOCK_ITEMS = 512
-
-# A long text takes one place in a block for every so many shingles.
-_SHINGLES_PER_PLACE = 512
-_CELLS_PER_PRODUCT = 1 << 22
-_LARGE_TILE_BYTES = 64 << 10
-
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Every row's ``class_id``, ``n_links`` and ``best_similarity``, and whether it ``is_first`` in its class.
@@ -58,9 +58,15 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), block_items:
     # A set so small that one more shingle makes it dissimilar has no partners but its copies.
     searched = items.where(F.col("size") / (F.col("size") + 1) >= forest.threshold)
     depth = forest.search_depth(dict(searched.groupBy("probe_depth").count().collect()))
-    members = _in_blocks(_homes(checkpoint(forest.nodes(searched, depth)), searched), block_items)
-    members = _with_cores(members, texts, forest, block_items)
-    measured, proven = _compare(members, texts, forest), links_across_blocks(members)
+    visits = with_group_values(checkpoint(forest.nodes(searched, depth)), "node", F.count("*").alias("visitors"))
+    visits = checkpoint(visits.where("visitors > 1"))
+    candidates = searched.select("item", "content", "size", "copies", *[f"first.{name}" for name in KEY])
+    candidates = checkpoint(candidates.join(visits.select("item").distinct(), "item"))
+    sets = stored_sets(candidates, texts, partial(shingle_sets, width=forest.shingle_words))
+
+    nodes = _without_crowded_nodes(visits, sets, forest.threshold, block_items)
+    members = _with_cores(in_blocks(with_homes(nodes, candidates), block_items), sets, forest.threshold, block_items)
+    measured, proven = _compare(members, sets, forest.threshold), links_across_blocks(members)
     compared = checkpoint(measured.unionByName(proven, allowMissingColumns=True))
 
     links = compared.groupBy("content").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
@@ -85,113 +91,56 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     If that id and text come in several rows, one of them stays. Texts without words all stay.
     """
-    linked = similarity_classes(docs, forest).where("n_links > 0")
-    counted = linked.groupBy(*KEY, "is_first").count()
-    affected = checkpoint(counted.where("NOT is_first OR count > 1"))
-    rows = keyed(docs).select(*KEY, "row")
-    kept = Lookup(affected.select(*KEY), KEY).join(rows, how="left_anti")
-    repeated = affected.where("is_first").select(*KEY)
-    if not repeated.isEmpty():
-        twins = Lookup(repeated, KEY).join(rows)
-        kept = kept.unionByName(twins.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
-    return kept.select("row.*")
-
-
-def _homes(nodes: DataFrame, items: DataFrame) -> DataFrame:
-    """The items that share a node, each with its ``nodes`` and its one ``home``.
-
-    An item's home is the least item within two steps through shared nodes, which a tight group of near copies has in
-    common.
-    """
-    shared = with_group_values(nodes, "node", F.min("item").alias("home"), F.count("*").alias("items"))
-    gathered = [F.min("home").alias("home"), F.collect_set("node").alias("nodes")]
-    near = shared.where("items > 1").groupBy("item").agg(*gathered)
-    visits = checkpoint(near).select("item", F.explode("nodes").alias("node"), F.col("home").alias("near"))
-    homes = with_group_values(visits, "node", F.min("near").alias("home")).groupBy("item").agg(*gathered)
-    return items.select("item", "content", "size", "copies", *[f"first.{name}" for name in KEY]).join(homes, "item")
+    return first_rows(docs, similarity_classes(docs, forest).where("n_links > 0"))
 
 
-def _in_blocks(housed: DataFrame, block_items: int) -> DataFrame:
-    """Give every item its ``block``. A home with too many items is split by hash into several ``parts``."""
-    parts = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)) / block_items).alias("parts")
-    block = F.xxhash64("home", F.pmod("item", "parts"))
-    return checkpoint(with_group_values(checkpoint(housed), "home", parts).withColumn("block", block))
+def _without_crowded_nodes(visits: DataFrame, sets: DataFrame, threshold: float, block_items: int) -> DataFrame:
+    """Rows of ``node`` and ``item``, in which rare shingles stand in for the nodes that overflow a block."""
+    is_crowded = F.col("visitors") > block_items
+    sparse, crowded = visits.where(~is_crowded).select("node", "item"), visits.where(is_crowded)
+    if crowded.isEmpty():
+        return sparse
+    just_below = Fraction(max(math.ceil(threshold * 10**6) - 1, 1), 10**6)
+    return sparse.union(rare_shingle_nodes(sets, crowded, just_below))
 
 
-def _with_cores(members: DataFrame, texts: DataFrame, forest: Forest, block_items: int) -> DataFrame:
+def _with_cores(members: DataFrame, sets: DataFrame, threshold: float, block_items: int) -> DataFrame:
     """Add each item's ``core``, if it is in one. A core gets blocks of its own, so that the fringe fills only few."""
     crowded, others = members.where("parts > 1"), members.where("parts = 1")
     others = others.withColumn("core", F.lit(None).cast("long"))
     if crowded.isEmpty():
         return others
-    sorted_out = crowded.drop("parts", "block").join(find_cores(crowded, texts, forest), "content", "left")
-    return others.unionByName(_in_blocks(sorted_out.withColumn("home", F.coalesce("core", "home")), block_items))
-
-
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Every ``block`` with each ``partner``: itself, and the blocks that share a node but not a core with it.
-
-    A core stands at a node as one party, so the pairs of its own blocks never arise.
-    """
-    party = F.coalesce("core", "block").alias("party")
-    visits = members.select("block", party, F.explode("nodes").alias("node")).distinct()
-    partners = visits.toDF("partner", "other", "node")
-    meetings = visits.join(partners.drop("partner").distinct(), "node").where("party <> other")
-    across = meetings.join(partners, ["node", "other"]).select("block", "partner")
-    return across.union(members.select("block", "block")).distinct()
+    sorted_out = crowded.drop("parts", "block").join(find_cores(crowded, sets, threshold), "item", "left")
+    return others.unionByName(in_blocks(sorted_out.withColumn("home", F.coalesce("core", "home")), block_items))
 
 
-def _compare(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Per pair of blocks and linked item: its ``links``, its ``best`` similarity and the ``root`` of its group there.
 
     Any two items meet in at most one pair of blocks, so the counts can be added up.
     """
-    fetched = fetch_texts(members, texts, "block", "content", "copies")
-    tiles = fetched.join(_block_pairs(members), "block").withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        links = _tile_links(tile, forest)
-        if tile.nbytes > _LARGE_TILE_BYTES:
-            release_memory()
-        return links
-
-    return tiles.groupBy("low", "high").applyInArrow(compare, "content binary, root binary, links long, best double")
-
-
-def _tile_links(tile: pa.Table, forest: Forest) -> pa.Table:
-    tile = tile.sort_by("content").combine_chunks()
-    similarity = _jaccard(list(shingle_sets(tile["text"].chunk(0), forest.shingle_words)))
-    linked = (similarity >= forest.threshold) & (tile["partner"].to_numpy()[:, None] == tile["block"].to_numpy())
+    filled = members.select("item", "block", "content", "copies").join(sets, "item")
+    schema = "content binary, root binary, links long, best double"
+    return compare_blocks(filled, block_pairs(members, "core"), partial(_tile_links, threshold=threshold), schema)
+
+
+def _tile_links(own: pa.RecordBatch, other: pa.RecordBatch | None, threshold: float) -> pa.RecordBatch:
+    left, right = as_sets(own["shingles"]), other and as_sets(other["shingles"])
+    common = overlap_counts(left, right)
+    similarity = common / (np.add.outer([len(each) for each in left], [len(each) for each in right or left]) - common)
+    if right:
+        apart = [np.zeros((len(side), len(side))) for side in (left, right)]
+        similarity = np.block([[apart[0], similarity], [similarity.T, apart[1]]])
+    linked = similarity >= threshold
     np.fill_diagonal(linked, False)
+    tile = pa.concat_batches([block.select(["content", "copies"]) for block in (own, other) if block])
     found = {
         "content": tile["content"],
         "root": tile["content"].take(_first_connected(linked)),
         "links": linked @ tile["copies"].to_numpy(),
         "best": similarity.max(axis=1, where=linked, initial=0),
     }
-    return pa.table(found).filter(linked.any(axis=1))
-
-
-def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
-    """The similarity of every two different sets, from products of their incidence matrix."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    again = shingles[order[1:]] == shingles[order[:-1]]
-    # A shingle that one set has to itself adds to no intersection, and gets no column.
-    shared = np.append(False, again) | np.append(again, False)
-    rows = np.repeat(np.arange(len(sets)), sizes)[order[shared]]
-    columns = np.cumsum(np.append(True, ~again)[shared]) - 1
-
-    common, step = np.zeros((len(sets), len(sets))), max(_CELLS_PER_PRODUCT // len(sets), 1)
-    for first in range(0, columns.max(initial=-1) + 1, step):
-        part = slice(*np.searchsorted(columns, [first, first + step]))
-        incidence = np.zeros((len(sets), columns[part][-1] - first + 1), np.float32)
-        incidence[rows[part], columns[part] - first] = 1
-        common += incidence @ incidence.T
-    return common / (sizes[:, None] + sizes - common)
+    return pa.record_batch(found).filter(linked.any(axis=1))
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:
