@@ -64,3 +64,15 @@ def sha256(content: str) -> str:
 
 def listed(spans) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+
+def odd_vectors() -> list[tuple]:
+    """Rows of id, vector and label: null and broken vectors, a null label and a null id."""
+    broken = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]]
+    return [*((9_000 + 50 * n, vector, 1) for n, vector in enumerate(broken)), (9_500, [1.0], None), (None, [1.0], 1)]
+
+
+def embeddings(spark, rows) -> DataFrame:
+    """Rows of id, vector and label, with extra columns whose names clash."""
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    return cluttered(table).withColumns({name: F.lit("own") for name in ("vector", "point", "is_anchor", "pos", "n")})

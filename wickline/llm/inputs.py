@@ -12,6 +12,7 @@ COLUMNS = {
     "labels": ["doc_id", "toxic"],
     "benchmark": ["item_id", "text"],
     "pages": ["page_id", "url", "html"],
+    "embeddings": ["vec_id", "embedding", "label"],
     "conversations": ["conv_id", "turn", "role", "text"],
 }
 
