@@ -17,6 +17,9 @@ _ENTRY_POINTS = (
     queries.packed_pieces,
     queries.packed_sequences,
     queries.secret_spans,
+    queries.duplicate_components,
+    queries.hard_negatives,
+    queries.whitened_embeddings,
 )
 
 JOBS = {job.__name__: job for job in _ENTRY_POINTS}

@@ -13,6 +13,8 @@ from wickline.llm import (
     chat,
     credentials,
     decontamination,
+    deduplication,
+    negatives,
     packing,
     personal_data,
     quality,
@@ -22,12 +24,14 @@ from wickline.llm import (
     tokens,
     toxicity,
     warc,
+    whitening,
 )
 from wickline.llm.forest import Forest
 from wickline.llm.inputs import load
 from wickline.llm.spans import listing, of_kinds
+from wickline.llm.vectors import is_whole, padded, quantised, widest
 from wickline.operators.projection import compute_once
-from wickline.session import output_folder
+from wickline.session import checkpoint, output_folder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -68,6 +72,14 @@ def near_duplicate_classes(
     return classes.select("doc_id", "class_id", "n_links", "best_similarity")
 
 
+def duplicate_components(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
+    """Give every document the smallest id that it reaches through near duplicates, and say if it is the one to keep."""
+    banding = deduplication.Banding(shingle_words, percent)
+    groups = deduplication.duplicate_groups(load(spark, data_dir, "documents"), banding)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str, slop: int = 2) -> DataFrame:
     """Measure how much of every document is benchmark text, and count the items that it holds exactly or nearly."""
     docs, items = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
@@ -184,3 +196,43 @@ def packed_sequences(
     """Pack all documents, and give the token ids of every sequence with the pieces that it holds."""
     tokenizer_file = tokenizer_file or tokens.tokenizer_path(DEFAULT_TOKENIZER)
     return packing.pack_documents(load(spark, data_dir, "documents"), tokenizer_file, capacity, end_id)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Mine triplets of anchor, positive and hard negative from all embeddings. Anchors have ids divisible by a step."""
+    return negatives.mine_hard_negatives(load(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def whitening_report(embeddings: DataFrame, components: int = 16, scale: int = 64, shift: int = 1_000_000) -> DataFrame:
+    """One row per whole vector and component, after putting the vectors on a grid of integers around ``shift``.
+
+    The fit counts each of the ``n`` different grid vectors once, so that copies do not tilt the components.
+    ``deviation`` is a vector's exact squared distance from their mean, times ``n`` squared; null if it exceeds 64 bits.
+    """
+    whole = embeddings.where(is_whole("embedding"))
+    on_grid = F.transform(quantised(padded("embedding", widest(whole, "embedding")), scale), lambda step: step + shift)
+    rows = whole.select("vec_id", on_grid.alias("embedding"))
+    different = checkpoint(rows.select("embedding").distinct())
+    vectors = whitening.VectorSet(different)
+    model = whitening.fit_whitening(vectors, components)
+
+    totals = different.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.array(*[F.lit(total) for _, total in sorted(totals)]).cast("array<long>")
+    n = F.lit(model.count).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda value, total: F.try_subtract(F.try_multiply(n, value), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = compute_once(whitening.with_whitened(rows, model), deviation=deviation)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Whiten all embeddings, and list each one's leading components with the share of variance that they explain."""
+    return whitening_report(load(spark, data_dir, "embeddings"), components)
