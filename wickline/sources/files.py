@@ -27,6 +27,12 @@ def uri_of(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, path = locate(spark, folder)
