@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, read_table, text
-from wickline.llm import queries
+from wickline.llm import queries, toxicity
 from wickline.llm.factorization import FactorizationMachine, Fitting, SparseRows
 from wickline.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 
@@ -80,15 +83,60 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert bag(drop_toxic(docs, model)) == bag(documents(spark, clean))
 
 
+def test_texts_that_share_a_footer_all_teach(spark, monkeypatch):
+    counted, fit_machine = [], toxicity.fit_machine
+
+    def counting(total, *others):
+        counted.extend(total(lambda batch: np.array([batch.features.count]), 1))
+        return fit_machine(total, *others)
+
+    monkeypatch.setattr(toxicity, "fit_machine", counting)
+    docs = [(n, f"{text(n, 40)} {'' if n % 4 else 'grokk'} {text(-1, 40)}") for n in range(2, 1_402)]
+    model = fit_toxicity(documents(spark, docs), labels(spark, [(n, int(n % 4 == 0)) for n, _ in docs[:1_000]]))
+    rejected = model.score_texts(pa.array([content for _, content in docs[1_000:]])) >= 0.7
+    assert counted == [1_000] and rejected.tolist() == [n % 4 == 0 for n, _ in docs[1_000:]]
+
+
+def test_executors_sum_the_gradients_so_that_long_texts_cost_no_memory_here(spark, monkeypatch):
+    def fitted(words):
+        filler = F.transform(F.sequence(F.lit(1), F.lit(words)), lambda at: F.hex(F.xxhash64("id", at)))
+        content = F.concat_ws(" ", filler, F.when(F.col("id") % 4 == 0, "grokk"))
+        docs = spark.range(200).select(F.col("id").alias("doc_id"), content.alias("text"))
+        marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+        tracemalloc.start()
+        model = fit_toxicity(docs, marks, fitting=Fitting(linear_passes=6, searches=1, search_passes=2))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return model.machine.weights, peak
+
+    fetched, _ = fitted(20)
+    monkeypatch.setattr(toxicity, "MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr(toxicity, "_EXAMPLES_PER_TASK", 50)
+    assert fetched.any() and np.allclose(fitted(20)[0], fetched, atol=1e-3)
+    # Both lengths fill all buckets, so the models are equally large.
+    assert fitted(12_000)[1] < 1.2 * fitted(3_000)[1]
+
+
+def test_scores_equal_a_plain_sum_over_all_pairs(model):
+    machine, texts = model.machine, pa.array(["slimy rusty Zorgs, slimy Blips and more", "Zorgs", ""])
+    factors = dict(zip(machine.paired, machine.factors.T))
+    features = toxicity._features(texts, model.buckets)
+    for row, score in enumerate(model.score_texts(texts)):
+        terms = list(zip(features.columns[features.rows == row], features.values[features.rows == row]))
+        pairs = [x * y * factors[a] @ factors[b] for (a, x), (b, y) in combinations(terms, 2) if {a, b} <= set(factors)]
+        odds = machine.bias + sum(machine.weights[column] * value for column, value in terms) + sum(pairs)
+        assert score == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-5) and (row or np.abs(pairs).max() > 0.1)
+
+
 def test_the_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     features = SparseRows(np.array([0, 0, 0, 1]), np.array([0, 1, 2, 1]), draw.random(4), 2)
-    machine = FactorizationMachine(0.1, draw.normal(size=3), draw.normal(size=(2, 3)))
-    slopes = machine.gradient(features, machine.probabilities(features) - 1).factors
+    machine = FactorizationMachine(0.1, draw.normal(size=3), draw.normal(size=(2, 3)), np.array([2, 0, 1]))
+    slopes = machine.gradient(features, machine.scores(features) - 1).factors
     for place in np.ndindex(2, 3):
         moved = machine.factors.copy()
         moved[place] += 1e-6
-        change = np.log(machine.probabilities(features) / machine._replace(factors=moved).probabilities(features))
+        change = np.log(machine.scores(features) / machine._replace(factors=moved).scores(features))
         assert change.sum() / 1e-6 == pytest.approx(slopes[place], abs=1e-4)
 
 

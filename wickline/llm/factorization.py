@@ -1,14 +1,24 @@
-"""A second-order factorization machine for two classes (Rendle, 2010), on sparse rows."""
+"""A second-order factorization machine for two classes (Rendle, 2010), on sparse rows.
+
+The fit never holds the rows. All it asks of them are sums over their batches, which can be formed wherever they lie.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle, islice
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-_BLOCK_ENTRIES = 1 << 14
+from wickline.llm.quasi_newton import minimise
+
+# About what a row adds to the loss's second derivative by its log odds, once most rows are told apart.
+_USUAL_CURVATURE = 0.02
+
+# Errors below this are no evidence for a pair, and a search that gains less than this share is the last.
+_NEGLIGIBLE_ERROR = 0.02
+_NEGLIGIBLE_GAIN = 0.01
 
 
 class SparseRows(NamedTuple):
@@ -27,189 +37,196 @@ class SparseRows(NamedTuple):
         """The same for the transposed matrix."""
         return _sums(self.columns, self.rows, self.values**power, vectors, width)
 
-
-class PackedRows:
-    """Sparse rows in single precision, laid out by row and by column for being multiplied many times."""
-
-    def __init__(self, matrix: SparseRows) -> None:
-        self.count = matrix.count
-        self._by_row = _blocks(matrix.rows, matrix.columns, matrix.values)
-        self._by_column = _blocks(matrix.columns, matrix.rows, matrix.values)
-
-    def times(self, vectors: np.ndarray, power: int = 1) -> np.ndarray:
-        """As :meth:`SparseRows.times`."""
-        return _block_sums(self._by_row, vectors, self.count, power)
-
-    def transposed_times(self, vectors: np.ndarray, width: int, power: int = 1) -> np.ndarray:
-        """As :meth:`SparseRows.transposed_times`. The power 0 marks the entries that are not zero."""
-        return _block_sums(self._by_column, vectors, width, power)
-
-    def within(self, wanted: np.ndarray) -> PackedRows:
-        """The columns for which ``wanted`` is true, numbered anew from 0."""
-        numbers, entries = np.cumsum(wanted) - 1, [np.zeros((3, 0), np.intp)]
-        for columns, rows, values in self._by_column:
-            at, slot = np.nonzero(wanted[columns, None] & (values != 0))
-            entries.append((rows[at, slot], numbers[columns[at]], values[at, slot]))
-        return PackedRows(SparseRows(*map(np.concatenate, zip(*entries)), self.count))
+    def within(self, columns: np.ndarray, width: int) -> SparseRows:
+        """Some of the ``width`` columns, numbered anew from 0."""
+        numbers = np.full(width, -1, np.int32)
+        numbers[columns] = np.arange(len(columns))
+        kept = np.flatnonzero((numbers >= 0)[self.columns]) if len(columns) else columns
+        return SparseRows(self.rows[kept], numbers[self.columns[kept]], self.values[kept], self.count)
 
 
 class Batch(NamedTuple):
-    """The rows that one step of the fit sees, and their classes."""
+    """Some rows and their classes."""
 
-    features: PackedRows
+    features: SparseRows
     labels: np.ndarray
 
 
+# Gives the sum, over all batches, of a function of a batch that returns a flat array of the given size.
+Total = Callable[[Callable[[Batch], np.ndarray], int], np.ndarray]
+
+
 class FactorizationMachine(NamedTuple):
-    """Each feature has a weight and a column of ``factors``. A pair of features weighs its columns' dot product."""
+    """Each feature has a weight, and each ``paired`` one a column of ``factors``. A pair weighs their dot product."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    paired: np.ndarray
 
-    def probabilities(self, features: SparseRows | PackedRows, paired: PackedRows | None = None) -> np.ndarray:
-        """The probability of class 1 for each row. All pairs are summed in linear time, by completing the square.
+    def log_odds(self, features: SparseRows) -> np.ndarray:
+        """Each row's log odds of class 1. All pairs are summed in linear time, by completing the square."""
+        pairs = features.within(self.paired, len(self.weights))
+        with_itself = pairs.times(_squared_lengths(self.factors), power=2)
+        between = (_squared_lengths(pairs.times(self.factors)) - with_itself) / 2
+        return self.bias + features.times(self.weights) + between
 
-        If the machine holds factors for only some of the features, ``paired`` has their columns.
-        """
-        odds, paired = self.bias + features.times(self.weights), paired or features
-        if self.factors.size:
-            with_itself = paired.times(_squared_lengths(self.factors), power=2)
-            odds += (_squared_lengths(paired.times(self.factors)) - with_itself) / 2
-        return (1 + np.tanh(odds / 2)) / 2
+    def scores(self, features: SparseRows) -> np.ndarray:
+        """The log odds on a scale from 0 to 1."""
+        return _logistic(self.log_odds(features))
 
-    def gradient(
-        self, features: SparseRows | PackedRows, errors: np.ndarray, paired: PackedRows | None = None
-    ) -> FactorizationMachine:
+    def gradient(self, features: SparseRows, errors: np.ndarray) -> FactorizationMachine:
         """The loss's derivative by every parameter, given its derivative by each row's log odds."""
-        factors, paired = self.factors, paired or features
-        if factors.size:
-            factors = _factor_slopes(paired, factors, paired.times(factors), errors)
-        return FactorizationMachine(errors.sum(), features.transposed_times(errors, len(self.weights)), factors)
+        width = len(self.weights)
+        pairs = features.within(self.paired, width)
+        factors = _factor_slopes(pairs, self.factors, pairs.times(self.factors), errors)
+        return FactorizationMachine(errors.sum(), features.transposed_times(errors, width), factors, self.paired)
+
+    def flat(self) -> np.ndarray:
+        """All parameters as one vector."""
+        return np.concatenate([[self.bias], self.weights, self.factors.ravel()])
+
+    def with_parameters(self, flat: np.ndarray) -> FactorizationMachine:
+        """The inverse of :meth:`flat`, in single precision."""
+        _, weights, factors = np.split(flat.astype(np.float32), [1, 1 + len(self.weights)])
+        return FactorizationMachine(float(flat[0]), weights, factors.reshape(self.factors.shape), self.paired)
 
 
 class Fitting(NamedTuple):
-    """The size of the machine, the steps of the fit, and the penalties on the summed log loss.
+    """The size of the machine, the passes over the rows, and the penalties on the summed log loss.
 
-    The sparsities are L1 penalties on a feature's weight and on the length of its factors. They leave parameters only
-    to what several rows speak for. The shrinkages are L2 penalties. A row of the rare class 1 counts
-    ``positive_weight`` times. A feature's factors leave 0 once their gradient is ``pair_evidence`` times what chance
-    would give. All features are searched for that until no new one turns up, at most ``searches`` times.
+    The sparsities are L1 penalties on the weights and the factors. They leave parameters only to what several rows
+    speak for. The shrinkages are L2 penalties. A row of the rare class 1 counts ``positive_weight`` times, so the
+    machine's odds are that many times the real ones. A feature gets factors once their gradient is ``pair_evidence``
+    times what chance would give. All features are searched for that until no new one helps, at most ``searches`` times.
     """
 
     rank: int = 8
-    linear_steps: int = 600
-    joint_steps: int = 300
-    batch_rows: int = 2_048
-    rate: float = 0.3
+    linear_passes: int = 40
+    joint_passes: int = 40
     sparsity: float = 0.5
     shrinkage: float = 0.2
-    pair_sparsity: float = 0.3
+    pair_sparsity: float = 0.1
     pair_shrinkage: float = 6.0
     positive_weight: float = 5.0
     seed: int = 0
     searches: int = 6
-    search_steps: int = 12
+    search_passes: int = 12
     pair_evidence: float = 3.0
 
 
-def fit_machine(batches: Sequence[Batch], width: int, fitting: Fitting) -> FactorizationMachine:
+def fit_machine(total: Total, width: int, fitting: Fitting) -> FactorizationMachine:
     """Fit the weights alone and then everything together, so that pairs explain only what single features cannot.
 
-    Wide rows have so many pairs that random factors for all features would learn the rows by heart. So a feature's
-    factors stay 0 until the errors speak for one of its pairs.
+    Wide rows have so many pairs that random factors for all features would learn the rows by heart. So a feature has
+    none until the errors speak for one of its pairs.
     """
-    labels = np.concatenate([batch.labels for batch in batches])
-    prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-    trust = _trust(batches, (labels.sum() + 1) / (len(labels) + 2), width)
-    blank = FactorizationMachine(prior, np.zeros(width, np.float32), np.zeros((0, width), np.float32))
-    machine = _descend(blank, batches, trust, fitting.linear_steps, fitting)
-    draw, tried = np.random.default_rng(fitting.seed), np.zeros(width, bool)
-    for _ in range(fitting.searches):
-        found = _search_pairs(machine, batches, draw, fitting)
-        if not (found & ~tried).any():
+    census = total(partial(_census, width=width), 2 + 3 * width)
+    (positives, negatives), (in_positives, in_negatives, squares) = census[:2], census[2:].reshape(3, width)
+    prior, share = np.log((positives + 0.5) / (negatives + 1)), (positives + 1) / (positives + negatives + 2)
+    machine = FactorizationMachine(prior, np.zeros(width, np.float32), np.zeros((fitting.rank, 0)), np.arange(0))
+    if not positives + negatives:
+        return machine
+
+    # A weight may grow more freely if its feature is far likelier in one class (Zou, 2006). With few rows, a plain
+    # penalty keeps one of several terms that tell the same, and the others then go unnoticed.
+    trust = np.maximum(np.abs(np.log((in_positives / share + 1) / (in_negatives / (1 - share) + 1))) / 2, 1)
+    descend = partial(_descend, total=total, trust=trust, squares=squares, fitting=fitting)
+    machine, objective = descend(machine, fitting.linear_passes)
+    for search in range(fitting.searches if fitting.rank else 0):
+        found = np.setdiff1d(_search_pairs(machine, total, search, fitting), machine.paired)
+        if not len(found):
+            break
+        fresh = 0.05 * np.random.default_rng([fitting.seed, search]).standard_normal((fitting.rank, len(found)))
+        grown = machine._replace(factors=np.hstack([machine.factors, fresh]), paired=np.append(machine.paired, found))
+        before, (machine, objective) = objective, descend(grown, fitting.joint_passes)
+        if objective > (1 - _NEGLIGIBLE_GAIN) * before:
             break
-        tried |= found
-        factors = draw.standard_normal((fitting.rank, width), np.float32) * 0.05 * found
-        if machine.factors.size:
-            factors += machine.factors
-        machine = _descend(machine._replace(factors=factors), batches, trust, fitting.joint_steps, fitting)
     return machine
 
 
-def _search_pairs(
-    machine: FactorizationMachine, batches: Sequence[Batch], draw: np.random.Generator, fitting: Fitting
-) -> np.ndarray:
-    """Which features go with the errors in pairs, judged over all rows. What a feature tells alone plays no part.
+def _census(batch: Batch, width: int) -> np.ndarray:
+    """The rows of each class, those of each class that have each feature, and each feature's sum of squares."""
+    features, classes = batch.features, np.stack([batch.labels, 1 - batch.labels])
+    held = features._replace(values=np.float32(features.values != 0)).transposed_times(classes, width)
+    squares = features.transposed_times(classes.sum(axis=0), width, power=2)
+    return np.concatenate([classes.sum(axis=1), held.ravel(), squares])
+
+
+def _descend(
+    machine: FactorizationMachine, passes: int, total: Total, trust: np.ndarray, squares: np.ndarray, fitting: Fitting
+) -> tuple[FactorizationMachine, float]:
+    """The machine after at most so many passes, and its penalised loss."""
+
+    def per_parameter(of_bias: float, of_weights: np.ndarray, of_factors: np.ndarray | float) -> np.ndarray:
+        factors = np.broadcast_to(of_factors, machine.factors.shape)
+        return FactorizationMachine(of_bias, of_weights, factors, machine.paired).flat()
+
+    l1 = per_parameter(0, fitting.sparsity / trust, fitting.pair_sparsity)
+    l2 = per_parameter(0, fitting.shrinkage / trust**2, fitting.pair_shrinkage)
+    curvatures = l2 + _USUAL_CURVATURE * per_parameter(squares.max() + 1, squares, squares[machine.paired])
+
+    def evaluate(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = total(partial(_loss_and_gradient, machine.with_parameters(flat), fitting), 1 + len(flat))
+        return float(sums[0]) + flat @ (l2 * flat) / 2, sums[1:] + l2 * flat
+
+    best, objective = minimise(evaluate, machine.flat(), l1, curvatures, passes)
+    return machine.with_parameters(best), objective
+
+
+def _loss_and_gradient(machine: FactorizationMachine, fitting: Fitting, batch: Batch) -> np.ndarray:
+    odds, weights = machine.log_odds(batch.features), _row_weights(batch, fitting)
+    loss = weights @ (np.logaddexp(0, odds) - batch.labels * odds)
+    return np.append(loss, machine.gradient(batch.features, weights * (_logistic(odds) - batch.labels)).flat())
+
+
+def _search_pairs(machine: FactorizationMachine, total: Total, search: int, fitting: Fitting) -> np.ndarray:
+    """The features that go with the errors in pairs, judged over all rows. What a feature tells alone plays no part.
 
     Under random factors, a feature's gradient is a random mix of its pairs' gradients. Its evidence is the length of
-    that, over the length under errors of random sign. Each step draws larger factors for the features with more
+    that, over the length under errors of random sign. Each pass draws larger factors for the features with more
     evidence and raises the bar, so true partners lift each other out of the noise.
     """
     width = len(machine.weights)
-    errors = [_errors(machine.probabilities(rows), truth, fitting) for rows, truth in batches]
     evidence = scales = np.ones(width, np.float32)
-    for bar in fitting.pair_evidence ** (np.linspace(0, 1, fitting.search_steps, dtype=np.float32) ** 3):
-        factors = draw.standard_normal((width, fitting.rank), np.float32).T * scales
-        slopes, chance = np.zeros_like(factors), np.zeros(width, np.float32)
-        for (rows, _), error in zip(batches, errors):
-            sums = rows.times(factors)
-            slopes += _factor_slopes(rows, factors, sums, error)
-            # Small errors mostly share the common class's sign, so each counts as at least a usual one.
-            variance = np.maximum(error**2, (error**2).sum() / max(rows.count, 1))
-            chance += rows.transposed_times(variance * _squared_lengths(sums), width, power=2)
-        evidence = (evidence + np.sqrt(_squared_lengths(slopes) / (chance + 1e-20))) / 2
-        scales = np.maximum(evidence - bar, 0)
+    for step, bar in enumerate(fitting.pair_evidence ** np.linspace(0, 1, fitting.search_passes) ** 3):
+        probe = partial(_pair_slopes, machine, scales, [fitting.seed, search, step + 1], fitting)
+        sums = total(probe, (fitting.rank + 1) * width).reshape(-1, width)
+        evidence = (evidence + np.sqrt(_squared_lengths(sums[:-1]) / (sums[-1] + 1e-20))) / 2
+        scales = np.maximum(evidence - float(bar), 0)
         if not scales.any():
             break
-    return scales > 0
+    return np.flatnonzero(scales)
 
 
-def _errors(probabilities: np.ndarray, truth: np.ndarray, fitting: Fitting) -> np.ndarray:
-    return np.where(truth > 0, fitting.positive_weight, 1).astype(np.float32) * (probabilities - truth)
+def _pair_slopes(
+    machine: FactorizationMachine, scales: np.ndarray, seed: list[int], fitting: Fitting, batch: Batch
+) -> np.ndarray:
+    """The gradient under random factors of those scales, and last the squared length that chance would give it."""
+    features, width, probed = batch.features, len(scales), np.flatnonzero(scales)
+    errors = _row_weights(batch, fitting) * (machine.scores(features) - batch.labels)
+    factors = np.zeros((fitting.rank, width), np.float32)
+    factors[:, probed] = np.random.default_rng(seed).standard_normal((fitting.rank, len(probed)), np.float32)
+    factors *= scales
+    sums = features.within(probed, width).times(factors[:, probed])
+    # Small errors mostly share the common class's sign, so each counts as at least a usual one.
+    variances = np.maximum(errors**2, max(np.mean(errors**2), _NEGLIGIBLE_ERROR**2))
+    chance = features.transposed_times(variances * _squared_lengths(sums), width, power=2)
+    return np.append(_factor_slopes(features, factors, sums, errors), chance)
 
 
-def _factor_slopes(
-    features: SparseRows | PackedRows, factors: np.ndarray, sums: np.ndarray, errors: np.ndarray
-) -> np.ndarray:
+def _row_weights(batch: Batch, fitting: Fitting) -> np.ndarray:
+    return np.where(batch.labels > 0, fitting.positive_weight, 1)
+
+
+def _factor_slopes(features: SparseRows, factors: np.ndarray, sums: np.ndarray, errors: np.ndarray) -> np.ndarray:
     """The loss's derivative by the factors, where ``sums`` is ``features.times(factors)``."""
     width = factors.shape[1]
     return features.transposed_times(errors * sums, width) - factors * features.transposed_times(errors, width, power=2)
 
 
-def _trust(batches: Sequence[Batch], share: float, width: int) -> np.ndarray:
-    """How freely each weight may grow: more than usual if its feature is far likelier in one class (Zou, 2006).
-
-    With few rows, a plain penalty keeps one of several terms that tell the same, and the others then go unnoticed.
-    """
-    positive = sum(rows.transposed_times(truth, width, power=0) for rows, truth in batches) / share + 1
-    negative = sum(rows.transposed_times(1 - truth, width, power=0) for rows, truth in batches) / (1 - share) + 1
-    return np.maximum(np.abs(np.log(positive / negative)) / 2, 1)
-
-
-def _descend(
-    machine: FactorizationMachine, batches: Sequence[Batch], trust: np.ndarray, steps: int, fitting: Fitting
-) -> FactorizationMachine:
-    """Proximal AdaGrad (Duchi, Hazan and Singer, 2011). Each step takes one batch, which stands for all rows."""
-    has_factors, all_factors = machine.factors.any(axis=0), np.zeros(machine.factors.shape, np.float32)
-    machine = machine._replace(factors=machine.factors[:, has_factors])
-    squares = [np.ones_like(part) for part in machine]
-    for rows, paired, truth in islice(cycle((rows, rows.within(has_factors), truth) for rows, truth in batches), steps):
-        errors = len(batches) * _errors(machine.probabilities(rows, paired), truth, fitting)
-        gradient = machine.gradient(rows, errors, paired)
-        for so_far, part in zip(squares, gradient):
-            so_far += part**2
-        rates = FactorizationMachine(*(fitting.rate / np.sqrt(so_far) for so_far in squares))
-        rates = rates._replace(weights=rates.weights * trust)
-        bias, weights, factors = (part - rate * slope for part, rate, slope in zip(machine, rates, gradient))
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates.weights * fitting.sparsity / trust, 0)
-        lengths = np.maximum(np.sqrt(_squared_lengths(factors)), 1e-12)
-        factors *= np.maximum(1 - rates.factors * (fitting.pair_sparsity / lengths), 0)
-        weights /= 1 + rates.weights * fitting.shrinkage / trust**2
-        factors /= 1 + rates.factors * fitting.pair_shrinkage
-        machine = FactorizationMachine(bias, weights, factors)
-    all_factors[:, has_factors] = machine.factors
-    return machine._replace(factors=all_factors)
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
 
 
 def _squared_lengths(columns: np.ndarray) -> np.ndarray:
@@ -217,36 +234,7 @@ def _squared_lengths(columns: np.ndarray) -> np.ndarray:
 
 
 def _sums(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
-    sums = [np.bincount(targets, values * vector[sources], size) for vector in np.atleast_2d(vectors)]
-    return np.reshape(sums, (*vectors.shape[:-1], size))
-
-
-def _blocks(targets: np.ndarray, sources: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Targets with about equally many entries, and their sources and values as rectangles padded with zeros.
-
-    A block's sums are dense products, and it is small enough for the processor's cache.
-    """
-    order, counts = np.argsort(targets, kind="stable"), np.bincount(targets)
-    sources = sources[order].astype(np.min_scalar_type(sources.max(initial=0)))
-    values = values[order].astype(np.float32)
-    starts, grades = np.cumsum(counts) - counts, np.ceil(5 * np.log2(counts + 1))
-    blocks = []
-    for grade in np.unique(grades[counts > 0]):
-        alike = np.flatnonzero(grades == grade).astype(np.int32)
-        slots = np.arange(counts[alike].max())
-        step = max(_BLOCK_ENTRIES // len(slots), 1)
-        for chosen in np.split(alike, range(step, len(alike), step)):
-            filled = slots < counts[chosen, None]
-            places = starts[chosen, None] + slots * filled
-            blocks.append((chosen, sources[places], values[places] * filled))
-    return blocks
-
-
-def _block_sums(blocks: list[tuple[np.ndarray, ...]], vectors: np.ndarray, size: int, power: int) -> np.ndarray:
-    table = np.ascontiguousarray(vectors.T, np.float32)
-    sums = np.zeros((size, *table.shape[1:]), np.float32)
-    for targets, sources, values in blocks:
-        values = values**power if power else (values != 0).astype(np.float32)
-        found = table.take(sources, axis=0)
-        sums[targets] = np.einsum("ij,ij->i", values, found) if table.ndim == 1 else (values[:, None] @ found)[:, 0]
-    return sums.T
+    sums = np.zeros((*vectors.shape[:-1], size), values.dtype)
+    for total, vector in zip(np.atleast_2d(sums), np.atleast_2d(vectors).astype(values.dtype, order="C")):
+        np.add.at(total, targets, values * vector.take(sources))
+    return sums

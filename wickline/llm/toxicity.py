@@ -6,9 +6,8 @@ the name of a group, and still reject the two in one text.
 
 from __future__ import annotations
 
-import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.factorization import Batch, FactorizationMachine, Fitting, PackedRows, SparseRows, fit_machine
-from wickline.llm.forest import shingle_sets
+from wickline.llm.factorization import Batch, FactorizationMachine, Fitting, SparseRows, Total, fit_machine
 from wickline.llm.rows import KEY, keyed, whole_text
+from wickline.llm.sums import summed
 from wickline.llm.words import Words, as_bytes, chunks, hash_words, split_words
 from wickline.llm.workers import prepare_workers, release_memory
 from wickline.operators.lookup import Lookup
-from wickline.operators.ranking import keep_first
 from wickline.session import checkpoint
 
 THRESHOLD = 0.7
@@ -34,7 +32,13 @@ _TYPOGRAPHIC_MARKS = "«»‘’“”„…¡¿–—"
 # A word's beginnings are terms too, so that what is learnt about it carries over to its inflections and compounds.
 _STEM_LETTERS = (3, 5, 7)
 _SHORT_TEXT_WORDS = 100
-_SHINGLE_WORDS = 5
+
+# Each task of a pass sends back a whole gradient, which is worth it for about this many examples.
+_EXAMPLES_PER_TASK = 5_000
+# Features of no more bytes than this are fetched once, which moves less than the gradients of a few passes would.
+MAX_FETCHED_BYTES = 32 << 20
+
+_BATCH = {"labels": np.float32, "sizes": np.int32, "columns": np.int32, "values": np.float32}
 
 
 class ToxicityModel(NamedTuple):
@@ -44,8 +48,8 @@ class ToxicityModel(NamedTuple):
     machine: FactorizationMachine
 
     def score_texts(self, texts: pa.StringArray) -> np.ndarray:
-        """The probability that each text is toxic."""
-        scores = [self.machine.probabilities(_features(texts[chunk], self.buckets)) for chunk in chunks(texts)]
+        """A score from 0 to 1 that rises with the probability of being toxic. A missed text weighs more in it."""
+        scores = [self.machine.scores(_features(texts[chunk], self.buckets)) for chunk in chunks(texts)]
         return np.concatenate([[], *scores])
 
 
@@ -56,8 +60,10 @@ def fit_toxicity(
 
     The sample is at most ``max_examples`` different texts, drawn by hash from all labelled ones. Every term of
     theirs is hashed into one of ``buckets`` features, since a term that tells nothing alone may tell much in a pair.
-    A null label or id teaches nothing. Copies of a text count once, as toxic if any label says so, and near copies
-    mostly do. Without examples the model gives every text the same low score.
+    The features stay in shared storage, and the executors sum the gradients, so texts may be of any length.
+
+    A null label or id teaches nothing. Exact copies of a text count once, as toxic if any label says so. Without
+    examples the model gives every text the same low score.
     """
     prepare_workers(docs.sparkSession)
     rows = keyed(docs)
@@ -66,9 +72,8 @@ def fit_toxicity(
     different = labelled.groupBy("_version").agg(F.min("_id").alias("_id"), F.max("toxic").alias("toxic"))
     drawn = checkpoint(different.orderBy(F.xxhash64(F.lit(fitting.seed), "_version")).limit(max_examples))
     texts = Lookup(drawn, KEY).join(rows).select("_version", "text", "toxic").distinct()
-    examples = _without_near_copies(checkpoint(texts))
-
-    machine = fit_machine(_gather(examples, buckets, fitting.batch_rows), buckets + 1, fitting)
+    tasks = max(-(-drawn.count() // _EXAMPLES_PER_TASK), 1)
+    machine = fit_machine(_totals_over(_stored_batches(texts, tasks, buckets), tasks), buckets + 1, fitting)
     release_memory()
     return ToxicityModel(buckets, machine)
 
@@ -95,23 +100,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return with_toxicity(keyed(docs), model).where(F.col("score") < threshold).select("row.*")
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and least shingle, and of those one per greatest shingle.
-
-    Otherwise every word of a much copied text would look like strong evidence, and crowd out the terms that are.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def extremes(texts: pa.Array) -> pa.Array:
-        sets = (shingles.view(np.int64) for shingles in shingle_sets(texts, _SHINGLE_WORDS))
-        return pa.array([[*shingles[:1], *shingles[-1:]] for shingles in sets], pa.list_(pa.int64()))
-
-    chosen = examples.select("_version", "toxic", extremes("text").alias("extremes"))
-    for end in (0, 1):
-        chosen = keep_first(chosen.withColumn("shingle", F.get("extremes", end)), ["toxic", "shingle"], "_version")
-    return Lookup(checkpoint(chosen.select("_version")), ["_version"]).join(examples, how="left_semi")
-
-
 def _hashed_terms(texts: pa.StringArray) -> tuple[Words, list[np.ndarray]]:
     """The texts' words, and per distinct word the 32-bit hashes of itself and its stems; -1 where it is too short."""
     plain = [text.translate(_WITHOUT_PUNCTUATION) for text in as_bytes(pc.utf8_lower(texts))]
@@ -151,28 +139,38 @@ def _features(texts: pa.StringArray, buckets: int) -> SparseRows:
     )
 
 
-def _gather(examples: DataFrame, buckets: int, batch_rows: int) -> list[Batch]:
-    """The sample in batches of about ``batch_rows``, fetched one by one. They do not depend on its partitions."""
+def _stored_batches(examples: DataFrame, tasks: int, buckets: int) -> DataFrame:
+    """The examples' features, one row per bounded batch. The batches do not depend on how the input is partitioned."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                features = _features(batch["text"][chunk], buckets)
-                order = np.argsort(features.rows, kind="stable")
-                offsets = np.searchsorted(features.rows[order], np.arange(features.count + 1))
-                columns = pa.ListArray.from_arrays(offsets, features.columns[order].astype(np.int32))
-                values = pa.ListArray.from_arrays(offsets, features.values[order].astype(np.float32))
-                labelled = batch[chunk].select(["_version", "toxic"])
-                yield labelled.append_column("columns", columns).append_column("values", values)
-
-    def fetch(part: DataFrame) -> Batch:
-        sample = part.toArrow().sort_by("_version")
-        rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
-        columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-        features = PackedRows(SparseRows(rows, columns, values, len(sample)))
-        return Batch(features, sample["toxic"].to_numpy().astype(np.float32))
-
-    schema = "_version long, toxic boolean, columns array<int>, values array<float>"
-    described = checkpoint(examples.mapInArrow(describe, schema))
-    parts = max(math.ceil(described.count() / batch_rows), 1)
-    return [fetch(described.where(F.pmod("_version", F.lit(parts)) == part)) for part in range(parts)]
+                rows, columns, values, _ = _features(batch["text"][chunk], buckets)
+                order = np.argsort(rows, kind="stable")
+                parts = batch["toxic"][chunk].to_pylist(), np.bincount(rows), columns[order], values[order]
+                packed = [[np.asarray(part, kind).tobytes()] for part, kind in zip(parts, _BATCH.values())]
+                yield pa.record_batch(packed, list(_BATCH))
+        release_memory()
+
+    dealt = examples.repartitionById(tasks, F.pmod("_version", F.lit(tasks)).cast("int"))
+    schema = ", ".join(f"{name} binary" for name in _BATCH)
+    return checkpoint(dealt.sortWithinPartitions("_version").mapInArrow(describe, schema))
+
+
+def _totals_over(stored: DataFrame, tasks: int) -> Total:
+    """Sums over the stored batches. Each is one Spark job, unless all batches together are small."""
+    if (stored.agg(F.sum(F.length("columns") + F.length("values"))).first()[0] or 0) <= MAX_FETCHED_BYTES:
+        held = list(_unpacked(stored.toArrow()))
+        return lambda measure, size: sum(map(measure, held), np.zeros(size, np.float32))
+
+    def total(measure: Callable[[Batch], np.ndarray], size: int) -> np.ndarray:
+        return summed(stored, tasks, lambda packed: sum(map(measure, _unpacked(packed))), size, np.float32)
+
+    return total
+
+
+def _unpacked(packed: pa.RecordBatch | pa.Table) -> Iterator[Batch]:
+    for row in zip(*packed.columns):
+        labels, sizes, columns, values = map(np.frombuffer, [part.as_buffer() for part in row], _BATCH.values())
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        yield Batch(SparseRows(rows, columns.astype(np.intp), values, len(sizes)), labels)
