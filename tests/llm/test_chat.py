@@ -73,6 +73,40 @@ def test_a_long_conversation_stays_within_budget_across_its_sections(spark):
     assert sorted(row.first_turn for row in windows if row.over_budget) == [0, 2]
 
 
+def greedy_windows(sizes, has_system, budget):
+    """First turn, repeated turns and tokens of each window of one conversation, by a plain loop over its turns."""
+    system = sizes[0] if has_system else 0
+    room = max(budget.window_tokens - system, budget.least_new_tokens)
+    history, first = min(budget.history_tokens, room - budget.least_new_tokens), int(has_system)
+    while first < len(sizes):
+        oldest, stop = first, first + 1
+        while oldest > has_system and sum(sizes[oldest - 1 : first]) <= min(history, room - sizes[first]):
+            oldest -= 1
+        while stop < len(sizes) and sum(sizes[oldest : stop + 1]) <= room:
+            stop += 1
+        is_later = first > has_system
+        yield first * is_later, (first - oldest + has_system) * is_later, system + sum(sizes[oldest:stop])
+        first = stop
+
+
+@pytest.mark.parametrize("windows_per_section", [1, 3, 1_000])
+def test_windows_equal_a_greedy_loop_whatever_the_sections_are(spark, windows_per_section):
+    draw, budget, rows, expected = random.Random(0), chat.Budget(100, 35, windows_per_section), [], []
+    for conv_id, system in {None: 10, 1: 0, 2: 60, 3: 250}.items():
+        sizes = [system] * bool(system) + draw.choices([4, 5, 9, 17, 30, 96, 340], [9, 9, 9, 9, 9, 1, 1], k=300)
+        roles = ["system"] * bool(system) + ["user"] * 300
+        rows += [(conv_id, n, roles[n], "x" * (size - 4)) for n, size in enumerate(sizes)]
+        expected += [(conv_id, *window) for window in greedy_windows(sizes, bool(system), budget)]
+    windows = chat.format_windows(turns(spark, rows), budget, tokens=F.length("text"))
+    assert bag(windows.select("conv_id", "first_turn", "n_repeated", "n_tokens")) == bag(expected)
+
+
+def test_a_system_turn_beyond_the_window_is_not_repeated_for_every_turn(spark):
+    rows = [(1, 0, "system", "x" * 9_000), *((1, n, "assistant", "yes") for n in range(1, 1_001))]
+    windows = chat.format_windows(turns(spark, rows)).collect()
+    assert len(windows) == 10 and sum(len(row.loss_spans) for row in windows) == 1_000
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     texts = [("".join(parts),) for parts in product(["<", "[", "\\", "/", "s>", "|", "INST]"], repeat=4)]
     escaped = spark.createDataFrame(texts, "text string").withColumn("safe", chat.escape(F.col("text")))

@@ -29,7 +29,10 @@ _MARKER_TOKENS = 4
 
 @dataclass(frozen=True)
 class Budget:
-    """The tokens of a window, how many of them may repeat earlier turns, and how many windows one task lays out."""
+    """The tokens of a window, and how many of them may repeat earlier turns.
+
+    ``windows_per_section`` sizes the stretch of a conversation that one task lays out. It has no effect on the windows.
+    """
 
     window_tokens: int = 2_048
     history_tokens: int = 512
@@ -44,6 +47,11 @@ class Budget:
         """The stretch of a conversation that is gathered in one place."""
         return self.window_tokens * self.windows_per_section
 
+    @property
+    def least_new_tokens(self) -> int:
+        """The room that new turns always get: a quarter of a window, unless the history leaves less."""
+        return min(-(-self.window_tokens // 4), self.window_tokens - self.history_tokens)
+
 
 def escape(text: Column) -> Column:
     """Defuse the control strings in a text."""
@@ -68,9 +76,12 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     latest turns as fit the history. ``loss_spans`` are code point ranges of the window's ``text``. They cover the new
     assistant turns only, so each answer is a target once. ``tokens`` counts a row's text; the default estimates it.
 
-    Nothing is cut: a turn that cannot fit is the only new one of a window that is ``over_budget``. A null text or role
-    is empty, a null turn comes last, and null ids are one conversation. Equal turn numbers are ordered by role and
-    text, and a repeated row is a turn of its own. Other columns are ignored; no rows give no rows.
+    Nothing is cut: a turn that cannot fit is the only new one of a window that is ``over_budget``. A long system turn
+    takes room from the history first. New turns keep the budget's ``least_new_tokens`` even if that goes over it, so
+    the system turn is not repeated for every one of them.
+
+    A null text or role is empty, a null turn comes last, and null ids are one conversation. Equal turn numbers are
+    ordered by role and text, and a repeated row is a turn of its own. Other columns are ignored; no rows give no rows.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     count = estimated_tokens(whole_text()) if tokens is None else F.greatest(tokens, F.lit(0))
@@ -86,11 +97,11 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     sizes = joinable.groupBy("key").agg(F.sum("tokens").alias("tokens"))
     long_ids = checkpoint(sizes.where(F.col("tokens") > budget.section_tokens).select("key"))
     if long_ids.isEmpty():
-        return _windows(_sections(_prefix_sums(rows), budget), budget)
+        return _windows(_whole_conversations(rows, budget), budget)
     long = Lookup(long_ids, ["key"])
-    whole = _sections(_prefix_sums(long.join(joinable, "turn", "left_anti")), budget)
+    whole = _whole_conversations(long.join(joinable, "turn", "left_anti"), budget)
     split = _sections(_sliced_prefix_sums(long.join(joinable, "turn", "left_semi").drop("key")), budget)
-    return _windows(whole.unionByName(split), budget)
+    return _windows(whole.unionByName(_with_entries(checkpoint(split), budget)), budget)
 
 
 def parse_turns(text: Column) -> Column:
@@ -143,15 +154,28 @@ def _sliced_prefix_sums(rows: DataFrame) -> DataFrame:
     return scanned.withColumn("system", F.col("opening.system"))
 
 
+def _whole_conversations(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Conversations that fit one section, which is entered at their first turn."""
+    return _sections(_prefix_sums(rows), budget).withColumn("entry", F.lit(0))
+
+
+def _reserved() -> Column:
+    return F.coalesce(F.col("system.tokens"), F.lit(0))
+
+
 def _sections(placed: DataFrame, budget: Budget) -> DataFrame:
-    """One row per bounded stretch of a conversation, with its own turns and those that it may repeat as history."""
-    start = F.col("tokens_end") - F.col("tokens")
-    own, last = quotient(start, budget.section_tokens), quotient(start + budget.history_tokens, budget.section_tokens)
-    lent = placed.withColumn("section", F.explode(F.sequence(own, last)))
+    """One row per bounded stretch of a conversation, with its own turns and all that a window opened by one may show.
+
+    Places count tokens from the end of the leading system turn, which itself has no width.
+    """
+    start, end = (F.greatest(F.col("tokens_end") - _reserved() - less, F.lit(0)) for less in (F.col("tokens"), 0))
+    reaches = F.least(start, F.greatest(end - budget.window_tokens, F.lit(0))), start, start + budget.history_tokens
+    first, own, last = (quotient(place, budget.section_tokens) for place in reaches)
+    lent = placed.withColumn("section", F.explode(F.sequence(first, last)))
     turn = F.struct(
         (F.col("rank") - 1).alias("rank"),
         start.alias("start"),
-        F.col("tokens_end").alias("end"),
+        end.alias("end"),
         "chars_end",
         "head",
         "written",
@@ -159,42 +183,75 @@ def _sections(placed: DataFrame, budget: Budget) -> DataFrame:
         (F.col("section") == own).alias("is_own"),
     )
     gathered = [F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system")]
-    return lent.groupBy("conv_id", "section").agg(*gathered)
+    return lent.groupBy("conv_id", "section").agg(*gathered).where(F.array_contains("turns.is_own", True))
+
 
+def _cuts(turns: Column, entry: Column, budget: Budget) -> Column:
+    """The windows that a section's own turns open, from the turn at index ``entry`` on.
 
-def _cuts(turns: Column, reserved: Column, budget: Budget) -> Column:
-    """Per window, the index of its ``first`` new turn and the ``oldest`` that it shows, the system turn aside."""
-    room = budget.window_tokens - reserved
+    Each has the indices of the ``oldest`` turn that it shows, the system turn aside, of its ``first`` new one, and of
+    the turn that it must ``stop`` before.
+    """
+    room = F.greatest(budget.window_tokens - _reserved(), F.lit(budget.least_new_tokens))
+    history = F.least(room - budget.least_new_tokens, F.lit(budget.history_tokens))
 
     def open_at(first: Column) -> Column:
-        reach = F.greatest(turns[first].start - budget.history_tokens, turns[first].end - room, reserved)
-        oldest = F.size(F.filter(indices(first), lambda earlier: turns[earlier].start < reach))
-        return F.array(F.struct(first.alias("first"), oldest.alias("oldest")))
+        reach = F.greatest(turns[first].start - history, turns[first].end - room)
+        oldest = F.size(F.filter(indices(first), lambda at: (turns[at].start < reach) | (turns[at].end == 0)))
+
+        def cut(oldest: Column) -> Column:
+            # A system turn alone is no use, so the turn after it, which has the same start, always joins it.
+            taken = F.filter(turns, lambda turn: (turn.start <= turns[first].start) | (turn.end <= limit(oldest)))
+            return F.struct(oldest.alias("oldest"), first.alias("first"), F.size(taken).alias("stop"))
+
+        return let(oldest, cut)
+
+    def limit(oldest: Column) -> Column:
+        return turns[oldest].start + room
 
     def take(cuts: Column, at: Column) -> Column:
-        origin = F.greatest(turns[F.element_at(cuts, -1).oldest].start, reserved)
-        fits = F.when(F.size(cuts) > 0, turns[at].end - origin <= room).otherwise(False)
-        # A system turn alone is no use, so the turn after it always joins it.
-        follows_system = (turns[at].rank == 1) & (reserved > 0) & (F.size(cuts) > 0)
-        return F.when(turns[at].is_own & ~fits & ~follows_system, F.concat(cuts, open_at(at))).otherwise(cuts)
+        opens = turns[at].is_own & (at == F.coalesce(F.try_element_at(cuts, F.lit(-1)).stop, entry))
+        return F.when(opens, F.concat(cuts, F.array(open_at(at)))).otherwise(cuts)
 
-    return F.aggregate(indices(F.size(turns)), F.array().cast("array<struct<first: int, oldest: int>>"), take)
+    no_cuts = F.array().cast("array<struct<oldest: int, first: int, stop: int>>")
+    return F.aggregate(indices(F.size(turns)), no_cuts, take)
 
 
-def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
-    def spans(turns: Column, cuts: Column) -> Column:
-        def span(cut: Column, at: Column) -> Column:
-            stop = F.coalesce(F.get(cuts, at + 1).first, F.size(turns))
-            shown = F.slice(turns, cut.oldest + 1, stop - cut.oldest)
-            return F.struct(shown.alias("shown"), (cut.first - cut.oldest).alias("history"))
+def _with_entries(sections: DataFrame, budget: Budget) -> DataFrame:
+    """The sections in which a window opens, each with the index of the turn that opens the first as ``entry``.
+
+    That depends on all windows before. But it is one of the few turns at the section's beginning, and from each of
+    these a section can tell by itself where the next one would be entered. Those links are followed from the first turn
+    of every conversation in steps of doubling length (Wyllie, 1979), so no task sees a whole conversation.
+    """
+    turns, beginning = F.col("turns"), F.col("section") * budget.section_tokens + budget.window_tokens
+
+    def may_enter(at: Column) -> Column:
+        return turns[at].is_own & ((turns[at].start <= beginning) | ~F.get(turns, at - 1).is_own.eqNullSafe(True))
+
+    tried = sections.withColumn("entry", F.explode(F.filter(indices(F.size(turns)), may_enter)))
+    stop = F.element_at(_cuts(turns, F.col("entry"), budget), -1).stop
+    source, target = (F.struct("conv_id", (turns[0].rank + index).alias("rank")) for index in (F.col("entry"), stop))
+    links = checkpoint(tried.select("section", "entry", source.alias("source"), target.alias("target")))
 
-        return F.transform(cuts, span)
+    reached, jumps = links.where("source.rank = 0").select("source"), links.select("source", "target")
+    while not jumps.isEmpty():
+        reached = checkpoint(reached.union(jumps.join(reached, "source").select("target")))
+        jumps = checkpoint(jumps.toDF("source", "via").join(jumps.toDF("via", "target"), "via").drop("via"))
+    entries = links.join(reached, "source").select(F.struct("source.conv_id", "section").alias("key"), "entry")
+    joinable = sections.withColumn("key", F.struct("conv_id", "section"))
+    return Lookup(checkpoint(entries), ["key"]).join(joinable).drop("key")
+
+
+def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
+    def span(cut: Column) -> Column:
+        shown = F.slice("turns", cut.oldest + 1, cut.stop - cut.oldest)
+        return F.struct(shown.alias("shown"), (cut.first - cut.oldest).alias("history"))
 
-    reserved = F.coalesce(F.col("system.tokens"), F.lit(0))
-    laid_out = let(F.col("turns"), lambda turns: let(_cuts(turns, reserved, budget), lambda cuts: spans(turns, cuts)))
+    laid_out = F.transform(_cuts(F.col("turns"), F.col("entry"), budget), span)
     shown, history = F.col("shown"), F.col("history")
     windows = compute_once(
-        sections.select("conv_id", "system", F.inline(laid_out)),
+        sections.select("conv_id", "system", _reserved().alias("reserved"), F.inline(laid_out)),
         system=F.when(shown[0].rank > 0, F.col("system")),
     )
     windows = compute_once(windows, text=F.concat_ws("", F.col("system.written"), shown.written))
@@ -207,7 +264,7 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
 
         return F.transform(F.filter(shown, lambda turn, at: turn.is_target & (at >= history)), body)
 
-    n_tokens = reserved + F.element_at(shown, -1).end - shown[0].start
+    n_tokens = F.col("reserved") + F.element_at(shown, -1).end - shown[0].start
     return windows.select(
         "conv_id",
         shown[history].rank.alias("first_turn"),
