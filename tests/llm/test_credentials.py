@@ -54,7 +54,7 @@ def test_weak_parts_go_only_together_with_their_complement(spark):
 
 def test_a_secret_is_linked_to_its_nearest_partners(spark):
     content = "user=far and user=near pwd=tiger host=a.example host=b.example"
-    (link,) = credentials.link_parts(credentials.find_parts(documents(spark, [(1, content)]))).collect()
+    (link,) = credentials.scan_secrets(documents(spark, [(1, content)])).first().credentials
     parts = [content[part.start : part.end] for part in (link.identifier, link.secret, link.endpoint)]
     assert parts == ["user=near", "pwd=tiger", "host=a.example"]
 
@@ -71,7 +71,44 @@ def test_the_nearest_partner_is_found_at_any_distance(spark):
     users, secrets = ([found.span() for found in re.finditer(part, content)] for part in ("user=ann", "pwd=tiger"))
     expected = [(start, min(users, key=lambda user: max(user[0] - end, start - user[1]))[0]) for start, end in secrets]
     links = credentials.link_parts(credentials.find_parts(documents(spark, [(1, content)])))
-    assert bag(links.select("secret.start", "identifier.start")) == bag(expected)
+    assert bag(links.where("role = 'secret'").select("secret.start", "identifier.start")) == bag(expected)
+
+
+def test_prose_stays_and_a_long_configuration_block_goes_whole(spark):
+    lines, urls = "and so the lesson goes on\n" * 3_000, "see https://a.example and https://b.example"
+    settings = "".join(f"# what the next setting is good for\nretries_{n} = yes\n" for n in range(500))
+    cases = {
+        f"The key: practise daily.\n{lines}{urls}": None,
+        f"The key: practise. The secret: patience, and {urls}": None,
+        f"pwd=tiger\n{lines}{urls}": None,
+        f"{lines}log in at https://a.example with password: t1ger today": f"{lines}log in at # with # today",
+        f"user: ann\n{settings}password: tiger\n{settings}host: db.example": f"#\n{settings}#\n{settings}#",
+    }
+    redacted = credentials.redact_secrets(documents(spark, [(1, case) for case in cases]), placeholder="#")
+    assert bag(redacted.select("text")) == bag((safe or case,) for case, safe in cases.items())
+
+
+def test_linked_spans_equal_a_comparison_of_all_parts(spark):
+    kinds = {"user=ann": "account", "pwd=tiger": "weak_secret", "host=a.example": "endpoint", ACCESS: "access"}
+    sentences = ["so it is ", "it was a long and sunny day " * 2, "one word after another, and then some more " * 3]
+    draw, rows, expected = random.Random(0), [], []
+    for doc_id in range(600):
+        content, scope, prose, parts = "", 0, 0, []
+        for piece in draw.choices([*kinds, *sentences, "x=1\n", "x=1\n\n", "x=1\n[next]\n"], k=draw.choice([4, 90])):
+            if piece in kinds:
+                parts.append(((kinds[piece], len(content), len(content + piece)), piece == "pwd=tiger", scope, prose))
+            content += f"{piece} " if piece in kinds else piece
+            scope, prose = scope + (piece.count("\n") > 1), prose + len(piece) * (piece in sentences)
+        reported = [
+            span
+            for span, is_secret, scope, prose in parts
+            if span[0] == "access"
+            or any(other[1:3] == (not is_secret, scope) and abs(other[3] - prose) <= 120 for other in parts)
+        ]
+        rows.append((doc_id, content))
+        expected.append((doc_id, listed(reported)))
+    found = credentials.scan_secrets(documents(spark, rows)).collect()
+    assert bag((row.doc_id, listed((s.kind, s.start, s.end) for s in row.spans)) for row in found) == bag(expected)
 
 
 def test_no_rows_give_no_rows(spark):

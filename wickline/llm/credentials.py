@@ -1,8 +1,10 @@
 """Secrets in texts, and the credentials that several inconspicuous parts make up together.
 
 Some findings speak for themselves. Others, such as a user name, a host or a short password, are everywhere and harmless
-alone. Those weak candidates are reported only where a secret and an identifier or endpoint share a
-scope, which is a block of text between blank lines or ``[section]`` headers.
+alone. Such a weak candidate is reported only if it is linked to a complementary part: a secret to an identifier or an
+endpoint, and either of these to a secret. Linked parts share a scope, which is a block of text between blank lines or
+``[section]`` headers, and have little prose between them. Settings and their comments are no prose, so a configuration
+block holds together at any length, while a remark in running text reaches only its neighbourhood.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from wickline.functions import all_of
 from wickline.functions.numbers import quotient
 from wickline.llm.arrays import let, running
 from wickline.llm.rows import KEY, keyed
-from wickline.llm.spans import find, no_spans, rewrite, span
+from wickline.llm.spans import SPAN, find, no_spans, rewrite, span
 from wickline.operators.lookup import Lookup
 from wickline.operators.projection import compute_once
 from wickline.session import checkpoint
@@ -24,6 +26,9 @@ from wickline.session import checkpoint
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 PLACEHOLDER = "[REDACTED]"
 
+# The most characters of prose between two linked parts.
+PROSE_REACH = 120
+
 
 class Part(NamedTuple):
     """A kind of finding. A match of ``pattern`` counts only if it also contains a match of ``test``.
@@ -40,6 +45,8 @@ class Part(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
 _WORD_START = r"(?i)(?<![a-z0-9])"
+# After a colon, a plain word that ends a sentence or runs on into the next word is no value.
+_NOT_A_PHRASE = r"(?!:\x20*+\p{L}++(?:[.!?]++(?!\S)|[,;]?\x20++\p{L}++(?![\w-]*+\x20*+[:=])))"
 
 # The kinds of finding, in the order in which those with the same start are listed.
 PARTS = {
@@ -55,7 +62,8 @@ PARTS = {
     "weak_secret": Part(
         SECRET,
         is_weak=True,
-        pattern=rf"""{_WORD_START}(?:pass(?:word|wd)?|pwd|secret|token|(?:api)?key){_ASSIGNED}[^\s"',;]{{4,}}""",
+        pattern=rf"{_WORD_START}(?:pass(?:word|wd)?|pwd|secret|token|(?:api)?key)"
+        rf"""{_NOT_A_PHRASE}{_ASSIGNED}[^\s"',;]{{4,}}""",
         hints=(":", "="),
     ),
     "random_key": Part(
@@ -80,74 +88,93 @@ PARTS = {
 }
 STRONG_KINDS = tuple(kind for kind, part in PARTS.items() if not part.is_weak)
 
-_BIN_WIDTH = 256
-_BREAK = "break"
+_PARTS_PER_BIN = 16
+_BREAK, _PROSE = "break", "prose"
 _SCOPE_BREAK = r"\n(?=[\x20\t]*+(?:\r?\n|\[[^\]\n]{1,80}\][\x20\t]*+\r?\n))"
+# Prose is three or more plain words in a row. A comment is matched too, so that its words are passed over.
+_COMMENT_OR_PROSE = r"(?<!\S)(?:(?:#|//|;)[^\n]*+|(?:\p{L}[\p{L}\p{M}'’-]*+[,.;!?]*+\s++(?![:=])){3,}+)"
+_PLACE = "struct<start: int, end: int, kind: string>"
+_CREDENTIALS = f"array<struct<{SECRET}: {_PLACE}, {IDENTIFIER}: {_PLACE}, {ENDPOINT}: {_PLACE}>>"
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
     """One row per finding and weak candidate, with its ``kind``, ``role``, ``start``, ``end`` and ``scope``.
 
-    Weak identifiers and endpoints are looked for only in texts with something that could be a secret. The matched
-    text itself is not kept.
+    ``prose`` counts the characters of prose before it, and ``number`` its place among the text's parts. Weak
+    identifiers and endpoints are looked for only in texts with something that could be a secret. The matched text
+    itself is not kept.
     """
     text = F.col("text")
 
     def matches(kinds: list[str]) -> list[Column]:
         return [_matches(text, kind) for kind in kinds]
 
-    def scoped(ordered: Column) -> Column:
-        breaks = running(F.transform(ordered, lambda item: (item.kind == _BREAK).cast("int")))
-        return let(breaks, lambda scopes: F.transform(ordered, lambda item, at: item.withField("scope", scopes[at])))
+    def prose_in(item: Column) -> Column:
+        return F.when((item.kind == _PROSE) & item.value.rlike(r"\A\p{L}"), item.end - item.start).otherwise(0)
+
+    def placed(ordered: Column) -> Column:
+        scopes = running(F.transform(ordered, lambda item: (item.kind == _BREAK).cast("int")))
+        places = F.arrays_zip(ordered, scopes, running(F.transform(ordered, prose_in)))
+        named = places.cast(f"array<struct<part: {SPAN}, scope: int, prose: int>>")
+        return F.filter(named, lambda item: item.part.kind.isin(*PARTS))
+
+    def with_surroundings(found: Column) -> Column:
+        marks = F.concat(find(text, _BREAK, _SCOPE_BREAK), find(text, _PROSE, _COMMENT_OR_PROSE))
+        return let(F.sort_array(F.when(F.size(found) > 1, F.concat(found, marks)).otherwise(found)), placed)
 
     leading = [kind for kind, part in PARTS.items() if part.role == SECRET or not part.is_weak]
-    others = [*matches([kind for kind in PARTS if kind not in leading]), find(text, _BREAK, _SCOPE_BREAK)]
+    others = matches([kind for kind in PARTS if kind not in leading])
     everything = let(
         F.concat(*matches(leading)),
-        lambda found: F.when(F.size(found) > 0, let(F.sort_array(F.concat(found, *others)), scoped)),
+        lambda found: F.when(F.size(found) > 0, let(F.concat(found, *others), with_surroundings)),
     )
-    parts = keyed(docs).select(*KEY, "doc_id", F.inline(everything)).drop("value").where(F.col("kind") != _BREAK)
+    numbered = keyed(docs).select(*KEY, "doc_id", F.posexplode(everything).alias("number", "item"))
+    places = [f"item.{name}" for name in ("part.start", "part.end", "part.kind", "scope", "prose")]
+    parts = numbered.select(*KEY, "doc_id", *places, "number")
     roles = F.create_map(*[F.lit(item) for kind, part in PARTS.items() for item in (kind, part.role)])
     return parts.distinct().withColumn("role", roles[F.col("kind")])
 
 
 def link_parts(parts: DataFrame) -> DataFrame:
-    """The credentials among the parts: each ``secret`` with its nearest ``identifier`` and ``endpoint``, if it has any.
+    """Every linked ``part``, with its ``role`` and its nearest linked ``secret``, ``identifier`` and ``endpoint``.
 
-    Partners lie in the same ``scope``, at any distance; of two equally near ones the earlier counts. A partner can be
-    nearest only in the interval between its two neighbours of the same kind. The interval join runs on bins, so a
-    secret meets only the partners around it however many parts a text has.
+    It is its own partner in its own role. Of two equally near partners the earlier counts.
+
+    If a part is in reach of any partner, it is in reach of the last before it or the first after it. So each partner
+    offers itself only in the interval between its two neighbours of the same role. The interval join runs on bins, and
+    a part meets only the partners around it, however many a text has.
     """
-    scope = Window.partitionBy(*KEY, "scope")
-    alike = Window.partitionBy(*KEY, "scope", "kind").orderBy("start")
-    bounded = parts.withColumns({"low": F.min("start").over(scope), "high": F.max("end").over(scope)})
-    intervals = bounded.where(F.col("role") != SECRET).withColumns(
-        {"low": F.coalesce(F.lag("end").over(alike), "low"), "high": F.coalesce(F.lead("end").over(alike), "high")}
-    )
-    start, low, high = (quotient(F.col(name), _BIN_WIDTH) for name in ("start", "low", "high"))
-    part = F.struct("start", "end", "kind")
-    secrets = parts.where(F.col("role") == SECRET)
-    secrets = secrets.select(*KEY, "doc_id", "scope", part.alias(SECRET), start.alias("bin"))
-    bins = F.explode(F.sequence(low, high))
-    partners = intervals.select(*KEY, "scope", "role", part.alias("partner"), bins.alias("bin"))
-    secret, partner = F.col(SECRET), F.col("partner")
-    distance = F.greatest(partner.start - secret.end, secret.start - partner.end, F.lit(0))
-    near = secrets.join(partners, [*KEY, "scope", "bin"])
-    nearest = [
-        F.min(F.when(F.col("role") == role, F.struct(distance.alias("distance"), "partner"))).partner.alias(role)
-        for role in (IDENTIFIER, ENDPOINT)
-    ]
-    return near.groupBy(*KEY, "doc_id", "scope", SECRET).agg(*nearest)
+    number, scope = F.col("number"), Window.partitionBy(*KEY, "scope")
+    alike = Window.partitionBy(*KEY, "scope", "role").orderBy(number)
+    low = F.coalesce(F.lag(number).over(alike), F.min(number).over(scope))
+    high = F.coalesce(F.lead(number).over(alike), F.max(number).over(scope))
+    place = F.struct("start", "end", "kind")
+    offer = F.struct(place.alias("place"), "role", "prose", low.alias("low"), high.alias("high"))
+    bins = F.explode(F.sequence(quotient("offer.low", _PARTS_PER_BIN), quotient("offer.high", _PARTS_PER_BIN)))
+    offers = parts.select(*KEY, "scope", offer.alias("offer")).withColumn("bin", bins)
+    seekers = parts.withColumns({"part": place, "bin": quotient(number, _PARTS_PER_BIN)})
+
+    part, partner = F.col("part"), F.col("offer")
+    is_complement = (F.col("role") == SECRET) != (partner.role == SECRET)
+    in_reach = number.between(partner.low, partner.high) & (F.abs(partner.prose - F.col("prose")) <= PROSE_REACH)
+    distance = F.greatest(partner.place.start - part.end, part.start - partner.place.end, F.lit(0))
+
+    def nearest(role: str) -> Column:
+        other = F.min(F.when(partner.role == role, F.struct(distance, partner.place.alias("place")))).place
+        return F.when(F.col("role") == role, part).otherwise(other).alias(role)
+
+    links = seekers.join(offers, [*KEY, "scope", "bin"]).where(is_complement & in_reach)
+    return links.groupBy(*KEY, "doc_id", "part", "role").agg(*map(nearest, (SECRET, IDENTIFIER, ENDPOINT)))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``spans`` by start and kind: all strong findings, and the weak parts of credentials.
 
-    ``n_credentials`` counts the secrets that have a partner. A null text is empty, and texts are read whole. Every
-    input row gets one row and is judged by its own text, also if its id is null or repeated. Other columns are
-    ignored, and no rows give no rows.
+    ``credentials`` lists every linked ``secret`` with its nearest ``identifier`` and ``endpoint``, of which one may be
+    null. A null text is empty, and texts are read whole. Every input row gets one row and is judged by its own text,
+    also if its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    return _scanned(docs, PLACEHOLDER).select("doc_id", "spans", "n_credentials")
+    return _scanned(docs, PLACEHOLDER).select("doc_id", "spans", "credentials")
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, length_column: str | None = None) -> DataFrame:
@@ -170,18 +197,16 @@ def _matches(text: Column, kind: str) -> Column:
 
 def _scanned(docs: DataFrame, placeholder: str) -> DataFrame:
     parts = checkpoint(find_parts(docs))
-    members = parts.join(link_parts(parts).select(*KEY, "scope").distinct(), [*KEY, "scope"], "left_semi")
-    credential = F.when(F.col("role") == SECRET, F.col("end"))
-    linked = members.select(*KEY, "start", "end", "kind", credential.alias("credential"))
+    credential = F.when(F.col("role") == SECRET, F.struct(SECRET, IDENTIFIER, ENDPOINT))
+    linked = link_parts(parts).select(*KEY, "part.*", credential.alias("credential"))
     strong = parts.where(F.col("kind").isin(*STRONG_KINDS)).select(*KEY, "start", "end", "kind")
 
     found = span(F.col("start"), F.col("end"), F.col("kind"), F.lit(placeholder))
     ranked = F.struct("start", F.array_position(F.lit(list(PARTS)), F.col("kind")).alias("rank"), found.alias("span"))
     reported = strong.unionByName(linked, allowMissingColumns=True).groupBy(*KEY).agg(
         F.sort_array(F.collect_set(ranked)).span.alias("spans"),
-        F.size(F.collect_set("credential")).alias("n_credentials"),
+        F.sort_array(F.collect_list("credential")).alias("credentials"),
     )
     joined = Lookup(checkpoint(reported), KEY).join(keyed(docs), how="left")
-    return joined.withColumns(
-        {"spans": F.coalesce("spans", no_spans()), "n_credentials": F.coalesce("n_credentials", F.lit(0)).cast("long")}
-    )
+    nothing = {"spans": no_spans(), "credentials": F.array().cast(_CREDENTIALS)}
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()})

@@ -139,7 +139,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str, threshold: float = 0
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where every document has secrets, and the other parts of the credentials that they belong to."""
     scanned = credentials.scan_secrets(load(spark, data_dir, "documents"))
-    return scanned.select("doc_id", *_span_report(*credentials.STRONG_KINDS), "n_credentials")
+    n_credentials = F.size("credentials").cast("long").alias("n_credentials")
+    return scanned.select("doc_id", *_span_report(*credentials.STRONG_KINDS), n_credentials)
 
 
 def _span_report(*base_kinds: str) -> list[Column]:

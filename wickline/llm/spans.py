@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import let, running
 
-SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
+SPAN = "struct<start: int, end: int, kind: string, value: string>"
 
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -25,7 +25,7 @@ def span(start: Column, end: Column, kind: Column | str, value: Column) -> Colum
 
 def no_spans() -> Column:
     """An empty array of spans."""
-    return F.array().cast(SPANS)
+    return F.array().cast(f"array<{SPAN}>")
 
 
 def find(text: Column, kind: str, pattern: str) -> Column:
