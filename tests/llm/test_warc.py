@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.llm.corpus import bag, cluttered, read_table
+from tests.support import Stopped
 from wickline.llm import queries, warc
 from wickline.llm.warc_records import decode_records, sha1_base32
+from wickline.sources import files
 
 # Made up for the test: a page that looks like an archive, and a URL that tries to add a header.
 NESTED = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00\r"
@@ -78,3 +80,22 @@ def test_the_report_describes_every_sample_page(spark, small):
     expected = [(n, len(html), sha1_base32(html), *kinds[n]) for n, html in pages]
     assert bag(queries.deduplicated_archives(spark, small)) == bag(expected)
     assert sha1_base32(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+
+
+@pytest.mark.parametrize(("step", "allowed"), [("move", 0), ("move", 1), ("remove", 0)])
+def test_a_stopped_write_is_refused_and_not_read_in_part(spark, out, monkeypatch, step, allowed):
+    action, done = getattr(files, step), []
+
+    def act_or_stop(*given):
+        if len(done) == allowed:
+            raise Stopped("stopped by the test")
+        done.append(action(*given))
+
+    monkeypatch.setattr(files, step, act_or_stop)
+    with pytest.raises(Stopped):
+        archive(spark, f"{out}/crawl", [(n, None, f"page {n}") for n in range(100)])
+    for folder in (out, f"{out}/crawl"):
+        with pytest.raises(ValueError, match="unfinished"):
+            warc.read_archives(spark, folder)
+    with pytest.raises(FileExistsError):
+        archive(spark, f"{out}/crawl", [])

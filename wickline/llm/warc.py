@@ -25,6 +25,8 @@ from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 from wickline.sources import files
 
+UNFINISHED = "UNFINISHED"
+
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -54,7 +56,7 @@ def write_archives(
 
     A null payload is empty, a null URL is ``about:blank``, and blanks and control characters in a URL become ``%20``.
     A null id ranks last. Every row gets a record with its own record id, so a repeated row revisits its twin. Other
-    columns are ignored, and no rows give no records.
+    columns are ignored, and no rows give no records. After a stop, reading the folder is an error.
     """
     spark = captures.sparkSession
     prepare_workers(spark)
@@ -78,17 +80,25 @@ def write_archives(
     date = datetime.fromtimestamp(as_of, UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     compress = partial(_compress, date=date, content_type=content_type)
     members = records.drop("row", "ticket").mapInArrow(compress, "member binary")
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already.")
+    # Spark's writer cannot name its files. The flag covers the job and their renaming, and is the last thing to go.
+    files.write_text(spark, f"{folder}/{UNFINISHED}", "The archives in this folder are not complete yet.\n")
+    members.select(F.col("member").cast("string")).write.mode("append").text(folder, compression="none", lineSep="\0")
     for name in files.names_in(spark, folder, "part-*.txt"):
         files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    files.remove(spark, f"{folder}/{UNFINISHED}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records in a folder's ``.warc.gz`` files. Payloads are checked against their digests.
 
-    A revisit has a null ``payload`` and ``payload_bytes`` until it is resolved.
+    A revisit has a null ``payload`` and ``payload_bytes`` until it is resolved. It is an error if the writing of the
+    folder, or of any below it, has not finished.
     """
     prepare_workers(spark)
+    if flags := spark.read.text(folder, pathGlobFilter=UNFINISHED, recursiveFileLookup=True).inputFiles():
+        raise ValueError(f"The archives beside {flags[0]} are unfinished.")
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return lines.select(F.concat("value", F.lit("\n")).cast("binary")).mapInArrow(_parse, from_arrow_schema(_RECORDS))
 
