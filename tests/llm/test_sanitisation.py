@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, listed, odd_rows, read_table, sha256
+from tests.support import work_of
 from wickline.llm import queries
 from wickline.llm.personal_data import KINDS, personal_data
 from wickline.llm.sanitisation import sanitise
@@ -57,15 +58,17 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ordinary = [(n, f"please write to us at the quarry in hall {n}") for n in range(100, 160)]
     telling = "\U0001f600 Please write to Zebulon Quarrington at zq@example.org in the hall, the quarry, Far ZEBULON"
     cases = [(1, telling), (2, telling), (3, "to +1 555 0100 10.0.0.1 us"), (None, "us at zq@example.net")]
+    cases += [(4, "Zebulon Quarrington zq@example.org")]
     rows = ordinary + cases + odd_rows()
     result = sanitise(documents(spark, rows)).collect()
-    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, [REMOVED] [REMOVED]"
+    safe = "\U0001f600 Please write to [REMOVED] qua* at [EMAIL] in the hall, the quarry, Far [REMOVED]"
     changed = [(1, safe), (2, safe), (3, "to [PHONE] us"), (None, "us at [EMAIL]")]
+    changed += [(4, "[REMOVED] qua* [EMAIL]")]
     unchanged = [(doc_id, content or "") for doc_id, content in ordinary + odd_rows()]
     assert bag((row.doc_id, row.text) for row in result) == bag(changed + unchanged)
     spans = next(row.spans for row in result if row.doc_id == 1)
     replaced = [telling[span.start : span.end] for span in spans]
-    assert replaced == ["zq@example.org", "Zebulon", "Quarrington", "Far", "ZEBULON"]
+    assert replaced == ["zq@example.org", "Zebulon", "Quarrington", "ZEBULON"]
 
 
 def test_a_name_goes_however_far_it_stands_from_its_address(spark):
@@ -77,6 +80,8 @@ def test_a_name_goes_however_far_it_stands_from_its_address(spark):
 
 def test_revealing_terms_equal_a_plain_count_over_whole_texts(spark, medium):
     docs = read_table(medium, "documents")
+    for number, doc in enumerate(docs[:400]):
+        doc["text"] += f" Zebulon{math.isqrt(number)}" + f" zq{math.isqrt(number)}@example.org" * bool(number % 9)
     holders, entities, candidates = {}, {}, {}
     for content in {doc["text"] for doc in docs}:
         rest, entities[content] = content, set()
@@ -88,8 +93,8 @@ def test_revealing_terms_equal_a_plain_count_over_whole_texts(spark, medium):
             holders.setdefault(item, set()).add(content)
 
     def reveals(word, entity):
-        together = len(holders[word] & holders[entity]) / len(holders[word])
-        return 1 + math.log(together) / math.log(len(entities) / len(holders[entity])) >= 0.9
+        together = (len(holders[word] & holders[entity]) - 1) / max(len(holders[word]) - 1, 1)
+        return together > 0 and 1 + math.log(together) / math.log(len(entities) / len(holders[entity])) >= 0.9
 
     expected = [
         (doc["doc_id"], *word.span())
@@ -110,6 +115,18 @@ def test_a_frequent_term_goes_only_where_it_is_tied_to_the_entity(spark):
     assert (texts[1], texts[500]) == ("[REMOVED] and office [EMAIL]", "dentist office [EMAIL]")
 
 
+def test_a_directory_page_costs_in_proportion_to_its_names(spark):
+    def shuffled_for(count):
+        entries, redacted = [f"Name{n} n{n}@example.org" for n in range(count)], []
+        letters = [f"{entry} {word}" for entry in entries for word in ("writes", "asks", "replies")]
+        docs = documents(spark, list(enumerate(["\n".join(entries), *letters])))
+        work = work_of(spark, lambda: redacted.extend(sanitise(docs).where("doc_id = 0").collect()))
+        assert set(redacted[0].text.splitlines()) == {"nam* [EMAIL]"}
+        return work.shuffled
+
+    assert shuffled_for(4_000) < 6 * shuffled_for(1_000) < 6 * 300_000
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitise(documents(spark, [])).count() == 0
 

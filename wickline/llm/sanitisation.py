@@ -3,6 +3,9 @@
 An entity that occurs in a share ``p`` of the corpus' texts carries the information ``-log p``. A term reveals as much
 of that as its pointwise mutual information with the entity. The ratio of the two is the term's *disclosure*: 0 if they
 are independent, and 1 if the term never occurs without the entity, like a rare surname beside an address.
+
+A text is no evidence about itself, or any word that stands nowhere else would seem to reveal all its entities. So the
+chance of the entity given the term is estimated from the *other* texts with the term, and one sighting proves nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ TERM = "term"
 _WORD_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
 _WORD = f"[{_WORD_CHARACTERS}]+"
 
+# The tables that the job may broadcast. They share one bound.
+_LOOKUPS = 12
+
 
 def truncate(term: Column) -> Column:
     """A broader term that needs no taxonomy: the class of all words with the same first three characters."""
@@ -36,14 +42,16 @@ def truncate(term: Column) -> Column:
 class Policy:
     """What is protected, and how hard.
 
-    ``entities`` finds the protected spans of a text. All terms of that text co-occur with them, and
-    must go from a disclosure of ``threshold`` on. ``generalise`` gives the broader term of a lower-case term.
+    ``entities`` finds the protected spans of a text. All terms of that text co-occur with them. A term must go from a
+    disclosure of ``threshold`` on, if at least ``min_texts`` different texts hold both. ``generalise`` gives the
+    broader term of a lower-case term.
     """
 
     entities: Callable[[Column], Column] = personal_data
     threshold: float = 0.9
     generalise: Callable[[Column], Column] = truncate
     removed: str = "[REMOVED]"
+    min_texts: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -66,69 +74,93 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     hidden = F.array_except(_words(F.col("text")), _words(F.col("rest"))).alias("hidden")
     findings = checkpoint(blanked.select(*KEY, "rest", labels, identities, hidden))
 
-    replacements = Lookup(checkpoint(_replacements(rows, findings, policy)), ["_version", "value"])
-    words = findings.select(*KEY, F.inline(find(F.col("rest"), TERM, _WORD))).withColumn("value", F.lower("value"))
+    revealing = checkpoint(_revealing(rows, findings, policy))
+    exposed = _lookup(revealing.select("_version").distinct(), ["_version"]).join(findings, "_id", "left_semi")
+    replacements = _lookup(checkpoint(_replacements(exposed, revealing, policy)), ["_version", "value"])
+    words = exposed.select(*KEY, F.inline(find(F.col("rest"), TERM, _WORD))).withColumn("value", F.lower("value"))
     term = span(F.col("start"), F.col("end"), TERM, F.col("replacement"))
     terms = replacements.join(words, "_id").select(*KEY, term.alias("term"))
 
     parts = terms.unionByName(findings.select(*KEY, "labels"), allowMissingColumns=True)
     spans = F.concat(F.first("labels", ignorenulls=True), F.sort_array(F.collect_set("term")))
-    edits = Lookup(checkpoint(parts.groupBy(*KEY).agg(spans.alias("spans"))), KEY)
+    edits = _lookup(checkpoint(parts.groupBy(*KEY).agg(spans.alias("spans"))), KEY)
     edited = edits.join(rows, how="left").withColumn("spans", F.coalesce("spans", no_spans()))
     return edited.select("doc_id", rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
 
 
-def _replacements(rows: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
+def _lookup(table: DataFrame, keys: list[str]) -> Lookup:
+    return Lookup(table, keys, one_of=_LOOKUPS)
+
+
+def _replacements(findings: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per text, the ``replacement`` of every word ``value`` that reveals one of its entities."""
     words = findings.select(*KEY, F.explode(_words(F.col("rest"))).alias("value"))
     forms = words.withColumn("broader", policy.generalise(F.col("value")))
     forms = forms.select("*", F.posexplode(F.array("value", "broader")).alias("level", "term"))
-    revealing = Lookup(checkpoint(_revealing(rows, findings, policy)), ["_version", "term"])
-    levels = revealing.join(forms, "_id", "left_semi").groupBy("_version", "value", "broader")
+    risky_forms = _lookup(revealing, ["_version", "term"]).join(forms, "_id", "left_semi")
+    levels = risky_forms.groupBy("_version", "value", "broader")
     risky = levels.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
     replacement = F.coalesce(F.when(F.col("highest") == 0, F.col("broader")), F.lit(policy.removed))
     return risky.select("_version", "value", replacement.alias("replacement"))
 
 
 def _revealing(rows: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, every ``term`` whose disclosure of one of its entities reaches the threshold."""
+    """Per text, every ``term`` whose disclosure of one of its entities reaches the threshold.
+
+    That takes two texts with both. So an entity can leave out its most crowded text and still meet every such term.
+    Only the terms that it met elsewhere are looked up in that text, and a directory page is not paired with itself.
+    """
     copies = checkpoint(rows.groupBy("_version").count())
     information = F.log(F.lit(copies.count()) / F.col("with_entity"))
 
     def reveals(with_both: Column) -> Column:
-        return F.try_divide(information + F.log(with_both / F.col("with_term")), information) >= policy.threshold
+        chance = F.when(with_both >= policy.min_texts, F.try_divide(with_both - 1, F.col("with_term") - 1))
+        return F.try_divide(information + F.log(chance), information) >= policy.threshold
 
+    mentions = checkpoint(_repeated_mentions(findings))
+    telling_texts = _lookup(mentions.select("_version").distinct(), ["_version"]).join(findings, "_id", "left_semi")
     own = _with_broader(F.concat(_words(F.col("rest")), F.col("hidden")), policy)
-    terms = checkpoint(findings.select("_version", F.explode(own).alias("term")).distinct())
-    counted = Lookup(checkpoint(_term_counts(rows, copies, terms, policy)), ["term"]).join(terms, "_version")
+    terms = checkpoint(telling_texts.select("_version", F.explode(own).alias("term")).distinct())
+    counts = checkpoint(_term_counts(rows, copies, terms, policy).where("with_term > 1"))
+    counted = _lookup(counts, ["term"]).join(terms, "_version")
+
     # A text's terms are spread over tasks. Pairs that would fall short even if they always met need no counting.
-    pairs = Lookup(checkpoint(_mentions(findings)), ["_version"]).join(counted, "term")
+    pairs = _lookup(mentions.where("_version <> crowded"), ["_version"]).join(counted, "term")
     pairs = pairs.where(reveals(F.least("with_entity", "with_term")))
-    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
-    telling = Lookup(checkpoint(counts.where(reveals(F.col("with_both"))).select("entity", "term")), ["entity", "term"])
-    return telling.join(pairs, "_version", "left_semi").select("_version", "term").distinct()
+    met = pairs.groupBy("entity", "crowded", "term", "with_entity", "with_term").agg(F.count("*").alias("elsewhere"))
+    there = terms.select(F.col("_version").alias("crowded"), "term", F.lit(1).alias("there"))
+    met = met.where(reveals(F.col("elsewhere") + 1)).join(there, ["crowded", "term"], "left").fillna({"there": 0})
+    telling = checkpoint(met.where(reveals(F.col("elsewhere") + F.col("there"))))
+    elsewhere = _lookup(telling.select("entity", "term"), ["entity", "term"]).join(pairs, "_version", "left_semi")
+    return elsewhere.select("_version", "term").union(telling.where("there = 1").select("crowded", "term")).distinct()
 
 
-def _mentions(findings: DataFrame) -> DataFrame:
-    """Every text's entities, each with the number of different texts that hold it.
+def _repeated_mentions(findings: DataFrame) -> DataFrame:
+    """Each text of every entity that is in several, with their number and the one that is most ``crowded`` with others.
 
     Entities that stand in just the same texts are revealed by the same terms, so they count as one ``entity``. A long
     list of addresses then costs no more than a single address.
     """
-    mentions = findings.select("_version", F.explode("identities").alias("identity")).distinct()
-    texts = mentions.groupBy("identity").agg(F.bit_xor("_version").alias("entity"), F.count("*").alias("with_entity"))
-    return Lookup(checkpoint(texts), ["identity"]).join(mentions, "_version").drop("identity").distinct()
+    listed = findings.select("_version", F.size("identities").alias("crowd"), F.explode("identities").alias("identity"))
+    mentions = listed.distinct()
+    texts = mentions.groupBy("identity").agg(
+        F.bit_xor("_version").alias("entity"),
+        F.count("*").alias("with_entity"),
+        F.max(F.struct("crowd", "_version"))["_version"].alias("crowded"),
+    )
+    repeated = _lookup(checkpoint(texts.where("with_entity > 1")), ["identity"])
+    return repeated.join(mentions, "_version").drop("identity", "crowd").distinct()
 
 
 def _term_counts(rows: DataFrame, copies: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     """How many different texts hold each of ``terms``: those that they come from, and all others."""
-    others = Lookup(checkpoint(terms.select("_version").distinct()), ["_version"]).join(rows, "_id", "left_anti")
-    weighted = Lookup(copies.where("count > 1"), ["_version"]).join(others, "_id", "left")
+    others = _lookup(checkpoint(terms.select("_version").distinct()), ["_version"]).join(rows, "_id", "left_anti")
+    weighted = _lookup(copies.where("count > 1"), ["_version"]).join(others, "_id", "left")
     own = F.array_distinct(F.split(F.lower("text"), f"[^{_WORD_CHARACTERS}]+"))
     weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
     occurrences = weighted.select("_id", weight, F.explode(_with_broader(own, policy)).alias("term"))
     inside = checkpoint(terms.groupBy("term").agg(F.count("*").alias("weight")))
-    outside = Lookup(inside.select("term"), ["term"]).join(occurrences, "_id", "left_semi").drop("_id")
+    outside = _lookup(inside.select("term"), ["term"]).join(occurrences, "_id", "left_semi").drop("_id")
     return outside.unionByName(inside).groupBy("term").agg(F.round(F.sum("weight")).alias("with_term"))
 
 
