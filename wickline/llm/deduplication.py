@@ -33,7 +33,7 @@ from wickline.llm.workers import prepare_workers, release_memory
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 
-_JOINED = "item long, root long, is_delegate boolean"
+_JOINED = "item long, root long, new_root long, is_delegate boolean"
 
 # A group sends a delegate if it has two items and at least this share of its block.
 _DELEGATING_SHARE = 1 / 8
@@ -83,11 +83,8 @@ def duplicate_groups(docs: DataFrame, banding: Banding = Banding(), block_items:
     # Hashing a single long only permutes the longs, so the items' numbers look random and are still unique.
     items = checkpoint(equal.withColumn("item", F.xxhash64(F.monotonically_increasing_id())))
 
-    roots = _roots(items, texts, banding, block_items).withColumnRenamed("node", "item")
-    rooted = items.drop("buckets").join(roots, "item", "left")
-    has_followers = roots.select(F.col("root").alias("item"), F.lit(True).alias("leads")).distinct()
-    rooted = rooted.join(has_followers, "item", "left").where("copies > 1 OR leads OR root IS NOT NULL")
-    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "item")))
+    rooted = items.drop("buckets").join(_roots(items, texts, banding, block_items), "item", "left")
+    rooted = checkpoint(rooted.where("copies > 1 OR root IS NOT NULL").withColumn("root", F.coalesce("root", "item")))
     leaders = with_group_values(rooted, "root", F.min("first").alias("leader")).select("content", "leader")
 
     leader = F.coalesce("leader", rank)
@@ -123,36 +120,41 @@ def _sign(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _roots(items: DataFrame, texts: DataFrame, banding: Banding, block_items: int) -> DataFrame:
-    """The ``root`` of every item, as ``node``, that is linked and not a root itself."""
+    """Every ``item`` that shares a bucket, with the item that is the ``root`` of its group."""
     filed = items.select(F.explode("buckets").alias("node"), "item")
     shared = checkpoint(filed.groupBy("node").count().where("count > 1").select("node"))
     nodes = checkpoint(Lookup(shared, ["node"]).join(filed, "item"))
     members = in_blocks(with_homes(nodes, items.select("item", "size", "first.*")), block_items)
     sets = stored_sets(members, texts, banding.shingles)
 
-    verify = partial(_join_verified, percent=banding.percent)
-    roots = component_roots(_links_within_homes(members, sets, verify, block_items))
-    grouped = members.select("item", "size", "block", "nodes").join(roots.toDF("item", "root"), "item", "left")
-    grouped = checkpoint(grouped.withColumn("root", F.coalesce("root", "item")))
+    def joined(blocks: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+        filled = blocks.select("item", "root", "block").join(sets, "item")
+        return checkpoint(compare_blocks(filled, pairs, partial(_join_verified, percent=banding.percent), _JOINED))
+
+    grouped = _joined_within_homes(members.withColumn("root", F.col("item")), joined, block_items)
     unsettled = _unsettled_nodes(grouped, sets, Fraction(banding.percent, 100), block_items)
-    if unsettled.isEmpty():
-        return roots
+    if not unsettled.isEmpty():
+        rivals = _by_side(with_homes(unsettled, grouped.select("item", "size", "root")), block_items)
+        links = joined(rivals, block_pairs(rivals, "side")).select("root", "new_root")
+        grouped = _regrouped(grouped, component_roots(links).toDF("root", "new_root"))
+    return grouped.select("item", "root")
+
 
-    rivals = _by_side(with_homes(unsettled, grouped.select("item", "size", "root")), block_items)
-    pairs = block_pairs(rivals, "side")
-    joined = compare_blocks(rivals.select("item", "block").join(sets, "item"), pairs, verify, _JOINED)
-    return component_roots(roots.union(joined.select("item", "root")))
+def _regrouped(grouped: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = grouped.join(merges.select("root", "new_root"), "root", "left")
+    return merged.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
-def _links_within_homes(members: DataFrame, sets: DataFrame, verify: Callable, block_items: int) -> DataFrame:
-    """Each linked ``item`` and the ``root`` of its group in a block. Delegates at least halve with every level."""
-    links = None
+def _joined_within_homes(members: DataFrame, joined: Callable[[DataFrame], DataFrame], block_items: int) -> DataFrame:
+    """The members with the ``root`` that their own home's links give them. Delegates halve with every level."""
+    grouped = members.select("item", "size", "root", "block", "nodes")
     while True:
-        joined = checkpoint(compare_blocks(members.select("item", "block").join(sets, "item"), None, verify, _JOINED))
-        links = joined if links is None else links.union(joined)
-        delegates = members.where("parts > 1").join(joined.where("is_delegate"), "item").select("item", "size", "home")
+        merges = joined(members)
+        grouped = _regrouped(grouped, merges)
+        delegates = members.where("parts > 1").drop("root").join(merges.where("is_delegate"), "item")
+        delegates = checkpoint(delegates.select("item", "size", "home", F.col("new_root").alias("root")))
         if delegates.isEmpty():
-            return links.select("item", "root")
+            return checkpoint(grouped)
         members = in_blocks(delegates, block_items)
 
 
@@ -180,7 +182,7 @@ def _by_side(housed: DataFrame, block_items: int) -> DataFrame:
 
 
 def _join_verified(own: pa.RecordBatch, other: pa.RecordBatch | None, percent: int) -> pa.RecordBatch:
-    """The linked items within a block or between two, each with the least item that the links join it to.
+    """The linked items within a block or between two, each with the ``new_root`` that the links give its group.
 
     The best linked item of a large group is its delegate, as the likeliest to match the same crowd in other blocks.
     """
@@ -189,16 +191,17 @@ def _join_verified(own: pa.RecordBatch, other: pa.RecordBatch | None, percent: i
     united = np.add.outer([len(each) for each in left], [len(each) for each in right or left]) - common
     is_link = 100 * common >= percent * united
     first, second = np.nonzero(is_link if right else np.triu(is_link, 1))
-    items = np.concatenate([block["item"].to_numpy() for block in (own, other) if block])
-    second += len(items) - common.shape[1]
-
-    roots = union_find(len(items), first, second)
-    degrees = np.bincount(np.concatenate([first, second]), minlength=len(items))
-    is_delegate = np.zeros(len(items), bool)
-    for root in np.flatnonzero(np.bincount(roots) >= max(_DELEGATING_SHARE * len(items), 2)):
-        is_delegate[np.where(roots == root, degrees, 0).argmax()] = True
-    linked = degrees > 0
-    return pa.record_batch({"item": items[linked], "root": items[roots[linked]], "is_delegate": is_delegate[linked]})
+    tile = pa.concat_batches([block.select(["item", "root"]) for block in (own, other) if block])
+    second += len(tile) - common.shape[1]
+
+    roots, known = np.unique(tile["root"].to_numpy(), return_inverse=True)
+    groups = union_find(len(roots), known[first], known[second])[known]
+    degrees = np.bincount(np.concatenate([first, second]), minlength=len(tile))
+    is_delegate = np.zeros(len(tile), bool)
+    for group in np.flatnonzero(np.bincount(groups) >= max(_DELEGATING_SHARE * len(tile), 2)):
+        is_delegate[np.where(groups == group, degrees, 0).argmax()] = True
+    found = {"item": tile["item"], "root": tile["root"], "new_root": roots[groups], "is_delegate": is_delegate}
+    return pa.record_batch(found).filter(degrees > 0)
 
 
 def union_find(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
