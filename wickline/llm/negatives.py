@@ -26,6 +26,7 @@ from wickline.llm.cover_tree import CoverTree, Queries
 from wickline.llm.vectors import as_matrix, is_whole, padded, quantised
 from wickline.llm.workers import prepare_workers
 from wickline.operators.ranking import top_n
+from wickline.operators.scans import running, scan, sorted_slices
 from wickline.session import checkpoint, shuffle_partitions
 
 # The components in one cell's vectors, and in one block's.
@@ -35,6 +36,7 @@ BLOCK_VALUES = 1 << 17
 _TASKS_PER_PARTITION = 4
 _MAX_SCORE = 2**62
 _QUERY = ["anchor_id", "positive_id", "positive_score"]
+_CELL = "cell long, first long, last long, tree binary"
 _MATCH = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 
 
@@ -82,7 +84,7 @@ def mine_hard_negatives(
     if count and longest >= _MAX_SCORE:
         raise ValueError("Scores would not fit 64 bits. Choose a smaller scale.")
     points = points.withColumn("vector", padded("vector", width))
-    index = _Index.build(points, width, max(math.ceil(count * width / cell_values), 1), max(block_values // width, 1))
+    index = _Index.build(points, count, width, max(cell_values // width, 1), max(block_values // width, 1))
 
     anchors = points.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
     unbounded = {"positive_id": 0, "positive_score": 0, "low": -_MAX_SCORE, "high": _MAX_SCORE}
@@ -131,20 +133,21 @@ class _Index:
     block_queries: int
 
     @classmethod
-    def build(cls, points: DataFrame, width: int, n_cells: int, block_queries: int) -> _Index:
-        """Cut by label and id, so that a label or a vector that holds most rows fills many cells."""
-
-        def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                cell = pa.Table.from_batches(batches).sort_by("vec_id")
-                ids, labels = cell["vec_id"].to_numpy(), cell["label"].to_numpy()
-                packed = pickle.dumps((ids, labels, CoverTree.build(as_matrix(cell["vector"], width))))
-                described = {"cell": ids[0], "first": labels.min(), "last": labels.max(), "tree": packed}
-                yield pa.RecordBatch.from_pylist([described])
-
-        ranges = points.select("vec_id", "label", "vector").repartitionByRange(n_cells, "label", "vec_id")
-        cells = checkpoint(ranges.mapInArrow(plant, "cell long, first long, last long, tree binary"))
-        return cls(cells, n_cells, width, block_queries)
+    def build(cls, points: DataFrame, count: int, width: int, cell_points: int, block_queries: int) -> _Index:
+        """Number the points by label and id, so that a label or a vector that holds most rows fills many cells."""
+
+        def plant(cell: pa.Table) -> pa.Table:
+            cell = cell.sort_by("vec_id")
+            ids, labels = cell["vec_id"].to_numpy(), cell["label"].to_numpy()
+            packed = pickle.dumps((ids, labels, CoverTree.build(as_matrix(cell["vector"], width))))
+            extremes = {"first": [labels.min()], "last": [labels.max()]}
+            return pa.table({"cell": cell["cell"][:1], **extremes, "tree": [packed]})
+
+        order, n_cells = ["label", "vec_id"], max(math.ceil(count / cell_points), 1)
+        numbered = scan(sorted_slices(points, order), [], order, "slice", number=running(F.sum, F.lit(1)))
+        filed = numbered.withColumn("cell", quotient(F.col("number") - 1, max(math.ceil(count / n_cells), 1)))
+        cells = filed.repartition(n_cells, "cell").groupBy("cell")
+        return cls(checkpoint(cells.applyInArrow(plant, _CELL)), n_cells, width, block_queries)
 
     def search(self, queries: DataFrame, n_queries: int, k: int, same_label: bool) -> DataFrame:
         """Every query's first ``k`` rows between its scores ``low`` and ``high``, numbered as ``position``.
@@ -156,12 +159,12 @@ class _Index:
         query = F.struct(*_QUERY, "label", "vector", "low", "high")
         blocks = queries.groupBy(block).agg(F.collect_list(query).alias("queries"))
 
-        # Cells are hashed into lanes, so that there are enough tasks however few the blocks are.
+        # Cells are dealt to lanes, so that there are enough tasks however few the blocks are.
         most_tasks = _TASKS_PER_PARTITION * shuffle_partitions(queries.sparkSession)
         lanes = min(self.n_cells, math.ceil(most_tasks / n_blocks))
         tasks, tile = min(lanes * n_blocks, most_tasks), ["block", "lane"]
         sent = blocks.withColumn("lane", _each_below(lanes)).repartition(tasks, *tile)
-        offered = self.cells.withColumn("lane", F.pmod(F.xxhash64("cell"), F.lit(lanes)))
+        offered = self.cells.withColumn("lane", F.col("cell") % lanes)
         offered = offered.withColumn("block", _each_below(n_blocks)).repartition(tasks, *tile)
         tiles = offered.join(sent.hint("merge"), tile)
         if same_label:
