@@ -1,13 +1,7 @@
-"""A positional inverted index of a corpus, kept as Parquet tables and searched with joins.
-
-Documents are hashed into segments of bounded size. A row of the index is one term's list of postings in one segment,
-with its length. So counting a term reads no posting, a list is unpacked only if its term is wanted, and even a term
-that makes up much of the corpus has no list longer than a segment.
-"""
+"""A positional inverted index of a corpus, kept as Parquet tables and searched with joins."""
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
 
@@ -19,11 +13,8 @@ from wickline.llm.rows import KEY, keyed
 from wickline.operators.lookup import Lookup
 from wickline.session import checkpoint
 
-SEGMENT_BYTES = 8 << 20
-
 # No word is empty. This term is posted once behind a text's last word, so its position is the text's length.
 _END = ""
-_POSTING = [*KEY, "position"]
 _POSITIONS_PER_BIN = 32
 
 
@@ -43,42 +34,36 @@ def index_words(text: Column) -> Column:
 
 
 class PositionalIndex:
-    """Rows of a ``term``, its ``count`` in a segment, and as parallel arrays the ``KEY`` and ``position`` of each."""
+    """One posting of ``term``, document and ``position`` for every word of a corpus, and a small ``summary`` of them.
 
-    def __init__(self, lists: DataFrame) -> None:
-        self.lists = lists.where(~F.col("is_end")).drop("is_end", "doc_id")
-        self._ends = lists.where("is_end")
+    The summary has every term's count and every text's length, so that neither takes a pass over the postings.
+    """
+
+    def __init__(self, postings: DataFrame, summary: DataFrame) -> None:
+        self.postings = postings
+        self.summary = summary
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str, terms: DataFrame | None = None) -> PositionalIndex:
         """Index every whole text into a new folder. If the searches' words are known, only those ``terms`` are stored.
 
-        Texts are shuffled to their segments, which is far less than their postings would be. A null text has no words.
-        Rows that share an id are told apart by their texts.
+        A null text has no words. Rows that share an id are told apart by their texts.
         """
-        spark, rows = docs.sparkSession, keyed(docs).drop("row")
-        size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        segments = max(math.ceil(size / SEGMENT_BYTES), spark.sparkContext.defaultParallelism)
-        filed = rows.withColumn("segment", F.pmod(F.hash(*KEY), F.lit(segments))).repartitionById(segments, "segment")
-
+        spark = docs.sparkSession
         words = F.concat(_written_words(F.col("text")), F.array(F.lit(_END)))
-        placed = filed.select("segment", *KEY, "doc_id", F.posexplode(words).alias("position", "term"))
-        postings, is_end = placed.withColumn("term", _fold(F.col("term"))), F.col("term") == _END
+        placed = keyed(docs).select(*KEY, "doc_id", F.posexplode(words).alias("position", "term"))
+        postings = placed.withColumn("term", _fold(F.col("term")))
         if terms is not None:
             wanted = checkpoint(terms.select("term").union(spark.range(1).select(F.lit(_END))).distinct())
             spread = postings.withColumn("place", F.struct("_id", "position"))
-            postings = Lookup(wanted, ["term"]).join(spread, "place", "left_semi")
-        lists = postings.groupBy("term", "segment").agg(
-            *[F.collect_list(name).alias(name) for name in _POSTING],
-            F.collect_list(F.when(is_end, F.struct("doc_id"))).doc_id.alias("doc_id"),
-        )
-        lists = lists.select("term", F.size("position").alias("count"), *_POSTING, "doc_id", is_end.alias("is_end"))
-        lists.write.parquet(folder, compression="zstd")
-        return cls(spark.read.schema(lists.schema).parquet(folder))
+            postings = Lookup(wanted, ["term"]).join(spread, "place", "left_semi").drop("place")
+        postings = _stored(postings, f"{folder}/postings")
+        of_ends = [F.when(F.col("term") == _END, F.col(name)).alias(name) for name in (*KEY, "doc_id", "position")]
+        return cls(postings, _stored(postings.groupBy("term", *of_ends).count(), f"{folder}/summary"))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of every indexed row."""
-        ends = self._ends.select(F.inline(F.arrays_zip(*_POSTING, "doc_id")))
+        ends = self.summary.where(F.col("term") == _END).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         return ends.select(*KEY, "doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -89,12 +74,12 @@ class PositionalIndex:
         terms are intersected first; of the longer lists, only what lies in the surviving documents is shuffled.
         """
         plans = self._rarest_first(phrases)
-        anchors = self._anchors(plans.select("lead_id", "lead.*").distinct(), slop)
+        anchors = self._anchors(checkpoint(plans.select("lead_id", "lead.*").distinct()), slop)
         anchored = Lookup(plans.drop("lead"), ["lead_id"]).join(anchors, "_id")
         start = (F.col("anchor") - F.col("slots")[0].offset).alias("start")
         candidates = anchored.select("phrase", *KEY, start, F.size("slots").alias("length"), F.inline("slots"))
 
-        remaining = Lookup(anchors.select(*KEY).distinct(), KEY).join(_unpacked(self.lists), how="left_semi")
+        remaining = Lookup(anchors.select(*KEY).distinct(), KEY).join(self.postings, how="left_semi")
         expected = candidates.withColumn("expected", F.col("start") + F.col("offset"))
         met = _meet(expected, remaining.select(*KEY, "term", "position"), [*KEY, "term"], slop)
         in_place = F.when(F.col("position") == F.col("expected"), F.col("offset"))
@@ -107,7 +92,8 @@ class PositionalIndex:
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """The phrases whose terms all occur, with these as ``slots`` by rising count, and the first two as ``lead``."""
         slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-        counts = self._lists_of(slots.select("term").distinct()).groupBy("term").agg(F.sum("count").alias("count"))
+        counts = self.summary.where(F.col("term") != _END).select("term", "count")
+        counts = Lookup(checkpoint(slots.select("term").distinct()), ["term"]).join(counts)
         slot = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
         by_count = F.sort_array(F.collect_list(slot)).alias("slots")
         rated = Lookup(checkpoint(counts), ["term"]).join(slots, "phrase", "left").groupBy("phrase").agg(by_count)
@@ -116,23 +102,25 @@ class PositionalIndex:
         lead = F.struct(first.term.alias("first"), second.term.alias("second"), gap)
         return checkpoint(rated.where(first["count"] > 0).withColumns({"lead": lead, "lead_id": F.xxhash64(lead)}))
 
-    def _lists_of(self, terms: DataFrame) -> DataFrame:
-        """The lists of each row's ``term``, with that row's columns."""
-        return Lookup(checkpoint(terms), ["term"]).join(self.lists, "count")
-
     def _anchors(self, leads: DataFrame, slop: int) -> DataFrame:
         """Where a lead's ``first`` term has its ``second`` about ``gap`` words later. Many phrases share a lead."""
-        first = _unpacked(self._lists_of(leads.select("lead_id", "gap", F.col("first").alias("term"))))
-        second = _unpacked(self._lists_of(leads.select("lead_id", F.col("second").alias("term"))))
+        terms = checkpoint(leads.select(F.explode(F.array("first", "second")).alias("term")).distinct())
+        rare = checkpoint(Lookup(terms, ["term"]).join(self.postings.drop("doc_id"), "_id"))
+
+        def postings_of(wanted: DataFrame) -> DataFrame:
+            return Lookup(wanted, ["term"]).join(rare, "_id")
+
+        first = postings_of(leads.select("lead_id", "gap", F.col("first").alias("term")))
+        second = postings_of(leads.select("lead_id", F.col("second").alias("term")))
         anchor = F.col("position")
         expected = first.select("lead_id", *KEY, anchor.alias("anchor"), (anchor + F.col("gap")).alias("expected"))
         met = _meet(expected, second.drop("term"), ["lead_id", *KEY], slop)
         return checkpoint(met.select("lead_id", *KEY, "anchor").distinct())
 
 
-def _unpacked(lists: DataFrame) -> DataFrame:
-    """One row per posting."""
-    return lists.select(*lists.drop("count", *_POSTING).columns, F.inline(F.arrays_zip(*_POSTING)))
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _meet(wanted: DataFrame, postings: DataFrame, keys: Sequence[str], slop: int) -> DataFrame:
