@@ -42,7 +42,8 @@ class TestSketches:
         assert folders["raw"]["distinct_estimate"] == pytest.approx(39_999, rel=0.05)
         assert (folders["raw"]["keyed_rows"], *list(folders[""].values())[1:]) == (100_000, 1, 0, 0)
 
-    def test_a_pegged_coin_is_spread_over_slices_and_tested_exactly(self, spark, make_data):
+    def test_a_pegged_coin_is_spread_over_slices_and_tested_exactly(self, spark, make_data, monkeypatch, plans):
+        monkeypatch.setattr(drift, "_ROWS_PER_TASK", 1_000)
         rng = random.Random(5)
         pegs = {"archive": 83.0, "live": 83.001}
         rows = [priced(rng.gauss(peg, 0.01), layer=layer) for layer, peg in pegs.items() for _ in range(2_000)]
@@ -50,6 +51,7 @@ class TestSketches:
         slices = load(spark, data, "stored_candles").groupBy(drift._value_slice(F.col("close"))).count()
         assert slices.agg(F.max("count")).first()[0] < len(rows) / 100
         assert_same_rows(drift.drift_report(spark, data), stated(data, "drift_report"))
+        assert "_number" in plans[-1]
 
     def test_estimated_drift_is_close_to_the_exact_drift(self, spark, make_data):
         rng = random.Random(4)

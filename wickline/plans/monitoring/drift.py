@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.domain import PRICES, SERIES
-from wickline.functions.numbers import is_finite, parse_number
+from wickline.functions.numbers import is_finite, quotient, parse_number
 from wickline.operators.scans import overall, running, scan
 from wickline.session import output_folder
 from wickline.sources.csv_files import publish_report
@@ -25,6 +25,9 @@ _SLICES_PER_DOUBLING = 1 << 20
 _SLICES_PER_GROUP = 1 << 12
 _SMALLEST_EXPONENT = -1075
 
+# While no series has more rows than this, whole groups serve as slices, which saves two shuffles.
+_ROWS_PER_TASK = 1 << 20
+
 # A grid of 100 quantiles, each within 1/2000 of its rank, keeps an estimate within 0.011 of the true distance.
 _GRID_POINTS = 100
 _SKETCH_ACCURACY = 2_000
@@ -59,15 +62,18 @@ def exact_drift(reference: DataFrame, current: DataFrame, min_distance: float =
 
     Huge samples flag tiny shifts; a column has drifted only if the distance also exceeds ``min_distance``.
     """
-    in_current = F.count_if("is_current")
-    values = _per_price_column(_samples(reference, current)).groupBy(*_TEST, "value")
+    samples, in_current = _samples(reference, current), F.count_if("is_current")
+    slices, slices_per_group = _value_slice(F.col("value")), _SLICES_PER_GROUP
+    if (samples.groupBy(*SERIES).count().agg(F.max("count")).first()[0] or 0) <= _ROWS_PER_TASK:
+        slices, slices_per_group = quotient(slices, _SLICES_PER_GROUP), None
+    values = _per_price_column(samples).groupBy(*_TEST, "value")
     counts = values.agg((F.count("*") - in_current).alias("in_reference"), in_current.alias("in_current"))
     curves = scan(
         counts,
         _TEST,
         ["value"],
-        _value_slice(F.col("value")),
-        _SLICES_PER_GROUP,
+        slices,
+        slices_per_group,
         reference_below=running(F.sum, "in_reference"),
         current_below=running(F.sum, "in_current"),
         n_reference=overall(F.sum, "in_reference"),
