@@ -1,11 +1,13 @@
 """Small cases whose answers were worked out by hand, as a check on the SQL statements as well."""
 
 import json
+import math
+from datetime import date
 
 from pytest import approx
 
-from tests.support import NAN, NOW, at, by_key, page, priced, rows_of
-from wickline.domain import HOUR
+from tests.support import NAN, NOW, at, by_key, csv_rows, page, priced, rows_of
+from wickline.domain import DAY, HOUR
 from wickline.jobs import JOBS
 
 
@@ -107,3 +109,126 @@ def test_an_overlong_coin_name_stops_no_export(spark, make_data):
     data = make_data(api_responses=[history | {"subject": f"{n}-{unit}"} for n in names for unit in ("USD", "INR")])
     assert set(by_key(JOBS["backfill_history"](spark, data), "symbol")) == set(names)
     assert set(by_key(JOBS["rebuild_hourly_history"](spark, data), "instrument")) == {f"{name}-INR" for name in names}
+
+
+def test_every_record_of_a_page_is_a_row_whatever_it_holds(spark, make_data):
+    records = [{"TIMESTAMP": "60.9", "CLOSE": " 1e2", "close": 5}, {"TIMESTAMP": 1e10, "CLOSE": "1,2"}, 7]
+    bodies = [json.dumps({"Data": {"Data": records}}), json.dumps({"data": []}), '{"Data": [{}']
+    flattened = JOBS["candle_pages"](spark, make_data(api_responses=[{"kind": "sync", "body": b} for b in bodies]))
+    assert values(flattened, "position", "ts", "close") == [(1, 60, 100), (2, None, None), (3, None, None)]
+
+
+def test_an_order_gets_the_last_usable_quote_of_its_own_exchange(spark, make_data):
+    quotes = [(5, "feed1", 10.0), (5, "feed2", 11.0), (6, "feed1", 0.0), (4, "testnet", 3.0), (8, "feed1", 99.0)]
+    order = {"endpoint": "order", "symbol": "aaausdt", "quantity": " 2 ", "received_at": 7}
+    data = make_data(
+        quotes=[{"quoted_at": moment, "provider": provider, "price": price} for moment, provider, price in quotes],
+        app_requests=[order, order | {"exchange_mode": "TestNet"}, order | {"received_at": 4}],
+    )
+    expected = [(1, "priced", 2, 22), (2, "priced", 4, 6), (3, "no_quote", None, None)]
+    assert values(JOBS["price_orders"](spark, data), "request_id", "status", "quote_id", "notional") == expected
+
+
+def test_a_fill_is_priced_by_its_report_and_an_open_order_keeps_its_quantity(spark, make_data):
+    reports = {
+        "2.50": {"orderId": 7, "executedQty": "2", "cummulativeQuoteQty": "9", "status": "PARTIAL"},
+        "123456789012.1": {"orderId": "x"},
+        "1": {"code": -1},
+    }
+    orders = [{"endpoint": "order", "quantity": size, "report": json.dumps(report)} for size, report in reports.items()]
+    fills = JOBS["normalize_fills"](spark, make_data(app_requests=orders))
+    assert values(fills, "quantity", "executed_price", "status", "exchange_order_id", "sent_quantity") == [
+        (2, 4.5, "partial", "7", "2.5"),
+        (123456789012.1, 0, "filled", "x", "123456789012.1000061"),
+    ]
+
+
+def test_a_quote_is_converted_at_the_rate_known_by_then(spark, make_data):
+    rates = [{"pair": "USDINR", "quoted_at": moment, "price": rate} for moment, rate in [(20, 90.0), (10, 80.0)]]
+    data = make_data(quotes=[*rates, *({"quoted_at": moment, "price": 2.0} for moment in (9, 10, 19, 20))])
+    converted = values(JOBS["fx_convert_quotes"](spark, data), "quote_id", "rate_at", "price_inr")
+    assert converted == [(3, None, 173), (4, at(10), 160), (5, at(10), 160), (6, at(20), 180)]
+
+
+def test_a_day_of_trades_ends_at_midnight_utc_and_sells_add(spark, make_data):
+    trades = [(-1, 300.0, "buy"), (0, 700.0, "buy"), (DAY - 1, 400.0, "sell"), (5, NAN, "buy")]
+    rows = [{"user_id": "u", "created_at": when, "notional_value": value, "side": side} for when, value, side in trades]
+    totals = JOBS["daily_notional"](spark, make_data(trades=[*rows, rows[0] | {"mode": "paper"}]))
+    assert values(totals, "mode", "trade_date", "trade_count", "notional", "remaining") == [
+        ("paper", date(2025, 12, 31), 1, 300, None),
+        ("testnet", date(2025, 12, 31), 1, 300, 700),
+        ("testnet", date(2026, 1, 1), 3, 1100, 0),
+    ]
+
+
+def test_a_context_has_the_newest_hundred_finite_closes(spark, make_data):
+    data = make_data(coins=[{"symbol": "AAA"}], ohlcv=[priced(NAN if n == 50 else 1.0 * n, ts=n) for n in range(110)])
+    assert values(JOBS["forecast_context"](spark, data), "timeframe", "status", "first_ts", "closes") == [
+        ("daily", "no_data", None, []),
+        ("hourly", "ok", 9, [*range(9, 50), *range(51, 110)]),
+    ]
+
+
+def test_closes_of_96_and_104_have_a_volatility_of_four(spark, make_data):
+    data = make_data(stored_candles=[priced(96.0 + 8 * (n % 2), ts=n * n) for n in range(61)])
+    frames = values(JOBS["rolling_confidence"](spark, data), "ts", "mean_close", "volatility", "confidence")
+    assert frames == [(59 * 59, approx(100), approx(4), 83), (60 * 60, approx(100), approx(4), 83)]
+
+
+def test_momentum_carries_on_the_mean_of_the_last_nine_steps(spark, make_data):
+    data = make_data(raw_candles=[priced(str(n * n), timestamp_text=str(n)) for n in range(61, 0, -1)])
+    replayed = values(JOBS["momentum_backtest"](spark, data), "ts", "predicted_price", "next_close")
+    assert replayed == [(60, 3600 + 111, 3721), (61, 3721 + 113, None)]
+
+
+def test_a_served_forecast_is_scored_against_the_next_candle_only(spark, make_data):
+    forecasts = [(0, 103.0), (HOUR - 1, 96.0), (HOUR, 500.0), (1, NAN)]
+    data = make_data(
+        predictions=[{"created_at": moment, "predicted_price": price} for moment, price in forecasts],
+        ohlcv=[priced(1.0, ts=NOW), priced(100.0, ts=NOW + HOUR), priced(1.0, ts=NOW + 3 * HOUR)],
+    )
+    errors = values(JOBS["ledger_forecast_errors"](spark, data), "n_predictions", "n_scored", "rmse", "mae", "mape")
+    assert errors == [(4, 2, approx(math.sqrt(12.5)), 3.5, approx(3.5))]
+
+
+def test_each_series_is_scaled_by_its_own_extremes(spark, make_data):
+    closes = [priced(close, ts=ts) for ts, close in [(1, 99.0), (1, 10.0), (2, 15.0), (3, 30.0)]]
+    scaled = JOBS["minmax_scale"](spark, make_data(stored_candles=[*closes, priced(7.0, ts=4, symbol="FLAT")]))
+    assert values(scaled, "ts", "lo", "scaled") == [(1, 10, 0), (2, 10, 0.25), (3, 10, 1), (4, 7, 0)]
+
+
+def test_a_file_shows_its_edges_as_written_and_its_range_as_numbers(spark, make_data):
+    edges = JOBS["file_edges"](spark, make_data(raw_candles=[{"timestamp_text": t} for t in ("9", None, "1e2", "x")]))
+    assert [tuple(row)[1:] for row in edges.collect()] == [(4, "9", None, "1e2", "x", 9, 100)]
+
+
+def test_only_a_whole_alias_names_a_coin(spark, make_data):
+    paths = ["raw/Alpha_inr_daily.csv", "raw/alpha_cash_inr_hourly.csv", "raw/alpha.CSV"]
+    data = make_data(coins=[{"symbol": "AAA"}], stored_files=[{"path": path} for path in paths])
+    assert values(JOBS["resolve_file_names"](spark, data), "stem", "symbol", "registered", "label", "model_name") == [
+        ("Alpha", "AAA", True, "Alpha", "ALPHA_INR"),
+        ("alpha_cash", "ALPHA_CASH", False, "Alpha", "ALPHA_CASH_INR"),
+    ]
+
+
+def test_a_summary_groups_digits_and_rounds_the_stored_value(spark, make_data):
+    forecast = {"current_price": 1234567.5, "predicted_price": 2.675}
+    data = make_data(coins=[{"symbol": "AAA", "name": "$1 Coin"}], predictions=[forecast, forecast | {"coin": "B"}])
+    ((summary,),) = values(JOBS["summary_texts"](spark, data), "summary")
+    assert summary.startswith("The price of $1 Coin is predicted to move from 1,234,567.5 to 2.67. WARNING")
+
+
+def test_the_service_rate_counts_a_restarted_counter_from_zero(spark, make_data):
+    readings = {1: 100, 50: 130, 70: 60}
+    scrapes = [{"scraped_at": moment, "body": f"http_requests_total {value}"} for moment, value in readings.items()]
+    rates = values(JOBS["service_request_rate"](spark, make_data(metric_scrapes=scrapes)), "window_end", "rate")
+    assert rates == [(at(60 * minute), rate) for minute, rate in enumerate([0.1, 0.3, 0.3, 0.3, 0.3, 0.2], start=1)]
+
+
+def test_retraining_measures_its_error_on_the_newest_closes_of_the_grown_archive(spark, make_data, out):
+    archived = [priced(100.0 + n % 7, ts=n) for n in range(150)]
+    live = [priced(100.0 + n % 9, ts=n, layer="live") for n in range(140, 160)]
+    (row,) = JOBS["archive_and_retrain"](spark, make_data(stored_candles=archived + live), out, epochs=1).collect()
+    assert (row.added, row.n_closes, row.live_closes, row.lo, row.hi, row.n_test) == (10, 160, 20, 100, 108, 15)
+    predicted = {int(line["ts"]): float(line["y_pred"]) for line in csv_rows(f"{out}/predictions")}
+    assert row.test_rmse == approx(math.sqrt(sum((100 + n % 9 - predicted[n]) ** 2 for n in range(145, 160)) / 15))
