@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,8 +101,7 @@ class Table:
 
     def read_partitioned(self) -> DataFrame:
         """The table with its partition columns. Spark does not open the folders that a filter on them rules out."""
-        columns = self.spark.read.schema(self.schema).parquet().withColumns(self.partitions).schema
-        folders, _ = self._folders()
+        columns, (folders, _) = self._stored_schema, self._folders()
         reader = self.spark.read.schema(columns).options(**({"basePath": self.root} if folders else {}))
         return reader.parquet(*folders).select(*columns.names)
 
@@ -122,17 +122,25 @@ class Table:
         if not self._has(label):
             self._write(self._conformed(rows), APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str = "", near: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in the place of all stored rows with their keys. Only the partitions they touch are rewritten.
 
-        Returns the rows with all their columns, computed once and independent of later writes.
+        Pass :meth:`read_near` of the rows as ``near`` if it is at hand. Returns the rows with all their columns,
+        computed once and independent of later writes.
         """
         rows = checkpoint(rows)
-        if not self._has(label):
-            kept = Lookup(rows.select(*self.key).distinct(), self.key).join(self.read_near(rows), how="left_anti")
+        if not self.exists():
+            self._write(self._conformed(rows), REWRITE, label)
+        elif not self._has(label):
+            keys = Lookup(rows.select(*self.key).distinct(), self.key)
+            kept = keys.join(self.read_near(rows) if near is None else near, how="left_anti")
             self._write(self._conformed(rows).unionByName(kept), REWRITE, label)
         return rows
 
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return self.spark.read.schema(self.schema).parquet().withColumns(self.partitions).schema
+
     def _has(self, label: str) -> bool:
         return bool(label) and any(write.label == label for write in finished_writes(self.spark, self.root))
 
