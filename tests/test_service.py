@@ -200,7 +200,7 @@ class TestAccounts:
         new = users.pop("new@a.example")
         assert re.fullmatch("user_[0-9a-f]{12}", new["id"]) and new["id"] == column(registered, "user_id")[1]
         assert (new["name"], new["provider"], new["last_login"]) == ("new", "email", new["created_at"])
-        assert list(users.values()) == rows_of(load(spark, data, "app_users"))
+        assert list(users.values()) == [row | {"created_by": None} for row in rows_of(load(spark, data, "app_users"))]
 
     def test_sign_ins_keep_ids_and_secrets(self, spark, make_data, out):
         signed = [
