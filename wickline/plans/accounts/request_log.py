@@ -42,7 +42,8 @@ def judge_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     # A stored account ranks before any request, and one that no request created before all others.
     by_request = F.when(~_is(LOGIN), F.struct(F.lit(1).alias("rank"), F.col("request_id").alias("by")))
     as_stored = F.struct(F.lit(0).alias("rank"), F.col("created_by").alias("by"))
-    claims = asked.where(F.col("fault").isNull()).select("email", by_request.alias("opened"), F.lit(True).alias("asked"))
+    sound = asked.where(F.col("fault").isNull())
+    claims = sound.select("email", by_request.alias("opened"), F.lit(True).alias("asked"))
     per_email = claims.union(accounts.select("email", as_stored, F.lit(False))).groupBy("email")
     openings = per_email.agg(F.min("opened").alias("opened"), F.max("asked").alias("asked")).where("asked")
 

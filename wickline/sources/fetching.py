@@ -14,7 +14,7 @@ from wickline.functions.times import candle_seconds
 from wickline.session import checkpoint, scratch_folder, shuffle_partitions
 from wickline.sources import files
 from wickline.sources.payloads import valid_candles
-from wickline.sources.provider import Pacing, Provider, RecordedProvider, paged_source
+from wickline.sources.provider import Answer, Pacing, Provider, RecordedProvider, paged_source
 
 _NO_FLOOR = -1
 
@@ -72,7 +72,7 @@ def replaying(answers: DataFrame) -> Iterator[Provider]:
     """A provider that answers from recorded responses with a ``symbol``, which are indexed once for the block."""
     spark, buckets = answers.sparkSession, shuffle_partitions(answers.sparkSession)
     order = ["bucket", *SERIES, "to_ts", "response_id"]
-    filed = answers.withColumn("bucket", F.crc32("symbol") % buckets).select(*order, "http_status", "body", "page_limit")
+    filed = answers.withColumn("bucket", F.crc32("symbol") % buckets).select(*order, *Answer._fields)
     with scratch_folder(spark) as scratch:
         writer = filed.repartition(buckets, "bucket").sortWithinPartitions(*order).write.partitionBy("bucket")
         writer.options(**_PAGE_SIZED_ROW_GROUPS).parquet(f"{scratch}/answers")
