@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, Stopped, work_of
+from tests.support import NOW, Stopped, assert_same_rows, stated, work_of
 from wickline.domain import DAY
-from wickline.plans.ledgers import record_once
+from wickline.plans.ledgers import ledger_table, record_once
+from wickline.plans.trading.limits import execute_exchange_orders, order_limits
 from wickline.sources import maintained
 
 SECONDS_PER_REQUEST = 100
@@ -54,3 +55,29 @@ def test_ids_stay_unique_after_a_stop(spark, out, stop_at, table):
     for span in (range(20, 30), range(30)):
         record_once(maintained.ledger(spark, out, "trades"), entries(spark, span))
     assert is_sound(ledger, 30) and ledger.read().where("request_id >= 5 AND id <= 280000").isEmpty()
+
+
+class TestOpeningBudgets:
+    HISTORY = 20_000
+
+    @pytest.fixture
+    def data(self, make_data):
+        """Two orders at noon, after years of other users' trades and the user's own at both edges of that day."""
+        past = [{"user_id": f"u{n}", "created_at": -40 * DAY - n * 3_000} for n in range(self.HISTORY)]
+        edges = {-0.001: 500.0, 0: 300.0, DAY - 0.001: 400.0, DAY: 500.0}
+        own = [{"user_id": "u", "created_at": moment, "notional_value": value} for moment, value in edges.items()]
+        order = {"endpoint": "order", "user_id": "u", "symbol": "AAAUSDT", "side": "buy", "quantity": "2"}
+        report = '{"orderId": 1, "executedQty": "2", "cummulativeQuoteQty": "200"}'
+        order |= {"exchange_mode": "testnet", "confirm_live": True, "received_at": DAY / 2, "report": report}
+        return make_data(trades=past + own, app_requests=[order] * 2, quotes=[{"provider": "testnet", "price": 100.0}])
+
+    def test_only_the_trades_of_an_orders_day_are_totalled(self, spark, data):
+        assert work_of(spark, lambda: order_limits(spark, data).collect()).shuffled < 100
+        decided = order_limits(spark, data)
+        assert sorted(decided.select("decision", "spent_after").collect()) == [("accepted", 900), ("daily_limit", 900)]
+
+    def test_booking_opens_only_the_orders_months_of_the_ledger(self, spark, data, out):
+        ledger_table(spark, data, out, "trades")
+        assert_same_rows(execute_exchange_orders(spark, data, out), stated(data, "execute_exchange_orders"))
+        work = work_of(spark, lambda: execute_exchange_orders(spark, data, out).collect())
+        assert work.shuffled < 100 and work.read < self.HISTORY / 100

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wickline.domain import DAY, HOUR
 from wickline.functions.numbers import floor_to
 from wickline.functions.times import MICROS
-from wickline.operators.reduction import covering_ranges, within
+from wickline.operators.reduction import Range, covering_ranges, within
 from wickline.plans.market.quotes import is_usable
 from wickline.session import checkpoint
 from wickline.sources.inputs import load
@@ -67,6 +67,11 @@ def _merged(days: DataFrame) -> DataFrame:
     return days.groupBy(*_FEED_DAY).agg(F.sum("lookups").alias("lookups"), *greatest)
 
 
+def time_spans(rows: DataFrame, at: str) -> list[Range]:
+    """A few spans of epoch microseconds that cover every row's time ``at``."""
+    return covering_ranges(rows, F.unix_micros(at), worth_skipping=HOUR * MICROS)
+
+
 class QuoteBook:
     """The log of quotes, to which rows are only ever added, and its up-to-date ``index`` if one is kept."""
 
@@ -82,12 +87,15 @@ class QuoteBook:
         return cls(load(spark, data_dir, "quotes"), carry_in_index(spark, state_dir) if state_dir else None)
 
     def current_for(self, rows: DataFrame, at: str) -> DataFrame:
-        """The usable quotes that can be current at any row's time ``at``.
+        """The usable quotes that can be current at any row's time ``at``."""
+        return self.current_in(time_spans(rows, at))
+
+    def current_in(self, spans: list[Range]) -> DataFrame:
+        """The usable quotes that can be current at any moment of some :func:`time_spans`.
 
-        The times are covered by a few spans. All quotes within these are kept, and before each span only every feed's
-        last one. Those earlier quotes are cut down where they are read; with an index, only a span's own day is read.
+        All quotes within these are kept, and before each span only every feed's last one. Those earlier quotes are cut
+        down where they are read; with an index, only a span's own day is read.
         """
-        spans = covering_ranges(rows, F.unix_micros(at), worth_skipping=HOUR * MICROS)
         usable = self._quotes.where(is_usable()).select(*_FEED, *_QUOTE)
         inside = _during(spans)
         if not spans:
@@ -110,5 +118,5 @@ def _instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def _during(spans: list[tuple[int, int]]) -> Column:
+def _during(spans: list[Range]) -> Column:
     return within("quoted_at", spans, _instant)

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.domain import DAY
 from wickline.functions.numbers import finite, sum_or_zero
-from wickline.functions.times import utc_date
+from wickline.functions.times import MICROS, utc_date
 from wickline.operators.budget import spend_in_order
+from wickline.operators.reduction import Range, within
 from wickline.plans.ledgers import ledger_table, newest_per_user, record_once
-from wickline.plans.market.quote_book import QuoteBook
+from wickline.plans.market.quote_book import QuoteBook, time_spans
 from wickline.plans.trading.orders import (
     DEFAULT_ENABLED_MODES,
     EXCHANGE_MODES,
@@ -23,6 +25,7 @@ from wickline.plans.trading.orders import (
 )
 from wickline.session import checkpoint, output_folder
 from wickline.sources.inputs import distinct_requests, load
+from wickline.sources.maintained import month_of
 
 # In USDT.
 ORDER_LIMIT = 250.0
@@ -30,6 +33,8 @@ DAILY_LIMIT = 1_000.0
 
 BUDGET = ["user_id", "mode", "trade_date"]
 
+_DAY_MICROS = DAY * MICROS
+
 
 def traded_per_budget(trades: DataFrame) -> DataFrame:
     """Each budget's ``trade_count`` and the value ``spent``, over both sides and every status."""
@@ -37,6 +42,16 @@ def traded_per_budget(trades: DataFrame) -> DataFrame:
     return budgets.agg(F.count("*").alias("trade_count"), sum_or_zero(finite("notional_value")).alias("spent"))
 
 
+def trades_on(trades: DataFrame, days: Sequence[Range]) -> DataFrame:
+    """The trades of some ranges of UTC days, counted from 1970. A budget lasts a day, so an order needs no others."""
+    spans = [(first * _DAY_MICROS, (last + 1) * _DAY_MICROS - 1) for first, last in days]
+    return trades.where(within("created_at", spans, lambda micros: F.timestamp_micros(F.lit(micros))))
+
+
+def _days_of(spans: Sequence[Range]) -> list[Range]:
+    return [(first // _DAY_MICROS, last // _DAY_MICROS) for first, last in spans]
+
+
 def daily_notional(spark: SparkSession, data_dir: str, daily_limit: float = DAILY_LIMIT) -> DataFrame:
     """Total each user's traded value per mode and day, with the budget that is left. Paper trading has no limit."""
     remaining = F.when(F.col("mode") != "paper", F.greatest(daily_limit - F.col("spent"), F.lit(0.0)))
@@ -86,8 +101,9 @@ def order_limits(
 ) -> DataFrame:
     """Replay the orders against both limits. A rejected order uses no budget, so a smaller one may follow it."""
     requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
-    quotes = QuoteBook.open(spark, data_dir).current_for(requests, "received_at")
-    opening = traded_per_budget(load(spark, data_dir, "trades"))
+    spans = time_spans(requests, "received_at")
+    quotes = QuoteBook.open(spark, data_dir).current_in(spans)
+    opening = traded_per_budget(trades_on(load(spark, data_dir, "trades"), _days_of(spans)))
     return decide(orders_to_decide(requests), quotes, opening, order_limit, daily_limit).drop("trade_date")
 
 
@@ -130,12 +146,17 @@ def execute_exchange_orders(
     order_limit: float = ORDER_LIMIT,
     daily_limit: float = DAILY_LIMIT,
 ) -> DataFrame:
-    """Validate, price and limit the exchange orders, and book the recorded report of each that passes, once."""
+    """Validate, price and limit the exchange orders, and book the recorded report of each that passes, once.
+
+    Of the ledger, only the months of these orders are opened, and only the trades of their days are totalled.
+    """
     ledger = ledger_table(spark, data_dir, output_folder(spark, out_dir), "trades")
     requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
-    quotes = QuoteBook.open(spark, data_dir, out_dir).current_for(requests, "received_at")
+    spans = time_spans(requests, "received_at")
+    quotes, days = QuoteBook.open(spark, data_dir, out_dir).current_in(spans), _days_of(spans)
+    months = ledger.read_partitioned().where(within("month", days, lambda day: month_of(F.lit(day * DAY))))
     # What an earlier run booked for these same requests must not count against them.
-    stored, from_request = ledger.read(), F.col("request_id").isNotNull()
+    stored, from_request = trades_on(months, days), F.col("request_id").isNotNull()
     for_others = stored.where(from_request).join(distinct_requests(requests, ["order"]), "request_id", "left_anti")
     opening = traded_per_budget(stored.where(~from_request).unionByName(for_others))
     orders = execute(requests, quotes, opening, enabled_modes, order_limit, daily_limit)

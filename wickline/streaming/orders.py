@@ -123,8 +123,7 @@ class OrderLimits(FoldingStream):
 
     def _openings(self, days: list[tuple[int, int]]) -> DataFrame:
         """What the budgets of those days have spent apart from the state: on trades, or before they expired."""
-        seconds = [(first * DAY, (last + 1) * DAY) for first, last in days]
-        trades = self.load("trades").where(within("created_at", seconds, lambda at: F.timestamp_seconds(F.lit(at))))
+        trades = limits.trades_on(self.load("trades"), days)
         traded = _by_day(limits.traded_per_budget(trades)).select(*_BUDGET, "spent")
         expired = self.decisions().where(within("day", days) & (F.col("day") < self._today - self.open_days))
         both = traded.union(expired.select(*_BUDGET, "spent_after"))
