@@ -53,6 +53,25 @@ class TestSketches:
         assert_same_rows(drift.drift_report(spark, data), stated(data, "drift_report"))
         assert "_number" in plans[-1]
 
+    def test_only_long_series_are_sliced_and_ties_count_alike_either_way(self, spark, make_data, monkeypatch):
+        rng, sliced, slice_up = random.Random(6), set(), drift._sliced_curves
+
+        def noting(samples):
+            sliced.update(row.symbol for row in samples.collect())
+            return slice_up(samples)
+
+        monkeypatch.setattr(drift, "_ROWS_PER_TASK", 200)
+        monkeypatch.setattr(drift, "_sliced_curves", noting)
+        rows = [
+            priced(rng.choice([-1.5, -0.0, 0.0, 2.0, rng.random()]), symbol=symbol, layer=layer)
+            for symbol, length in {"LONG": 101, "EDGE": 100, "TINY": 1}.items()
+            for layer in ("archive", "live")
+            for _ in range(length)
+        ]
+        data = make_data(stored_candles=[*rows, priced(1.0, symbol="UNPAIRED")])
+        assert_same_rows(drift.drift_report(spark, data), stated(data, "drift_report"))
+        assert sliced == {"LONG"}
+
     def test_estimated_drift_is_close_to_the_exact_drift(self, spark, make_data):
         rng = random.Random(4)
         samples = {

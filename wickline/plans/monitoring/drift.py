@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.domain import PRICES, SERIES
-from wickline.functions.numbers import is_finite, quotient, parse_number
+from wickline.functions.numbers import is_finite, parse_number
+from wickline.operators.lookup import Lookup
 from wickline.operators.scans import overall, running, scan
-from wickline.session import output_folder
+from wickline.session import checkpoint, output_folder
 from wickline.sources.csv_files import publish_report
 from wickline.sources.inputs import load_layer, require_columns
 
@@ -25,7 +26,7 @@ _SLICES_PER_DOUBLING = 1 << 20
 _SLICES_PER_GROUP = 1 << 12
 _SMALLEST_EXPONENT = -1075
 
-# While no series has more rows than this, whole groups serve as slices, which saves two shuffles.
+# A series of up to this many rows has each price column sorted in one task. A longer one is cut into slices.
 _ROWS_PER_TASK = 1 << 20
 
 # A grid of 100 quantiles, each within 1/2000 of its rank, keeps an estimate within 0.011 of the true distance.
@@ -60,29 +61,55 @@ def _with_verdict(tests: DataFrame, statistic: str, min_distance: float) -> Data
 def exact_drift(reference: DataFrame, current: DataFrame, min_distance: float = 0.0) -> DataFrame:
     """The exact distance per series and price column, for the series that both samples have.
 
+    An ordinary series takes one shuffle. Only those that are too long for a task pay for being spread over many.
     Huge samples flag tiny shifts; a column has drifted only if the distance also exceeds ``min_distance``.
     """
-    samples, in_current = _samples(reference, current), F.count_if("is_current")
-    slices, slices_per_group = _value_slice(F.col("value")), _SLICES_PER_GROUP
-    if (samples.groupBy(*SERIES).count().agg(F.max("count")).first()[0] or 0) <= _ROWS_PER_TASK:
-        slices, slices_per_group = quotient(slices, _SLICES_PER_GROUP), None
-    values = _per_price_column(samples).groupBy(*_TEST, "value")
+    samples = _samples(reference, current).withColumn("series", F.xxhash64(*SERIES))
+    too_long = checkpoint(samples.groupBy("series").count().where(F.col("count") > _ROWS_PER_TASK).drop("count"))
+    if too_long.isEmpty():
+        tests = _widest_gaps(_whole_curves(samples))
+    else:
+        listed = Lookup(too_long, ["series"])
+        ordinary, long = (listed.join(samples, "close", how) for how in ("left_anti", "left_semi"))
+        tests = _widest_gaps(_whole_curves(ordinary)).union(_widest_gaps(_sliced_curves(long)))
+    return _with_verdict(tests, "ks_statistic", min_distance)
+
+
+def _whole_curves(samples: DataFrame) -> DataFrame:
+    """For each value of a test, the sizes of both samples and how many of their values are no greater."""
+    by_value, in_current = Window.partitionBy(*_TEST).orderBy("value"), F.col("is_current")
+    so_far = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {
+        "reference_below": F.count_if(~in_current).over(so_far),
+        "current_below": F.count_if(in_current).over(so_far),
+        "n_reference": F.count_if(~in_current).over(whole),
+        "n_current": F.count_if(in_current).over(whole),
+    }
+    return _per_price_column(samples).withColumns(counts)
+
+
+def _sliced_curves(samples: DataFrame) -> DataFrame:
+    """:func:`_whole_curves` for series of any length. Equal values are counted before they are shuffled."""
+    values, in_current = _per_price_column(samples).groupBy(*_TEST, "value"), F.count_if("is_current")
     counts = values.agg((F.count("*") - in_current).alias("in_reference"), in_current.alias("in_current"))
-    curves = scan(
+    return scan(
         counts,
         _TEST,
         ["value"],
-        slices,
-        slices_per_group,
+        _value_slice(F.col("value")),
+        _SLICES_PER_GROUP,
         reference_below=running(F.sum, "in_reference"),
         current_below=running(F.sum, "in_current"),
         n_reference=overall(F.sum, "in_reference"),
         n_current=overall(F.sum, "in_current"),
     )
+
+
+def _widest_gaps(curves: DataFrame) -> DataFrame:
     gap = F.abs(F.col("reference_below") / F.col("n_reference") - F.col("current_below") / F.col("n_current"))
     comparable = curves.where((F.col("n_reference") > 0) & (F.col("n_current") > 0))
-    tests = comparable.groupBy(*_TEST, "n_reference", "n_current").agg(F.max(gap).alias("ks_statistic"))
-    return _with_verdict(tests, "ks_statistic", min_distance)
+    return comparable.groupBy(*_TEST, "n_reference", "n_current").agg(F.max(gap).alias("ks_statistic"))
 
 
 def estimated_drift(reference: DataFrame, current: DataFrame, min_distance: float = 0.0) -> DataFrame:
