@@ -3,15 +3,19 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NAN, NOW, assert_same_rows, by_key, plan_text, priced, stated, work_of
 from wickline.domain import DAY, HOUR
 from wickline.plans.candles.serving import serving_table
 from wickline.plans.forecasting.current import forecast_all_series, forecast_context
+from wickline.plans.forecasting.reach import closes_in_reach
+from wickline.plans.forecasting.requests import chart_series, serve_forecast_requests
 from wickline.plans.market.quote_book import QuoteBook, carry_in_index, update_index
+from wickline.plans.market.quotes import live_quotes
 from wickline.plans.trading.orders import price_orders
-from wickline.sources.inputs import WithState, load
+from wickline.sources.inputs import WithState, load, load_closes_by_month
 from wickline.sources.tables import REPLACE, REWRITE, finished_writes
 
 
@@ -19,6 +23,35 @@ def order(received_at, symbol="AAAUSDT", **others):
     return {"endpoint": "order", "symbol": symbol, "quantity": "2", "received_at": received_at} | others
 
 
+def ask(received_at, coin="LONG", timeframe="hourly"):
+    return {"endpoint": "predict", "coin": coin, "timeframe": timeframe, "steps": 30, "received_at": received_at}
+
+
+def series(coin, count, timeframe="hourly", end=NOW, price=None):
+    step = HOUR if timeframe == "hourly" else DAY
+    return [priced(price or 1.0 + n, coin=coin, timeframe=timeframe, ts=end - n * step) for n in range(count)]
+
+
+CANDLES = [
+    *series("LONG", 20_000, end=NOW + 5 * HOUR),
+    *series("LONG", 160, "daily"),
+    *series("STALE", 300, end=NOW - 700 * DAY),
+    *series("GAPS", 30),
+    *series("GAPS", 500, end=NOW - 30 * HOUR, price=NAN),
+    *series("GAPS", 30, end=NOW - 30 * DAY),
+    *series("GAPS", 90, end=50 * HOUR),
+]
+COINS = [{"symbol": coin} for coin in ("LONG", "STALE", "GAPS", "NEW")]
+QUOTES = [
+    {"pair": "STALEUSDT", "quoted_at": -400 * DAY, "price": 7.0},
+    *[{"pair": "LONGUSDT", "quoted_at": n * 600, "price": 20_000.0 + n} for n in range(-10_000, 10)],
+    {"pair": "GAPSUSDT", "quoted_at": -DAY, "price": 3.0},
+    {"pair": "GAPSUSDT", "quoted_at": -60, "price": 4.0, "provider": "testnet"},
+    {"pair": "GAPSUSDT", "quoted_at": -30, "price": NAN},
+    {"pair": "USDINR", "quoted_at": -HOUR, "price": 90.0, "provider": "fx"},
+]
+
+
 class TestQuoteIndex:
     def test_both_bounds_reach_the_scan_and_a_quote_from_months_ago_is_found(self, spark, make_data, out, setting):
         setting("spark.sql.maxMetadataStringLength", "5000")
@@ -60,20 +93,7 @@ class TestQuoteIndex:
 class TestNewestFirst:
     @pytest.fixture
     def data(self, make_data):
-        def series(coin, count, timeframe="hourly", end=NOW, price=None):
-            step = HOUR if timeframe == "hourly" else DAY
-            return [priced(price or 1.0 + n, coin=coin, timeframe=timeframe, ts=end - n * step) for n in range(count)]
-
-        candles = [
-            *series("LONG", 20_000, end=NOW + 5 * HOUR),
-            *series("LONG", 160, "daily"),
-            *series("STALE", 300, end=NOW - 700 * DAY),
-            *series("GAPS", 30),
-            *series("GAPS", 500, end=NOW - 30 * HOUR, price=NAN),
-            *series("GAPS", 30, end=NOW - 30 * DAY),
-            *series("GAPS", 90, end=50 * HOUR),
-        ]
-        return make_data(coins=[{"symbol": coin} for coin in ("LONG", "STALE", "GAPS", "NEW")], ohlcv=candles)
+        return make_data(coins=COINS, ohlcv=CANDLES, quotes=QUOTES)
 
     @pytest.mark.parametrize("as_of", [NOW, NOW - 690 * DAY])
     def test_stale_and_sparse_series_get_their_whole_context_wherever_the_search_begins(self, spark, data, as_of):
@@ -90,3 +110,43 @@ class TestNewestFirst:
         coins = re.findall(r"ohlcv\.parquet.*In\(coin, \[(.*?)]", "\n".join(plans))
         assert ["LONG" in listed for listed in coins] == [True, False, False]
         assert_same_rows(list(forecasts.values()), stated(data, "forecast_all_series"))
+
+    def test_a_live_price_is_found_in_the_last_hour_of_quotes(self, spark, data, plans):
+        pairs = spark.createDataFrame([("LONGUSDT",)], "pair string")
+        found = by_key(live_quotes(load(spark, data, "quotes"), pairs, NOW), "pair")
+        assert {pair: row["price"] for pair, row in found.items()} == {"LONGUSDT": 20_009, "USDINR": 90}
+        scans = re.findall(r"quotes\.parquet.*PushedFilters: (.*)", "\n".join(plans))
+        assert len(scans) == 1 and "GreaterThanOrEqual(quoted_at" in scans[0] and "In(pair" in scans[0]
+
+
+class TestForecastRequests:
+    # One scan finds the closes before the first request and one those after it. Each may open this month's folders, and
+    # the daily ones, whose context reaches further back.
+    IN_REACH = 2 * sum(row["ts"] >= NOW - NOW % (30 * DAY) or row["timeframe"] == "daily" for row in CANDLES)
+
+    def test_stale_sparse_and_unknown_series_are_answered_as_from_their_whole_history(self, spark, make_data, out):
+        moments = (-2 * DAY, -HOUR - 0.5, -HOUR, 0, 2 * HOUR)
+        coins = ("LONG", "stale", "GAPS", "NEW", None)
+        asked = [ask(at, coin, timeframe) for at in moments for coin in coins for timeframe in ("hourly", "daily", "?")]
+        data = make_data(ohlcv=CANDLES, quotes=QUOTES, app_requests=asked)
+        for state_dir in (None, out):
+            assert_same_rows(serve_forecast_requests(spark, data, state_dir), stated(data, "serve_forecast_requests"))
+        assert_same_rows(chart_series(spark, data), stated(data, "chart_series"))
+
+    @pytest.mark.parametrize("unique", [False, True])
+    def test_only_the_months_and_series_that_are_asked_for_are_read(self, spark, make_data, out, unique):
+        data = make_data(ohlcv=CANDLES, app_requests=[ask(-HOUR), ask(2 * HOUR)])
+        serving_table(spark, data, out)
+        closes, seen = load_closes_by_month(spark, WithState(data, out), unique), []
+        work = work_of(spark, lambda: seen.extend(closes_in_reach(closes, load(spark, data, "app_requests")).collect()))
+        assert sorted(row.ts for row in seen) == [NOW + hour * HOUR for hour in range(-100, 3)]
+        assert work.read <= self.IN_REACH < len(CANDLES) / 8
+
+    def test_one_more_request_neither_reads_nor_shuffles_the_history(self, spark, make_data, out):
+        data = make_data(ohlcv=CANDLES, quotes=QUOTES, app_requests=[ask(HOUR)])
+        pq.write_table(pq.read_table(f"{data}/quotes.parquet"), f"{data}/quotes.parquet", row_group_size=100)
+        serving_table(spark, data, out)
+        QuoteBook.open(spark, data, out)
+        work = work_of(spark, lambda: serve_forecast_requests(spark, WithState(data, out), out).collect())
+        # The index is verified by a count of the quotes. Spark reports them as read, though it only opens the footer.
+        assert work.shuffled < 1_000 and work.read - len(QUOTES) < self.IN_REACH + len(QUOTES) / 5

@@ -28,12 +28,10 @@ def newest_rows(
     keys, found = wanted.columns, rows.limit(0)
     short = checkpoint(wanted.dropna().distinct().withColumn("_missing", F.lit(n)))
     for number, stretch in enumerate(stretches, start=1):
-        leading = [value for (value,) in short.select(keys[0]).limit(_MAX_PUSHED_VALUES + 1).collect()]
+        leading = _some_values(short, keys[0])
         if not leading:
             break
-        if len(leading) <= _MAX_PUSHED_VALUES:
-            stretch &= F.col(keys[0]).isin(sorted(set(leading)))
-        candidates = Lookup(short, keys).join(rows.where(stretch), order[0])
+        candidates = Lookup(short, keys).join(rows.where(stretch & _may_be_among(keys[0], leading)), order[0])
         newest = top_n(candidates, keys, [F.desc(name) for name in order], n)
         taken = checkpoint(newest.where(F.col("position") <= F.col("_missing")).select(*rows.columns))
         found = found.unionByName(taken)
@@ -42,6 +40,22 @@ def newest_rows(
     return found
 
 
+def rows_of_keys(rows: DataFrame, wanted: DataFrame, spread_by: str) -> DataFrame:
+    """The rows of the ``wanted`` keys, which should be stored. If they are few, Parquet skips the other keys' rows."""
+    keys = wanted.columns
+    near = rows.where(_may_be_among(keys[0], _some_values(wanted.dropna(), keys[0])))
+    return Lookup(wanted, keys).join(near, spread_by, "left_semi")
+
+
+def _some_values(rows: DataFrame, name: str) -> list:
+    """All values of a column, or else one more than a filter can spell out."""
+    return [value for (value,) in rows.select(name).limit(_MAX_PUSHED_VALUES + 1).collect()]
+
+
+def _may_be_among(name: str, values: list) -> Column:
+    return F.col(name).isin(sorted(set(values))) if len(values) <= _MAX_PUSHED_VALUES else F.lit(True)
+
+
 def _still_short(short: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
     balance = short.unionByName(taken.select(*keys, F.lit(-1).alias("_missing")))
     return balance.groupBy(*keys).agg(F.sum("_missing").alias("_missing")).where(F.col("_missing") > 0)

@@ -18,13 +18,22 @@ from wickline.plans.candles.archive import archive_live_candles
 from wickline.plans.forecasting.current import served_contexts, with_live_price, with_trend
 from wickline.plans.forecasting.learned import forecast_contexts
 from wickline.plans.forecasting.requests import serve_from
+from wickline.plans.market.quote_book import QuoteBook
 from wickline.plans.monitoring import drift, features, quality
 from wickline.plans.trading.limits import execute_exchange_orders
 from wickline.plans.training.runs import train_and_record
 from wickline.session import checkpoint, output_folder, together
 from wickline.sources import maintained
 from wickline.sources.csv_files import publish_report
-from wickline.sources.inputs import WithState, load, load_layer, load_responses, load_served_closes, timed_closes
+from wickline.sources.inputs import (
+    WithState,
+    load,
+    load_closes_by_month,
+    load_layer,
+    load_responses,
+    load_served_closes,
+    timed_closes,
+)
 
 
 def sync_and_forecast(
@@ -93,9 +102,11 @@ def book_and_report_users(
 ) -> DataFrame:
     """Record the pending forecasts and exchange orders, then give every user's totals and history from the ledgers."""
     out_dir = output_folder(spark, out_dir)
+    # Both jobs use the index of quotes, which has one writer at a time, so it is brought up to date beforehand.
+    book = QuoteBook.open(spark, data_dir, out_dir)
     together(
         spark,
-        lambda: serve_from(load_served_closes(spark, data_dir, unique=True), data_dir, out_dir),
+        lambda: serve_from(load_closes_by_month(spark, data_dir, unique=True), book, data_dir, out_dir),
         lambda: execute_exchange_orders(spark, data_dir, out_dir),
     )
 

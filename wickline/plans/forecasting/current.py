@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import math
-from itertools import pairwise
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import CONTEXT_SIZE, DAY, DEFAULT_AS_OF, HOUR, LOOKBACK, SERVED_SERIES
-from wickline.functions import all_of, signals
-from wickline.functions.text import before_suffix
-from wickline.operators.recency import newest_rows
+from wickline.domain import CONTEXT_SIZE, DEFAULT_AS_OF, LOOKBACK, SERVED_SERIES
+from wickline.functions import signals
+from wickline.functions.text import before_suffix, suffixed
 from wickline.operators.series import newest_closes, with_outlook
-from wickline.plans.market.quotes import newest_quotes, newest_rate
+from wickline.plans.forecasting.reach import last_closes
+from wickline.plans.market.quotes import live_quotes, newest_quotes, newest_rate
 from wickline.plans.registry import registered_series, select_coins
-from wickline.sources.inputs import load, load_served_by_month, load_served_closes, timed_closes
-from wickline.sources.maintained import month_of
+from wickline.session import together
+from wickline.sources.inputs import load, load_closes_by_month, load_served_closes
 
 NOISE_SHARE = 0.1
 
-# How far back the first and the second search for a context go, in contexts. The third takes all that is older.
-_REACHES = (1.5, 12)
-
 FORECAST_COLUMNS = ("live", "current_price", "predicted_price", "volatility", "confidence", "change_pct", "trend")
 
 
@@ -32,30 +28,9 @@ def served_contexts(spark: SparkSession, data_dir: str, size: int = CONTEXT_SIZE
 
 
 def contexts_of(series: DataFrame, data_dir: str, as_of: int = DEFAULT_AS_OF, size: int = CONTEXT_SIZE) -> DataFrame:
-    """:func:`served_contexts` for the given ``coin`` and ``timeframe`` rows, reading the newest months first.
-
-    ``as_of`` only says where the newest closes are likely to be. The result does not depend on it.
-    """
-    candles = timed_closes(load_served_by_month(series.sparkSession, data_dir))
-    closes = candles.select(*SERVED_SERIES, "cadence", "month", "ts", "id", "close")
-    ages = [None, *(math.ceil(size * reach) for reach in _REACHES), None]
-    stretches = [_aged(as_of, least, most) for least, most in pairwise(ages)]
-    return newest_closes(newest_rows(closes, series, ["ts", "id"], size, stretches), SERVED_SERIES, ["ts", "id"], size)
-
-
-def _aged(as_of: int, beyond: int | None, up_to: int | None) -> Column:
-    """Whether a candle's age, in candles of its timeframe, lies beyond one bound and up to another. None is open."""
-    cases = []
-    for is_hourly, seconds in ((True, HOUR), (False, DAY)):
-        tests = [F.col("cadence") == "hourly" if is_hourly else F.col("cadence") != "hourly"]
-        if beyond is not None:
-            end = F.lit(as_of - beyond * seconds)
-            tests += [F.col("ts") < end, F.col("month") <= month_of(end)]
-        if up_to is not None:
-            start = F.lit(as_of - up_to * seconds)
-            tests += [F.col("ts") >= start, F.col("month") >= month_of(start)]
-        cases.append(all_of(tests))
-    return cases[0] | cases[1]
+    """:func:`served_contexts` for the given ``coin`` and ``timeframe`` rows, searching backwards from ``as_of``."""
+    closes = last_closes(load_closes_by_month(series.sparkSession, data_dir), series, as_of, size)
+    return newest_closes(closes, SERVED_SERIES, ["ts", "id"], size)
 
 
 def _chosen_series(spark: SparkSession, data_dir: str, coins: str | None) -> DataFrame:
@@ -103,14 +78,20 @@ def forecast_all_series(
     """Forecast every series' next price from its momentum and the live price, with a confidence and a trend.
 
     With a ``noise_seed``, each forecast is jittered by a tenth of the standard deviation of its closes. ``coins`` is a
-    comma list of registered coins, or ``all`` of them; only their newest months are then read. Without it, the whole
-    table is, since only that reveals the unregistered coins.
+    comma list of registered coins, or ``all`` of them; only their newest closes and quotes are then read. Without it,
+    the whole table is, since only that reveals the unregistered coins.
     """
+    quotes = load(spark, data_dir, "quotes")
     if coins is None:
         contexts = served_contexts(spark, data_dir, LOOKBACK)
     else:
-        contexts = contexts_of(_chosen_series(spark, data_dir, coins), data_dir, as_of, LOOKBACK)
-    contexts = with_live_price(contexts, load(spark, data_dir, "quotes"))
+        series = _chosen_series(spark, data_dir, coins)
+        contexts, quotes = together(
+            spark,
+            partial(contexts_of, series, data_dir, as_of, LOOKBACK),
+            partial(live_quotes, quotes, series.select(suffixed("coin", "USDT")), as_of),
+        )
+    contexts = with_live_price(contexts, quotes)
     predicted = F.col("momentum_price")
     if noise_seed is not None:
         draw = signals.seeded_normal(noise_seed, *SERVED_SERIES, F.array_max("points.ts"))

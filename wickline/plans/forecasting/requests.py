@@ -1,7 +1,8 @@
 """Answering forecast requests, each with the data of its own moment.
 
 Requests are never paired with a series' history. What a forecast needs is worked out once per candle, and each
-request looks up the one candle that was newest when it came in.
+request looks up the one candle that was newest when it came in. Only the closes and quotes that some request can see
+take part, so a few requests cost the same however long the history is.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from wickline.functions import signals
 from wickline.functions.text import suffixed
 from wickline.models.scoring import predict_many
 from wickline.operators.asof import CANDLE_SLICE_SECONDS, asof_join
-from wickline.operators.ranking import top_n
 from wickline.operators.scans import sliding
 from wickline.operators.series import last_items, number_closes
 from wickline.plans.forecasting.learned import report_failures, saved_models, with_best_price, with_own_bounds
+from wickline.plans.forecasting.reach import closes_in_reach
 from wickline.plans.ledgers import ledger_table, record_once
+from wickline.plans.market.quote_book import QuoteBook
 from wickline.plans.market.quotes import with_quote, with_rate
 from wickline.session import checkpoint, output_folder, together
-from wickline.sources.inputs import distinct_requests, load, load_served_closes
+from wickline.sources.inputs import distinct_requests, load, load_closes_by_month
 
 MAX_CHART_POINTS = 30
 
@@ -49,14 +51,6 @@ def validate_forecast_requests(
     return known.select("request_id", "coin", "timeframe", "steps", reason.alias("reject_reason"))
 
 
-def _closes_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
-    """The closes that some request can see. Of the history before the first request, only the last few can matter."""
-    first_request = requests.agg(F.unix_seconds(F.min("received_at"))).first()[0]
-    is_old = F.col("ts") <= F.lit(first_request)
-    lead_in = top_n(closes.where(is_old), SERVED_SERIES, [F.desc("ts"), F.desc("id")], CONTEXT_SIZE).drop("position")
-    return lead_in.unionByName(closes.where(~is_old))
-
-
 def _with_last_candle(
     requests: DataFrame, closes: DataFrame, summary: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
@@ -69,13 +63,14 @@ def _with_last_candle(
     def framed(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.lag("close", signals.MOMENTUM_STEPS).over(window), **summary(window)}
 
-    numbered = number_closes(closes, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
+    visible = checkpoint(closes_in_reach(closes, requests).select(*SERVED_SERIES, "ts", "id", "close"))
+    numbered = number_closes(visible, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
     candles = sliding(numbered, SERVED_SERIES, "position", framed, before=CONTEXT_SIZE - 1)
     moment = F.unix_seconds("received_at")
     return asof_join(requests, candles, SERVED_SERIES, moment, "ts", "candle", slice_width=CANDLE_SLICE_SECONDS)
 
 
-def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame, with_history: bool = False) -> DataFrame:
+def answer_requests(requests: DataFrame, closes: DataFrame, book: QuoteBook, with_history: bool = False) -> DataFrame:
     """Add each request's ``status`` and, if it is ok, ``current_price``, ``predicted_price`` and ``confidence``.
 
     The ``history``, if asked for, is the request's newest 100 closes, with the current price as the last.
@@ -88,9 +83,10 @@ def answer_requests(requests: DataFrame, closes: DataFrame, quotes: DataFrame, w
             summary["closes"] = F.collect_list("close").over(window.rowsBetween(1 - CONTEXT_SIZE, -1))
         return summary
 
+    quotes = checkpoint(book.current_for(requests, "received_at"))
     rates = with_rate(requests, quotes, "received_at").select("request_id", "usd_inr")
     prices = with_quote(requests, quotes, suffixed("coin", "USDT"), "received_at").select("request_id", "quote.price")
-    candles = _with_last_candle(requests, _closes_in_reach(closes, requests), before_last)
+    candles = _with_last_candle(requests, closes, before_last)
     placed = candles.join(prices, "request_id").join(rates, "request_id")
 
     # The live price takes the last close's place, so it is folded into the moments of the closes before that.
@@ -121,13 +117,13 @@ def _as_entries(answers: DataFrame) -> DataFrame:
     return answers.where(F.col("status") == "ok").select(*recorded, F.col("received_at").alias("created_at"))
 
 
-def serve_from(closes: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
-    """Answer the pending requests from those closes by momentum, and record each answer once."""
+def serve_from(closes: DataFrame, book: QuoteBook, data_dir: str, out_dir: str) -> DataFrame:
+    """Answer the pending requests from those closes and quotes by momentum, and record each answer once."""
     spark = closes.sparkSession
-    requests, quotes = _pending_requests(spark, data_dir), load(spark, data_dir, "quotes")
+    requests = _pending_requests(spark, data_dir)
     answers, ledger = together(
         spark,
-        lambda: checkpoint(answer_requests(requests, closes, quotes)),
+        lambda: checkpoint(answer_requests(requests, closes, book)),
         lambda: ledger_table(spark, data_dir, out_dir, "predictions"),
     )
     record_once(ledger, _as_entries(answers))
@@ -135,8 +131,12 @@ def serve_from(closes: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def serve_forecast_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every forecast request, and record each answer once in the prediction ledger."""
-    answers = serve_from(load_served_closes(spark, data_dir), data_dir, output_folder(spark, out_dir))
+    """Answer every forecast request, and record each answer once in the prediction ledger.
+
+    With an ``out_dir``, an index of the quotes is kept there, and later runs read only the days that have requests.
+    """
+    closes, book = load_closes_by_month(spark, data_dir), QuoteBook.open(spark, data_dir, out_dir)
+    answers = serve_from(closes, book, data_dir, output_folder(spark, out_dir))
     return answers.select(
         "request_id", "user_id", *SERVED_SERIES, "status", "current_price", "predicted_price", "confidence"
     )
@@ -149,9 +149,9 @@ def answer_requests_with_models(
 
     Momentum steps in where there is no model or where it fails. Equal histories are scored only once.
     """
+    closes, book = load_closes_by_month(spark, data_dir, unique=True), QuoteBook.open(spark, data_dir, out_dir)
     out_dir = output_folder(spark, out_dir)
-    closes, quotes = load_served_closes(spark, data_dir, unique=True), load(spark, data_dir, "quotes")
-    outlooks = answer_requests(_pending_requests(spark, data_dir), closes, quotes, with_history=True)
+    outlooks = answer_requests(_pending_requests(spark, data_dir), closes, book, with_history=True)
     outlooks = checkpoint(outlooks.withColumnRenamed("predicted_price", "momentum_price"))
 
     is_ok = F.col("status") == "ok"
@@ -176,7 +176,7 @@ def chart_points(requests: DataFrame, closes: DataFrame) -> DataFrame:
     drawable = requests.where(F.col("timeframe").isin(*TIMEFRAMES) & (F.col("steps") >= 1))
     length = F.least("steps", F.lit(MAX_CHART_POINTS))
     points = (
-        _with_last_candle(drawable, _closes_in_reach(closes, drawable), shown)
+        _with_last_candle(drawable, closes, shown)
         .where(F.col("candle.position") >= LOOKBACK)
         .withColumns({"length": length, "forecast": signals.momentum("candle.close", "candle.earlier")})
         .select("*", F.posexplode(last_items("candle.recent", F.col("length"))).alias("index", "close"))
@@ -198,4 +198,4 @@ def chart_points(requests: DataFrame, closes: DataFrame) -> DataFrame:
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the chart points for every forecast request."""
     requests = forecast_requests(load(spark, data_dir, "app_requests"), "steps", "received_at")
-    return chart_points(requests, load_served_closes(spark, data_dir))
+    return chart_points(requests, load_closes_by_month(spark, data_dir))

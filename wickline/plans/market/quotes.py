@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.domain import FALLBACK_USD_INR
+from wickline.domain import DAY, FALLBACK_USD_INR, HOUR
 from wickline.functions.numbers import floor_to, is_finite
 from wickline.operators.asof import asof_join
+from wickline.operators.recency import newest_rows
 from wickline.sources.inputs import load
 
 FX_PAIR = "USDINR"
@@ -30,6 +31,18 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return market_quotes(quotes).groupBy("pair").agg(newest).select("pair", "newest.*")
 
 
+def live_quotes(quotes: DataFrame, pairs: DataFrame, as_of: int) -> DataFrame:
+    """The newest market quote of each pair in a column of ``pairs``, and that of the exchange rate.
+
+    The search begins an hour before ``as_of``. It goes back a day, and then all the way, for the pairs that lack one.
+    """
+    hour_ago, day_ago = (F.timestamp_seconds(F.lit(as_of - age)) for age in (HOUR, DAY))
+    moment = F.col("quoted_at")
+    stretches = [moment >= hour_ago, (moment < hour_ago) & (moment >= day_ago), moment < day_ago]
+    wanted = pairs.toDF("pair").union(pairs.sparkSession.range(1).select(F.lit(FX_PAIR)))
+    return newest_rows(market_quotes(quotes).drop("volume"), wanted, ["quoted_at", "quote_id"], 1, stretches)
+
+
 def newest_rate(quotes: DataFrame) -> Column:
     """The newest rupee price of a dollar, as a scalar subquery; the fallback rate if there is none."""
     newest = F.max_by("price", F.struct("quoted_at", "quote_id"))

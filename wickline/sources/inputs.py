@@ -91,18 +91,20 @@ def load_unique_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_last(load(spark, data_dir, "ohlcv"), CANDLE_KEY, "id")
 
 
-def load_served_closes(spark: SparkSession, data_dir: str, unique: bool = False) -> DataFrame:
-    """The serving table's finite closes; with ``unique``, those of :func:`load_unique_candles`."""
-    candles = load_unique_candles(spark, data_dir) if unique else load(spark, data_dir, "ohlcv")
-    return timed_closes(candles).select(*SERVED_SERIES, "ts", "id", "close")
+def load_served_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table's finite closes."""
+    return timed_closes(load(spark, data_dir, "ohlcv")).select(*CANDLE_KEY, "id", "close")
 
 
-def load_served_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table with its ``cadence`` and ``month``. A maintained copy is not read where these are ruled out."""
-    copy = _maintained_copy(spark, data_dir, "ohlcv")
-    if copy is None:
-        return load(spark, data_dir, "ohlcv").withColumns(maintained.serving_partitions())
-    return copy.read_partitioned()
+def load_closes_by_month(spark: SparkSession, data_dir: str, unique: bool = False) -> DataFrame:
+    """The served closes with their ``cadence`` and ``month``. A maintained copy is not read where these are ruled out.
+
+    With ``unique``, they are the closes of :func:`load_unique_candles`.
+    """
+    copy, partitions = _maintained_copy(spark, data_dir, "ohlcv"), maintained.serving_partitions()
+    candles = copy.read_partitioned() if copy else load(spark, data_dir, "ohlcv").withColumns(partitions)
+    place = [*CANDLE_KEY, *partitions]
+    return timed_closes(keep_last(candles, place, "id") if unique else candles).select(*place, "id", "close")
 
 
 def timed_closes(candles: DataFrame) -> DataFrame:
