@@ -9,6 +9,7 @@ import pytest
 from tests.support import NAN, NOW, assert_same_rows, by_key, plan_text, priced, stated, work_of
 from wickline.domain import DAY, HOUR
 from wickline.plans.candles.serving import serving_table
+from wickline.plans.forecasting import reach
 from wickline.plans.forecasting.current import forecast_all_series, forecast_context
 from wickline.plans.forecasting.reach import closes_in_reach
 from wickline.plans.forecasting.requests import chart_series, serve_forecast_requests
@@ -124,6 +125,10 @@ class TestForecastRequests:
     # the daily ones, whose context reaches further back.
     IN_REACH = 2 * sum(row["ts"] >= NOW - NOW % (30 * DAY) or row["timeframe"] == "daily" for row in CANDLES)
 
+    @pytest.fixture(autouse=True)
+    def no_table_is_small(self, monkeypatch):
+        monkeypatch.setattr(reach, "_SMALL_TABLE_BYTES", 0)
+
     def test_stale_sparse_and_unknown_series_are_answered_as_from_their_whole_history(self, spark, make_data, out):
         moments = (-2 * DAY, -HOUR - 0.5, -HOUR, 0, 2 * HOUR)
         coins = ("LONG", "stale", "GAPS", "NEW", None)

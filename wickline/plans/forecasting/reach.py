@@ -20,6 +20,9 @@ from wickline.sources.maintained import month_of
 # How far back the first and the second search for a context go, in contexts. The third takes all that is older.
 _REACHES = (1.5, 12)
 
+# Up to this size, taking all closes is faster than the dozen small jobs of a search.
+_SMALL_TABLE_BYTES = 4 << 20
+
 
 def last_closes(closes: DataFrame, series: DataFrame, as_of: int, size: int = CONTEXT_SIZE) -> DataFrame:
     """The newest ``size`` closes of the given ``coin`` and ``timeframe`` rows, reading the newest months first.
@@ -35,7 +38,10 @@ def closes_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
     """The closes that some request can see at its time ``received_at``.
 
     Of the series that are asked for, these are all closes from the first request to the last, and one context before.
+    A small table is given whole, which changes no answer.
     """
+    if closes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES:
+        return closes
     moment = F.unix_seconds("received_at")
     asked = checkpoint(requests.groupBy(*SERVED_SERIES).agg(F.min(moment).alias("first"), F.max(moment).alias("last")))
     first, last = asked.agg(F.min("first"), F.max("last")).first()
