@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOW, Stopped, assert_same_rows, by_key, priced, rows_of, stated
+from tests.support import NOW, Stopped, assert_same_rows, at, by_key, priced, rows_of, stated
 from tests.test_streams import delivered
 from wickline.domain import DAY
 from wickline.sources import files
@@ -57,6 +57,17 @@ class TestOrderLimits:
         assert (decisions[5]["decision"], decisions[6]["spent_after"]) == ("daily_limit", 950)
         assert_same_rows(list(decisions.values()), stated(data, "stream_order_limits"))
 
+    def test_neither_a_restart_nor_a_batch_opens_the_decisions_of_other_days(self, spark, make_data, out):
+        orders = [order(1, received_at=-0.5), order(2), order(3, received_at=DAY - 0.5)]
+        data = make_data(app_requests=orders, quotes=[{"price": 100.0, "quoted_at": -DAY}])
+        stream = OrderLimits(spark, data, out)
+        delivered(stream, "request_id", [1, 2])
+        (yesterday,) = Path(out).glob(f"order_decisions/trade_date={at(-1).date()}/*.parquet")
+        # The damage is made up for the test, so that opening the file fails.
+        yesterday.write_bytes(b"damaged")
+        today = delivered(stream, "request_id", [2, 3]).where(f"trade_date = '{at(0).date()}'")
+        assert sorted(today.select("request_id", "spent_after").collect()) == [(2, 100), (3, 200)]
+
     def test_a_busy_budget_comes_in_bounded_waves_and_survives_a_stop_between_them(
         self, spark, make_data, out, monkeypatch
     ):

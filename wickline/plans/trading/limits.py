@@ -48,7 +48,8 @@ def trades_on(trades: DataFrame, days: Sequence[Range]) -> DataFrame:
     return trades.where(within("created_at", spans, lambda micros: F.timestamp_micros(F.lit(micros))))
 
 
-def _days_of(spans: Sequence[Range]) -> list[Range]:
+def days_of(spans: Sequence[Range]) -> list[Range]:
+    """The ranges of UTC days that spans of epoch microseconds lie in."""
     return [(first // _DAY_MICROS, last // _DAY_MICROS) for first, last in spans]
 
 
@@ -103,7 +104,7 @@ def order_limits(
     requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
     spans = time_spans(requests, "received_at")
     quotes = QuoteBook.open(spark, data_dir).current_in(spans)
-    opening = traded_per_budget(trades_on(load(spark, data_dir, "trades"), _days_of(spans)))
+    opening = traded_per_budget(trades_on(load(spark, data_dir, "trades"), days_of(spans)))
     return decide(orders_to_decide(requests), quotes, opening, order_limit, daily_limit).drop("trade_date")
 
 
@@ -153,7 +154,7 @@ def execute_exchange_orders(
     ledger = ledger_table(spark, data_dir, output_folder(spark, out_dir), "trades")
     requests = load(spark, data_dir, "app_requests").where(F.col("endpoint") == "order")
     spans = time_spans(requests, "received_at")
-    quotes, days = QuoteBook.open(spark, data_dir, out_dir).current_in(spans), _days_of(spans)
+    quotes, days = QuoteBook.open(spark, data_dir, out_dir).current_in(spans), days_of(spans)
     months = ledger.read_partitioned().where(within("month", days, lambda day: month_of(F.lit(day * DAY))))
     # What an earlier run booked for these same requests must not count against them.
     stored, from_request = trades_on(months, days), F.col("request_id").isNotNull()

@@ -6,7 +6,8 @@ Two queries work in step, because a stream cannot bound an as-of join by its own
 2. *Budgets* reads the queue, keeps one number per user, mode and day, and appends the decisions to a Parquet sink.
 
 Intake waits for each wave to be decided. So the sink always shows all earlier orders, and a batch that is repeated
-after a stop finds that it has only the undecided ones left.
+after a stop finds that it has only the undecided ones left. A redelivered order bears its first time, so a batch opens
+the decisions of its own days alone.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wickline.domain import DAY
 from wickline.functions.numbers import quotient
 from wickline.operators.lookup import Lookup
-from wickline.operators.reduction import covering_ranges, not_among, within
+from wickline.operators.reduction import Range, covering_ranges, not_among, within
 from wickline.operators.scans import running, scan
-from wickline.plans.market.quote_book import QuoteBook, carry_in_index
+from wickline.plans.market.quote_book import QuoteBook, carry_in_index, time_spans
 from wickline.plans.trading import limits
 from wickline.plans.trading.orders import with_notional
 from wickline.session import checkpoint
@@ -95,7 +96,7 @@ class OrderLimits(FoldingStream):
         sink = sink.options(path=self._sink, checkpointLocation=f"{self.folder}/budgets")
         self.budgets = start_stateful(self.spark, sink)
         self.budgets.processAllAvailable()
-        self._advance_clock(self.decisions().agg(F.max("day")).first()[0] or 0)
+        self._advance_clock(self._last_decided_day())
         return writer.start()
 
     def close(self) -> None:
@@ -104,15 +105,19 @@ class OrderLimits(FoldingStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = checkpoint(limits.orders_to_decide(batch))
-        quotes = QuoteBook(self.load("quotes"), self._quote_index).current_for(arrived, "received_at")
-        priced = with_notional(not_among(arrived, self.decisions(), "request_id"), quotes).dropna(subset="notional")
+        spans = time_spans(arrived, "received_at")
+        if not spans:
+            return
+        decided = self.decisions().where(within("day", limits.days_of(spans)))
+        quotes = QuoteBook(self.load("quotes"), self._quote_index).current_in(spans)
+        priced = with_notional(not_among(arrived, decided, "request_id"), quotes).dropna(subset="notional")
         orders = checkpoint(_by_day(priced).select("request_id", *_BUDGET, "notional"))
         days = covering_ranges(orders, "day")
         if not days:
             return
         self._advance_clock(days[-1][1])
 
-        opened = Lookup(checkpoint(self._openings(days)), _BUDGET).join(orders, "request_id", "left")
+        opened = Lookup(checkpoint(self._openings(days, decided)), _BUDGET).join(orders, "request_id", "left")
         slices = quotient("request_id", _IDS_PER_SLICE)
         numbered = scan(opened.fillna({"opening": 0.0}), _BUDGET, ["request_id"], slices, turn=running(F.sum, F.lit(1)))
         wave, clock = quotient(F.col("turn") - 1, self.wave_orders), F.timestamp_seconds(F.lit(self._today * DAY))
@@ -121,11 +126,17 @@ class OrderLimits(FoldingStream):
     def _advance_clock(self, day: int) -> None:
         self._today = max(self._today, min(day, _LAST_CLOCK_DAY))
 
-    def _openings(self, days: list[tuple[int, int]]) -> DataFrame:
+    def _last_decided_day(self) -> int:
+        """The newest day that has decisions, or 0. The names of the sink's folders tell it, so no file is opened."""
+        dates = [name.removeprefix("trade_date=") for name in files.names_in(self.spark, self._sink, "trade_date=*")]
+        newest = F.unix_date(F.array_max(F.lit(dates).cast("array<date>")))
+        return self.spark.range(1).select(newest).first()[0] or 0
+
+    def _openings(self, days: list[Range], decided: DataFrame) -> DataFrame:
         """What the budgets of those days have spent apart from the state: on trades, or before they expired."""
         trades = limits.trades_on(self.load("trades"), days)
         traded = _by_day(limits.traded_per_budget(trades)).select(*_BUDGET, "spent")
-        expired = self.decisions().where(within("day", days) & (F.col("day") < self._today - self.open_days))
+        expired = decided.where(within("day", days) & (F.col("day") < self._today - self.open_days))
         both = traded.union(expired.select(*_BUDGET, "spent_after"))
         return both.groupBy(*_BUDGET).agg(F.max("spent").alias("opening"))
 
