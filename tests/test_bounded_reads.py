@@ -147,6 +147,22 @@ class TestForecastRequests:
         assert sorted(row.ts for row in seen) == [NOW + hour * HOUR for hour in range(-100, 3)]
         assert work.read <= self.IN_REACH < len(CANDLES) / 8
 
+    def test_a_straggler_does_not_pull_in_the_months_after_it(self, spark, make_data, out):
+        data = make_data(ohlcv=CANDLES, app_requests=[ask(-400 * DAY), ask(0)])
+        serving_table(spark, data, out)
+        closes, seen = load_closes_by_month(spark, WithState(data, out)), []
+        work = work_of(spark, lambda: seen.extend(closes_in_reach(closes, load(spark, data, "app_requests")).collect()))
+        contexts = [NOW + moment + hour * HOUR for moment in (-400 * DAY, 0) for hour in range(-99, 1)]
+        assert sorted(row.ts for row in seen) == contexts
+        # Each request opens at most two months of hours for its context, and one for its own moment.
+        assert work.read <= 2 * 3 * 30 * 24
+
+    def test_requests_far_apart_may_share_closes_and_are_answered_as_from_the_whole_history(self, spark, make_data):
+        wanted = [("LONG", "hourly"), ("LONG", "daily"), ("STALE", "hourly"), ("GAPS", "hourly")]
+        asked = [ask(at, *one) for at in (-45 * DAY, -45 * DAY + 3 * HOUR, 0) for one in wanted]
+        data = make_data(ohlcv=CANDLES, quotes=QUOTES, app_requests=[*asked, ask(-710 * DAY, "STALE")])
+        assert_same_rows(serve_forecast_requests(spark, data), stated(data, "serve_forecast_requests"))
+
     def test_one_more_request_neither_reads_nor_shuffles_the_history(self, spark, make_data, out):
         data = make_data(ohlcv=CANDLES, quotes=QUOTES, app_requests=[ask(HOUR)])
         pq.write_table(pq.read_table(f"{data}/quotes.parquet"), f"{data}/quotes.parquet", row_group_size=100)

@@ -6,15 +6,18 @@ The functions take closes with their ``cadence`` and ``month``, by which the sto
 from __future__ import annotations
 
 import math
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.domain import CONTEXT_SIZE, DAY, HOUR, SERVED_SERIES
+from wickline.domain import CANDLE_KEY, CONTEXT_SIZE, DAY, HOUR, SERVED_SERIES
 from wickline.functions import all_of
+from wickline.functions.numbers import quotient
 from wickline.operators.recency import newest_rows, rows_of_keys
-from wickline.session import checkpoint
+from wickline.operators.reduction import covering_ranges
+from wickline.session import checkpoint, together
 from wickline.sources.maintained import month_of
 
 # How far back the first and the second search for a context go, in contexts. The third takes all that is older.
@@ -23,6 +26,9 @@ _REACHES = (1.5, 12)
 # Up to this size, taking all closes is faster than the dozen small jobs of a search.
 _SMALL_TABLE_BYTES = 4 << 20
 
+# Requests with a longer pause between them get searches of their own. A shorter pause spares no month's folder.
+_PAUSE_SECONDS = 30 * DAY
+
 
 def last_closes(closes: DataFrame, series: DataFrame, as_of: int, size: int = CONTEXT_SIZE) -> DataFrame:
     """The newest ``size`` closes of the given ``coin`` and ``timeframe`` rows, reading the newest months first.
@@ -37,17 +43,26 @@ def last_closes(closes: DataFrame, series: DataFrame, as_of: int, size: int = CO
 def closes_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
     """The closes that some request can see at its time ``received_at``.
 
-    Of the series that are asked for, these are all closes from the first request to the last, and one context before.
-    A small table is given whole, which changes no answer.
+    The requests are cut into a few spells at their long pauses, and each spell is searched for its own series. So a
+    straggler does not pull in the months between it and the others. A small table is given whole, which changes no
+    answer.
     """
     if closes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES:
         return closes
     moment = F.unix_seconds("received_at")
-    asked = checkpoint(requests.groupBy(*SERVED_SERIES).agg(F.min(moment).alias("first"), F.max(moment).alias("last")))
-    first, last = asked.agg(F.min("first"), F.max("last")).first()
-    if first is None:
-        return closes.limit(0)
-    series = asked.select(*SERVED_SERIES)
+    ends = F.array(F.min(moment), F.max(moment)).alias("ends")
+    per_day = requests.groupBy(*SERVED_SERIES, quotient(moment, DAY)).agg(ends)
+    asked = checkpoint(per_day.select(*SERVED_SERIES, F.explode("ends").alias("moment")))
+    spells = covering_ranges(asked, "moment", worth_skipping=_PAUSE_SECONDS)
+    parts = together(closes.sparkSession, *[partial(_seen_in_spell, closes, asked, *spell) for spell in spells])
+    seen = reduce(DataFrame.unionByName, parts, closes.limit(0))
+    # One spell's context can reach back into that of another.
+    return seen.dropDuplicates([*CANDLE_KEY, "id"]) if len(spells) > 1 else seen
+
+
+def _seen_in_spell(closes: DataFrame, asked: DataFrame, first: int, last: int) -> DataFrame:
+    """Of the series that are asked for from ``first`` to ``last``: all closes of that time, and one context before."""
+    series = checkpoint(asked.where(F.col("moment").between(first, last)).select(*SERVED_SERIES).distinct())
     lead_in = last_closes(closes.where(_between(None, first + 1)), series, as_of=first)
     return lead_in.unionByName(rows_of_keys(closes.where(_between(first + 1, last + 1)), series, "ts"))
 
