@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, read_table, text
@@ -23,6 +24,20 @@ def brute_force(doc_id, content):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation with a belief for every row, in plain probabilities, from priors worth ten texts."""
+    approves, objects = votes == 1, votes == -1
+    good = bad = np.zeros(len(votes))
+    for _ in range(2_000):
+        share = (good.sum() + 8) / (good.sum() + bad.sum() + 10)
+        on_good = (good @ approves + 9.7) / (good @ (votes != 0) + 10)
+        on_bad = (bad @ objects + 4) / (bad @ (votes != 0) + 10)
+        if_good = share * (on_good**approves * (1 - on_good) ** objects).prod(axis=1)
+        if_bad = (1 - share) * (on_bad**objects * (1 - on_bad) ** approves).prod(axis=1)
+        good, bad = if_good / (if_good + if_bad), if_bad / (if_good + if_bad)
+    return good
+
+
 def sentences(seed, count):
     return "\n".join(f"{text(seed * 100 + n, 9).capitalize()}." for n in range(count))
 
@@ -52,6 +67,15 @@ def test_accuracies_are_recovered_without_labels(spark):
         assert model.accuracies[name] == pytest.approx((accuracy, accuracy), abs=0.04)
 
 
+def test_verdicts_equal_a_fit_that_takes_the_rows_one_by_one(spark, medium):
+    rows = [(doc["doc_id"], doc["text"]) for doc in read_table(medium, "documents")] + odd_rows()
+    found = assess_quality(documents(spark, rows)).collect()
+    posteriors = plain_posteriors(np.array([row.votes for row in found]))
+    assert [row.quality for row in found] == pytest.approx(posteriors, abs=1e-4)
+    assert [row.kept for row in found] == [not row.base_failed and p >= 0.5 for row, p in zip(found, posteriors)]
+    assert {row.kept for row in found if not row.base_failed and -1 in row.votes[:]} == {True, False}
+
+
 def test_no_rows_give_no_rows(spark):
     assert assess_quality(documents(spark, [])).count() == 0
 
