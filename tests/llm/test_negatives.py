@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, embeddings, odd_vectors, read_table
+from tests.support import work_of
 from wickline.llm import queries
 from wickline.llm.cover_tree import CoverTree, Queries, on_sphere, radius_below
 from wickline.llm.negatives import Mining, mine_hard_negatives
@@ -64,17 +65,24 @@ def test_a_descent_is_exact_and_skips_most_points_on_both_sides_of_a_window():
     assert list(zip(*best.matches())) == expected and best.verified < scores.size / 5
 
 
-@pytest.mark.parametrize("sizes", [{}, {"cell_values": 800, "block_values": 300}])
+@pytest.mark.parametrize("sizes", [(), (800, 300), (400, 20)], ids=["whole", "lanes", "bands"])
 def test_triplets_equal_brute_force(spark, sizes):
     vectors = np.round(clusters(900, 5, 0.3), 1).tolist()
     rows = [(n - 20, vectors[0 if n % 3 == 0 else n], n % 4 if n % 2 else 0) for n in range(900)]
     lonely = [(2_000, vectors[1], 77), (2_010, [1.0], 78), (2_011, [-1.0], 78)]
     tiny = [(2_020, [], 1), (2_030, [0.0], 0)]
     rows += [*lonely, *tiny, *rows[:30], (10, vectors[5], -1), *odd_vectors()]
-    mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 10 == 0, **sizes)
+    mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 10 == 0, Mining(), *sizes)
     assert bag(mined) == bag(brute_force(rows, 10))
 
 
+def test_trees_are_not_shuffled_once_for_every_block_of_queries(spark):
+    # Sixty cells and sixty blocks. Every label is unique, so no matches are shuffled beside the trees.
+    rows = embeddings(spark, [(n, [1.0, n / 256], n) for n in range(120)])
+    work = work_of(spark, lambda: mine_hard_negatives(rows, F.lit(True), cell_values=4, block_values=4).count())
+    assert work.shuffled < 60 * 60
+
+
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rows = [(n, [2.0**29 + n % 7, 3.0 - n] if n % 2 else [2.0**29 * 0.75 + n % 3, 1.0 * n], n % 2) for n in range(200)]
     mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 7 == 0, Mining(scale=1))

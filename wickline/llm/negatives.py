@@ -33,6 +33,9 @@ from wickline.session import checkpoint, shuffle_partitions
 CELL_VALUES = 1 << 20
 BLOCK_VALUES = 1 << 17
 
+# A task holds the blocks of one band in memory while its cells pass by.
+_BLOCKS_PER_BAND = 32
+
 _TASKS_PER_PARTITION = 4
 _MAX_SCORE = 2**62
 _QUERY = ["anchor_id", "positive_id", "positive_score"]
@@ -159,13 +162,13 @@ class _Index:
         query = F.struct(*_QUERY, "label", "vector", "low", "high")
         blocks = queries.groupBy(block).agg(F.collect_list(query).alias("queries"))
 
-        # Cells are dealt to lanes, so that there are enough tasks however few the blocks are.
         most_tasks = _TASKS_PER_PARTITION * shuffle_partitions(queries.sparkSession)
-        lanes = min(self.n_cells, math.ceil(most_tasks / n_blocks))
-        tasks, tile = min(lanes * n_blocks, most_tasks), ["block", "lane"]
-        sent = blocks.withColumn("lane", _each_below(lanes)).repartition(tasks, *tile)
+        bands, lanes = _tiling(n_blocks, self.n_cells, most_tasks)
+        tasks, tile = min(bands * lanes, most_tasks), ["band", "lane"]
+        sent = blocks.withColumn("band", F.col("block") % bands)
+        sent = sent.withColumn("lane", _each_below(lanes)).repartition(tasks, *tile)
         offered = self.cells.withColumn("lane", F.col("cell") % lanes)
-        offered = offered.withColumn("block", _each_below(n_blocks)).repartition(tasks, *tile)
+        offered = offered.withColumn("band", _each_below(bands)).repartition(tasks, *tile)
         tiles = offered.join(sent.hint("merge"), tile)
         if same_label:
             near = F.filter("queries", lambda asked: asked.label.between(F.col("first"), F.col("last")))
@@ -176,6 +179,16 @@ class _Index:
         return top_n(best_per_cell, _QUERY, [F.desc("score"), "vec_id"], k)
 
 
+def _tiling(n_blocks: int, n_cells: int, tasks: int) -> tuple[int, int]:
+    """How many bands the blocks are dealt to, and how many lanes the cells. Every band meets every lane in one tile.
+
+    All trees are shuffled once per band, and they outweigh the queries. So there are no more bands than memory demands,
+    unless the cells are too few to give every task a tile.
+    """
+    bands = max(math.ceil(n_blocks / _BLOCKS_PER_BAND), min(n_blocks, math.ceil(tasks / n_cells)))
+    return bands, min(n_cells, math.ceil(tasks / bands))
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
