@@ -108,7 +108,16 @@ class Work(NamedTuple):
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """Run an action with an event log of its own, and total what that says about its tasks."""
+    """Run an action, and total the rows of its tasks."""
+    tasks = tasks_of(spark, action)
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    )
+
+
+def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """Run an action with an event log of its own, and return the metrics of each of its tasks."""
     context, folder = spark.sparkContext._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = java_class(spark, "org.apache.spark.scheduler.EventLoggingListener")(
@@ -124,11 +133,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open() as lines:
-        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
-    return Work(
-        sum(task["Input Metrics"]["Records Read"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-    )
+        return [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
 
 
 def duck(data_dir: str, sql: str) -> list[dict]:
