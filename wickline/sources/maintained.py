@@ -10,7 +10,7 @@ from wickline.functions import ColumnOrName, column
 from wickline.functions.numbers import quotient
 from wickline.functions.times import EPOCH_LIMIT
 from wickline.sources.schemas import SCHEMAS
-from wickline.sources.tables import Table
+from wickline.sources.tables import Table, TableByKey
 
 # Here ``layer`` says whether a row was archived from the start or came from the live copy.
 ARCHIVE_SCHEMA = """symbol string, timeframe string, ts bigint, seq bigint, layer string, instrument string,
@@ -45,10 +45,10 @@ def served_candles(spark: SparkSession, state_dir: str) -> Table:
 
 
 def archive(spark: SparkSession, state_dir: str) -> Table:
-    """The training archive, with a folder per series in time order. An upsert replaces whole series."""
+    """The training archive, by series and in time order. Many series share folders. An upsert replaces whole series."""
     name = F.substring(F.regexp_replace(F.concat_ws("-", *SERIES), r"[^\w-]", "_"), 1, 100)
     in_time_order = [*SERIES, F.asc_nulls_last("ts"), "seq"]
-    return Table(spark, f"{state_dir}/archive", ARCHIVE_SCHEMA, SERIES, {"series": name}, in_time_order)
+    return TableByKey(spark, f"{state_dir}/archive", ARCHIVE_SCHEMA, SERIES, {"series": name}, in_time_order)
 
 
 def ledger(spark: SparkSession, state_dir: str, name: str) -> Table:

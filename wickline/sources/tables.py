@@ -27,6 +27,8 @@ REPLACE, REWRITE, APPEND = "replace", "rewrite", "append"
 
 MARKER = "_FINISHED"
 
+_GROUPED = "grouped"
+
 
 class Write(NamedTuple):
     """One finished write. Its folder is named ``write=<number>_<mode>_<attempt>_<label>``."""
@@ -184,3 +186,72 @@ class Table:
             if mode == REWRITE:
                 rewritten |= partitions
         return current, replaced + [older.folder for older in writes]
+
+
+class TableByKey(Table):
+    """A table that keeps each key's rows together, in at most ``max_folders`` partitions.
+
+    While the keys are that few, each has a folder of its own, named by the one value in ``partitions``. Beyond that,
+    making and listing folders would cost more than the rows, so the keys are hashed into that many. The change is one
+    full write, whose label tells later writers about it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partitions: Mapping[str, Column],
+        order: Sequence[ColumnOrName] = (),
+        max_folders: int = 128,
+    ) -> None:
+        super().__init__(spark, root, schema, key, partitions, order)
+        (name,) = partitions
+        self._groups = {name: F.pmod(F.xxhash64(*key), F.lit(max_folders)).cast("string")}
+        self._max_folders = max_folders
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        self._follow_grouping()
+        return super().read_near(self._conformed(rows))
+
+    def replace(self, rows: DataFrame) -> None:
+        if self._follow_grouping() or self._has_many_keys(rows):
+            self._write_grouped(rows)
+        else:
+            super().replace(rows)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self._make_room(rows)
+        super().append(rows, label)
+
+    def upsert(self, rows: DataFrame, label: str = "", near: DataFrame | None = None) -> DataFrame:
+        """As for any table, but ``near`` is always read anew, since the partitions may change first."""
+        self._make_room(rows)
+        return super().upsert(rows, label)
+
+    def _follow_grouping(self) -> bool:
+        """Take on the hashed partitions if the stored table has them, and say whether it does."""
+        if is_grouped := self._has(_GROUPED):
+            self.partitions = self._groups
+        return is_grouped
+
+    def _has_many_keys(self, rows: DataFrame) -> bool:
+        return rows.select(*self.key).distinct().count() > self._max_folders
+
+    def _make_room(self, rows: DataFrame) -> None:
+        if self._follow_grouping():
+            return
+        stored = self.read()
+        if self._has_many_keys(stored.unionByName(self._conformed(rows))):
+            # Two writes follow, and what was read before them has to outlast both.
+            self._own_folders.clear()
+            self._write_grouped(stored)
+
+    def _write_grouped(self, rows: DataFrame) -> None:
+        before, self.partitions = self.partitions, self._groups
+        try:
+            self._write(self._conformed(rows), REPLACE, _GROUPED)
+        except BaseException:
+            self.partitions = before
+            raise
