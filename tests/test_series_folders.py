@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from tests.support import tasks_of
 from wickline.sources.csv_files import read_series, write_series
 
 
@@ -9,3 +10,13 @@ def test_a_short_series_is_a_single_file(spark, out):
     for value in (1, 2):
         write_series(spark.range(3).selectExpr("string(id) AS key", f"{value} AS v"), out, ["key"], ["v"], ["v"])
     assert [path.read_text() for path in Path(out).glob("key=*/*")] == ["v\n2\n"] * 3
+
+
+def test_folders_are_listed_by_a_few_tasks_per_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(40 * cores):
+        (tmp_path / f"key={number}").mkdir()
+        (tmp_path / f"key={number}/part.csv").write_text("v\n1\n")
+    opened = []
+    assert len(tasks_of(spark, lambda: opened.append(read_series(spark, str(tmp_path), ["key"], "v int")))) <= 4 * cores
+    assert opened[0].count() == 40 * cores

@@ -29,6 +29,9 @@ _FORMAT = {
 # Other file systems are not affected.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 _CLOSED_QUOTES = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
 
@@ -111,7 +114,13 @@ def write_filtered_series(
 
 
 def read_series(spark: SparkSession, folders: str | list[str], by: Sequence[str], schema: str) -> DataFrame:
-    """Read back what :func:`write_series` wrote. ``schema`` names and types the files' columns by position."""
+    """Read back what :func:`write_series` wrote. ``schema`` names and types the files' columns by position.
+
+    Spark would start a task for each subfolder to list it. Unless the session has set that bound, it becomes a few
+    tasks per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     reader = spark.read.schema(", ".join([schema, *(f"{name} string" for name in by)]))
     lines = reader.options(**_FORMAT, multiLine=True, ignoreInvalidPartitionPaths=True).csv(folders)
     # Spark names the folder of an empty key as it does that of a null one.
