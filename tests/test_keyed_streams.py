@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -34,6 +35,20 @@ def forget_last_commit(stream, query):
         path.unlink()
 
 
+def test_a_budget_is_decided_across_chunks_without_merging_or_sorting_frames(monkeypatch):
+    chunks = [pd.DataFrame({"request_id": ids, "notional": 200.0, "opening": 500.0}) for ids in ([2**62 + 1, 2], [1])]
+    state = Mock(hasTimedOut=False, exists=False, getCurrentWatermarkMs=lambda: 0)
+    monkeypatch.delattr(pd, "concat")
+    monkeypatch.setattr(pd.DataFrame, "sort_values", None)
+    (decided,) = keyed_state.decide_orders(("u", "live", 7), iter(chunks), state, 250, 1000)
+    assert decided[["request_id", "decision", "spent_after"]].values.tolist() == [
+        [1, "accepted", 700],
+        [2, "accepted", 900],
+        [2**62 + 1, "daily_limit", 900],
+    ]
+    state.update.assert_called_once_with((900,))
+
+
 class TestOrderLimits:
     def test_delayed_orders_cannot_overspend(self, spark, make_data):
         orders = [order(number) for number in (1, 2, 3, 10, 11, 12, 13)]

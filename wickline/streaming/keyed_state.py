@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
@@ -28,6 +30,15 @@ def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
+_DECISION_COLUMNS = pd.Index(_names(DECISION))
+
+
+def _values(chunks: Iterable[pd.DataFrame], *names: str) -> Iterator[tuple]:
+    """Some columns of all rows, as plain tuples."""
+    for chunk in chunks:
+        yield from zip(*(chunk[name].tolist() for name in names))
+
+
 def decide_orders(
     budget: tuple[str, str, int],
     chunks: Iterable[pd.DataFrame],
@@ -35,15 +46,19 @@ def decide_orders(
     order_limit: float,
     daily_limit: float,
 ) -> Iterator[pd.DataFrame]:
-    """Decide one wave of a budget's orders by rising id. The state is what has been spent, until its day expires."""
+    """Decide one wave of a budget's orders by rising id. The state is what has been spent, until its day expires.
+
+    Most budgets have an order or two, for which any pandas operation costs far more than the decisions.
+    """
     if state.hasTimedOut:
         state.remove()
         return
     user_id, mode, day = budget
-    orders = pd.concat(chunks).sort_values("request_id")
-    spent = max([float(orders["opening"].iloc[0]), *(state.get if state.exists else ())])
+    orders = sorted(_values(chunks, "request_id", "notional", "opening"), key=itemgetter(0))
+    _, _, opening = orders[0]
+    spent = max([opening, *(state.get if state.exists else ())])
     decisions = []
-    for request_id, notional in zip(orders["request_id"].tolist(), orders["notional"].tolist()):
+    for request_id, notional, _ in orders:
         if notional > order_limit:
             decision = "order_limit"
         elif spent + notional <= daily_limit:
@@ -53,7 +68,7 @@ def decide_orders(
         decisions.append((request_id, user_id, mode, notional, decision, spent, day))
     state.update((spent,))
     state.setTimeoutTimestamp(max((int(day) + 1) * _DAY_MILLIS, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(decisions, columns=_names(DECISION))
+    yield pd.DataFrame(np.array(decisions, object), columns=_DECISION_COLUMNS, dtype=object)
 
 
 def _newest(closes: pd.DataFrame, series: list[str], size: int) -> pd.DataFrame:
