@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_same_rows, by_key, priced, stated
+from tests.support import Stopped, assert_same_rows, by_key, page, priced, stated
 from wickline.plans.candles import archive
+from wickline.plans.candles.refetching import refetch_archive
 from wickline.sources import maintained
 
 N_SERIES, MAX_FOLDERS = 200, 128
@@ -49,3 +50,11 @@ def test_a_growing_archive_is_regrouped_even_if_that_is_stopped_once(spark, out,
     closes = {int(symbol): row["close"] for symbol, row in by_key(table.read(), "symbol").items()}
     assert closes == dict.fromkeys(range(N_SERIES), 2) | {0: 3, 1: 3, 2: 1} and before.count() == 3
     assert_series_share_folders_in_time_order(spark, out)
+
+
+def test_a_refetch_replaces_one_series_among_many(spark, make_data, out):
+    answer = {"kind": "history", "subject": "S1-USD", "timeframe": "hourly", "to_ts": 99, "body": page([(50, 1)])}
+    refetch_archive(spark, make_data(api_responses=[answer], stored_candles=stored_series()), out)
+    expected = {(row["symbol"], row["ts"]) for row in stored_series() if row["symbol"] != "S1"} | {("S1", 50)}
+    assert set(by_key(maintained.archive(spark, out).read(), "symbol", "ts")) == expected
+    assert_series_share_folders_in_time_order(spark, out)
