@@ -58,3 +58,10 @@ def test_a_refetch_replaces_one_series_among_many(spark, make_data, out):
     expected = {(row["symbol"], row["ts"]) for row in stored_series() if row["symbol"] != "S1"} | {("S1", 50)}
     assert set(by_key(maintained.archive(spark, out).read(), "symbol", "ts")) == expected
     assert_series_share_folders_in_time_order(spark, out)
+
+
+def test_filtering_empties_only_its_own_series_of_a_folder(spark, make_data, out):
+    data = make_data(coins=[{"symbol": f"S{n}"} for n in range(150)], stored_candles=stored_series())
+    left = archive.filter_archive_in_place(spark, data, out)
+    assert set(by_key(left, "symbol", "ts")) == {(f"S{n}", ts) for n in range(150, N_SERIES) for ts in (1, 2)}
+    assert len({path.name for path in Path(out).glob("archive/*/series=*")}) <= MAX_FOLDERS
