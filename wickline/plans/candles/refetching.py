@@ -64,8 +64,9 @@ def refetch_archive(
     out_dir = output_folder(spark, out_dir)
     archive, recorded = archive_table(spark, data_dir, out_dir), RecordedPages(load(spark, data_dir, "api_responses"))
     pacing = Pacing(pause_seconds, calls_per_page, Pacing.connections if pause_seconds else shuffle_partitions(spark))
+    ranges = fetching.with_bucket(fetching.whole_ranges(recorded.first_cursors()))
     with fetching.replaying(recorded.answers()) as provider:
-        report = refetch(archive, provider, fetching.whole_ranges(recorded.first_cursors()), pacing, usd_inr)
+        report = refetch(archive, provider, ranges, pacing, usd_inr)
     write_report(report.where(F.col("status") == "broken").select(*SERIES, "failed_to_ts"), f"{out_dir}/broken_walks")
 
     stored = archive.read().groupBy(*SERIES).agg(

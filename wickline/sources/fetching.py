@@ -42,12 +42,16 @@ def fetch_pages(provider: Provider, ranges: DataFrame, pacing: Pacing = Pacing()
     """One row per page that the walks asked for, with its ``calls``, whether it ``failed``, and its last answer.
 
     The pages are kept in shared storage, so nothing that reads them calls the provider again. A lost executor repeats
-    only the calls of its own connections.
+    only the calls of its own connections. If ranges have a ``bucket``, one connection walks each, series by series.
     """
     spark, name = ranges.sparkSession, f"provider_pages_{uuid.uuid4().hex}"
     spark.dataSource.register(paged_source(name, provider, pacing))
+    if "bucket" in ranges.columns:
+        dealt = ranges.repartitionById(pacing.connections, F.col("bucket")).sortWithinPartitions("bucket", *SERIES)
+    else:
+        dealt = ranges.repartition(pacing.connections)
     with scratch_folder(spark) as scratch:
-        ranges.repartition(pacing.connections).write.parquet(f"{scratch}/ranges")
+        dealt.drop("bucket").write.parquet(f"{scratch}/ranges")
         return checkpoint(spark.read.format(name).load(files.uri_of(spark, f"{scratch}/ranges")))
 
 
@@ -67,12 +71,17 @@ def walk_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` in which :func:`replaying` keeps the answers for a row's ``symbol``."""
+    return rows.withColumn("bucket", (F.crc32("symbol") % shuffle_partitions(rows.sparkSession)).cast("int"))
+
+
 @contextmanager
 def replaying(answers: DataFrame) -> Iterator[Provider]:
     """A provider that answers from recorded responses with a ``symbol``, which are indexed once for the block."""
     spark, buckets = answers.sparkSession, shuffle_partitions(answers.sparkSession)
-    order = ["bucket", *SERIES, "to_ts", "response_id"]
-    filed = answers.withColumn("bucket", F.crc32("symbol") % buckets).select(*order, *Answer._fields)
+    order = ["bucket", *SERIES, F.desc("to_ts"), "response_id"]
+    filed = with_bucket(answers.select(*SERIES, "to_ts", "response_id", *Answer._fields))
     with scratch_folder(spark) as scratch:
         writer = filed.repartition(buckets, "bucket").sortWithinPartitions(*order).write.partitionBy("bucket")
         writer.options(**_PAGE_SIZED_ROW_GROUPS).parquet(f"{scratch}/answers")

@@ -14,6 +14,7 @@ import re
 import sys
 import time
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -168,17 +169,27 @@ def paged_source(name: str, provider: Provider, pacing: Pacing) -> type[DataSour
     return ProviderPages
 
 
+class _RowGroup(NamedTuple):
+    """Recorded answers that are stored together, and the pages that the ``first`` and the ``last`` of them answer."""
+
+    first: tuple[str, str, int]
+    last: tuple[str, str, int]
+    rows: ds.Fragment
+
+
 class RecordedProvider:
     """Gives a page's recorded answers to successive calls, oldest first, and after these no answer.
 
-    ``folder`` has the answers in ``buckets`` subfolders by the CRC-32 of their symbol, sorted and in small row groups.
-    A call reads only the row groups of its page.
+    ``folder`` has the answers in ``buckets`` subfolders by the CRC-32 of their symbol, in small row groups, sorted by
+    series and from the newest page. A call reads only the row groups of its page, and the last one is kept. So walks
+    that follow this order decode each row group once.
     """
 
     def __init__(self, folder: str, buckets: int) -> None:
         self.folder = folder
         self.buckets = buckets
-        self._opened: dict[int, ds.Dataset] = {}
+        self._opened: dict[int, list[_RowGroup]] = {}
+        self._decoded: tuple[_RowGroup, list[tuple[str, str, int]], pa.Table] | None = None
         self._page: tuple[str, str, int] | None = None
         self._answers: Iterator[Answer] = iter(())
 
@@ -188,12 +199,32 @@ class RecordedProvider:
         return next(self._answers, Answer())
 
     def _recorded(self, symbol: str, timeframe: str, to_ts: int) -> Iterator[Answer]:
-        bucket = zlib.crc32(symbol.encode()) % self.buckets
+        bucket, page = zlib.crc32(symbol.encode()) % self.buckets, (symbol, timeframe, -to_ts)
         if bucket not in self._opened:
-            self._opened[bucket] = _dataset(f"{self.folder}/bucket={bucket}")
-        is_page = (ds.field("symbol") == symbol) & (ds.field("timeframe") == timeframe) & (ds.field("to_ts") == to_ts)
-        for batch in self._opened[bucket].to_batches(list(Answer._fields), filter=is_page, use_threads=False):
-            yield from (Answer(**row) for row in batch.to_pylist())
+            self._opened[bucket] = list(_row_groups(f"{self.folder}/bucket={bucket}"))
+        groups = self._opened[bucket]
+        start = bisect_left(groups, page, key=lambda group: group.last)
+        for group in groups[start : bisect_right(groups, page, key=lambda group: group.first)]:
+            if self._decoded is None or self._decoded[0] is not group:
+                answers = group.rows.to_table(columns=list(Answer._fields), use_threads=False)
+                self._decoded = group, _pages_of(group.rows), answers
+            _, pages, answers = self._decoded
+            for at in range(bisect_left(pages, page), bisect_right(pages, page)):
+                yield Answer(*(column[at].as_py() for column in answers.columns))
+
+
+def _row_groups(uri: str) -> Iterator[_RowGroup]:
+    """The row groups of a bucket in their order, found without reading any body."""
+    for file in sorted(_dataset(uri).get_fragments(), key=lambda file: file.path):
+        for rows in file.split_by_row_group():
+            if pages := _pages_of(rows):
+                yield _RowGroup(pages[0], pages[-1], rows)
+
+
+def _pages_of(rows: ds.Fragment) -> list[tuple[str, str, int]]:
+    """The page of each answer. Times are negated, so that the list ascends."""
+    keys = rows.to_table(columns=["symbol", "timeframe", "to_ts"], use_threads=False).to_pydict()
+    return [(symbol, timeframe, -to_ts) for symbol, timeframe, to_ts in zip(*keys.values())]
 
 
 def _dataset(uri: str) -> ds.Dataset:
