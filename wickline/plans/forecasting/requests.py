@@ -17,6 +17,7 @@ from wickline.functions import signals
 from wickline.functions.text import suffixed
 from wickline.models.scoring import predict_many
 from wickline.operators.asof import CANDLE_SLICE_SECONDS, asof_join
+from wickline.operators.lookup import Lookup
 from wickline.operators.scans import sliding
 from wickline.operators.series import last_items, number_closes
 from wickline.plans.forecasting.learned import report_failures, saved_models, with_best_price, with_own_bounds
@@ -51,8 +52,14 @@ def validate_forecast_requests(
     return known.select("request_id", "coin", "timeframe", "steps", reason.alias("reject_reason"))
 
 
+def _numbered_in_reach(closes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The closes that the requests can see, each with its ``position`` among those of its series."""
+    visible = checkpoint(closes_in_reach(closes, requests).select(*SERVED_SERIES, "ts", "id", "close"))
+    return number_closes(visible, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
+
+
 def _with_last_candle(
-    requests: DataFrame, closes: DataFrame, summary: Callable[[WindowSpec], Mapping[str, Column]]
+    requests: DataFrame, numbered: DataFrame, summary: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``candle``, the series' newest at ``received_at``.
 
@@ -63,13 +70,28 @@ def _with_last_candle(
     def framed(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.lag("close", signals.MOMENTUM_STEPS).over(window), **summary(window)}
 
-    visible = checkpoint(closes_in_reach(closes, requests).select(*SERVED_SERIES, "ts", "id", "close"))
-    numbered = number_closes(visible, SERVED_SERIES, ["ts", "id"]).select(*SERVED_SERIES, "ts", "close", "position")
     candles = sliding(numbered, SERVED_SERIES, "position", framed, before=CONTEXT_SIZE - 1)
     moment = F.unix_seconds("received_at")
     return asof_join(requests, candles, SERVED_SERIES, moment, "ts", "candle", slice_width=CANDLE_SLICE_SECONDS)
 
 
+def _with_earlier_closes(placed: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add the ``closes`` that lead up to each request's ``candle`` in its context.
+
+    They are a hundred times the size of a candle, so only those of candles that are asked for are ever moved.
+    """
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {"closes": F.collect_list("close").over(window.rowsBetween(1 - CONTEXT_SIZE, -1))}
+
+    place = [*SERVED_SERIES, "position"]
+    placed = checkpoint(placed.withColumn("position", F.col("candle.position")))
+    marked = numbered.join(placed.select(*place, F.lit(True).alias("is_asked")).distinct(), place, "left")
+    framed = sliding(marked, SERVED_SERIES, "position", earlier, before=CONTEXT_SIZE - 1)
+    contexts = checkpoint(framed.where("is_asked").select(*place, "closes"))
+    return Lookup(contexts, place).join(placed, "request_id", "left")
+
+
 def answer_requests(requests: DataFrame, closes: DataFrame, book: QuoteBook, with_history: bool = False) -> DataFrame:
     """Add each request's ``status`` and, if it is ok, ``current_price``, ``predicted_price`` and ``confidence``.
 
@@ -78,16 +100,15 @@ def answer_requests(requests: DataFrame, closes: DataFrame, book: QuoteBook, wit
 
     def before_last(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - LOOKBACK, -1)
-        summary = {"total": F.sum("close").over(frame), "variance": F.var_pop("close").over(frame)}
-        if with_history:
-            summary["closes"] = F.collect_list("close").over(window.rowsBetween(1 - CONTEXT_SIZE, -1))
-        return summary
+        return {"total": F.sum("close").over(frame), "variance": F.var_pop("close").over(frame)}
 
     quotes = checkpoint(book.current_for(requests, "received_at"))
     rates = with_rate(requests, quotes, "received_at").select("request_id", "usd_inr")
     prices = with_quote(requests, quotes, suffixed("coin", "USDT"), "received_at").select("request_id", "quote.price")
-    candles = _with_last_candle(requests, closes, before_last)
-    placed = candles.join(prices, "request_id").join(rates, "request_id")
+    numbered = _numbered_in_reach(closes, requests)
+    placed = _with_last_candle(requests, numbered, before_last).join(prices, "request_id").join(rates, "request_id")
+    if with_history:
+        placed = _with_earlier_closes(placed, numbered)
 
     # The live price takes the last close's place, so it is folded into the moments of the closes before that.
     others = LOOKBACK - 1
@@ -96,7 +117,7 @@ def answer_requests(requests: DataFrame, closes: DataFrame, book: QuoteBook, wit
     shift = current - F.col("candle.total") / others
     variance = (F.col("candle.variance") + shift * shift / LOOKBACK) * others / LOOKBACK
     volatility = signals.volatility(F.sqrt(variance), (F.col("candle.total") + current) / LOOKBACK)
-    history = F.when(current.isNotNull(), F.array_append("candle.closes", current)).alias("history")
+    history = F.when(current.isNotNull(), F.array_append("closes", current)).alias("history")
     return placed.select(
         *requests.columns,
         signals.context_status("candle.position").alias("status"),
@@ -176,7 +197,7 @@ def chart_points(requests: DataFrame, closes: DataFrame) -> DataFrame:
     drawable = requests.where(F.col("timeframe").isin(*TIMEFRAMES) & (F.col("steps") >= 1))
     length = F.least("steps", F.lit(MAX_CHART_POINTS))
     points = (
-        _with_last_candle(drawable, closes, shown)
+        _with_last_candle(drawable, _numbered_in_reach(closes, drawable), shown)
         .where(F.col("candle.position") >= LOOKBACK)
         .withColumns({"length": length, "forecast": signals.momentum("candle.close", "candle.earlier")})
         .select("*", F.posexplode(last_items("candle.recent", F.col("length"))).alias("index", "close"))
