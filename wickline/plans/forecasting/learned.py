@@ -42,7 +42,7 @@ def saved_models(needed: DataFrame, data_dir: str, out_dir: str, trained_dir: st
         closes = Lookup(missing, SERIES).join(load_archive_closes(spark, data_dir), "ts", "left_semi")
         with Shards.cut(number_closes(closes, SERIES), SERIES, TrainingSettings()) as shards:
             fit(shards, store)
-    return store.newest()
+    return store.newest_by_address()
 
 
 def report_failures(scored: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
