@@ -152,7 +152,7 @@ def multi_horizon_forecast(
     trained = shards.series().where(F.col("skip_reason").isNull()).select(*SERIES, "lo", "hi")
     tails = newest_closes(load_archive_closes(spark, data_dir), SERIES, size=LOOKBACK).join(trained, list(SERIES))
     contexts = tails.withColumns({"last_ts": F.array_max("points.ts"), "last_close": F.element_at("closes", -1)})
-    scored = report_failures(predict_next(contexts.drop("points"), store.newest(), SERIES), SERIES, out_dir)
+    scored = report_failures(predict_next(contexts.drop("points"), store.newest_by_address(), SERIES), SERIES, out_dir)
     steps = scored.withColumn("step", F.explode(F.sequence(F.lit(1), horizon)))
     target_ts = F.try_add("last_ts", F.col("step") * candle_seconds("timeframe")).alias("target_ts")
     price = F.get("predicted", F.col("step") - 1).alias("predicted_price")
